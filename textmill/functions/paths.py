@@ -46,7 +46,7 @@ def file_extension(name: ColumnOrName) -> Column:
 
 def is_directly_in(path: ColumnOrName, folder: str) -> Column:
     """Whether a plain path names an entry of the folder itself, not of a sub-folder."""
-    return parent_folder(path) == f"{folder}/"
+    return F.concat(F.lit(f"{folder}/"), base_name(path)) == as_column(path)
 
 
 def is_inside(path: ColumnOrName, folder: str) -> Column:

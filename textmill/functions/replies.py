@@ -13,24 +13,23 @@ _END_MARK = "end of reply"
 
 
 def parse_reply(text: ColumnOrName) -> Column:
-    """JSON text as a variant; null if it is null, cut off or followed by anything else.
+    """Parse a reply for the functions below; null if it is null, cut off or has text after it.
 
-    Spark's parser stops after the first value and ignores the rest. The text is therefore parsed
-    as the head of an array whose second entry must turn out to be the end mark.
+    Spark's parser stops after the first value and ignores the rest. The reply is therefore kept
+    as the head of a variant array whose second entry must turn out to be the end mark.
     """
     framed = F.try_parse_json(F.concat(F.lit("["), text, F.lit(f',"{_END_MARK}"]')))
 
-    def head_if_whole(pair: Column) -> Column:
-        is_whole = F.try_variant_get(pair, "$[1]", "string") == _END_MARK
-        return F.when(is_whole, F.try_variant_get(pair, "$[0]", "variant"))
+    def is_whole(pair: Column) -> Column:
+        return F.try_variant_get(pair, "$[1]", "string") == _END_MARK
 
     # Passing the parsed value as a lambda argument keeps Spark from parsing it once per use.
-    return F.transform(F.array(framed), head_if_whole)[0]
+    return F.get(F.filter(F.array(framed), is_whole), 0)
 
 
 def tree_elements(tree: ColumnOrName) -> Column:
     """The elements of a parsed tree as an array of variants; null if it has no such array."""
-    return F.try_variant_get(tree, "$.document.elements", "array<variant>")
+    return F.try_variant_get(tree, "$[0].document.elements", "array<variant>")
 
 
 def element_field(element: ColumnOrName, name: str) -> Column:
@@ -46,7 +45,7 @@ def elements_text(elements: ColumnOrName) -> Column:
 
 def first_prediction(response: ColumnOrName) -> Column:
     """The transcript in a parsed speech reply; ``''`` if there is none."""
-    return F.coalesce(F.try_variant_get(response, "$.predictions[0]", "string"), F.lit(""))
+    return F.coalesce(F.try_variant_get(response, "$[0].predictions[0]", "string"), F.lit(""))
 
 
 def encode_payload(content: ColumnOrName) -> Column:

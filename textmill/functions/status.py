@@ -2,12 +2,14 @@
 
 from datetime import datetime
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from textmill import rules
 from textmill.functions.columns import ColumnOrName, as_column
 
+FINISHED_FLAG = "is_finished"
+
 
 def is_filled(text: ColumnOrName) -> Column:
     """Whether a string is neither null nor empty. White space counts as content."""
@@ -26,8 +28,13 @@ def has_status(*statuses: str) -> Column:
     return status.isNotNull() & status.isin(*statuses)
 
 
-def is_finished() -> Column:
-    """Whether a row is completed and really holds text; never null."""
+def is_finished(rows: DataFrame | None = None) -> Column:
+    """Whether a row is completed and really holds text; never null.
+
+    If ``rows`` bring the answer along as a stored flag, their texts need not be read.
+    """
+    if rows is not None and FINISHED_FLAG in rows.columns:
+        return F.col(FINISHED_FLAG)
     return has_status(rules.COMPLETED) & is_filled("parsed_content")
 
 

@@ -46,7 +46,7 @@ def find_pending(
     A finished row counts only if its type is among ``row_types``; pass None to count any. Files
     whose upload began after ``in_flight_since`` and is still processing are left to that upload.
     """
-    settled = _is_done(row_types)
+    settled = _is_done(docs, row_types)
     if in_flight_since is not None:
         settled |= is_in_flight(in_flight_since)
     return candidates.join(registered_paths(docs.where(settled)), "volume_path", "left_anti")
@@ -62,7 +62,7 @@ def explain_pending(
     """
     rows = docs.groupBy(plain_path("volume_path").alias("volume_path")).agg(
         F.count("*").alias("matching_rows"),
-        F.bool_or(_is_done(row_types)).alias("done"),
+        F.bool_or(_is_done(docs, row_types)).alias("done"),
         F.bool_or(accepts_result()).alias("open"),
     )
     reason = (
@@ -83,7 +83,7 @@ def assign_waves(pending: DataFrame, waves: int) -> DataFrame:
     return placed.withColumn("wave", F.least(wave, F.lit(waves)).cast("int")).drop("bytes_before")
 
 
-def _is_done(row_types: Sequence[str] | None) -> Column:
+def _is_done(docs: DataFrame, row_types: Sequence[str] | None) -> Column:
     if row_types is None:
-        return is_finished()
-    return is_finished() & F.col("file_type").isin(*row_types)
+        return is_finished(docs)
+    return is_finished(docs) & F.col("file_type").isin(*row_types)

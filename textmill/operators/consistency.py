@@ -33,7 +33,8 @@ def flawed_rows(docs: DataFrame, folder: str) -> DataFrame:
     marked = rows.withColumn("empty_completed", empty_completed)
     for key in ("document_id", "path"):
         counts = rows.where(F.isnotnull(key)).groupBy(key).count()
-        marked = lookup(marked, counts.where(F.col("count") > 1).toDF(key, f"{key}_rows"), key)
+        shared = counts.where(F.col("count") > 1).toDF(key, f"{key}_rows")
+        marked = lookup(marked, shared, key, probe=rows)
     flags = {
         "unreachable_id": ~is_uuid("document_id"),
         "shared_id": F.isnotnull("document_id_rows"),
@@ -124,15 +125,16 @@ def purge_effects(
 ) -> DataFrame:
     """Per requested id, the rows, files and bytes that a purge would remove or refuse."""
     ids = check_ids(delete_requests.where(F.isnotnull("document_id")), require_uuid)
+    rows = docs.select("document_id", plain_path("volume_path").alias("volume_path"))
     targets = (
-        lookup(docs, ids.where("valid_id").select("document_id"), "document_id", "left_semi")
-        .groupBy("document_id", plain_path("volume_path").alias("volume_path"))
+        lookup(rows, ids.where("valid_id").select("document_id"), "document_id", "left_semi")
+        .groupBy("document_id", "volume_path")
         .count()
     )
     removable = F.isnull("volume_path") | is_inside("volume_path", folder)
     freed = F.when(removable, F.col("size_bytes"))
     effects = (
-        lookup(targets, files.select("volume_path", "size_bytes"), "volume_path")
+        lookup(targets, files.select("volume_path", "size_bytes"), "volume_path", probe=rows)
         .groupBy("document_id")
         .agg(
             F.sum(F.when(~removable, F.col("count"))).alias("rows_refused"),

@@ -76,7 +76,7 @@ def frequent_runs(events: DataFrame, min_share: float = 0.01) -> DataFrame:
 
 
 def sample_by_route(files: DataFrame, size: int, seed: int = 0) -> DataFrame:
-    """A repeatable uniform sample of ``size`` files per route, with the route's number of ``files``.
+    """A repeatable uniform sample of ``size`` files per route, with the route's total ``files``.
 
     Each file draws a number from its path and the lowest draws win. Draws that are too high to
     stand a chance are dropped at the scan, so only about twice the sample is ever ranked.

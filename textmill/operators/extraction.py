@@ -18,7 +18,7 @@ from textmill.functions.replies import elements_text, first_prediction, parse_re
 from textmill.models import Loader, Model, Models
 from textmill.schemas import BINARY, STRING, schema_of
 from textmill.sources.folder import read_bytes
-from textmill.sources.per_file import CONTENT, for_each_file, spread
+from textmill.sources.per_file import CONTENT, Handler, for_each_file, spread
 
 FILE_GONE_MESSAGE = "stored file is gone"
 BAD_REPLY_MESSAGE = "model reply is not valid JSON"
@@ -48,7 +48,7 @@ def infer(
     # Converting row by row keeps a result of the wrong kind from spoiling its whole batch.
     to_bytes = str.encode if result_type == STRING else lambda result: memoryview(result).tobytes()
 
-    def start() -> Callable[..., tuple]:
+    def start() -> Handler:
         model = _on_first_use(load, "model")
 
         def call(source: bytes | str | None, file_type: str | None) -> tuple:

@@ -78,12 +78,10 @@ def forecast_seconds(runs: DataFrame, events: DataFrame, learn_before: datetime)
     """
     seconds = seconds_between("submitted_at", "ended_at")
     actual = F.when(F.col("state") == rules.SUCCEEDED, seconds)
-    earlier, later = (with_ends(part, events) for part in _split(runs, learn_before))
-    forecast = fit_forecast(earlier, F.log1p(actual), "gaussian")
-    predicted = F.greatest(F.expm1("prediction"), F.lit(0.0))
-    return forecast.predict(later).select(
-        "run_id", actual.alias("actual_seconds"), predicted.alias("predicted_seconds")
-    )
+    earlier, later = _split(with_ends(runs, events), actual.alias("actual_seconds"), learn_before)
+    forecast = fit_forecast(earlier, F.log1p("actual_seconds"), "gaussian")
+    predicted = F.greatest(F.expm1("prediction"), F.lit(0.0)).alias("predicted_seconds")
+    return forecast.predict(later).select("run_id", "actual_seconds", predicted)
 
 
 def forecast_failures(
@@ -99,18 +97,17 @@ def forecast_failures(
     """
     failed = ~F.col("state").eqNullSafe(rules.SUCCEEDED)
     due = runs.where(F.col("submitted_at") <= now - deadline)
-    earlier, later = (
-        with_ends(part, events, deadline=deadline) for part in _split(due, learn_before)
-    )
-    forecast = fit_forecast(earlier, failed.cast("double"), "binomial")
-    return forecast.predict(later).select(
-        "run_id", failed.alias("failed"), F.col("prediction").alias("failure_risk")
-    )
+    ended = with_ends(due, events, deadline=deadline)
+    earlier, later = _split(ended, failed.alias("failed"), learn_before)
+    forecast = fit_forecast(earlier, F.col("failed").cast("double"), "binomial")
+    risk = F.col("prediction").alias("failure_risk")
+    return forecast.predict(later).select("run_id", "failed", risk)
 
 
-def _split(runs: DataFrame, moment: datetime) -> tuple[DataFrame, DataFrame]:
+def _split(runs: DataFrame, label: Column, moment: datetime) -> tuple[DataFrame, DataFrame]:
+    examples = stage(runs.select("run_id", "submitted_at", "file_type", "size_class", label))
     is_earlier = F.col("submitted_at") < moment
-    return runs.where(is_earlier), runs.where(~is_earlier)
+    return examples.where(is_earlier), examples.where(~is_earlier)
 
 
 def _features() -> Column:

@@ -15,7 +15,7 @@ def status_periods(status_changes: DataFrame) -> DataFrame:
     starts_period = (~F.col("previous_status").eqNullSafe(F.col("parse_status"))).cast("long")
     period_number = (F.col("periods_before") + starts_period).alias("period_number")
     periods = (
-        in_order(changes, CHANGE_ORDER, keys=["document_id"])
+        in_order(changes, CHANGE_ORDER, key="document_id")
         .with_last_before("previous_status", "parse_status")
         .with_sum_before("periods_before", starts_period)
         .rows()
@@ -47,7 +47,7 @@ def status_as_of(requests: DataFrame, status_changes: DataFrame) -> DataFrame:
     asked = requests.select("request_id", "document_id", F.col("requested_at").alias("instant"))
     timeline = changes.unionByName(asked, allowMissingColumns=True)
     return (
-        in_order(timeline, ["instant", F.asc_nulls_last("change_id")], keys=["document_id"])
+        in_order(timeline, ["instant", F.asc_nulls_last("change_id")], key="document_id")
         .with_last_before("in_force", "change")
         .rows()
         .where(F.isnull("change"))
@@ -68,8 +68,9 @@ def overwritten_texts(status_changes: DataFrame) -> DataFrame:
         )
         .where(F.col("last.turn") > kept_turn)
     )
+    kept_until = lost.select("document_id", kept_turn.alias("until"))
     losses = (
-        lookup(changes, lost.select("document_id", kept_turn.alias("until")), "document_id", "inner")
+        lookup(changes, kept_until, "document_id", "inner")
         .where(turn > F.col("until"))
         .groupBy("document_id")
         .agg(F.min("changed_at").alias("lost_at"))

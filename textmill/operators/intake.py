@@ -18,13 +18,18 @@ def distinct_uploads(uploads: DataFrame) -> DataFrame:
 
 
 def uploads_from_files(files: DataFrame) -> DataFrame:
-    """Files of an inbox as uploads. A file's id follows from its path, so it is always the same."""
+    """A folder listing as uploads that name their ``source`` file, so rejected ones stay unread.
+
+    An upload's id follows from its file's place and time, so listing again finds the same id.
+    """
+    # Spark's file sources know only milliseconds, and must arrive at the same ids.
+    received_at = F.timestamp_millis(F.unix_millis("modified_at"))
     return files.select(
-        F.xxhash64("volume_path").alias("upload_id"),
-        F.col("modified_at").alias("received_at"),
-        base_name("volume_path").alias("filename"),
+        F.xxhash64("location", received_at).alias("upload_id"),
+        received_at.alias("received_at"),
+        "filename",
         "size_bytes",
-        "content",
+        F.col("location").alias("source"),
     )
 
 

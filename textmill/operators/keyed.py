@@ -32,7 +32,9 @@ def one_per_key(rows: DataFrame, key: str) -> DataFrame:
     return grouped.where(F.when(F.col("copies") > 1, refusal).otherwise(True)).select(key, "row.*")
 
 
-def lookup(rows: DataFrame, by_key: DataFrame, key: str, how: str = "left") -> DataFrame:
+def lookup(
+    rows: DataFrame, by_key: DataFrame, key: str, how: str = "left", probe: DataFrame | None = None
+) -> DataFrame:
     """Join ``rows``, whose keys may be skewed, with ``by_key``, which has one row per key.
 
     Adaptive execution cannot split a skewed join whose other side comes straight out of an
@@ -40,9 +42,10 @@ def lookup(rows: DataFrame, by_key: DataFrame, key: str, how: str = "left") -> D
     dealt over several tasks and their one partner is copied to each. The salt is the row's input
     partition, which is the same on a retry and also parts identical rows.
 
-    ``how`` is ``left``, ``inner``, ``left_semi`` or ``left_anti``.
+    ``how`` is ``left``, ``inner``, ``left_semi`` or ``left_anti``. If ``rows`` are costly to
+    compute, name the table that their keys come from as the ``probe`` for hot keys.
     """
-    hot = hot_keys(rows, key)
+    hot = hot_keys(rows if probe is None else probe, key)
     if not hot:
         return rows.join(by_key, key, how)
     tasks = F.coalesce(*(F.when(F.col(key).eqNullSafe(k), n) for k, n in hot.items()), F.lit(1))
@@ -56,7 +59,7 @@ def hot_keys(rows: DataFrame, key: str) -> dict[object, int]:
 
     This is estimated from a sample of the key column. It steers a plan and never a result.
     """
-    if _input_bytes(rows) < SINGLE_TASK_BYTES:
+    if _largest_input_bytes(rows) < SINGLE_TASK_BYTES:
         return {}
     sizes = (
         rows.select(key)
@@ -70,9 +73,9 @@ def hot_keys(rows: DataFrame, key: str) -> dict[object, int]:
         return {}
     total, *largest = sizes
     half_task = max(total.rows / shuffle_partitions(rows.sparkSession) / 2, 1)
-    return {size[key]: math.ceil(size.rows / half_task) for size in largest if size.rows > half_task}
+    return {hot[key]: math.ceil(hot.rows / half_task) for hot in largest if hot.rows > half_task}
 
 
-def _input_bytes(rows: DataFrame) -> int:
+def _largest_input_bytes(rows: DataFrame) -> int:
     leaves = rows._jdf.queryExecution().analyzed().collectLeaves()
-    return sum(leaves.apply(index).stats().sizeInBytes() for index in range(leaves.size()))
+    return max(leaves.apply(index).stats().sizeInBytes() for index in range(leaves.size()))

@@ -21,7 +21,7 @@ def is_valid_id(require_uuid: bool = True) -> Column:
 
 
 def check_ids(requests: DataFrame, require_uuid: bool = True) -> DataFrame:
-    """Each distinct requested id with its number of ``requests`` and whether it is a ``valid_id``."""
+    """Each distinct id with its number of ``requests`` and whether it is a ``valid_id``."""
     ids = requests.groupBy("document_id").agg(F.count("*").alias("requests"))
     return ids.withColumn("valid_id", is_valid_id(require_uuid))
 

@@ -15,14 +15,8 @@ from textmill.operators.keyed import latest_per_key, lookup, one_per_key
 from textmill.schemas import DOCUMENT_COLUMNS, OUTCOME_COLUMNS
 
 
-def accepts_result(repair: bool = False) -> Column:
-    """Whether a row may take a backfill's result.
-
-    Rows without a status and completed rows do not. With ``repair``, every row without a finished
-    text does. A finished text is never overwritten.
-    """
-    if repair:
-        return ~is_finished()
+def accepts_result() -> Column:
+    """Whether a row takes a backfill's result. Completed rows and rows without a status do not."""
     return F.isnotnull("parse_status") & ~has_status(rules.COMPLETED)
 
 
@@ -64,15 +58,17 @@ def merge_results(docs: DataFrame, records: DataFrame, repair: bool = False) ->
     """Changes that upsert one record per plain path; two records for a path are an error.
 
     A record without a row is ``inserted``. Each row with a record is ``updated`` in its outcome
-    columns if it :func:`accepts_result`, and ``skipped`` otherwise.
+    columns if it :func:`accepts_result`, and ``skipped`` otherwise. With ``repair``, only rows with
+    a finished text are skipped.
     """
     source = one_per_key(records.select(*DOCUMENT_COLUMNS), "volume_path")
     source = source.withColumn("path", F.col("volume_path"))
-    action = F.when(accepts_result(repair), rules.UPDATED).otherwise(rules.SKIPPED)
+    is_open = ~is_finished(docs) if repair else accepts_result()
+    action = F.when(is_open, rules.UPDATED).otherwise(rules.SKIPPED)
     targets = docs.withColumns({"path": plain_path("volume_path"), rules.ACTION: action})
     outcomes = source.select("path", *OUTCOME_COLUMNS)
     matched = lookup(targets.drop(*OUTCOME_COLUMNS), outcomes, "path", "inner")
-    new = source.join(targets.select("path").distinct(), "path", "left_anti")
+    new = source.join(matched.select("path").distinct(), "path", "left_anti")
     new = new.withColumn(rules.ACTION, F.lit(rules.INSERTED))
     return matched.unionByName(new, allowMissingColumns=True).drop("path")
 

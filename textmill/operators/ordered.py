@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from textmill.functions.columns import ColumnOrName
+from textmill.session import shuffle_partitions
 from textmill.sources.scratch import stage
 
 _SLICE = "_slice"
@@ -26,7 +27,8 @@ class Ordered:
     """Rows in a fixed order, overall or within groups. Get them from :func:`in_order`."""
 
     sliced: DataFrame
-    keys: tuple[str, ...]
+    keys: list[str]
+    cut_groups: DataFrame | None
 
     def rows(self) -> DataFrame:
         """The rows with the columns added so far."""
@@ -35,42 +37,41 @@ class Ordered:
     def with_sum_before(self, name: str, value: ColumnOrName) -> "Ordered":
         """Add the sum of ``value`` over the group's earlier rows; 0 for its first."""
         joined = self._with_carried(F.sum(value), F.sum(_PARTIAL))
-        zero = F.lit(0)
-        total = F.coalesce(F.sum(value).over(self._earlier_in_slice()), zero)
-        total += F.coalesce(_CARRIED, zero)
+        in_slice = F.sum(value).over(_earlier([*self.keys, _SLICE], _PLACE))
+        total = F.zeroifnull(in_slice) + F.zeroifnull(_CARRIED)
         return replace(self, sliced=joined.withColumn(name, total).drop(_CARRIED))
 
     def with_last_before(self, name: str, value: ColumnOrName) -> "Ordered":
         """Add the last non-null ``value`` among the group's earlier rows."""
         last_of_slice = F.max_by(value, F.when(F.isnotnull(value), F.col(_PLACE)))
         joined = self._with_carried(last_of_slice, F.last(_PARTIAL, ignorenulls=True))
-        last = F.coalesce(F.last(value, ignorenulls=True).over(self._earlier_in_slice()), _CARRIED)
+        in_slice = F.last(value, ignorenulls=True).over(_earlier([*self.keys, _SLICE], _PLACE))
+        last = F.coalesce(in_slice, _CARRIED)
         return replace(self, sliced=joined.withColumn(name, last).drop(_CARRIED))
 
-    def _earlier_in_slice(self) -> WindowSpec:
-        window = Window.partitionBy(*self.keys, _SLICE).orderBy(_PLACE)
-        return window.rowsBetween(Window.unboundedPreceding, -1)
-
     def _with_carried(self, per_slice: Column, over_slices: Column) -> DataFrame:
-        crossing, keys = self.sliced, list(self.keys)
-        if keys:
-            # Only the group that ends a slice can reach into the next: one key per slice.
-            ends = crossing.groupBy(_SLICE).agg(F.max(F.struct(*keys)).alias("last"))
-            crossing = crossing.join(F.broadcast(ends.select("last.*")), keys, "left_semi")
-        earlier = Window.partitionBy(*keys).orderBy(_SLICE)
-        earlier = earlier.rowsBetween(Window.unboundedPreceding, -1)
+        cut = self.sliced
+        if self.cut_groups is not None:
+            cut = cut.join(F.broadcast(self.cut_groups), self.keys, "left_semi")
         carried = (
-            crossing.groupBy(*keys, _SLICE)
+            cut.groupBy(*self.keys, _SLICE)
             .agg(per_slice.alias(_PARTIAL))
-            .select(*keys, _SLICE, over_slices.over(earlier).alias(_CARRIED))
+            .withColumn(_CARRIED, over_slices.over(_earlier(self.keys, _SLICE)))
             .where(F.isnotnull(_CARRIED))
+            .drop(_PARTIAL)
         )
-        return self.sliced.join(F.broadcast(carried), [*keys, _SLICE], "left")
+        tasks = shuffle_partitions(self.sliced.sparkSession)
+        slice_per_task = self.sliced.repartitionById(tasks, _SLICE)
+        return slice_per_task.join(F.broadcast(carried), [*self.keys, _SLICE], "left")
 
 
-def in_order(rows: DataFrame, order: Sequence[ColumnOrName], keys: Sequence[str] = ()) -> Ordered:
-    """Order rows within the groups of non-null ``keys``, or overall if there are no keys."""
-    return Ordered(_sliced(rows, [*keys, *order]), tuple(keys))
+def in_order(rows: DataFrame, order: Sequence[ColumnOrName], key: str | None = None) -> Ordered:
+    """Order rows overall, or within the groups of a ``key``. A null key carries nothing over."""
+    if key is None:
+        return Ordered(_sliced(rows, order), [], None)
+    sliced = _sliced(rows, [key, *order])
+    # Only the group that ends a slice can reach into the next: one key per slice.
+    return Ordered(sliced, [key], sliced.groupBy(_SLICE).agg(F.max(key).alias(key)).select(key))
 
 
 def numbered(rows: DataFrame, order: Sequence[ColumnOrName], name: str) -> DataFrame:
@@ -83,6 +84,10 @@ def numbered(rows: DataFrame, order: Sequence[ColumnOrName], name: str) -> DataF
     return joined.select((F.col(_PLACE) + F.col(_CARRIED)).alias(name), *rows.columns)
 
 
+def _earlier(groups: Sequence[str], order: str) -> WindowSpec:
+    return Window.partitionBy(*groups).orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
+
+
 def _sliced(rows: DataFrame, order: Sequence[ColumnOrName]) -> DataFrame:
     # The input partition breaks ties, so that even a run of equal rows can be cut.
     ranged = rows.withColumn(_SOURCE, F.spark_partition_id()).repartitionByRange(*order, _SOURCE)

@@ -23,7 +23,7 @@ def speech_payloads(recordings: DataFrame) -> DataFrame:
 
 def tree_texts(parser_replies: DataFrame) -> DataFrame:
     """One text per parse tree, with the number of its elements; null if it has no such array."""
-    return _with_elements(parser_replies).select(
+    return parser_replies.withColumn("elements", tree_elements(parse_reply("tree"))).select(
         "reply_id",
         "document_id",
         F.array_size("elements").alias("element_count"),
@@ -33,10 +33,9 @@ def tree_texts(parser_replies: DataFrame) -> DataFrame:
 
 def element_rows(parser_replies: DataFrame) -> DataFrame:
     """One row per element of each parse tree, numbered from 1 in reading order."""
-    entries = _with_elements(parser_replies).select(
-        "reply_id", "document_id", F.posexplode("elements").alias("index", "element")
-    )
-    return entries.select(
+    # Given a named column, Spark would add a filter for empty arrays that parses each tree again.
+    entries = F.posexplode(tree_elements(parse_reply("tree"))).alias("index", "element")
+    return parser_replies.select("reply_id", "document_id", entries).select(
         "reply_id",
         (F.col("index") + 1).alias("element_number"),
         "document_id",
@@ -64,7 +63,3 @@ def latest_reply_outcomes(parser_replies: DataFrame, speech_replies: DataFrame)
     outcome = upload_outcome(text.otherwise(elements_text(tree_elements("reply"))), "error")
     parsed = latest.withColumn("reply", parse_reply("body"))
     return parsed.withColumns(outcome).select("document_id", *outcome)
-
-
-def _with_elements(parser_replies: DataFrame) -> DataFrame:
-    return parser_replies.withColumn("elements", tree_elements(parse_reply("tree")))

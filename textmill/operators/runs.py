@@ -83,7 +83,7 @@ def late_results(
         & (F.col("ended_at") > later_by("submitted_at", deadline))
     )
     needs = docs.groupBy("document_id").agg(F.bool_and(~is_finished()).alias("still_needed"))
-    return lookup(late, needs, "document_id").select(
+    return lookup(late, needs, "document_id", probe=runs).select(
         "run_id",
         "document_id",
         F.col("ended_at").alias("finished_at"),
@@ -125,7 +125,7 @@ def daily_latency(runs: DataFrame, events: DataFrame) -> DataFrame:
         .groupBy(utc_date("submitted_at").alias("submit_day"), seconds.alias("seconds"))
         .agg(F.count("*").alias("size"), F.count_if(~succeeded).alias("failures"))
     )
-    ordered = in_order(histogram, [F.asc_nulls_last("seconds")], keys=["submit_day"])
+    ordered = in_order(histogram, [F.asc_nulls_last("seconds")], key="submit_day")
     days = ordered.rows().groupBy("submit_day")
     days = days.agg(
         F.sum("size").alias("runs"),
@@ -137,8 +137,9 @@ def daily_latency(runs: DataFrame, events: DataFrame) -> DataFrame:
         # The longest duration with fewer than this share of the day's durations before it.
         return F.max(F.when(F.col("faster") * 100 < F.col("succeeded") * percent, F.col("seconds")))
 
+    ranked = ordered.with_sum_before("faster", "size").rows()
     return (
-        lookup(ordered.with_sum_before("faster", "size").rows(), days, "submit_day", "inner")
+        lookup(ranked, days, "submit_day", "inner", probe=ordered.rows())
         .groupBy(*days.columns)
         .agg(
             quantile(50).alias("median_seconds"),

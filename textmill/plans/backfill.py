@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from textmill import rules
-from textmill.functions.status import has_status
+from textmill.functions.status import FINISHED_FLAG, has_status
 from textmill.functions.times import utc_now
 from textmill.models import Models
 from textmill.operators import backlog, merge
@@ -153,7 +153,7 @@ def _candidates(store: DocumentStore, files: DataFrame | None, scope: Scope) ->
 def _pending(store: DocumentStore, candidates: DataFrame, scope: Scope, now: datetime) -> DataFrame:
     return backlog.find_pending(
         candidates.select("volume_path", "file_type", "modified_at", "size_bytes"),
-        store.documents.read(),
+        store.documents.read(FINISHED_FLAG),
         row_types=None if scope.repair else scope.file_types,
         in_flight_since=None if scope.min_age is None else now - scope.min_age,
     )

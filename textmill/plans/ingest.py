@@ -73,18 +73,16 @@ def register(
 ) -> Intake:
     """Store the acceptable uploads and give each a ``processing`` row; log the others.
 
-    The uploads are read once. Redeliveries are dropped only after the write, which finds their
-    file in place, because dropping them before it would mean shuffling every byte.
+    An upload holds its bytes as ``content`` or names the ``source`` file to copy. The uploads are
+    read once. Redeliveries are dropped only after the write, which finds their file in place,
+    because dropping them before it would mean shuffling every byte.
     """
     named = intake.assign_identity(intake.check_uploads(uploads, max_bytes=max_bytes), store.mount)
     described = [name for name in UPLOAD_LOG.names if name != "store_error"]
-    written = write_files(
-        named.select(
-            *described,
-            store.locate().alias("location"),
-            F.when(F.isnull("reject_reason"), F.col("content")).alias("content"),
-        )
-    )
+    origin = "content" if "content" in uploads.columns else "source"
+    accepted_bytes = F.when(F.isnull("reject_reason"), F.col(origin)).alias(origin)
+    files = named.select(*described, store.locate().alias("location"), accepted_bytes)
+    written = write_files(files, overwrite=False)
     error_of_all_copies = F.when(F.bool_and(F.isnotnull("store_error")), F.min("store_error"))
     entries = written.groupBy(*described).agg(error_of_all_copies.alias("store_error"))
     result = Intake(upload_log(store).upsert(entries).changes().drop(rules.ACTION))

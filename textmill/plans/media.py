@@ -19,7 +19,7 @@ SAMPLE_SIZE = 1000
 def save_texts(
     files: DataFrame, models: Models, location: str, extract: Extractor = extract_text
 ) -> DataFrame:
-    """Extract the files' texts into a new Parquet table, so that using them calls no model again."""
+    """Extract the files' texts into a new Parquet table, so that using them calls no model."""
     texts = extract(files, models)
     texts.write.parquet(location)
     return files.sparkSession.read.schema(texts.schema).parquet(location)

@@ -6,3 +6,32 @@ files hold stand-in content, jobs run with the stand-in models unless a query sa
 Where DuckDB SQL can state a result, it follows the query as a ``*_SQL`` constant, and the tests
 compare the two.
 """
+
+import importlib
+import inspect
+import pkgutil
+from collections.abc import Callable
+from types import ModuleType
+
+from pyspark.sql import DataFrame, SparkSession
+
+Query = Callable[[SparkSession, str], DataFrame]
+
+
+def queries_of(module: ModuleType) -> dict[str, Query]:
+    """The queries that a module defines: its public functions whose first argument is ``spark``."""
+    return {
+        name: function
+        for name, function in inspect.getmembers(module, inspect.isfunction)
+        if function.__module__ == module.__name__
+        and not name.startswith("_")
+        and next(iter(inspect.signature(function).parameters), None) == "spark"
+    }
+
+
+def available_queries() -> dict[str, Query]:
+    """All queries of this package by name."""
+    found = {}
+    for module in pkgutil.iter_modules(__path__, f"{__name__}."):
+        found |= queries_of(importlib.import_module(module.name))
+    return found

@@ -90,7 +90,8 @@ def stream_backfill_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
     export = Export(spark, data_dir)
     store, files = export.restore(), export.files(streaming=True)
     checkpoint = store.checkpoint("backfill")
-    start_backfill(files, store, STAND_INS, checkpoint, clock=lambda: export.clock).awaitTermination()
+    query = start_backfill(files, store, STAND_INS, checkpoint, clock=lambda: export.clock)
+    query.awaitTermination()
     return store.documents.read()
 
 

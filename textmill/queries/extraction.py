@@ -5,7 +5,6 @@ stand-in for each model that is not named.
 """
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from textmill import rules
 from textmill.models.stand_ins import STAND_INS

@@ -56,7 +56,8 @@ class Export:
     def stream(self, name: str) -> DataFrame:
         """One table as a stream, in batches that are sized to the cluster."""
         batch_bytes = BATCH_BYTES_PER_CORE * self.spark.sparkContext.defaultParallelism
-        reader = self.spark.readStream.schema(TABLES[name])
+        # Going through the table makes a missing one an error; a stream would wait for it.
+        reader = self.spark.readStream.schema(self.table(name).schema)
         # A file stream takes a folder or a glob, and only the glob also matches a single file.
         source = f"{self.folder}/{{{name}.parquet}}"
         return reader.option("maxBytesPerTrigger", batch_bytes).parquet(source)

@@ -21,8 +21,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 
-from textmill.functions.paths import plain_path
+from textmill.functions.paths import LOCAL_SCHEME, base_name, plain_path
 from textmill.schemas import BINARY, LONG, STRING, TIMESTAMP, schema_of
+from textmill.sources import hadoop
 from textmill.sources.per_file import CONTENT, for_each_file, spread
 
 # What probe_files finds at a location.
@@ -37,6 +38,8 @@ MAX_LISTING_TASKS = 32
 _ENTRIES = schema_of(filename=STRING, modified_at=TIMESTAMP, size_bytes=LONG)
 _ENTRIES_PER_BATCH = 10_000
 _REMOTE_LOCATION = re.compile(r"([a-z][a-z0-9+.-]*)://([^/]*)(.*)", re.DOTALL)
+# On these an upload is atomic by itself, and a rename would copy the bytes.
+_OBJECT_STORES = ("s3", "gcs")
 _NO_SUCH_FILE = (errno.ENOENT, errno.ENOTDIR, errno.ENAMETOOLONG)
 _connections: dict[str, tuple[fs.FileSystem, str]] = {}
 
@@ -68,34 +71,51 @@ def scan_files(spark: SparkSession, folder: str, pattern: str = "*") -> DataFram
     That reader leaves out empty files and names that start with ``_`` or ``.``.
     """
     reader = spark.read.format("binaryFile").option("pathGlobFilter", pattern)
-    return from_binary_files(reader.load(folder))
+    return from_binary_files(reader.load(spark_location(folder)))
+
+
+def task_location(spark: SparkSession, folder: str) -> str:
+    """How tasks address a folder that is given as for Spark: maybe relative, maybe schemeless."""
+    return hadoop.qualify(spark, folder).removeprefix(LOCAL_SCHEME)
+
+
+def spark_location(folder: str) -> str:
+    """The way back: Spark would look for a bare path on its default file system."""
+    return f"{LOCAL_SCHEME}{folder}" if folder.startswith("/") else folder
 
 
 def from_binary_files(files: DataFrame) -> DataFrame:
-    """Rows of Spark's ``binaryFile`` source under this library's column names."""
+    """Rows of Spark's ``binaryFile`` source with the columns of a listing, and ``content``."""
     return files.select(
-        plain_path("path").alias("volume_path"),
+        base_name("path").alias("filename"),
         F.col("modificationTime").alias("modified_at"),
         F.col("length").alias("size_bytes"),
+        plain_path("path").alias("location"),
         CONTENT,
     )
 
 
-def write_files(files: DataFrame) -> DataFrame:
-    """Write each row's ``content`` to its ``location``, if it has one, and add ``store_error``.
+def write_files(files: DataFrame, overwrite: bool = True) -> DataFrame:
+    """Write a file at each non-null ``location`` and add ``store_error``.
 
-    Bytes go straight from the task that read them to the folder, without a shuffle.
+    The bytes are the row's ``content``, or else those of the file at its ``source``. They go from
+    the task that read them straight to the folder. Files appear whole, so without ``overwrite`` a
+    retry can safely pass over those that an earlier attempt wrote.
     """
+    inline = CONTENT in files.columns
+    if not inline:
+        files = spread(files)
 
-    def write(location: str | None, content: bytes) -> tuple[str | None]:
+    def write(location: str | None, origin: bytes | str) -> tuple[str | None]:
         try:
-            if location is not None and _size(location) != len(content):
-                write_bytes(location, content)
+            if location is not None and (overwrite or not _is_file(location)):
+                write_bytes(location, origin if inline else read_bytes(origin))
         except OSError as error:
             return (str(error),)
         return (None,)
 
-    return for_each_file(files, ["location", CONTENT], schema_of(store_error=STRING), lambda: write)
+    inputs = ["location", CONTENT if inline else "source"]
+    return for_each_file(files, inputs, schema_of(store_error=STRING), lambda: write)
 
 
 def digest_files(files: DataFrame) -> DataFrame:
@@ -119,7 +139,7 @@ def probe_files(files: DataFrame, folder: str) -> DataFrame:
         try:
             if location is None:
                 return (OUTSIDE,)
-            if _size(location) is None:
+            if not _is_file(location):
                 return (MISSING,)
             return (OUTSIDE if _leaves(location, folder) else PRESENT,)
         except OSError:
@@ -141,16 +161,12 @@ def read_bytes(location: str) -> bytes:
 def write_bytes(location: str, content: bytes) -> None:
     """Write one file so that it appears whole or not at all."""
     system, path = file_system(location)
-    parent = path.rpartition("/")[0]
-    partial = f"{parent}/.{uuid.uuid4().hex}.part"
-    try:
-        stream = system.open_output_stream(partial, compression=None)
-    except FileNotFoundError:
-        system.create_dir(parent)
-        stream = system.open_output_stream(partial, compression=None)
+    if system.type_name in _OBJECT_STORES:
+        _put(system, path, content)
+        return
+    partial = f"{path.rpartition('/')[0]}/.{uuid.uuid4().hex}.part"
     try:
-        with stream:
-            stream.write(content)
+        _put(system, partial, content)
         system.move(partial, path)
     except OSError:
         with suppress(OSError):
@@ -174,20 +190,28 @@ def _is_remote(location: str) -> bool:
     return _REMOTE_LOCATION.match(location) is not None
 
 
-def _size(location: str) -> int | None:
+def _put(system: fs.FileSystem, path: str, content: bytes) -> None:
+    try:
+        stream = system.open_output_stream(path, compression=None)
+    except FileNotFoundError:
+        system.create_dir(path.rpartition("/")[0])
+        stream = system.open_output_stream(path, compression=None)
+    with stream:
+        stream.write(content)
+
+
+def _is_file(location: str) -> bool:
     if "\0" in location:
-        return None
+        return False
     if _is_remote(location):
         system, path = file_system(location)
-        info = system.get_file_info(path)
-        return info.size if info.is_file else None
+        return system.get_file_info(path).is_file
     try:
-        status = os.stat(location)
+        return stat.S_ISREG(os.stat(location).st_mode)
     except OSError as error:
         if error.errno in _NO_SUCH_FILE:
-            return None
+            return False
         raise
-    return status.st_size if stat.S_ISREG(status.st_mode) else None
 
 
 def _leaves(location: str, folder: str) -> bool:

@@ -46,18 +46,26 @@ def own_folder(spark: SparkSession, parent: str) -> Iterator[str]:
 
 
 def publish(spark: SparkSession, staged: str, target: str) -> bool:
-    """Rename a folder from :func:`own_folder` to ``target``; false if that name is taken."""
+    """Rename a folder from :func:`own_folder` to ``target``.
+
+    If that name is taken, the folder stays where it is and the result is false.
+    """
     system, source = _resolve(spark, staged)
     _, destination = _resolve(spark, target)
     if system.exists(destination):
         return False
     make_folder(spark, destination.getParent().toString())
-    if system.rename(source, destination):
-        # Renaming onto a folder that appeared meanwhile moves the source inside that folder.
-        return not exists(spark, f"{target}/{source.getName()}")
-    if system.exists(destination):
-        return False
-    raise OSError(f"cannot rename {staged} to {target}")
+    if not system.rename(source, destination):
+        if system.exists(destination):
+            return False
+        raise OSError(f"cannot rename {staged} to {target}")
+    # Renaming onto a folder that appeared meanwhile moves the source inside it; take that back.
+    _, nested = _resolve(spark, f"{target}/{source.getName()}")
+    if not system.exists(nested):
+        return True
+    if not system.rename(nested, source):
+        raise OSError(f"cannot take {staged} back out of {target}")
+    return False
 
 
 def _resolve(spark: SparkSession, location: str):

@@ -15,12 +15,14 @@ from textmill.session import shuffle_partitions
 CONTENT = "content"
 OUTPUT_BATCH_BYTES = 32 * 1024 * 1024
 
+Handler = Callable[..., tuple]
+
 
 def for_each_file(
     files: DataFrame,
     inputs: Sequence[str],
     outputs: StructType,
-    start: Callable[[], Callable[..., tuple]],
+    start: Callable[[], Handler],
     threads: int = 1,
 ) -> DataFrame:
     """Add ``outputs`` to each row and drop its ``content``, so bytes travel no further.
@@ -54,7 +56,7 @@ def spread(files: DataFrame, tasks: int | None = None) -> DataFrame:
     return files.repartition(tasks or shuffle_partitions(files.sparkSession), *files.columns)
 
 
-def _call_each(handle: Callable[..., tuple], rows: Iterable[tuple], threads: int) -> Iterator[tuple]:
+def _call_each(handle: Handler, rows: Iterable[tuple], threads: int) -> Iterator[tuple]:
     if threads == 1:
         yield from starmap(handle, rows)
         return

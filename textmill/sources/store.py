@@ -1,6 +1,7 @@
 """A document store: one folder of media files and the tables that describe them."""
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,8 +10,9 @@ from pyspark.sql.types import StructType
 from textmill import schemas
 from textmill.functions.columns import ColumnOrName
 from textmill.functions.paths import LOCAL_SCHEME, is_inside, plain_path
+from textmill.functions.status import FINISHED_FLAG, is_finished
 from textmill.sources import hadoop
-from textmill.sources.folder import list_files
+from textmill.sources.folder import list_files, spark_location, task_location
 from textmill.sources.per_file import CONTENT
 from textmill.sources.table import Table
 
@@ -30,10 +32,11 @@ class DocumentStore:
     folder: str
     mount: str
 
-    @property
+    @cached_property
     def documents(self) -> Table:
         """The document table."""
-        return self.table(DOCUMENT_TABLE, schemas.DOCUMENTS, plain_path("volume_path"))
+        table = self.table(DOCUMENT_TABLE, schemas.DOCUMENTS, plain_path("volume_path"))
+        return replace(table, flags={FINISHED_FLAG: is_finished()})
 
     def table(self, name: str, schema: StructType, key: ColumnOrName) -> Table:
         """A table of this store. It reads as empty until something is written to it."""
@@ -43,10 +46,12 @@ class DocumentStore:
         """A place beside the tables for the checkpoint of one of this store's streams."""
         return f"{self.root}/checkpoints/{name}"
 
-    def files(self) -> DataFrame:
-        """The files directly in the folder: volume_path, modified_at and size_bytes."""
-        volume_path = F.concat(F.lit(f"{self.mount}/"), "filename").alias("volume_path")
-        return list_files(self.spark, self.folder).select(volume_path, "modified_at", "size_bytes")
+    def files(self, listing: DataFrame | None = None) -> DataFrame:
+        """The folder's files, or those of a ``listing``: volume_path, modified_at, size_bytes."""
+        listing = list_files(self.spark, self.folder) if listing is None else listing
+        below = F.substr("location", F.lit(len(self.folder) + 1))
+        volume_path = F.concat(F.lit(self.mount), below).alias("volume_path")
+        return listing.select(volume_path, "modified_at", "size_bytes")
 
     def locate(self, path: ColumnOrName = "volume_path") -> Column:
         """The real location for a plain path; null if the path points out of the folder."""
@@ -78,11 +83,10 @@ def open_store(
     read the document table as ``<namespace>.documents``.
     """
     root = hadoop.qualify(spark, root)
-    folder = hadoop.qualify(spark, folder or f"{root}/files")
-    plain_folder = folder.removeprefix(LOCAL_SCHEME)
-    plain_mount = (mount or folder).removeprefix(LOCAL_SCHEME).rstrip("/")
-    store = DocumentStore(spark, root, plain_folder, plain_mount)
-    hadoop.make_folder(spark, folder)
+    folder = task_location(spark, folder or f"{root}/files")
+    mount = (mount or folder).removeprefix(LOCAL_SCHEME).rstrip("/")
+    store = DocumentStore(spark, root, folder, mount)
+    hadoop.make_folder(spark, spark_location(folder))
     hadoop.make_folder(spark, f"{root}/{DOCUMENT_TABLE}")
     if namespace is not None:
         quoted = ".".join(f"`{part.replace('`', '``')}`" for part in namespace.split("."))

@@ -12,17 +12,17 @@ each number. Like a streaming checkpoint, this needs a file system that renames
 """
 
 from collections import Counter
-from collections.abc import Callable
-from dataclasses import dataclass
+from collections.abc import Callable, Mapping
+from dataclasses import dataclass, field
 from secrets import token_hex
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
 from textmill.functions.columns import ColumnOrName, as_column
 from textmill.rules import ACTION, DELETED, INSERTED, SKIPPED, UNTOUCHED, UPDATED
-from textmill.schemas import STRING
+from textmill.schemas import BOOLEAN, STRING
 from textmill.sources import hadoop
 
 ROW_ID = "row_id"
@@ -41,17 +41,22 @@ class WriteConflict(RuntimeError):
 
 @dataclass(frozen=True, eq=False)
 class Table:
-    """A stored table. Writers run side by side unless they touch the same ``key``."""
+    """A stored table. Writers run side by side unless they touch the same ``key``.
+
+    ``flags`` are conditions that are evaluated on every write and stored with each row, so that
+    readers can test them without reading the wide columns they depend on.
+    """
 
     spark: SparkSession
     location: str
     schema: StructType
     key: ColumnOrName
+    flags: Mapping[str, Column] = field(default_factory=dict)
     compact_every: int = 100
 
-    def read(self) -> DataFrame:
-        """The current rows. Later writes do not change the returned DataFrame."""
-        return self._rows(self.latest_revision()).select(*self.schema.names)
+    def read(self, *flags: str) -> DataFrame:
+        """The current rows, with the named flags. Later writes do not change the result."""
+        return self._rows(self.latest_revision()).select(*self.schema.names, *flags)
 
     def latest_revision(self) -> int:
         """The number of writes so far."""
@@ -113,16 +118,22 @@ class Table:
 
     def create_view(self, name: str) -> None:
         """Make the current rows available to SQL under a catalog name, unless it exists."""
+        if self.spark.catalog.tableExists(name):
+            return
         if self.latest_revision() == 0:
+            # The view takes its schema from a file, which an empty snapshot provides.
             self.compact()
-        stored = f"parquet.`{self.location.replace('`', '``')}`"
-        base = f"(SELECT coalesce(max(revision), 0) FROM {stored} WHERE kind = '{_SNAPSHOT}')"
-        needed = f"if(kind = '{_SNAPSHOT}', revision = {base}, revision > {base})"
+        base = f"(SELECT coalesce(max(revision), 0) FROM stored WHERE kind = '{_SNAPSHOT}')"
         self.spark.sql(
             f"""CREATE VIEW IF NOT EXISTS {name} AS
+            WITH stored AS (SELECT * FROM parquet.`{self.location.replace("`", "``")}`),
+            needed AS (
+                SELECT * FROM stored
+                WHERE if(kind = '{_SNAPSHOT}', revision = {base}, revision > {base}))
             SELECT {", ".join(self.schema.names)}
-            FROM (SELECT * FROM {stored} WHERE {needed} AND {_ADDS_ROW}) added
-            ANTI JOIN (SELECT {TARGET_ID} FROM {stored} WHERE {needed} AND {_RETIRES_ROW}) retired
+            FROM (SELECT * FROM needed WHERE {_ADDS_ROW}) added
+            ANTI JOIN (SELECT {TARGET_ID} FROM needed WHERE {_RETIRES_ROW} AND revision > 1
+                       AND kind = '{_CHANGES}') retired
             ON added.{ROW_ID} = retired.{TARGET_ID}"""
         )
 
@@ -152,15 +163,18 @@ class Table:
     @property
     def _stored_schema(self) -> StructType:
         extra = [StructField(name, STRING) for name in (ACTION, ROW_ID, TARGET_ID)]
-        return StructType(self.schema.fields + extra)
+        flags = [StructField(name, BOOLEAN) for name in self.flags]
+        return StructType(self.schema.fields + flags + extra)
 
     def _conform(self, rows: DataFrame) -> DataFrame:
-        return rows.to(self._stored_schema)
+        return rows.to(self._stored_schema).withColumns(dict(self.flags))
 
     def _scan(self, folders: list[str]) -> DataFrame:
         if not folders:
             return self._conform(self.spark.range(0).limit(0))
-        return self.spark.read.schema(self._stored_schema).parquet(*folders)
+        # Whatever the session allows, passing over a file could lose rows or revive deleted ones.
+        reader = self.spark.read.options(ignoreCorruptFiles=False, ignoreMissingFiles=False)
+        return reader.schema(self._stored_schema).parquet(*folders)
 
     def _folders(self, number: int) -> list[str]:
         base = self._snapshot_before(number)
@@ -188,7 +202,7 @@ class Revision:
 
     def changes(self) -> DataFrame:
         """The rows that the write affected, each with its ``action``."""
-        return self._stored().drop(ROW_ID, TARGET_ID)
+        return self._stored().select(*self.table.schema.names, ACTION)
 
     def counts(self) -> Counter[str]:
         """The number of affected rows per action."""
@@ -200,7 +214,8 @@ class Revision:
         targets = stored.select(TARGET_ID, ACTION).toDF(ROW_ID, ACTION).dropna()
         before = self.table._rows(self.number - 1).join(targets, ROW_ID, "left")
         kept = before.fillna({ACTION: UNTOUCHED}).where(F.col(ACTION).isin(SKIPPED, UNTOUCHED))
-        return self.changes().where(_ADDS_ROW).unionByName(kept.drop(ROW_ID))
+        written = self.changes().where(_ADDS_ROW)
+        return written.union(kept.select(*written.columns))
 
     def _stored(self) -> DataFrame:
         return self.table._scan([self.table._folder(_CHANGES, self.number)])

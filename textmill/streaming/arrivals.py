@@ -11,7 +11,7 @@ from textmill.models import Models
 from textmill.operators.intake import uploads_from_files
 from textmill.plans.backfill import RECORDINGS, Scope, backfill
 from textmill.plans.ingest import ingest
-from textmill.sources.folder import BINARY_FILES, from_binary_files
+from textmill.sources.folder import BINARY_FILES, from_binary_files, spark_location
 from textmill.sources.store import DocumentStore
 from textmill.streaming.runner import start_batches
 
@@ -21,7 +21,7 @@ FILES_PER_BATCH = 100_000
 def arriving_files(
     spark: SparkSession, folder: str, files_per_batch: int = FILES_PER_BATCH
 ) -> DataFrame:
-    """The files that appear in a folder, as a stream.
+    """The files that appear in a folder, as a stream of listing rows. None is read.
 
     Files must be moved in whole. Spark's file source passes over empty files, names that start
     with ``_`` or ``.``, and a path that it has seen before.
@@ -29,7 +29,7 @@ def arriving_files(
     reader = spark.readStream.format("binaryFile").schema(BINARY_FILES)
     # By default a file that keeps an old modification time would be ignored.
     reader = reader.options(maxFileAge="36500d", maxFilesPerTrigger=files_per_batch)
-    return from_binary_files(reader.load(folder))
+    return from_binary_files(reader.load(spark_location(folder))).drop("content")
 
 
 def inbox_uploads(
@@ -39,6 +39,11 @@ def inbox_uploads(
     return uploads_from_files(arriving_files(spark, inbox, files_per_batch))
 
 
+def stored_arrivals(store: DocumentStore, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
+    """The files that land in a store's own folder, as a stream for :func:`start_backfill`."""
+    return store.files(arriving_files(store.spark, store.folder, files_per_batch))
+
+
 def start_ingest(
     uploads: DataFrame,
     store: DocumentStore,

@@ -14,7 +14,7 @@ from textmill.schemas import BOOLEAN, LONG, STATUS_CHANGES, STRING, TIMESTAMP, s
 from textmill.sources.scratch import stage, workspace
 from textmill.sources.store import DocumentStore
 from textmill.sources.table import Table
-from textmill.streaming.runner import start_batches
+from textmill.streaming.runner import on_every_trigger, start_batches
 
 REFRESH_INTERVAL = timedelta(seconds=5)
 
@@ -73,17 +73,22 @@ def start_live_counts(
     *,
     page_size: int = rules.PAGE_SIZE,
 ) -> StreamingQuery:
-    """Apply streamed changes; publish :func:`live_counts` at the start and after each batch."""
+    """Apply streamed changes and publish :func:`live_counts` whenever the table has changed.
 
-    def publish() -> None:
-        live_counts(store).upsert(dashboard(store.documents.read(), page_size))
+    The table is looked at on every trigger, so what other jobs write is counted too.
+    """
+    counted_revision = None
 
     def handle(batch: DataFrame) -> None:
-        _apply_batch(store, batch)
-        publish()
-
-    publish()
-    return start_batches(status_changes, handle, checkpoint, interval)
+        nonlocal counted_revision
+        if not batch.isEmpty():
+            _apply_batch(store, batch)
+        revision = store.documents.latest_revision()
+        if revision != counted_revision:
+            live_counts(store).upsert(dashboard(store.documents.read(), page_size))
+            counted_revision = revision
+
+    return start_batches(on_every_trigger(status_changes), handle, checkpoint, interval)
 
 
 def _apply_batch(store: DocumentStore, changes: DataFrame, gone: DataFrame | None = None) -> None:

@@ -1,11 +1,15 @@
 """Windowed figures on the streams of uploads and of status changes.
 
 By default every row counts once however late it comes, so the state keeps each id for good. Give
-a ``max_lateness`` to have Spark forget what is older, and ignore rows that are later than that.
+a ``max_lateness`` of an hour or more to have Spark forget what is older and ignore later rows.
 """
 
+from collections.abc import Iterator
 from datetime import timedelta
+from functools import partial
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -19,6 +23,9 @@ from textmill.sources.store import DocumentStore
 from textmill.sources.table import Table
 from textmill.streaming.runner import start_batches
 
+HOUR = timedelta(hours=1)
+SLIDE = timedelta(minutes=15)
+
 UPLOAD_WINDOWS = schema_of(
     window_start=TIMESTAMP,
     accepted=LONG,
@@ -54,17 +61,11 @@ def start_upload_windows(
     max_lateness: timedelta | None = None,
 ) -> StreamingQuery:
     """Keep :func:`upload_windows` current: accepted files and bytes, and rejections by cause."""
-    accepted, bad_type = F.col("accepted"), F.col("bad_type")
-    verdicts = check_uploads(_limit_lateness(uploads, "received_at", max_lateness)).select(
-        "upload_id",
-        "received_at",
-        "size_bytes",
-        F.isnull("reject_reason").alias("accepted"),
-        type_complaint().isNotNull().alias("bad_type"),
-    )
+    accepted, bad_type = F.isnull("reject_reason"), type_complaint().isNotNull()
+    described = uploads.select("upload_id", "received_at", "filename", "size_bytes")
     figures = (
-        verdicts.dropDuplicates(["upload_id", "received_at"])
-        .groupBy(F.window("received_at", "1 hour"))
+        check_uploads(_once_per(described, ["upload_id"], "received_at", max_lateness))
+        .groupBy(F.window("received_at", _interval(HOUR)))
         .agg(
             F.count_if(accepted).alias("accepted"),
             F.sum(F.when(accepted, F.col("size_bytes")).otherwise(0)).alias("accepted_bytes"),
@@ -86,30 +87,58 @@ def start_failure_rates(
 ) -> StreamingQuery:
     """Keep :func:`failure_rates` current, for hours that start at every quarter hour."""
     failed = has_status(*rules.FAILURE_STATUSES)
-    hours = F.window("changed_at", "1 hour", "15 minutes")
-    outcomes = (
-        _limit_lateness(status_changes, "changed_at", max_lateness)
-        .where(failed | has_status(rules.COMPLETED))
-        .select("change_id", "changed_at", "document_id", failed.alias("failed"))
+    instant = F.unix_micros("changed_at")
+    quarter = instant - F.pmod(instant, F.lit(micros(SLIDE)))
+    starts = [F.timestamp_micros(quarter - micros(back * SLIDE)) for back in range(HOUR // SLIDE)]
+    # Streams cannot count distinct values, but they can let each value pass once. So a change gives
+    # one mark for itself and, if it failed, one for its document in each hour that holds it.
+    itself = F.lit(None).cast(TIMESTAMP)
+    marks = (
+        status_changes.where(failed | has_status(rules.COMPLETED))
+        .withColumn("hour", F.explode_outer(F.when(failed, F.array(itself, *starts))))
+        .select(
+            F.when(F.isnull("hour"), F.col("change_id")).alias("change_id"),
+            "document_id",
+            "hour",
+            "changed_at",
+            failed.alias("failed"),
+        )
     )
-    counted = outcomes.dropDuplicates(["change_id", "changed_at"]).select(hours, "failed")
-    # Streams cannot count distinct values, but they can pass each (window, document) once.
-    documents = outcomes.where("failed").select(hours, "document_id").dropDuplicates()
     figures = (
-        counted.unionByName(documents, allowMissingColumns=True)
+        _once_per(marks, ["change_id", "document_id", "hour"], "changed_at", max_lateness)
+        .select("*", F.window("changed_at", _interval(HOUR), _interval(SLIDE)))
         .groupBy("window")
         .agg(
-            F.count("failed").alias("outcomes"),
-            F.count_if("failed").alias("failures"),
-            F.count("document_id").alias("failed_documents"),
+            F.count("change_id").alias("outcomes"),
+            F.count_if(F.isnotnull("change_id") & F.col("failed")).alias("failures"),
+            F.count_if(F.col("hour") == F.col("window.start")).alias("failed_documents"),
         )
-        .withColumn("failure_share", F.try_divide("failures", "outcomes"))
+        .withColumn("failure_share", F.col("failures") / F.col("outcomes"))
         .withColumn("window_start", F.col("window.start"))
     )
     return start_batches(figures, failure_rates(store).upsert, checkpoint, interval)
 
 
-def _limit_lateness(stream: DataFrame, time: str, max_lateness: timedelta | None) -> DataFrame:
+def _once_per(
+    stream: DataFrame, keys: list[str], time: str, max_lateness: timedelta | None
+) -> DataFrame:
+    # Stream deduplication has no step before its shuffle; one row's copies would flood a task.
+    thinned = stream.mapInArrow(partial(_first_of_each_batch, keys), stream.schema)
     if max_lateness is None:
-        return stream
-    return stream.withWatermark(time, f"{micros(max_lateness)} microseconds")
+        return thinned.dropDuplicates(keys)
+    # A document's mark has to be remembered for the whole hour that it stands for.
+    watermarked = thinned.withWatermark(time, _interval(max(max_lateness, HOUR)))
+    return watermarked.dropDuplicatesWithinWatermark(keys)
+
+
+def _first_of_each_batch(
+    keys: list[str], batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        numbered = pa.table(batch.select(keys)).append_column("row", [np.arange(batch.num_rows)])
+        firsts = numbered.group_by(keys, use_threads=False).aggregate([("row", "min")])
+        yield batch.take(firsts["row_min"].combine_chunks())
+
+
+def _interval(span: timedelta) -> str:
+    return f"{micros(span)} microseconds"

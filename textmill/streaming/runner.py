@@ -37,6 +37,13 @@ def start_batches(
         return writer.start()
 
 
+def on_every_trigger(stream: DataFrame) -> DataFrame:
+    """The same rows, but every trigger runs a batch, if need be an empty one."""
+    reader = stream.sparkSession.readStream.format("rate-micro-batch")
+    ticks = reader.options(rowsPerBatch=1, numPartitions=1).load()
+    return stream.unionByName(ticks.where("value < 0").select(), allowMissingColumns=True)
+
+
 @contextmanager
 def _state_defaults(spark: SparkSession) -> Iterator[None]:
     # A query copies the session's settings when it starts, so they need not stay changed.

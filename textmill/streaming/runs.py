@@ -21,7 +21,7 @@ from textmill.schemas import LONG, PARSE_RUNS, RUN_EVENTS, STRING, TIMESTAMP, sc
 from textmill.sources.scratch import stage, workspace
 from textmill.sources.store import DocumentStore
 from textmill.sources.table import ROW_ID, Table
-from textmill.streaming.runner import start_batches
+from textmill.streaming.runner import on_every_trigger, start_batches
 
 RUN_OUTCOMES = schema_of(
     run_id=STRING,
@@ -61,7 +61,7 @@ def start_run_outcomes(
     def handle(batch: DataFrame) -> None:
         now = clock()
         with workspace(store.spark) as scratch:
-            arrived = stage(batch.where(F.isnotnull("run_id")), scratch)
+            arrived = stage(batch, scratch)
             if arrived.isEmpty() and _overdue(outcomes.read(), now, deadline).isEmpty():
                 return
             new_runs = arrived.where(F.isnull("event_id")).select(*PARSE_RUNS.names).distinct()
@@ -70,13 +70,8 @@ def start_run_outcomes(
             outcomes.apply(lambda known: _revise(known, new_runs, all_ends, now, deadline))
             waiting.apply(lambda held: _hold_unclaimed(held, ends, outcomes.read()))
 
-    # This source always has a new row, so that every trigger runs a batch and reads the clock.
-    reader = runs.sparkSession.readStream.format("rate-micro-batch")
-    ticks = reader.options(rowsPerBatch=1, numPartitions=1).load()
-    merged = runs.select(*PARSE_RUNS.names)
-    for stream in (terminal_events(events), ticks.select(F.lit(None).cast(STRING).alias("run_id"))):
-        merged = merged.unionByName(stream, allowMissingColumns=True)
-    return start_batches(merged, handle, checkpoint, interval)
+    both = runs.unionByName(terminal_events(events), allowMissingColumns=True)
+    return start_batches(on_every_trigger(both), handle, checkpoint, interval)
 
 
 def _overdue(outcomes: DataFrame, now: datetime, deadline: timedelta) -> DataFrame:
