@@ -7,7 +7,7 @@ from textmill import open_store
 from textmill.cli import main
 
 
-def test_a_store_is_run_from_the_command_line(spark, tmp_path, capsys):
+def test_a_store_is_run_from_the_command_line(spark, tmp_path, capsys, caplog):
     root, inbox = str(tmp_path / "store"), str(tmp_path / "inbox")
     main(["init", root])
     write_folder(inbox, {"scan.pdf": b"a\nb"})
@@ -16,7 +16,7 @@ def test_a_store_is_run_from_the_command_line(spark, tmp_path, capsys):
     main(["ingest", root, "--inbox", inbox, "--stand-ins"])
     main(["watch", root, "--inbox", inbox, "--stand-ins"])
     main(["backfill", root, "--stand-ins"])
-    assert "pending=1, inserted=1" in capsys.readouterr().out
+    assert "pending=1, inserted=1" in caplog.text
 
     main(["list", root, "--output", str(tmp_path / "page")])
     page = spark.read.parquet(str(tmp_path / "page"))
@@ -36,6 +36,14 @@ def test_stand_ins_are_never_used_unasked(spark, tmp_path):
         main(["backfill", str(tmp_path)])
 
 
+def test_a_mistyped_store_is_neither_created_nor_swept(spark, tmp_path):
+    write_folder(tmp_path, {"a.pdf": b"x"})
+    typo, remover = str(tmp_path / "stroe"), "tests.support:remove_files"
+    with pytest.raises(FileNotFoundError, match="no store"):
+        main(["sweep", typo, "--folder", str(tmp_path), "--remover", remover])
+    assert names_in(tmp_path) == ["a.pdf"]
+
+
 def test_a_query_is_run_by_name(spark, data_root, capsys):
     main(["query", "dashboard_counts", str(data_root / "sf0.001")])
     assert "any_processing" in capsys.readouterr().out

@@ -7,10 +7,10 @@ from types import SimpleNamespace
 
 import pytest
 from pyarrow import fs
-from pyspark.errors import AnalysisException
+from pyspark.errors import AnalysisException, PythonException
 
 from tests.support import NOW, by_key, frame, names_in, rows_of, settings, write_folder
-from textmill.sources import folder, scratch
+from textmill.sources import file_access, folder, scratch
 from textmill.sources.export import CLOCK_SETTING, Export
 
 VISIBLE = {"a.mp3": b"1", "B.MP3": b"22", "c d#.mp3": b"333", "p%20q.mp3": b"4", "é.gz": b"5"}
@@ -34,7 +34,7 @@ def test_a_listing_has_every_direct_file_under_its_exact_name(spark, media):
 
 def test_an_empty_folder_lists_as_no_rows_and_a_missing_one_fails(spark, tmp_path):
     assert rows_of(folder.list_files(spark, str(tmp_path))) == []
-    with pytest.raises(Exception, match="No such file"):
+    with pytest.raises(PythonException, match="No such file"):
         folder.list_files(spark, str(tmp_path / "missing")).collect()
 
 
@@ -47,7 +47,7 @@ def test_a_scan_reads_the_visible_files_that_match(spark, media):
 def test_written_files_read_back_byte_for_byte(spark, tmp_path):
     contents = {f"{tmp_path}/new/{name}": content for name, content in (VISIBLE | HIDDEN).items()}
     files = frame(spark, "location string, content binary", contents.items())
-    assert set(rows_of(folder.write_files(files), "store_error")) == {(None,)}
+    assert set(rows_of(folder.write_files(files, str(tmp_path)), "store_error")) == {(None,)}
     assert names_in(tmp_path / "new") == sorted(VISIBLE | HIDDEN)
     assert by_key(folder.digest_files(files.drop("content")), "location", "stored_sha256") == {
         location: hashlib.sha256(content).hexdigest() for location, content in contents.items()
@@ -57,25 +57,33 @@ def test_written_files_read_back_byte_for_byte(spark, tmp_path):
 @pytest.mark.parametrize(("overwrite", "expected"), [(True, b"new"), (False, b"1")])
 def test_overwriting_is_a_choice(spark, media, overwrite, expected):
     files = frame(spark, "location string, content binary", [(f"{media}/a.mp3", b"new")])
-    folder.write_files(files, overwrite).collect()
+    folder.write_files(files, media, overwrite).collect()
     assert Path(media, "a.mp3").read_bytes() == expected
 
 
 def test_a_failed_write_is_reported_and_leaves_no_partial_file(spark, media):
     before = names_in(media)
     files = frame(spark, "location string, content binary", [(f"{media}/sub.mp3", b"x")])
-    [(error,)] = rows_of(folder.write_files(files), "store_error")
+    [(error,)] = rows_of(folder.write_files(files, media), "store_error")
     assert "directory" in error
     assert names_in(media) == before
 
 
+@pytest.mark.parametrize("operation", [folder.write_files, folder.probe_files])
+def test_a_folder_that_executors_cannot_see_fails_the_job(spark, tmp_path, operation):
+    unmounted = str(tmp_path / "unmounted")
+    files = frame(spark, "location string, content binary", [(f"{unmounted}/a.mp3", b"x")])
+    with pytest.raises(PythonException, match="cannot see the folder"):
+        operation(files, unmounted).collect()
+
+
 def test_remote_locations_go_through_their_file_system_undecoded(tmp_path, monkeypatch):
     bucket = fs.SubTreeFileSystem(str(tmp_path), fs.LocalFileSystem())
-    monkeypatch.setitem(folder._connections, "s3://media/", (bucket, "media"))
-    folder.write_bytes("s3a://media/in/p%20q.gz", b"raw")
+    monkeypatch.setitem(file_access._connections, "s3://media/", (bucket, "media"))
+    file_access.write_bytes("s3a://media/in/p%20q.gz", b"raw")
     assert Path(tmp_path, "media/in/p%20q.gz").read_bytes() == b"raw"
-    assert folder.read_bytes("s3://media/in/p%20q.gz") == b"raw"
-    [(name, _, size)] = folder._entries("s3a://media/in", 0, 1)
+    assert file_access.read_bytes("s3://media/in/p%20q.gz") == b"raw"
+    [(name, _, size)] = file_access.folder_entries("s3a://media/in", 0, 1)
     assert (name, size) == ("p%20q.gz", 3)
 
 

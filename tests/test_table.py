@@ -184,3 +184,12 @@ def test_a_second_start_up_keeps_rows_and_files(spark, tmp_path):
     assert spark.table("started_twice.documents").schema == schemas.DOCUMENTS
     assert rows_of(spark.table("started_twice.documents"), "document_id") == [("a",)]
     assert names_in(again.folder) == ["a.pdf"]
+
+
+def test_a_store_remembers_its_folder_and_what_rows_call_it(spark, tmp_path):
+    root, first, moved = (str(tmp_path / name) for name in ("store", "first", "moved"))
+    assert open_store(spark, root, first) == open_store(spark, root)
+    reopened = open_store(spark, root, moved)
+    assert (reopened.folder, reopened.mount) == (moved, first)
+    with pytest.raises(ValueError, match="call their folder"):
+        open_store(spark, root, mount="/other")

@@ -45,7 +45,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
 
 def _init(spark: SparkSession, options: Namespace) -> None:
     """Create the folder, the table and the namespace unless they exist."""
-    print(f"files go to {_store(spark, options).folder}")
+    print(f"files go to {_store(spark, options, create=True).folder}")
 
 
 def _ingest(spark: SparkSession, options: Namespace) -> DataFrame:
@@ -54,12 +54,12 @@ def _ingest(spark: SparkSession, options: Namespace) -> DataFrame:
         uploads = uploads_from_files(list_files(spark, task_location(spark, options.inbox)))
     else:
         uploads = spark.read.schema(schemas.UPLOADS).parquet(options.uploads)
-    return ingest(uploads, _store(spark, options), _models(spark, options)).log
+    return ingest(uploads, _store(spark, options, create=True), _models(spark, options)).log
 
 
 def _watch(spark: SparkSession, options: Namespace) -> None:
     """Ingest the files that are new in an inbox folder, once or at an interval."""
-    store, models = _store(spark, options), _models(spark, options)
+    store, models = _store(spark, options, create=True), _models(spark, options)
     uploads = inbox_uploads(spark, task_location(spark, options.inbox))
     checkpoint = options.checkpoint or store.checkpoint("inbox")
     start_ingest(uploads, store, models, checkpoint, options.interval).awaitTermination()
@@ -67,11 +67,11 @@ def _watch(spark: SparkSession, options: Namespace) -> None:
 
 def _backfill(spark: SparkSession, options: Namespace) -> DataFrame | None:
     """Extract the text of stored files that have none."""
-    store, models = _store(spark, options), _models(spark, options)
+    store, models = _store(spark, options, create=True), _models(spark, options)
     scope = ALL_MEDIA if options.all_media else RECORDINGS
     if options.campaign:
         return backfill_waves(store, models, options.campaign, waves=options.waves, scope=scope)
-    print(backfill(store, models, scope=scope))
+    backfill(store, models, scope=scope)
     return None
 
 
@@ -126,10 +126,9 @@ def _query(spark: SparkSession, options: Namespace) -> DataFrame:
     return available_queries()[options.name](spark, options.data_dir)
 
 
-def _store(spark: SparkSession, options: Namespace) -> DocumentStore:
-    return open_store(
-        spark, options.root, options.folder, mount=options.mount, namespace=options.namespace
-    )
+def _store(spark: SparkSession, options: Namespace, create: bool = False) -> DocumentStore:
+    naming = {"mount": options.mount, "namespace": options.namespace}
+    return open_store(spark, options.root, options.folder, create=create, **naming)
 
 
 def _models(spark: SparkSession, options: Namespace) -> Models:
@@ -157,7 +156,7 @@ def _parser() -> ArgumentParser:
     common.add_argument("--output", help="write all result rows to this new Parquet folder")
     common.add_argument("--show", type=int, default=rules.PAGE_SIZE, help="rows to print otherwise")
     store.add_argument("root", help="the folder that holds the store's tables")
-    store.add_argument("--folder", help="the folder of media files; by default ROOT/files")
+    store.add_argument("--folder", help="the folder of media files; at first ROOT/files")
     store.add_argument("--mount", help="the name that table rows use for that folder")
     store.add_argument("--namespace", help="publish the table as NAMESPACE.documents")
     models.add_argument("--stand-ins", action="store_true", help="store file bytes as their text")

@@ -34,7 +34,7 @@ class Models:
         audio_extractor: turns a video into MP3 bytes.
         speech: turns MP3 bytes into a transcript.
         wire_format: the speech model takes base64 and answers ``{"predictions": [...]}``.
-        tasks: the number of tasks that call models. By default this follows the session.
+        tasks: the number of tasks that call models. By default it grows with the files.
         calls_per_task: concurrent calls within a task. Raise it for remote, thread-safe models.
     """
 

@@ -77,7 +77,7 @@ def explain_pending(
 def assign_waves(pending: DataFrame, waves: int) -> DataFrame:
     """Cut a backlog, oldest first, into ``waves`` of about equal bytes, numbered from 1."""
     ordered = in_order(pending, ["modified_at", "volume_path"])
-    total_bytes = ordered.rows().agg(F.sum("size_bytes")).first()[0] or 1
+    total_bytes = ordered.saved.agg(F.sum("size_bytes")).first()[0] or 1
     wave = F.call_function("div", F.col("bytes_before") * waves, F.lit(total_bytes)) + 1
     placed = ordered.with_sum_before("bytes_before", "size_bytes").rows()
     return placed.withColumn("wave", F.least(wave, F.lit(waves)).cast("int")).drop("bytes_before")

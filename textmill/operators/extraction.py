@@ -5,6 +5,7 @@ the task reads them. Other columns are passed through; the bytes are not.
 """
 
 import base64
+import math
 import threading
 from collections.abc import Callable
 
@@ -17,9 +18,13 @@ from textmill.functions.paths import route_of
 from textmill.functions.replies import elements_text, first_prediction, parse_reply, tree_elements
 from textmill.models import Loader, Model, Models
 from textmill.schemas import BINARY, STRING, schema_of
-from textmill.sources.folder import read_bytes
+from textmill.session import busy_tasks
+from textmill.sources.file_access import read_bytes
 from textmill.sources.per_file import CONTENT, Handler, for_each_file, spread
 
+# About this many model calls are repeated when a task is lost.
+FILES_PER_TASK = 1000
+
 FILE_GONE_MESSAGE = "stored file is gone"
 BAD_REPLY_MESSAGE = "model reply is not valid JSON"
 
@@ -42,7 +47,7 @@ def infer(
     """Call a model once per file and add its string or binary ``result``, or ``error_message``."""
     inline = CONTENT in files.columns
     if not inline:
-        files = spread(files, tasks)
+        files = spread(files, tasks or _tasks_for(files))
     elif tasks:
         files = files.repartition(tasks)
     # Converting row by row keeps a result of the wrong kind from spoiling its whole batch.
@@ -131,6 +136,10 @@ def without_gone_files(extracted: DataFrame) -> DataFrame:
     return extracted.where(~F.col("error_message").eqNullSafe(FILE_GONE_MESSAGE))
 
 
+def _tasks_for(files: DataFrame) -> int:
+    return max(busy_tasks(files.sparkSession), math.ceil(files.count() / FILES_PER_TASK))
+
+
 def _routed_model(models: Models) -> Model:
     parser = _on_first_use(models.parser, "document parser")
     audio_extractor = _on_first_use(models.audio_extractor, "audio extractor")

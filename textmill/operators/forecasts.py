@@ -34,27 +34,26 @@ class Forecast:
     constant: float = 0.0
 
     def predict(self, runs: DataFrame) -> DataFrame:
-        """Add ``prediction`` to rows from :func:`with_file_traits`."""
+        """Add ``prediction`` to rows with :func:`document_traits`."""
         if self.model is None:
             return runs.withColumn("prediction", F.lit(self.constant))
         return self.model.transform(runs.withColumn("features", _features())).drop("features")
 
 
-def with_file_traits(runs: DataFrame, docs: DataFrame, files: DataFrame) -> DataFrame:
-    """Add the ``file_type`` and ``size_class`` of each run's document; null where unknown."""
+def document_traits(docs: DataFrame, files: DataFrame) -> DataFrame:
+    """One ``file_type`` and ``size_class`` per document; null where unknown."""
     rows = docs.select("document_id", "file_type", plain_path("volume_path").alias("volume_path"))
     sized = lookup(rows, files.select("volume_path", "size_bytes"), "volume_path")
     known_type = F.when(F.col("file_type").isin(*rules.DOCUMENT_TYPES), F.col("file_type"))
     doublings = F.log2(F.col("size_bytes") + 1.0)
     size_class = F.rint(doublings * CLASSES_PER_DOUBLING) / CLASSES_PER_DOUBLING
-    traits = sized.groupBy("document_id").agg(
+    return sized.groupBy("document_id").agg(
         F.max(known_type).alias("file_type"), F.max(size_class).alias("size_class")
     )
-    return lookup(runs, traits, "document_id")
 
 
 def fit_forecast(history: DataFrame, label: Column, family: str) -> Forecast:
-    """Fit ``label`` on rows from :func:`with_file_traits`; rows without a label are ignored."""
+    """Fit ``label`` on rows with :func:`document_traits`; rows without a label are ignored."""
     cells = (
         history.where(label.isNotNull())
         .groupBy("file_type", "size_class")
@@ -71,14 +70,14 @@ def fit_forecast(history: DataFrame, label: Column, family: str) -> Forecast:
         return Forecast(learner.fit(cells.withColumn("features", _features())))
 
 
-def forecast_seconds(runs: DataFrame, events: DataFrame, learn_before: datetime) -> DataFrame:
-    """Learn durations from earlier runs; give each later run its actual and predicted seconds.
-
-    ``runs`` come from :func:`with_file_traits`.
-    """
+def forecast_seconds(
+    runs: DataFrame, events: DataFrame, traits: DataFrame, learn_before: datetime
+) -> DataFrame:
+    """Learn durations from earlier runs; give each later run its actual and predicted seconds."""
     seconds = seconds_between("submitted_at", "ended_at")
-    actual = F.when(F.col("state") == rules.SUCCEEDED, seconds)
-    earlier, later = _split(with_ends(runs, events), actual.alias("actual_seconds"), learn_before)
+    actual = F.when(F.col("state") == rules.SUCCEEDED, seconds).alias("actual_seconds")
+    described = lookup(with_ends(runs, events), traits, "document_id", probe=runs)
+    earlier, later = _split(described, actual, learn_before)
     forecast = fit_forecast(earlier, F.log1p("actual_seconds"), "gaussian")
     predicted = F.greatest(F.expm1("prediction"), F.lit(0.0)).alias("predicted_seconds")
     return forecast.predict(later).select("run_id", "actual_seconds", predicted)
@@ -87,18 +86,19 @@ def forecast_seconds(runs: DataFrame, events: DataFrame, learn_before: datetime)
 def forecast_failures(
     runs: DataFrame,
     events: DataFrame,
+    traits: DataFrame,
     learn_before: datetime,
     now: datetime,
     deadline: timedelta = rules.PARSE_DEADLINE,
 ) -> DataFrame:
     """Learn failures from earlier runs; give each later run its outcome and predicted risk.
 
-    ``runs`` come from :func:`with_file_traits`. Those whose deadline lies ahead are left out.
+    Runs whose deadline still lies ahead are left out.
     """
-    failed = ~F.col("state").eqNullSafe(rules.SUCCEEDED)
+    failed = (~F.col("state").eqNullSafe(rules.SUCCEEDED)).alias("failed")
     due = runs.where(F.col("submitted_at") <= now - deadline)
-    ended = with_ends(due, events, deadline=deadline)
-    earlier, later = _split(ended, failed.alias("failed"), learn_before)
+    described = lookup(with_ends(due, events, deadline=deadline), traits, "document_id", probe=due)
+    earlier, later = _split(described, failed, learn_before)
     forecast = fit_forecast(earlier, F.col("failed").cast("double"), "binomial")
     risk = F.col("prediction").alias("failure_risk")
     return forecast.predict(later).select("run_id", "failed", risk)

@@ -12,23 +12,26 @@ from textmill.operators.updates import CHANGE_ORDER
 def status_periods(status_changes: DataFrame) -> DataFrame:
     """One row per stretch of a document's consecutive changes with the same status."""
     changes = status_changes.select("document_id", *CHANGE_ORDER, "parse_status").distinct()
-    starts_period = (~F.col("previous_status").eqNullSafe(F.col("parse_status"))).cast("long")
-    period_number = (F.col("periods_before") + starts_period).alias("period_number")
-    periods = (
+    starts_period = ~F.col("previous_status").eqNullSafe(F.col("parse_status"))
+    placed = (
         in_order(changes, CHANGE_ORDER, key="document_id")
         .with_last_before("previous_status", "parse_status")
-        .with_sum_before("periods_before", starts_period)
+        .with_sum_before("periods_before", starts_period.cast("long"))
         .rows()
-        .groupBy("document_id", period_number, "parse_status")
-        .agg(F.min("changed_at").alias("valid_from"), F.count("*").alias("change_count"))
+        .withColumn("own_period", F.col("periods_before") + starts_period.cast("long"))
     )
-    ends = periods.select(
-        "document_id",
-        (F.col("period_number") - 1).alias("period_number"),
-        F.col("valid_from").alias("valid_to"),
-    )
-    return periods.join(ends, ["document_id", "period_number"], "left").select(
-        "document_id", "period_number", "parse_status", "valid_from", "valid_to", "change_count"
+    # A change that starts a period also goes to the period before, to tell it when it ended.
+    concerned = F.sequence(F.greatest("periods_before", F.lit(1)), "own_period")
+    is_own = F.col("period_number") == F.col("own_period")
+    status = F.when(is_own, F.col("parse_status")).otherwise(F.col("previous_status"))
+    return (
+        placed.withColumn("period_number", F.explode(concerned))
+        .groupBy("document_id", "period_number", status.alias("parse_status"))
+        .agg(
+            F.min("changed_at").alias("valid_from"),
+            F.max(F.when(~is_own, F.col("changed_at"))).alias("valid_to"),
+            F.count_if(is_own).alias("change_count"),
+        )
     )
 
 

@@ -44,15 +44,20 @@ def answer_lookups(docs: DataFrame, requests: DataFrame, require_uuid: bool = Tr
 
     The other statuses are ``invalid`` and ``not_found``. Ids must match exactly as they were sent.
     """
-    wanted = check_ids(requests, require_uuid).where("valid_id").select("document_id")
-    records = first_per_document(lookup(docs, wanted, "document_id", "left_semi"))
+    wanted = requests.select("document_id").distinct()
+    rows = first_per_document(lookup(docs, wanted, "document_id", "left_semi"))
+    records = rows.select("document_id", F.struct(*DOCUMENT_COLUMNS[1:]).alias("record"))
     status = (
-        F.when(F.isnotnull("rows_with_id"), "found")
-        .when(is_valid_id(require_uuid), "not_found")
-        .otherwise("invalid")
+        F.when(~is_valid_id(require_uuid), "invalid")
+        .when(F.isnull("record"), "not_found")
+        .otherwise("found")
+    )
+    return (
+        lookup(requests, records, "document_id")
+        .withColumn("lookup_status", status)
+        .withColumn("record", F.when(F.col("lookup_status") == "found", F.col("record")))
+        .select(*requests.columns, "lookup_status", "record.*")
     )
-    answers = lookup(requests, records, "document_id").withColumn("lookup_status", status)
-    return answers.drop("rows_with_id")
 
 
 def detail_views(docs: DataFrame) -> DataFrame:

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from textmill.functions.columns import ColumnOrName
-from textmill.session import shuffle_partitions
+from textmill.session import busy_tasks
 from textmill.sources.scratch import stage
 
 _SLICE = "_slice"
@@ -24,11 +24,19 @@ _CARRIED = "_carried"
 
 @dataclass(frozen=True)
 class Ordered:
-    """Rows in a fixed order, overall or within groups. Get them from :func:`in_order`."""
+    """Rows in a fixed order, overall or within groups. Get them from :func:`in_order`.
 
-    sliced: DataFrame
+    Attributes:
+        saved: the input as it was written, for totals that need no order.
+        keys: the grouping column, if there is one.
+        sliced: all rows, one slice to a task, with the columns added so far.
+        cut: those of them whose group may span several slices.
+    """
+
+    saved: DataFrame
     keys: list[str]
-    cut_groups: DataFrame | None
+    sliced: DataFrame
+    cut: DataFrame
 
     def rows(self) -> DataFrame:
         """The rows with the columns added so far."""
@@ -36,42 +44,43 @@ class Ordered:
 
     def with_sum_before(self, name: str, value: ColumnOrName) -> "Ordered":
         """Add the sum of ``value`` over the group's earlier rows; 0 for its first."""
-        joined = self._with_carried(F.sum(value), F.sum(_PARTIAL))
+        carried = self._carried(F.sum(value), F.sum(_PARTIAL))
         in_slice = F.sum(value).over(_earlier([*self.keys, _SLICE], _PLACE))
-        total = F.zeroifnull(in_slice) + F.zeroifnull(_CARRIED)
-        return replace(self, sliced=joined.withColumn(name, total).drop(_CARRIED))
+        return self._with(name, F.zeroifnull(in_slice) + F.zeroifnull(_CARRIED), carried)
 
     def with_last_before(self, name: str, value: ColumnOrName) -> "Ordered":
         """Add the last non-null ``value`` among the group's earlier rows."""
         last_of_slice = F.max_by(value, F.when(F.isnotnull(value), F.col(_PLACE)))
-        joined = self._with_carried(last_of_slice, F.last(_PARTIAL, ignorenulls=True))
+        carried = self._carried(last_of_slice, F.last(_PARTIAL, ignorenulls=True))
         in_slice = F.last(value, ignorenulls=True).over(_earlier([*self.keys, _SLICE], _PLACE))
-        last = F.coalesce(in_slice, _CARRIED)
-        return replace(self, sliced=joined.withColumn(name, last).drop(_CARRIED))
-
-    def _with_carried(self, per_slice: Column, over_slices: Column) -> DataFrame:
-        cut = self.sliced
-        if self.cut_groups is not None:
-            cut = cut.join(F.broadcast(self.cut_groups), self.keys, "left_semi")
-        carried = (
-            cut.groupBy(*self.keys, _SLICE)
+        return self._with(name, F.coalesce(in_slice, _CARRIED), carried)
+
+    def _carried(self, per_slice: Column, over_slices: Column) -> DataFrame:
+        return (
+            self.cut.groupBy(*self.keys, _SLICE)
             .agg(per_slice.alias(_PARTIAL))
             .withColumn(_CARRIED, over_slices.over(_earlier(self.keys, _SLICE)))
             .where(F.isnotnull(_CARRIED))
             .drop(_PARTIAL)
         )
-        tasks = shuffle_partitions(self.sliced.sparkSession)
-        slice_per_task = self.sliced.repartitionById(tasks, _SLICE)
-        return slice_per_task.join(F.broadcast(carried), [*self.keys, _SLICE], "left")
+
+    def _with(self, name: str, value: Column, carried: DataFrame) -> "Ordered":
+        def extend(rows: DataFrame) -> DataFrame:
+            joined = rows.join(F.broadcast(carried), [*self.keys, _SLICE], "left")
+            return joined.withColumn(name, value).drop(_CARRIED)
+
+        return replace(self, sliced=extend(self.sliced), cut=extend(_slice_per_task(self.cut)))
 
 
 def in_order(rows: DataFrame, order: Sequence[ColumnOrName], key: str | None = None) -> Ordered:
     """Order rows overall, or within the groups of a ``key``. A null key carries nothing over."""
-    if key is None:
-        return Ordered(_sliced(rows, order), [], None)
-    sliced = _sliced(rows, [key, *order])
-    # Only the group that ends a slice can reach into the next: one key per slice.
-    return Ordered(sliced, [key], sliced.groupBy(_SLICE).agg(F.max(key).alias(key)).select(key))
+    keys = [] if key is None else [key]
+    cut = saved = _sliced(rows, [*keys, *order])
+    if key is not None:
+        # Only the group that ends a slice can reach into the next: one key per slice.
+        ends = saved.groupBy(_SLICE).agg(F.max(key).alias(key)).select(key)
+        cut = saved.join(F.broadcast(ends), key, "left_semi")
+    return Ordered(saved.drop(_SLICE, _PLACE), keys, _slice_per_task(saved), cut)
 
 
 def numbered(rows: DataFrame, order: Sequence[ColumnOrName], name: str) -> DataFrame:
@@ -88,6 +97,11 @@ def _earlier(groups: Sequence[str], order: str) -> WindowSpec:
     return Window.partitionBy(*groups).orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
 
 
+def _slice_per_task(rows: DataFrame) -> DataFrame:
+    slices = len(rows.inputFiles())
+    return rows.repartitionById(max(slices, busy_tasks(rows.sparkSession)), _SLICE)
+
+
 def _sliced(rows: DataFrame, order: Sequence[ColumnOrName]) -> DataFrame:
     # The input partition breaks ties, so that even a run of equal rows can be cut.
     ranged = rows.withColumn(_SOURCE, F.spark_partition_id()).repartitionByRange(*order, _SOURCE)

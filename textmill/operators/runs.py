@@ -126,12 +126,12 @@ def daily_latency(runs: DataFrame, events: DataFrame) -> DataFrame:
         .agg(F.count("*").alias("size"), F.count_if(~succeeded).alias("failures"))
     )
     ordered = in_order(histogram, [F.asc_nulls_last("seconds")], key="submit_day")
-    days = ordered.rows().groupBy("submit_day")
-    days = days.agg(
+    days = ordered.saved.groupBy("submit_day").agg(
         F.sum("size").alias("runs"),
         F.sum(F.nvl2("seconds", "size", F.lit(0))).alias("succeeded"),
         F.sum("failures").alias("failed"),
-    ).withColumn("unended", F.col("runs") - F.col("succeeded") - F.col("failed"))
+    )
+    days = days.withColumn("unended", F.col("runs") - F.col("succeeded") - F.col("failed"))
 
     def quantile(percent: int) -> Column:
         # The longest duration with fewer than this share of the day's durations before it.
@@ -139,7 +139,7 @@ def daily_latency(runs: DataFrame, events: DataFrame) -> DataFrame:
 
     ranked = ordered.with_sum_before("faster", "size").rows()
     return (
-        lookup(ranked, days, "submit_day", "inner", probe=ordered.rows())
+        lookup(ranked, days, "submit_day", "inner", probe=ordered.saved)
         .groupBy(*days.columns)
         .agg(
             quantile(50).alias("median_seconds"),

@@ -9,6 +9,7 @@ from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from datetime import datetime, timedelta
 from functools import partial, reduce
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -57,6 +58,14 @@ class BackfillReport:
     skipped: int = 0
 
 
+class _Wave(NamedTuple):
+    number: int = 0
+    files: int = 0
+    total_bytes: int = 0
+    oldest: int = 0
+    newest: int = 0
+
+
 def backfill(
     store: DocumentStore,
     models: Models,
@@ -113,20 +122,23 @@ def backfill_waves(
     plan = once(
         "backlog", lambda: backlog.assign_waves(_pending(store, candidates, scope, now), waves)
     )
-    sizes = plan.groupBy("wave").agg(F.count("*"), F.sum("size_bytes")).collect()
-    sizes = {wave: (count, total_bytes) for wave, count, total_bytes in sizes}
-
-    def run(wave: int) -> DataFrame:
-        pending = plan.where(F.col("wave") == wave)
-        records = once(f"results-{wave}", lambda: _records(store, models, pending, candidates, now))
+    time = F.unix_micros("modified_at")
+    extents = plan.groupBy("wave").agg(F.count("*"), F.sum("size_bytes"), F.min(time), F.max(time))
+    planned = sorted(_Wave(*extent) for extent in extents.collect())
+
+    def run(wave: _Wave) -> DataFrame:
+        pending = plan.where(F.col("wave") == wave.number)
+        span = (F.timestamp_micros(F.lit(bound)) for bound in (wave.oldest, wave.newest))
+        in_reach = candidates.where(F.col("modified_at").between(*span))
+        extract = partial(_records, store, models, pending, in_reach, now)
+        records = once(f"results-{wave.number}", extract)
         _merge(store, records, scope.repair)
-        files_left = sum(count for later, (count, _) in sizes.items() if later > wave)
-        return _wave_figures(records, wave, *sizes[wave], files_left)
+        return _wave_figures(records, wave, sum(later.files for later in planned if later > wave))
 
-    due = [wave for wave in sorted(sizes) if stop_after is None or wave <= stop_after]
-    figures = [once(f"figures-{wave}", partial(run, wave)) for wave in due]
+    due = [wave for wave in planned if stop_after is None or wave.number <= stop_after]
+    figures = [once(f"figures-{wave.number}", partial(run, wave)) for wave in due]
     if not figures:
-        return _wave_figures(store.documents.read(), 0, 0, 0, 0).limit(0)
+        return _wave_figures(store.documents.read(), _Wave(), files_left=0).limit(0)
     return reduce(DataFrame.unionByName, figures)
 
 
@@ -171,13 +183,11 @@ def _merge(store: DocumentStore, records: DataFrame, repair: bool) -> Revision:
     return store.documents.apply(lambda docs: merge.merge_results(docs, records, repair))
 
 
-def _wave_figures(
-    records: DataFrame, wave: int, files: int, total_bytes: int, files_left: int
-) -> DataFrame:
+def _wave_figures(records: DataFrame, wave: _Wave, files_left: int) -> DataFrame:
     return records.agg(
-        F.lit(wave).alias("wave"),
-        F.lit(files).cast("long").alias("files"),
-        F.lit(total_bytes).cast("long").alias("total_bytes"),
+        F.lit(wave.number).alias("wave"),
+        F.lit(wave.files).cast("long").alias("files"),
+        F.lit(wave.total_bytes).cast("long").alias("total_bytes"),
         F.count_if(has_status(rules.COMPLETED)).alias("completed"),
         F.count_if(has_status(rules.FAILED)).alias("failed"),
         F.lit(files_left).cast("long").alias("files_left"),

@@ -82,7 +82,7 @@ def register(
     origin = "content" if "content" in uploads.columns else "source"
     accepted_bytes = F.when(F.isnull("reject_reason"), F.col(origin)).alias(origin)
     files = named.select(*described, store.locate().alias("location"), accepted_bytes)
-    written = write_files(files, overwrite=False)
+    written = write_files(files, store.folder, overwrite=False)
     error_of_all_copies = F.when(F.bool_and(F.isnotnull("store_error")), F.min("store_error"))
     entries = written.groupBy(*described).agg(error_of_all_copies.alias("store_error"))
     result = Intake(upload_log(store).upsert(entries).changes().drop(rules.ACTION))

@@ -9,7 +9,8 @@ from textmill.models import Models
 from textmill.operators.backlog import candidate_files
 from textmill.operators.estimates import sample_by_route
 from textmill.operators.extraction import Extractor, extract_audio, extract_text
-from textmill.sources.folder import write_files
+from textmill.sources import hadoop
+from textmill.sources.folder import task_location, write_files
 from textmill.sources.scratch import stage, workspace
 from textmill.sources.store import DocumentStore
 
@@ -31,6 +32,8 @@ def save_audio_tracks(files: DataFrame, models: Models, folder: str) -> DataFram
     A video that fails gets an ``error_message`` instead. A track's name follows from its video's
     ``volume_path``, so a rerun adds no file.
     """
+    hadoop.make_folder(files.sparkSession, folder)
+    folder = task_location(files.sparkSession, folder)
     name = F.concat(F.lit(f"{folder}/"), derived_uuid("volume_path"), F.lit(rules.RECORDING_TYPE))
     tracks = extract_audio(files, models).withColumns(
         {"location": F.when(F.isnotnull("content"), name), "track_bytes": F.length("content")}
@@ -41,7 +44,7 @@ def save_audio_tracks(files: DataFrame, models: Models, folder: str) -> DataFram
         "track_bytes": F.when(error.isNull(), F.col("track_bytes").cast("long")),
         "error_message": error,
     }
-    return stage(write_files(tracks).withColumns(outcome).drop("location", "store_error"))
+    return stage(write_files(tracks, folder).withColumns(outcome).drop("location", "store_error"))
 
 
 def estimate_failures(

@@ -67,7 +67,7 @@ VIDEO_TEXT_SQL = f"{STORE_TEXT_SQL} WHERE route = 'video'"
 def extract_audio_tracks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write each video's sound to an MP3 file; return where it is and its size, or an error."""
     files = _media_files(spark, data_dir).select("path", "volume_path", "file_type", "content")
-    tracks = save_audio_tracks(files, STAND_INS.with_settings(spark), scratch_store(spark).folder)
+    tracks = save_audio_tracks(files, STAND_INS.with_settings(spark), scratch_path(spark, "tracks"))
     return tracks.select("path", "track_path", "track_bytes", "error_message")
 
 

@@ -163,9 +163,7 @@ def predict_parse_seconds(
     spark: SparkSession, data_dir: str, learn_before: datetime = LEARN_BEFORE
 ) -> DataFrame:
     """The actual and the predicted duration of each run from ``learn_before`` on."""
-    export = Export(spark, data_dir)
-    runs, events = _runs_with_traits(export), export.table("run_events")
-    return forecasts.forecast_seconds(runs, events, learn_before)
+    return forecasts.forecast_seconds(*_parse_history(Export(spark, data_dir)), learn_before)
 
 
 def predict_parse_failure(
@@ -173,10 +171,9 @@ def predict_parse_failure(
 ) -> DataFrame:
     """Whether each run from ``learn_before`` on failed, and the risk predicted for that."""
     export = Export(spark, data_dir)
-    runs, events = _runs_with_traits(export), export.table("run_events")
-    return forecasts.forecast_failures(runs, events, learn_before, export.clock)
+    return forecasts.forecast_failures(*_parse_history(export), learn_before, export.clock)
 
 
-def _runs_with_traits(export: Export) -> DataFrame:
-    runs, docs = export.table("parse_runs"), export.table("parsed_docs")
-    return forecasts.with_file_traits(runs, docs, export.files())
+def _parse_history(export: Export) -> tuple[DataFrame, DataFrame, DataFrame]:
+    traits = forecasts.document_traits(export.table("parsed_docs"), export.files())
+    return export.table("parse_runs"), export.table("run_events"), traits

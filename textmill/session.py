@@ -4,6 +4,8 @@ from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
+TASKS_PER_CORE = 3
+
 SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
@@ -24,3 +26,8 @@ def get_session(settings: Mapping[str, str] | None = None) -> SparkSession:
 def shuffle_partitions(spark: SparkSession) -> int:
     """The number of tasks that a shuffle feeds."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def busy_tasks(spark: SparkSession) -> int:
+    """Enough tasks to keep all cores busy, but no more than a shuffle would feed."""
+    return min(TASKS_PER_CORE * spark.sparkContext.defaultParallelism, shuffle_partitions(spark))

@@ -1,22 +1,14 @@
-"""Listing, reading and writing media files from inside Spark tasks.
+"""Listing, reading and writing media files as DataFrames.
 
-Files are addressed by a ``location`` column: an absolute path on a file system that every
-executor mounts, or a URI that ``pyarrow.fs`` can open. Locations are never URL-decoded.
+Files are addressed by a ``location`` column; see :mod:`textmill.sources.file_access`.
 """
 
-import errno
 import hashlib
 import os
-import re
-import stat
-import uuid
-import zlib
-from collections.abc import Iterator
-from contextlib import suppress
+from collections.abc import Callable, Iterator
 from itertools import batched
 
 import pyarrow as pa
-from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -24,7 +16,15 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from textmill.functions.paths import LOCAL_SCHEME, base_name, plain_path
 from textmill.schemas import BINARY, LONG, STRING, TIMESTAMP, schema_of
 from textmill.sources import hadoop
-from textmill.sources.per_file import CONTENT, for_each_file, spread
+from textmill.sources.file_access import (
+    folder_entries,
+    is_file,
+    is_linked_out_of,
+    is_remote,
+    read_bytes,
+    write_bytes,
+)
+from textmill.sources.per_file import CONTENT, Handler, for_each_file, spread
 
 # What probe_files finds at a location.
 PRESENT = "present"
@@ -37,11 +37,16 @@ MAX_LISTING_TASKS = 32
 
 _ENTRIES = schema_of(filename=STRING, modified_at=TIMESTAMP, size_bytes=LONG)
 _ENTRIES_PER_BATCH = 10_000
-_REMOTE_LOCATION = re.compile(r"([a-z][a-z0-9+.-]*)://([^/]*)(.*)", re.DOTALL)
-# On these an upload is atomic by itself, and a rename would copy the bytes.
-_OBJECT_STORES = ("s3", "gcs")
-_NO_SUCH_FILE = (errno.ENOENT, errno.ENOTDIR, errno.ENAMETOOLONG)
-_connections: dict[str, tuple[fs.FileSystem, str]] = {}
+
+
+def task_location(spark: SparkSession, folder: str) -> str:
+    """How tasks address a folder that is given as for Spark: maybe relative, maybe schemeless."""
+    return hadoop.qualify(spark, folder).removeprefix(LOCAL_SCHEME)
+
+
+def spark_location(folder: str) -> str:
+    """The way back: Spark would look for a bare path on its default file system."""
+    return f"{LOCAL_SCHEME}{folder}" if folder.startswith("/") else folder
 
 
 def list_files(spark: SparkSession, folder: str) -> DataFrame:
@@ -51,14 +56,14 @@ def list_files(spark: SparkSession, folder: str) -> DataFrame:
     ``_`` or ``.``. On a mounted file system the costly part is asking for each file's size, so
     tasks share that by name. A remote store sends the sizes along, in one sequential listing.
     """
-    tasks = 1 if _is_remote(folder) else spark.sparkContext.defaultParallelism
+    tasks = 1 if is_remote(folder) else spark.sparkContext.defaultParallelism
     tasks = min(tasks, MAX_LISTING_TASKS)
     schema = to_arrow_schema(_ENTRIES)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for share in batch["id"].to_pylist():
-                for entries in batched(_entries(folder, share, tasks), _ENTRIES_PER_BATCH):
+                for entries in batched(folder_entries(folder, share, tasks), _ENTRIES_PER_BATCH):
                     yield pa.record_batch(list(zip(*entries)), schema=schema)
 
     listing = spark.range(0, tasks, 1, tasks).mapInArrow(run, _ENTRIES)
@@ -74,16 +79,6 @@ def scan_files(spark: SparkSession, folder: str, pattern: str = "*") -> DataFram
     return from_binary_files(reader.load(spark_location(folder)))
 
 
-def task_location(spark: SparkSession, folder: str) -> str:
-    """How tasks address a folder that is given as for Spark: maybe relative, maybe schemeless."""
-    return hadoop.qualify(spark, folder).removeprefix(LOCAL_SCHEME)
-
-
-def spark_location(folder: str) -> str:
-    """The way back: Spark would look for a bare path on its default file system."""
-    return f"{LOCAL_SCHEME}{folder}" if folder.startswith("/") else folder
-
-
 def from_binary_files(files: DataFrame) -> DataFrame:
     """Rows of Spark's ``binaryFile`` source with the columns of a listing, and ``content``."""
     return files.select(
@@ -95,8 +90,8 @@ def from_binary_files(files: DataFrame) -> DataFrame:
     )
 
 
-def write_files(files: DataFrame, overwrite: bool = True) -> DataFrame:
-    """Write a file at each non-null ``location`` and add ``store_error``.
+def write_files(files: DataFrame, folder: str, overwrite: bool = True) -> DataFrame:
+    """Write a file at each non-null ``location`` below an existing folder; add ``store_error``.
 
     The bytes are the row's ``content``, or else those of the file at its ``source``. They go from
     the task that read them straight to the folder. Files appear whole, so without ``overwrite`` a
@@ -108,14 +103,14 @@ def write_files(files: DataFrame, overwrite: bool = True) -> DataFrame:
 
     def write(location: str | None, origin: bytes | str) -> tuple[str | None]:
         try:
-            if location is not None and (overwrite or not _is_file(location)):
+            if location is not None and (overwrite or not is_file(location)):
                 write_bytes(location, origin if inline else read_bytes(origin))
         except OSError as error:
             return (str(error),)
         return (None,)
 
     inputs = ["location", CONTENT if inline else "source"]
-    return for_each_file(files, inputs, schema_of(store_error=STRING), lambda: write)
+    return for_each_file(files, inputs, schema_of(store_error=STRING), _within(folder, write))
 
 
 def digest_files(files: DataFrame) -> DataFrame:
@@ -139,100 +134,21 @@ def probe_files(files: DataFrame, folder: str) -> DataFrame:
         try:
             if location is None:
                 return (OUTSIDE,)
-            if not _is_file(location):
+            if not is_file(location):
                 return (MISSING,)
-            return (OUTSIDE if _leaves(location, folder) else PRESENT,)
+            return (OUTSIDE if is_linked_out_of(location, folder) else PRESENT,)
         except OSError:
             return (UNKNOWN,)
 
-    return for_each_file(spread(files), ["location"], schema_of(file_state=STRING), lambda: probe)
-
-
-def read_bytes(location: str) -> bytes:
-    """The whole content of one file."""
-    if _is_remote(location):
-        system, path = file_system(location)
-        with system.open_input_stream(path, compression=None) as stream:
-            return stream.read()
-    with open(location, "rb") as stream:
-        return stream.read()
-
-
-def write_bytes(location: str, content: bytes) -> None:
-    """Write one file so that it appears whole or not at all."""
-    system, path = file_system(location)
-    if system.type_name in _OBJECT_STORES:
-        _put(system, path, content)
-        return
-    partial = f"{path.rpartition('/')[0]}/.{uuid.uuid4().hex}.part"
-    try:
-        _put(system, partial, content)
-        system.move(partial, path)
-    except OSError:
-        with suppress(OSError):
-            system.delete_file(partial)
-        raise
-
-
-def file_system(location: str) -> tuple[fs.FileSystem, str]:
-    """The file system of a location and the path within it. A task connects once to each."""
-    if not _is_remote(location):
-        return fs.LocalFileSystem(), location
-    scheme, authority, path = _REMOTE_LOCATION.match(location).groups()
-    root = f"{'s3' if scheme == 's3a' else scheme}://{authority}/"
-    if root not in _connections:
-        _connections[root] = fs.FileSystem.from_uri(root)
-    system, prefix = _connections[root]
-    return system, prefix.rstrip("/") + path
-
-
-def _is_remote(location: str) -> bool:
-    return _REMOTE_LOCATION.match(location) is not None
-
-
-def _put(system: fs.FileSystem, path: str, content: bytes) -> None:
-    try:
-        stream = system.open_output_stream(path, compression=None)
-    except FileNotFoundError:
-        system.create_dir(path.rpartition("/")[0])
-        stream = system.open_output_stream(path, compression=None)
-    with stream:
-        stream.write(content)
-
-
-def _is_file(location: str) -> bool:
-    if "\0" in location:
-        return False
-    if _is_remote(location):
-        system, path = file_system(location)
-        return system.get_file_info(path).is_file
-    try:
-        return stat.S_ISREG(os.stat(location).st_mode)
-    except OSError as error:
-        if error.errno in _NO_SUCH_FILE:
-            return False
-        raise
-
-
-def _leaves(location: str, folder: str) -> bool:
-    parent = os.path.dirname(location)
-    if _is_remote(location) or parent == folder:
-        return False
-    return not f"{os.path.realpath(parent)}/".startswith(f"{os.path.realpath(folder)}/")
-
-
-def _entries(folder: str, share: int, shares: int) -> Iterator[tuple[str, int, int]]:
-    if _is_remote(folder):
-        system, path = file_system(folder)
-        for info in system.get_file_info(fs.FileSelector(path)):
-            if info.is_file:
-                yield info.base_name, info.mtime_ns // 1000, info.size
-        return
-    with os.scandir(os.fsencode(folder)) as entries:
-        for entry in entries:
-            if zlib.crc32(entry.name) % shares == share and entry.is_file():
-                # Another job may rename or remove a file while the folder is being listed.
-                with suppress(FileNotFoundError):
-                    status = entry.stat()
-                    name = entry.name.decode(errors="replace")
-                    yield name, status.st_mtime_ns // 1000, status.st_size
+    outputs = schema_of(file_state=STRING)
+    return for_each_file(spread(files), ["location"], outputs, _within(folder, probe))
+
+
+def _within(folder: str, handle: Handler) -> Callable[[], Handler]:
+    # An executor that lacks the mount would write to its own disk and find every file missing.
+    def start() -> Handler:
+        if not is_remote(folder) and not os.path.isdir(folder):
+            raise FileNotFoundError(f"this executor cannot see the folder {folder}")
+        return handle
+
+    return start

@@ -2,7 +2,7 @@
 
 import uuid
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import closing, contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -34,6 +34,20 @@ def child_names(spark: SparkSession, location: str) -> list[str]:
     return [status.getPath().getName() for status in system.listStatus(path)]
 
 
+def read_text(spark: SparkSession, location: str) -> str:
+    """The content of a small text file."""
+    system, path = _resolve(spark, location)
+    with closing(system.open(path)) as stream:
+        return stream.readAllBytes().decode()
+
+
+def write_text(spark: SparkSession, location: str, text: str) -> None:
+    """Create a small text file that must not exist yet."""
+    system, path = _resolve(spark, location)
+    with closing(system.create(path, False)) as stream:
+        stream.write(text.encode())
+
+
 @contextmanager
 def own_folder(spark: SparkSession, parent: str) -> Iterator[str]:
     """A new, uniquely named location that Spark's readers skip; removed on leaving the block."""

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
 
-from textmill.session import shuffle_partitions
+from textmill.session import busy_tasks
 
 CONTENT = "content"
 OUTPUT_BATCH_BYTES = 32 * 1024 * 1024
@@ -48,12 +48,12 @@ def for_each_file(
 
 
 def spread(files: DataFrame, tasks: int | None = None) -> DataFrame:
-    """Deal rows out evenly before their files are opened.
+    """Deal rows out evenly before their files are opened, by default to a few tasks per core.
 
     A list of paths is tiny beside the work it stands for; left alone, Spark would size tasks by
     the list and hand it to very few of them.
     """
-    return files.repartition(tasks or shuffle_partitions(files.sparkSession), *files.columns)
+    return files.repartition(tasks or busy_tasks(files.sparkSession), *files.columns)
 
 
 def _call_each(handle: Handler, rows: Iterable[tuple], threads: int) -> Iterator[tuple]:

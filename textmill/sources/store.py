@@ -1,5 +1,6 @@
 """A document store: one folder of media files and the tables that describe them."""
 
+import json
 from dataclasses import dataclass, replace
 from functools import cached_property
 
@@ -17,6 +18,7 @@ from textmill.sources.per_file import CONTENT
 from textmill.sources.table import Table
 
 DOCUMENT_TABLE = "documents"
+_LAYOUT = "layout"
 
 
 @dataclass(frozen=True)
@@ -76,20 +78,39 @@ def open_store(
     *,
     mount: str | None = None,
     namespace: str | None = None,
+    create: bool = True,
 ) -> DocumentStore:
     """Create whatever is missing of a store, and leave alone what exists.
 
-    The files go to ``folder``, by default ``<root>/files``. With a ``namespace``, SQL users can
-    read the document table as ``<namespace>.documents``.
+    A new store keeps its files in ``folder``, by default ``<root>/files``, and remembers that and
+    its ``mount``. Later on, ``folder`` is needed only if the files have moved. With a
+    ``namespace``, SQL users can read the document table as ``<namespace>.documents``. Without
+    ``create``, a missing store is an error.
     """
     root = hadoop.qualify(spark, root)
-    folder = task_location(spark, folder or f"{root}/files")
-    mount = (mount or folder).removeprefix(LOCAL_SCHEME).rstrip("/")
-    store = DocumentStore(spark, root, folder, mount)
-    hadoop.make_folder(spark, spark_location(folder))
-    hadoop.make_folder(spark, f"{root}/{DOCUMENT_TABLE}")
+    folder = folder and task_location(spark, folder)
+    mount = mount and mount.removeprefix(LOCAL_SCHEME).rstrip("/")
+    if not hadoop.exists(spark, f"{root}/{_LAYOUT}"):
+        if not create:
+            raise FileNotFoundError(f"there is no store at {root}")
+        first_folder = folder or task_location(spark, f"{root}/files")
+        _save_layout(spark, root, {"folder": first_folder, "mount": mount or first_folder})
+    layout = json.loads(hadoop.read_text(spark, f"{root}/{_LAYOUT}/{_LAYOUT}.json"))
+    if mount not in (None, layout["mount"]):
+        # Under another name no file would match its row, and all would pass for orphans.
+        raise ValueError(f"the rows at {root} call their folder {layout['mount']}, not {mount}")
+    store = DocumentStore(spark, root, folder or layout["folder"], layout["mount"])
+    if create:
+        hadoop.make_folder(spark, spark_location(store.folder))
+        hadoop.make_folder(spark, f"{root}/{DOCUMENT_TABLE}")
     if namespace is not None:
         quoted = ".".join(f"`{part.replace('`', '``')}`" for part in namespace.split("."))
         spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {quoted} LOCATION :root", {"root": root})
         store.documents.create_view(f"{quoted}.{DOCUMENT_TABLE}")
     return store
+
+
+def _save_layout(spark: SparkSession, root: str, layout: dict[str, str]) -> None:
+    with hadoop.own_folder(spark, root) as staged:
+        hadoop.write_text(spark, f"{staged}/{_LAYOUT}.json", json.dumps(layout))
+        hadoop.publish(spark, staged, f"{root}/{_LAYOUT}")

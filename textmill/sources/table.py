@@ -89,6 +89,7 @@ class Table:
 
     def upsert(self, rows: DataFrame) -> "Revision":
         """Add or replace rows in a table whose ``key`` column is unique."""
+        rows = rows.select(*self.schema.names)
         action = F.when(F.isnull(ROW_ID), INSERTED).otherwise(UPDATED)
 
         def match(current: DataFrame) -> DataFrame:
@@ -108,13 +109,13 @@ class Table:
 
     def expired_folders(self) -> list[str]:
         """Folders that new readers no longer use. Removing them is left to the table's owner."""
-        stored = [
+        base = self._snapshot_before(self.latest_revision())
+        return [
             self._folder(kind, number)
-            for kind in (_CHANGES, _SNAPSHOT)
+            for kind, last_expired in ((_CHANGES, base), (_SNAPSHOT, base - 1))
             for number in self._numbers(kind)
+            if number <= last_expired
         ]
-        needed = self._folders(self.latest_revision())
-        return [folder for folder in stored if folder not in needed]
 
     def create_view(self, name: str) -> None:
         """Make the current rows available to SQL under a catalog name, unless it exists."""
@@ -138,6 +139,7 @@ class Table:
         )
 
     def _rows(self, number: int) -> DataFrame:
+        # Nothing can have retired the last folder's rows, and the first has none to retire.
         folders = self._folders(number)
         rows = self._scan(folders[-1:])
         if len(folders) > 1:

@@ -11,11 +11,13 @@ from textmill.models import Models
 from textmill.operators.intake import uploads_from_files
 from textmill.plans.backfill import RECORDINGS, Scope, backfill
 from textmill.plans.ingest import ingest
+from textmill.session import busy_tasks
 from textmill.sources.folder import BINARY_FILES, from_binary_files, spark_location
 from textmill.sources.store import DocumentStore
 from textmill.streaming.runner import start_batches
 
 FILES_PER_BATCH = 100_000
+LISTING_TASKS_SETTING = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 
 
 def arriving_files(
@@ -24,12 +26,18 @@ def arriving_files(
     """The files that appear in a folder, as a stream of listing rows. None is read.
 
     Files must be moved in whole. Spark's file source passes over empty files, names that start
-    with ``_`` or ``.``, and a path that it has seen before.
+    with ``_`` or ``.``, and a path that it has seen before. It lists the folder on one machine,
+    so give a drop of millions of files to the batch jobs, which list in parallel.
     """
+    if spark.conf.get(LISTING_TASKS_SETTING, None) is None:
+        # Spark would otherwise start one task for each file of a batch, just to learn its size.
+        spark.conf.set(LISTING_TASKS_SETTING, busy_tasks(spark))
     reader = spark.readStream.format("binaryFile").schema(BINARY_FILES)
     # By default a file that keeps an old modification time would be ignored.
     reader = reader.options(maxFileAge="36500d", maxFilesPerTrigger=files_per_batch)
-    return from_binary_files(reader.load(spark_location(folder))).drop("content")
+    listing = from_binary_files(reader.load(spark_location(folder))).drop("content")
+    # Spark sizes the tasks for reading the files, which makes far too many for naming them.
+    return listing.coalesce(busy_tasks(spark))
 
 
 def inbox_uploads(

@@ -7,6 +7,8 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from textmill.session import busy_tasks
+
 # State goes to disk and is checkpointed by its changes, so it may outgrow the executors' memory.
 STATE_DEFAULTS = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -47,9 +49,10 @@ def on_every_trigger(stream: DataFrame) -> DataFrame:
 @contextmanager
 def _state_defaults(spark: SparkSession) -> Iterator[None]:
     # A query copies the session's settings when it starts, so they need not stay changed.
-    unset = [name for name in STATE_DEFAULTS if spark.conf.get(name, None) is None]
+    defaults = {**STATE_DEFAULTS, "spark.sql.shuffle.partitions": busy_tasks(spark)}
+    unset = [name for name in defaults if spark.conf.get(name, None) is None]
     for name in unset:
-        spark.conf.set(name, STATE_DEFAULTS[name])
+        spark.conf.set(name, defaults[name])
     try:
         yield
     finally:
