@@ -1,5 +1,7 @@
 """Each query against its SQL, on sample data, on awkward rows and on empty tables."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from tests.awkward_export import awkward_tables, write_export
@@ -85,35 +87,36 @@ QUERIES_THAT_NAME_FILES = (
     intake.stream_ingest_uploads,
 )
 
-each_query = pytest.mark.parametrize("query", STATEMENTS, ids=lambda query: query.__name__)
-
 
 @pytest.fixture(scope="module")
-def awkward_dir(tmp_path_factory):
-    return write_export(tmp_path_factory.mktemp("awkward"), awkward_tables(seed=1))
+def exports(spark, data_root, tmp_path_factory):
+    """Each export with the session to query it in."""
+    awkward = write_export(tmp_path_factory.mktemp("awkward"), awkward_tables(seed=1))
+    cluster = spark.newSession()
+    with as_on_a_cluster(cluster, partitions=4):
+        yield {
+            "sample": (spark, str(data_root / "sf0.01")),
+            "awkward": (cluster, awkward),
+            "empty": (spark, write_export(tmp_path_factory.mktemp("empty"), {})),
+        }
 
 
 @pytest.fixture(scope="module")
-def empty_dir(tmp_path_factory):
-    return write_export(tmp_path_factory.mktemp("empty"), {})
-
-
-def check(spark, query, data_dir):
-    free = ("document_id", "volume_path") if query in QUERIES_THAT_NAME_FILES else ()
-    assert_matches_sql(query(spark, data_dir), data_dir, STATEMENTS[query], free)
-
-
-@each_query
-def test_sample_data(spark, data_root, query):
-    check(spark, query, str(data_root / "sf0.01"))
+def comparisons(request, exports):
+    """The selected comparisons, run side by side because one alone leaves most cores idle."""
 
+    def compare(query, export):
+        session, data_dir = exports[export]
+        free = ("document_id", "volume_path") if query in QUERIES_THAT_NAME_FILES else ()
+        assert_matches_sql(query(session, data_dir), data_dir, STATEMENTS[query], free)
 
-@each_query
-def test_awkward_rows(spark, awkward_dir, query):
-    with as_on_a_cluster(spark, partitions=4):
-        check(spark, query, awkward_dir)
+    selected = [item for item in request.session.items if item.module is request.module]
+    with ThreadPoolExecutor(4) as pool:
+        yield {item: pool.submit(compare, **item.callspec.params) for item in selected}
+        pool.shutdown(cancel_futures=True)
 
 
-@each_query
-def test_empty_tables(spark, empty_dir, query):
-    check(spark, query, empty_dir)
+@pytest.mark.parametrize("export", ["sample", "awkward", "empty"])
+@pytest.mark.parametrize("query", STATEMENTS, ids=lambda query: query.__name__)
+def test_query_matches_sql(request, comparisons, query, export):
+    comparisons[request.node].result()

@@ -12,7 +12,9 @@ from pyspark.sql import functions as F
 from tests.support import as_on_a_cluster, bag, doc, fill, frame, plan_of, rows_of
 from textmill import schemas
 from textmill.functions.status import FINISHED_FLAG
+from textmill.models.stand_ins import STAND_INS
 from textmill.operators.backlog import candidate_files, find_pending
+from textmill.operators.extraction import extract_text
 from textmill.operators.keyed import hot_keys, lookup
 from textmill.operators.ordered import in_order, numbered
 from textmill.operators.updates import apply_results
@@ -134,6 +136,11 @@ def test_neither_the_backlog_nor_an_update_reads_stored_texts(spark, store):
         assert "volume_path" in read and "parsed_content" not in read
 
 
+def test_a_model_reply_is_parsed_once(spark):
+    files = frame(spark, "file_type string, content binary", [(".pdf", b"x")])
+    assert plan_of(extract_text(files, STAND_INS, skip_gone=True)).count("parseJson") == 1
+
+
 def test_the_listing_is_a_top_k_behind_a_pushed_down_cutoff(spark, sample_dir):
     page = browsing.list_documents(spark, sample_dir, limit=5)
     assert "TakeOrderedAndProject(limit=5" in plan_of(page)

@@ -75,11 +75,12 @@ def infer(
     return for_each_file(files, inputs, outputs, start, calls_per_task)
 
 
-def extract_text(files: DataFrame, models: Models) -> DataFrame:
+def extract_text(files: DataFrame, models: Models, skip_gone: bool = False) -> DataFrame:
     """Send each file down its ``route`` and add ``extracted_text`` or ``error_message``.
 
     All routes share one pass over the files. A video's sound goes from the extractor straight to
     the speech model, within the task. Replies in JSON are read by Spark, not by Python.
+    With ``skip_gone``, a file that has disappeared gives no row instead of an error.
     """
     answered = infer(
         files,
@@ -87,6 +88,8 @@ def extract_text(files: DataFrame, models: Models) -> DataFrame:
         tasks=models.tasks,
         calls_per_task=models.calls_per_task,
     )
+    if skip_gone:
+        answered = answered.where(~F.col("error_message").eqNullSafe(FILE_GONE_MESSAGE))
     is_document = F.col("route") == rules.DOCUMENT
     is_json = is_document | F.lit(models.wire_format)
     unreadable = is_json & F.isnotnull("result") & F.isnull("reply")
@@ -131,11 +134,6 @@ def extract_audio(files: DataFrame, models: Models) -> DataFrame:
     return tracks.withColumnRenamed("result", CONTENT)
 
 
-def without_gone_files(extracted: DataFrame) -> DataFrame:
-    """Leave out the files that had disappeared when their turn came."""
-    return extracted.where(~F.col("error_message").eqNullSafe(FILE_GONE_MESSAGE))
-
-
 def _tasks_for(files: DataFrame) -> int:
     return max(busy_tasks(files.sparkSession), math.ceil(files.count() / FILES_PER_TASK))
 

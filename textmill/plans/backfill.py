@@ -19,7 +19,7 @@ from textmill.functions.status import FINISHED_FLAG, has_status
 from textmill.functions.times import utc_now
 from textmill.models import Models
 from textmill.operators import backlog, merge
-from textmill.operators.extraction import extract_text, without_gone_files
+from textmill.operators.extraction import extract_text
 from textmill.schemas import DOCUMENT_COLUMNS
 from textmill.sources.scratch import run_once, stage, workspace
 from textmill.sources.store import DocumentStore
@@ -62,8 +62,6 @@ class _Wave(NamedTuple):
     number: int = 0
     files: int = 0
     total_bytes: int = 0
-    oldest: int = 0
-    newest: int = 0
 
 
 def backfill(
@@ -74,7 +72,7 @@ def backfill(
     scope: Scope = RECORDINGS,
     now: datetime | None = None,
 ) -> BackfillReport:
-    """Work off the whole backlog with one model call per file. Without one, write nothing."""
+    """Work off the whole backlog with one model call per file. If it is empty, do nothing."""
     now = now or utc_now()
     candidates = _candidates(store, files, scope)
     with workspace(store.spark) as scratch:
@@ -122,15 +120,12 @@ def backfill_waves(
     plan = once(
         "backlog", lambda: backlog.assign_waves(_pending(store, candidates, scope, now), waves)
     )
-    time = F.unix_micros("modified_at")
-    extents = plan.groupBy("wave").agg(F.count("*"), F.sum("size_bytes"), F.min(time), F.max(time))
-    planned = sorted(_Wave(*extent) for extent in extents.collect())
+    sizes = plan.groupBy("wave").agg(F.count("*"), F.sum("size_bytes"))
+    planned = sorted(_Wave(*size) for size in sizes.collect())
 
     def run(wave: _Wave) -> DataFrame:
         pending = plan.where(F.col("wave") == wave.number)
-        span = (F.timestamp_micros(F.lit(bound)) for bound in (wave.oldest, wave.newest))
-        in_reach = candidates.where(F.col("modified_at").between(*span))
-        extract = partial(_records, store, models, pending, in_reach, now)
+        extract = partial(_records, store, models, pending, candidates, now)
         records = once(f"results-{wave.number}", extract)
         _merge(store, records, scope.repair)
         return _wave_figures(records, wave, sum(later.files for later in planned if later > wave))
@@ -175,7 +170,7 @@ def _records(
     store: DocumentStore, models: Models, pending: DataFrame, candidates: DataFrame, now: datetime
 ) -> DataFrame:
     readable = store.attach_content(pending.select("volume_path", "file_type"), candidates)
-    results = without_gone_files(extract_text(readable, models))
+    results = extract_text(readable, models, skip_gone=True)
     return merge.result_records(results, F.lit(now)).select(*DOCUMENT_COLUMNS)
 
 

@@ -13,7 +13,7 @@ from textmill.functions.status import is_stranded, upload_outcome
 from textmill.functions.times import utc_now
 from textmill.models import Models
 from textmill.operators.consistency import merge_aliases
-from textmill.operators.extraction import extract_text, without_gone_files
+from textmill.operators.extraction import extract_text
 from textmill.operators.keyed import lookup
 from textmill.schemas import DOCUMENT_COLUMNS
 from textmill.sources.scratch import stage, workspace
@@ -52,13 +52,14 @@ def resume_stranded(
     )
     outcome = upload_outcome("extracted_text", "error_message")
     with workspace(store.spark) as scratch:
-        extracted = extract_text(store.attach_content(stage(wanted, scratch), files), models)
-        results = without_gone_files(extracted).withColumns(outcome).select("task", *outcome)
-        results = stage(results, scratch).withColumn(rules.ACTION, F.lit(rules.UPDATED))
+        readable = store.attach_content(stage(wanted, scratch), files)
+        extracted = extract_text(readable, models, skip_gone=True)
+        results = stage(extracted.withColumns(outcome).select("task", *outcome), scratch)
 
         def finish(docs: DataFrame) -> DataFrame:
             targets = docs.where(stranded).withColumn("task", _task()).drop(*outcome)
-            return lookup(targets, results, "task", "inner")
+            matched = lookup(targets, results, "task", "inner")
+            return matched.withColumn(rules.ACTION, F.lit(rules.UPDATED))
 
         finished = store.documents.apply(finish).changes().drop(rules.ACTION)
     without_file = store.documents.read().where(stranded)

@@ -1,4 +1,7 @@
-"""Keeping the document table and its counts current from streams of changes and deletions."""
+"""Keeping the document table and its counts current from streams of changes and deletions.
+
+Run at most one of these streams per store: it alone must know which change a document had last.
+"""
 
 from datetime import timedelta
 

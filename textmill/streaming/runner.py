@@ -1,5 +1,6 @@
 """Starting a stream whose batches go to a function."""
 
+import threading
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from datetime import timedelta
@@ -17,6 +18,8 @@ STATE_DEFAULTS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
+_one_start_at_a_time = threading.Lock()
+
 
 def start_batches(
     stream: DataFrame,
@@ -25,18 +28,14 @@ def start_batches(
     interval: timedelta | None,
 ) -> StreamingQuery:
     """Hand each batch of new or changed rows to ``handle``, which must be idempotent."""
-    writer = (
-        stream.writeStream.outputMode("update")
-        .option("checkpointLocation", checkpoint)
-        .foreachBatch(lambda batch, _: handle(batch))
-    )
+    writer = stream.writeStream.outputMode("update").option("checkpointLocation", checkpoint)
     if interval is None:
         writer = writer.trigger(availableNow=True)
     else:
         milliseconds = interval // timedelta(milliseconds=1)
         writer = writer.trigger(processingTime=f"{milliseconds} milliseconds")
-    with _state_defaults(stream.sparkSession):
-        return writer.start()
+    with _one_start_at_a_time, _state_defaults(stream.sparkSession):
+        return writer.foreachBatch(lambda batch, _: handle(batch)).start()
 
 
 def on_every_trigger(stream: DataFrame) -> DataFrame:
