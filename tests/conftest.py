@@ -11,8 +11,6 @@ from textmill import get_session, open_store
 
 cloudpickle.register_pickle_by_value(tests)
 
-QUICK_JVM = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
-
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -27,8 +25,6 @@ def spark(tmp_path_factory):
             "spark.sql.session.timeZone": "America/St_Johns",
             "spark.ui.showConsoleProgress": "false",
             "spark.driver.memory": "4g",
-            # Tests run many tiny jobs, for which the optimising compiler never pays off.
-            "spark.driver.extraJavaOptions": QUICK_JVM,
         }
     )
     session.sparkContext.setLogLevel("OFF")

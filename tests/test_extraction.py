@@ -31,7 +31,7 @@ from textmill.models import remote, stand_ins, tools
 from textmill.models.stand_ins import STAND_INS
 from textmill.operators.extraction import extract_text, infer
 from textmill.plans.media import save_audio_tracks, save_texts
-from textmill.queries.extraction import extract_audio_tracks, transcribe_audio_with_model
+from textmill.queries import extraction
 from textmill.queries.sql_parts import MEDIA_FILES
 from textmill.schemas import BINARY
 
@@ -153,13 +153,20 @@ def test_wire_format(spark):
 
 def test_queries_use_the_model_that_the_session_names(spark, data_root):
     with settings(spark, {"spark.textmill.speech": f"{__name__}:constant_speech"}):
-        result = transcribe_audio_with_model(spark, str(data_root / "sf0.001"))
+        result = extraction.transcribe_audio_with_model(spark, str(data_root / "sf0.001"))
     assert set(rows_of(result, "extracted_text")) == {("heard",)}
 
 
+def test_a_named_model_is_never_mixed_with_stand_ins(spark, data_root):
+    with settings(spark, {"spark.textmill.speech": f"{__name__}:constant_speech"}):
+        with pytest.raises(PythonException, match="no audio extractor"):
+            extraction.transcribe_video_with_model(spark, str(data_root / "sf0.001"))
+
+
 def test_saved_tracks_hold_the_extracted_bytes(spark, data_root):
     data_dir = str(data_root / "sf0.001")
-    tracks = by_key(extract_audio_tracks(spark, data_dir), "path", "track_path", "track_bytes")
+    result = extraction.extract_audio_tracks(spark, data_dir)
+    tracks = by_key(result, "path", "track_path", "track_bytes")
     videos = sql_rows(data_dir, f"SELECT path, content FROM {MEDIA_FILES} WHERE route = 'video'")
     assert {path: (Path(track).read_bytes(), size) for path, (track, size) in tracks.items()} == {
         path: (content, len(content)) for path, content in videos

@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from tests.support import as_on_a_cluster, bag, doc, fill, frame, plan_of, rows_of
+from tests.support import as_on_a_cluster, bag, doc, fill, frame, plan_of, rows_of, settings, uid
 from textmill import schemas
 from textmill.functions.status import FINISHED_FLAG
 from textmill.models.stand_ins import STAND_INS
@@ -81,6 +81,35 @@ def test_even_keys_are_joined_plainly(cluster):
     assert hot_keys(cluster.range(ROWS).selectExpr("id % 5000 AS key"), "key") == {}
 
 
+def test_a_small_side_is_broadcast_and_nothing_is_salted(spark):
+    plan = plan_of(lookup(skewed(spark, ROWS), spark.range(10).toDF("key"), "key", "inner"))
+    assert "BroadcastHashJoin" in plan and "salt" not in plan
+
+
+def test_a_listing_is_not_mistaken_for_a_small_table(spark, store):
+    fill(store, files={f"{uid(number)}.pdf": b"" for number in range(3000)})
+    paths = spark.range(ROWS).selectExpr("string(id) AS volume_path")
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "5000"}):
+        assert "Broadcast" not in plan_of(paths.join(store.files(), "volume_path", "left"))
+
+
+@pytest.mark.parametrize(("bound", "join"), [(2, "BroadcastHashJoin"), (1, "SortMergeJoin")])
+def test_paths_are_sent_to_the_bytes_up_to_a_bound(cluster, store, monkeypatch, bound, join):
+    monkeypatch.setattr("textmill.sources.store.MAX_BROADCAST_PATHS", bound)
+    files = frame(cluster, "volume_path string, content binary", [("a", b"1"), ("b", b"2")])
+    attached = store.attach_content(frame(cluster, "volume_path string", [("a",), ("c",)]), files)
+    assert join in plan_of(attached)
+    assert rows_of(attached) == [("a", b"1")]
+
+
+def test_many_hot_keys_and_null_are_salted_together(cluster):
+    key = "CASE WHEN id % 20 > 0 THEN date_add(DATE '2024-01-01', int(id % 20)) END AS key"
+    rows = cluster.range(0, ROWS, 1, 8).selectExpr("id", key)
+    by_key = rows.groupBy("key").agg(F.max("id").alias("last"))
+    assert len(hot_keys(rows, "key")) == 20
+    assert fingerprint(lookup(rows, by_key, "key")) == fingerprint(rows.join(by_key, "key", "left"))
+
+
 def test_running_values_equal_a_window_without_gathering_a_group(cluster):
     rows = skewed(cluster, 30_000).withColumn("rare", F.when(F.col("id") % 4001 == 0, F.col("id")))
     earlier = Window.partitionBy("key").orderBy("id").rowsBetween(Window.unboundedPreceding, -1)

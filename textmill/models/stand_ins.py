@@ -4,9 +4,14 @@ They recognise nothing and say nothing about the quality of a real model.
 """
 
 import json
+import logging
+
+from pyspark.sql import SparkSession
 
 from textmill.models import Model, Models
 
+logger = logging.getLogger(__name__)
+
 CORRUPT_MESSAGE = "corrupt payload"
 
 
@@ -38,3 +43,12 @@ def _decode(content: bytes) -> str:
 
 
 STAND_INS = Models(parser=text_parser, audio_extractor=unchanged_audio, speech=text_speech)
+
+
+def named_models_or_stand_ins(spark: SparkSession) -> Models:
+    """The models that the session's settings name; the stand-ins only if they name none at all."""
+    named = Models().with_settings(spark)
+    if named.parser or named.audio_extractor or named.speech:
+        return named
+    logger.warning("the session names no model, so stand-ins read the files as text")
+    return STAND_INS

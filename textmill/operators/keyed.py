@@ -3,7 +3,7 @@
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from textmill.session import shuffle_partitions
@@ -37,18 +37,20 @@ def lookup(
 ) -> DataFrame:
     """Join ``rows``, whose keys may be skewed, with ``by_key``, which has one row per key.
 
-    Adaptive execution cannot split a skewed join whose other side comes straight out of an
-    aggregation, as nearly all do here. So hot keys, null among them, are salted: their rows are
-    dealt over several tasks and their one partner is copied to each. The salt is the row's input
-    partition, which is the same on a retry and also parts identical rows.
+    If ``by_key`` is within the session's broadcast limit, skew does no harm. Beyond it, adaptive
+    execution cannot help, as it splits no join whose other side comes out of an aggregation. So hot
+    keys, null among them, are salted: their rows are dealt over several tasks and their one partner
+    is copied to each. The salt is the row's input partition, which is the same on a retry and also
+    parts identical rows.
 
     ``how`` is ``left``, ``inner``, ``left_semi`` or ``left_anti``. If ``rows`` are costly to
     compute, name the table that their keys come from as the ``probe`` for hot keys.
     """
-    hot = hot_keys(rows if probe is None else probe, key)
+    probe = rows if probe is None else probe
+    hot = {} if _fits_one_task(probe) or _will_be_broadcast(by_key) else hot_keys(probe, key)
     if not hot:
         return rows.join(by_key, key, how)
-    tasks = F.coalesce(*(F.when(F.col(key).eqNullSafe(k), n) for k, n in hot.items()), F.lit(1))
+    tasks = _tasks_of(F.col(key), hot)
     salted = rows.withColumn(_SALT, F.spark_partition_id() % tasks)
     copies = by_key.withColumn(_SALT, F.explode(F.sequence(F.lit(0), tasks - 1)))
     return salted.join(copies, [key, _SALT], how).drop(_SALT)
@@ -59,8 +61,6 @@ def hot_keys(rows: DataFrame, key: str) -> dict[object, int]:
 
     This is estimated from a sample of the key column. It steers a plan and never a result.
     """
-    if _largest_input_bytes(rows) < SINGLE_TASK_BYTES:
-        return {}
     sizes = (
         rows.select(key)
         .sample(PROBE_FRACTION, seed=0)
@@ -76,6 +76,21 @@ def hot_keys(rows: DataFrame, key: str) -> dict[object, int]:
     return {hot[key]: math.ceil(hot.rows / half_task) for hot in largest if hot.rows > half_task}
 
 
-def _largest_input_bytes(rows: DataFrame) -> int:
-    leaves = rows._jdf.queryExecution().analyzed().collectLeaves()
-    return max(leaves.apply(index).stats().sizeInBytes() for index in range(leaves.size()))
+def _tasks_of(key: Column, hot: dict[object, int]) -> Column:
+    tasks = F.when(key.isNull(), hot.get(None, 1))
+    values = [value for value in hot if value is not None]
+    if values:
+        by_value = F.map_from_arrays(F.lit(values), F.lit([hot[value] for value in values]))
+        tasks = tasks.when(key.isin(values), by_value[key])
+    return tasks.otherwise(1)
+
+
+def _fits_one_task(rows: DataFrame) -> bool:
+    inputs = rows._jdf.queryExecution().analyzed().collectLeaves()
+    sizes = (inputs.apply(index).stats().sizeInBytes() for index in range(inputs.size()))
+    return max(sizes) < SINGLE_TASK_BYTES
+
+
+def _will_be_broadcast(rows: DataFrame) -> bool:
+    size = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    return size <= rows.sparkSession._jconf.autoBroadcastJoinThreshold()

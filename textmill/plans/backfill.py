@@ -140,8 +140,12 @@ def backfill_waves(
 def merge_logged_results(
     store: DocumentStore, batch_results: DataFrame, repair: bool = False
 ) -> Revision:
-    """Upsert the last logged result of each path."""
-    return _merge(store, merge.latest_records(merge.logged_records(batch_results)), repair)
+    """Upsert the last logged result of each path, and log the number of rows per action."""
+    revision = _merge(store, merge.latest_records(merge.logged_records(batch_results)), repair)
+    if logger.isEnabledFor(logging.INFO):
+        actions = revision.labelled_rows().groupBy(rules.ACTION).count()
+        logger.info("rows per action: %s", dict(actions.collect()))
+    return revision
 
 
 def replay_logged_runs(store: DocumentStore, batch_results: DataFrame) -> DataFrame:

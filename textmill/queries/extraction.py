@@ -1,13 +1,13 @@
 """Queries that run models over the stored files.
 
-They use the models that the session's settings name (see :class:`textmill.models.Models`), and a
-stand-in for each model that is not named.
+They use the models that the session's settings name (see :class:`textmill.models.Models`). If no
+model is named, they warn and run with the stand-ins.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 
 from textmill import rules
-from textmill.models.stand_ins import STAND_INS
+from textmill.models.stand_ins import named_models_or_stand_ins
 from textmill.operators import extraction
 from textmill.operators.backlog import candidate_files
 from textmill.operators.replies import speech_payloads
@@ -24,7 +24,8 @@ def _media_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _saved_texts(spark: SparkSession, data_dir: str, extract: extraction.Extractor) -> DataFrame:
     files = _media_files(spark, data_dir).select("path", "file_type", "content")
-    texts = save_texts(files, STAND_INS.with_settings(spark), scratch_path(spark, "texts"), extract)
+    models = named_models_or_stand_ins(spark)
+    texts = save_texts(files, models, scratch_path(spark, "texts"), extract)
     return texts.select("path", "route", "extracted_text", "error_message")
 
 
@@ -67,7 +68,8 @@ VIDEO_TEXT_SQL = f"{STORE_TEXT_SQL} WHERE route = 'video'"
 def extract_audio_tracks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write each video's sound to an MP3 file; return where it is and its size, or an error."""
     files = _media_files(spark, data_dir).select("path", "volume_path", "file_type", "content")
-    tracks = save_audio_tracks(files, STAND_INS.with_settings(spark), scratch_path(spark, "tracks"))
+    models = named_models_or_stand_ins(spark)
+    tracks = save_audio_tracks(files, models, scratch_path(spark, "tracks"))
     return tracks.select("path", "track_path", "track_bytes", "error_message")
 
 
@@ -87,4 +89,4 @@ def estimate_unreadable_share(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each route's failure rate, estimated from at most 1,000 files before paying for all."""
     export = Export(spark, data_dir)
     store = scratch_store(spark, export.mount)
-    return estimate_failures(store, STAND_INS.with_settings(spark), files=export.files())
+    return estimate_failures(store, named_models_or_stand_ins(spark), files=export.files())

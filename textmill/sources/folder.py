@@ -25,6 +25,7 @@ from textmill.sources.file_access import (
     write_bytes,
 )
 from textmill.sources.per_file import CONTENT, Handler, for_each_file, spread
+from textmill.sources.scratch import stage
 
 # What probe_files finds at a location.
 PRESENT = "present"
@@ -66,7 +67,9 @@ def list_files(spark: SparkSession, folder: str) -> DataFrame:
                 for entries in batched(folder_entries(folder, share, tasks), _ENTRIES_PER_BATCH):
                     yield pa.record_batch(list(zip(*entries)), schema=schema)
 
-    listing = spark.range(0, tasks, 1, tasks).mapInArrow(run, _ENTRIES)
+    # Once written, the listing has a known size. Spark would otherwise take it to be as small as
+    # the range that it grew from, and broadcast it.
+    listing = stage(spark.range(0, tasks, 1, tasks).mapInArrow(run, _ENTRIES))
     return listing.withColumn("location", F.concat(F.lit(f"{folder}/"), "filename"))
 
 

@@ -18,6 +18,9 @@ from textmill.sources.per_file import CONTENT
 from textmill.sources.table import Table
 
 DOCUMENT_TABLE = "documents"
+# About 100 MB of paths. That is a large broadcast, but the alternative shuffles the media.
+MAX_BROADCAST_PATHS = 1_000_000
+
 _LAYOUT = "layout"
 
 
@@ -68,6 +71,8 @@ class DocumentStore:
         """
         if files is None or CONTENT not in files.columns:
             return wanted.withColumn("location", self.locate())
+        if wanted.count() <= MAX_BROADCAST_PATHS:
+            wanted = F.broadcast(wanted)
         return files.select("volume_path", CONTENT).join(wanted, "volume_path")
 
 

@@ -125,6 +125,7 @@ class Table:
             # The view takes its schema from a file, which an empty snapshot provides.
             self.compact()
         base = f"(SELECT coalesce(max(revision), 0) FROM stored WHERE kind = '{_SNAPSHOT}')"
+        can_retire = f"kind = '{_CHANGES}' AND revision > 1"
         self.spark.sql(
             f"""CREATE VIEW IF NOT EXISTS {name} AS
             WITH stored AS (SELECT * FROM parquet.`{self.location.replace("`", "``")}`),
@@ -133,8 +134,7 @@ class Table:
                 WHERE if(kind = '{_SNAPSHOT}', revision = {base}, revision > {base}))
             SELECT {", ".join(self.schema.names)}
             FROM (SELECT * FROM needed WHERE {_ADDS_ROW}) added
-            ANTI JOIN (SELECT {TARGET_ID} FROM needed WHERE {_RETIRES_ROW} AND revision > 1
-                       AND kind = '{_CHANGES}') retired
+            ANTI JOIN (SELECT {TARGET_ID} FROM needed WHERE {can_retire} AND {_RETIRES_ROW}) retired
             ON added.{ROW_ID} = retired.{TARGET_ID}"""
         )
 
