@@ -49,6 +49,18 @@ def stage(rows: DataFrame, folder: str | None = None) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(location)
 
 
+def settle(rows: DataFrame) -> DataFrame:
+    """Compute rows once into a checkpoint, for a result that outlives its job's workspace.
+
+    With ``spark.cleaner.referenceTracking.cleanCheckpoints`` Spark frees it once it is unused.
+    """
+    context = rows.sparkSession.sparkContext
+    root = scratch_root(rows.sparkSession)
+    if context.getCheckpointDir() is None:
+        context.setCheckpointDir(root)
+    return rows.checkpoint()
+
+
 def run_once(spark: SparkSession, location: str, step: Callable[[], DataFrame]) -> DataFrame:
     """The result saved at ``location``; ``step`` runs and is saved there only if there is none.
 
