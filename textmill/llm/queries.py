@@ -9,16 +9,26 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from textmill.llm.byte_network import train_byte_network
 from textmill.llm.decontamination import contamination
+from textmill.llm.html_text import extract_main_text
 from textmill.llm.line_rules import apply_quality_rules
 from textmill.llm.pieces import encode_pieces
+from textmill.llm.rows import whole_text
 from textmill.llm.secret_scan import PATTERN_KINDS, scan_secrets
+from textmill.llm.simhash import near_duplicate_groups
+from textmill.llm.substring_dedup import remove_repeats
 from textmill.llm.token_files import with_checksums, write_token_files
+from textmill.llm.toxicity import train_toxicity
+from textmill.llm.training import one_label_each
 from textmill.sources.scratch import settle, workspace
 
 PIECE_MODEL = "piece_bpe_32k.model"
 BYTE_TOKENIZER = "byte_bpe_50k.json"
 END_ID = 2
+FOLDS = 5
+TOXIC_FROM = 0.5
+GOOD_FROM = 0.3
 
 
 def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -31,6 +41,31 @@ def tokenizer_path(name: str, folder: str | None = None) -> str:
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
 
 
+def is_held_out() -> Column:
+    """Whether a row is in the fifth of the ids that no model learns from; false without an id."""
+    return (F.crc32(F.col("doc_id").cast("string")) % FOLDS).eqNullSafe(0)
+
+
+def training_labels(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """One column of ``labels``, for the documents that are not held out."""
+    return one_label_each(table(spark, data_dir, "labels").where(~is_held_out()), name)
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document, how toxic it is. Labels give the confirmed texts and their share, no more."""
+    docs, labels = table(spark, data_dir, "documents"), training_labels(spark, data_dir, "toxic")
+    prior = labels.agg(F.avg("label")).first()[0] or 0.0
+    model = train_toxicity(docs.where(~is_held_out()), labels.where("label = 1"), prior)
+    return _predictions(model.score(docs), TOXIC_FROM)
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document, how likely it is to be of good quality."""
+    docs = table(spark, data_dir, "documents")
+    network = train_byte_network(docs, training_labels(spark, data_dir, "quality"))
+    return _predictions(network.score(docs), GOOD_FROM)
+
+
 def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document, how many of its words are quoted from the benchmark, and from which items."""
     found = contamination(table(spark, data_dir, "documents"), table(spark, data_dir, "benchmark"))
@@ -81,3 +116,33 @@ def stored_token_digests(spark: SparkSession, data_dir: str) -> DataFrame:
     with workspace(spark) as folder:
         files = write_token_files(docs, folder, tokenizer_path(BYTE_TOKENIZER), END_ID)
         return settle(with_checksums(files.documents()))
+
+
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per web page, its article as plain text."""
+    pages = extract_main_text(table(spark, data_dir, "pages"))
+    return pages.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document, how much of it an earlier one already has, and a digest of the rest."""
+    n_removed = F.aggregate("removed", F.lit(0).cast("long"), lambda n, run: n + run.end - run.start)
+    return remove_repeats(table(spark, data_dir, "documents")).select(
+        "doc_id",
+        F.octet_length(whole_text()).cast("long").alias("n_bytes"),
+        n_removed.alias("n_removed"),
+        F.size("removed").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
+
+
+def simhash_components(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document, its fingerprint and the smallest id among its near duplicates."""
+    groups = near_duplicate_groups(table(spark, data_dir, "documents"))
+    spelled = F.lower(F.lpad(F.hex("fingerprint"), 16, "0"))
+    return groups.select("doc_id", spelled.alias("fingerprint"), "component_id")
+
+
+def _predictions(scored: DataFrame, threshold: float) -> DataFrame:
+    predicted = (F.col("score") >= threshold).cast("int").alias("predicted")
+    return scored.select("doc_id", is_held_out().alias("held_out"), "score", predicted)
