@@ -97,17 +97,21 @@ def test_icons(spark):
         ('[{"content": {"x": [1, true]}}]', '{"x":[1,true]}'),
         ('[{"Content":"a"}]', ""),
         ('"x"', ""),
+        (r'["{\"content\":\"no\"}", [{"content":"no"}], null, {"content":"{\"a\":1}"}]', '{"a":1}'),
         ('[{"content":"a"}]}} trailing {{', ""),
     ],
 )
 def test_tree_text(spark, elements, text):
-    check(spark, tree_text, {f'{{"document":{{"elements":{elements}}}}}': text})
+    tree = f'"document":{{"elements":{elements}}}}}'
+    beginnings = ["{", '{"id":1,"id":1,', '{"predictions":5,"end":[],"id":1,"id":1,']
+    check(spark, tree_text, {beginning + tree: text for beginning in beginnings})
 
 
 def test_first_prediction(spark):
     expected = {'{"predictions":["a","b"]}': "a", '{"predictions":[{"t":"x"}]}': '{"t":"x"}'}
     nothing = ['{"predictions":[]}', '{"predictions":[null,"b"]}', '{"predictions":["a"', None]
-    expected |= dict.fromkeys(nothing, "")
+    nothing += ['{"predictions":["a"]},"end of reply"', '{"predictions":["a"]},{}', "{'predictions':['a']}"]
+    expected |= dict.fromkeys(nothing, "") | {'{"id":1,"id":1,"predictions":["hi"]}': "hi"}
     check(spark, lambda text: replies.first_prediction(replies.parse_reply(text)), expected)
 
 

@@ -1,53 +1,99 @@
 """Reading the JSON that the document parser and the speech model answer with.
 
-Strings come out decoded, other values as compact JSON. Malformed input never raises.
+Strings come out decoded and whole, other values as compact JSON. Of a repeated key the last value
+counts. Malformed input never raises.
 """
 
+from secrets import token_hex
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from textmill.functions.columns import ColumnOrName
+from textmill.functions.columns import ColumnOrName, as_column
 
 ELEMENT_SEPARATOR = "\n\n"
-_END_MARK = "end of reply"
+
+# Spark's parsers stop after the first value and ignore the rest. So a reply is parsed as the head of
+# a pair whose second entry has to turn out to be this mark, which no reply can know.
+_END_MARK = token_hex(8)
+_PAIR = "pair array<struct<document: struct<elements: array<string>>, predictions: array<string>, end: string>>"
+_STRICT_AND_UNLIMITED = {
+    "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "false",
+    "maxStringLen": str(2**31 - 1),
+    "maxNumLen": str(2**31 - 1),
+}
+_BRACE_AFTER_QUOTE = r'"(\{|\\u007[bB])'
 
 
 def parse_reply(text: ColumnOrName) -> Column:
     """Parse a reply for the functions below; null if it is null, cut off or has text after it.
 
-    Spark's parser stops after the first value and ignores the rest. The reply is therefore kept
-    as the head of a variant array whose second entry must turn out to be the end mark.
+    The variant parser needs one pass, but refuses very long strings and repeated keys. What it
+    refuses goes to a parser without those limits.
     """
-    framed = F.try_parse_json(F.concat(F.lit("["), text, F.lit(f',"{_END_MARK}"]')))
-
-    def is_whole(pair: Column) -> Column:
-        return F.try_variant_get(pair, "$[1]", "string") == _END_MARK
-
-    # Passing the parsed value as a lambda argument keeps Spark from parsing it once per use.
-    return F.get(F.filter(F.array(framed), is_whole), 0)
+    return F.coalesce(_by_variant(as_column(text)), _by_schema(as_column(text)))
 
 
 def tree_elements(tree: ColumnOrName) -> Column:
-    """The elements of a parsed tree as an array of variants; null if it has no such array."""
-    return F.try_variant_get(tree, "$[0].document.elements", "array<variant>")
-
-
-def element_field(element: ColumnOrName, name: str) -> Column:
-    """One field of an element as text; null if it is missing or the element is no object."""
-    return F.try_variant_get(element, f"$.{name}", "string")
+    """Each element's ``type`` and ``content`` as text; null if the tree has no such array."""
+    return as_column(tree)["elements"]
 
 
 def elements_text(elements: ColumnOrName) -> Column:
     """The contents of all elements, a blank line apart; ``''`` if there is nothing to join."""
-    contents = F.transform(elements, lambda element: element_field(element, "content"))
-    return F.concat_ws(ELEMENT_SEPARATOR, contents)
+    return F.concat_ws(ELEMENT_SEPARATOR, as_column(elements)["content"])
 
 
 def first_prediction(response: ColumnOrName) -> Column:
     """The transcript in a parsed speech reply; ``''`` if there is none."""
-    return F.coalesce(F.try_variant_get(response, "$[0].predictions[0]", "string"), F.lit(""))
+    return F.coalesce(as_column(response)["prediction"], F.lit(""))
 
 
 def encode_payload(content: ColumnOrName) -> Column:
     """Bytes as one line of standard base64, whether or not the session wraps long output."""
     return F.replace(F.base64(content), F.lit("\r\n"))
+
+
+def _by_variant(text: Column) -> Column:
+    def fields(element: Column) -> Column:
+        names = ("type", "content")
+        return F.struct(*(F.try_variant_get(element, f"$.{n}", "string").alias(n) for n in names))
+
+    def reply(parsed: Column) -> Column:
+        elements = F.try_variant_get(parsed, "$.pair[0].document.elements", "array<variant>")
+        prediction = F.try_variant_get(parsed, "$.pair[0].predictions[0]", "string")
+        end = F.try_variant_get(parsed, "$.pair[1].end", "string")
+        return _if_whole(end, F.transform(elements, fields), prediction)
+
+    # Passing the parsed value as a lambda argument keeps Spark from parsing it once per use.
+    return F.transform(F.array(F.try_parse_json(_paired(text))), reply)[0]
+
+
+def _by_schema(text: Column) -> Column:
+    def pair_of(text: Column) -> Column:
+        return F.from_json(_paired(text), _PAIR, _STRICT_AND_UNLIMITED)["pair"]
+
+    # Read as text, a string that spells an object looks like the object. A space put after its
+    # brace tells them apart, as only a string keeps it.
+    spaced = pair_of(F.regexp_replace(text, _BRACE_AFTER_QUOTE, "$0 "))
+    twins = F.when(text.rlike(_BRACE_AFTER_QUOTE), F.get(spaced, 0)["document"]["elements"])
+
+    def fields(element: Column, twin: Column) -> Column:
+        is_object = F.coalesce(twin, element).startswith('{"')
+        return F.when(is_object, F.from_json(element, "type string, content string", _STRICT_AND_UNLIMITED))
+
+    def reply(pair: Column) -> Column:
+        head = F.get(pair, 0)
+        elements = F.zip_with(head["document"]["elements"], F.coalesce(twins, F.array()), fields)
+        return _if_whole(F.get(pair, 1)["end"], elements, F.get(head["predictions"], 0))
+
+    return F.transform(F.array(pair_of(text)), reply)[0]
+
+
+def _paired(text: Column) -> Column:
+    return F.concat(F.lit('{"pair":['), text, F.lit(f',{{"end":"{_END_MARK}"}}]}}'))
+
+
+def _if_whole(end: Column, elements: Column, prediction: Column) -> Column:
+    return F.when(end == _END_MARK, F.struct(elements.alias("elements"), prediction.alias("prediction")))

@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from textmill.functions.replies import (
-    element_field,
     elements_text,
     encode_payload,
     first_prediction,
@@ -39,8 +38,8 @@ def element_rows(parser_replies: DataFrame) -> DataFrame:
         "reply_id",
         (F.col("index") + 1).alias("element_number"),
         "document_id",
-        element_field("element", "type").alias("element_type"),
-        element_field("element", "content").alias("element_text"),
+        F.col("element.type").alias("element_type"),
+        F.col("element.content").alias("element_text"),
     )
 
 
