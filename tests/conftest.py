@@ -34,10 +34,12 @@ def spark(tmp_path_factory):
 @pytest.fixture(scope="session")
 def data_root():
     """The folder that holds the sample exports."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1")
     return Path(os.environ["TEST_DATA_DIR"])
 
 
 @pytest.fixture
 def store(spark, tmp_path):
     """An empty store whose rows call its folder ``/vol``."""
-    return open_store(spark, str(tmp_path / "my store"), mount="/vol")
+    return open_store(spark, str(tmp_path / "my store[1]"), mount="/vol")

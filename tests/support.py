@@ -2,8 +2,9 @@
 
 import os
 from collections import Counter
-from contextlib import contextmanager, suppress
+from contextlib import contextmanager, redirect_stdout, suppress
 from datetime import datetime, timedelta, timezone
+from io import StringIO
 from pathlib import Path
 from uuid import UUID, uuid4
 
@@ -15,6 +16,7 @@ from pyspark.sql.types import StructType
 
 from textmill import Models, schemas
 from textmill.models import stand_ins
+from textmill.session import using_settings
 from textmill.sources.export import TABLES
 
 NOW = datetime(2024, 2, 1, tzinfo=timezone.utc)
@@ -92,6 +94,11 @@ def remove_files(files):
             os.remove(row.location)
 
 
+def overwrite(writer, location):
+    """A table owner's way to replace what an earlier run wrote."""
+    writer.mode("overwrite").parquet(location)
+
+
 def rows_of(result, *columns):
     """A result's rows as tuples, with times in UTC."""
     return _tuples((result.select(*columns) if columns else result).toArrow())
@@ -139,25 +146,33 @@ def plan_of(result):
     return result._jdf.queryExecution().executedPlan().toString()
 
 
+def explained(result):
+    with redirect_stdout(StringIO()) as printed:
+        result.explain("formatted")
+    return printed.getvalue()
+
+
 @contextmanager
-def settings(spark, values):
-    """Session settings for the length of a block."""
-    before = {name: spark.conf.get(name, None) for name in values}
-    for name, value in values.items():
-        spark.conf.set(name, value)
-    try:
-        yield
-    finally:
-        for name, value in before.items():
-            if value is None:
-                spark.conf.unset(name)
-            else:
-                spark.conf.set(name, value)
+def unreadable(*folders):
+    """Damage the Parquet files of some folders for a block, to show that nothing there reads them."""
+    saved = {path: path.read_bytes() for folder in folders for path in folder.rglob("*.parquet")}
+    assert saved
+    for path in saved:
+        path.write_bytes(b"made up for the test: not Parquet")
+    yield
+    for path, content in saved.items():
+        assert path.exists()
+        path.write_bytes(content)
+
+
+def partition_folders(table, but=()):
+    folders = Path(table.location.removeprefix("file:")).glob("part=*")
+    return [folder for folder in folders if int(folder.name.removeprefix("part=")) not in but]
 
 
 def as_on_a_cluster(spark, partitions=8):
     """Keep small inputs from being broadcast or merged into one task."""
-    return settings(
+    return using_settings(
         spark,
         {
             "spark.sql.autoBroadcastJoinThreshold": "-1",

@@ -4,7 +4,7 @@ from dataclasses import replace
 
 import pytest
 from pyspark import TaskContext
-from pyspark.errors import SparkRuntimeException
+from pyspark.errors import PythonException, SparkRuntimeException
 from pyspark.sql import functions as F
 
 from tests.awkward_export import awkward_tables
@@ -19,6 +19,7 @@ from tests.support import (
     doc,
     fill,
     frame,
+    names_in,
     outcomes,
     rows_of,
 )
@@ -36,6 +37,9 @@ from textmill.plans.backfill import (
     merge_logged_results,
     replay_logged_runs,
 )
+from textmill.plans.repair import resume_stranded
+from textmill.session import using_settings
+from textmill.sources.scratch import settle
 from textmill.sources.table import Table
 
 TRANSCRIBED = ("completed", "new", "batch_transcribe")
@@ -68,7 +72,7 @@ def stocked(store):
     ],
 )
 def test_which_rows_take_a_transcript(spark, stocked, scope, also_filled, report):
-    before, counted = stocked.documents.read(), CountedModels(spark)
+    before, counted = settle(stocked.documents.read()), CountedModels(spark)
     assert backfill(stocked, counted.models, scope=scope, now=NOW) == report
     assert counted.calls == {"speech": 7}
 
@@ -79,13 +83,14 @@ def test_which_rows_take_a_transcript(spark, stocked, scope, also_filled, report
     inserted = ("unknown", "unknown.MP3", ".mp3", NOW, "/vol/unknown.MP3")
     assert bag(after, *identity) == {**bag(before, *identity), inserted: 1}
 
+    files = stocked.documents.files()
     assert backfill(stocked, STAND_INS, scope=scope, now=at(60)).pending == report.skipped
-    assert bag(stocked.documents.read()) == bag(after)
+    assert stocked.documents.files() == files
 
 
 def test_without_a_backlog_no_model_loads_and_nothing_is_written(store):
     assert backfill(store, BROKEN_MODELS) == BackfillReport()
-    assert store.documents.latest_revision() == 0
+    assert not store.documents.files()
 
 
 def test_a_damaged_file_fails_alone_and_is_retried_later(store):
@@ -100,10 +105,26 @@ def test_a_damaged_file_fails_alone_and_is_retried_later(store):
 def test_a_file_that_vanished_after_the_listing_gets_no_row(spark, store):
     columns = "volume_path string, modified_at timestamp, size_bytes long"
     inventory = frame(spark, columns, [("/vol/vanished.mp3", NOW, 1)])
-    assert backfill(store, STAND_INS, files=inventory) == BackfillReport(pending=1)
+    assert backfill(store, STAND_INS, files=inventory) == BackfillReport(pending=1, gone=1)
     assert store.documents.read().count() == 0
 
 
+@pytest.mark.parametrize("job", [backfill, resume_stranded])
+def test_a_folder_that_is_not_mounted_fails_the_job(store, tmp_path, job):
+    fill(store, [doc("a", "/vol/a.mp3", "processing", "")], {"a.mp3": b"new"})
+    unmounted = replace(store, folder=str(tmp_path / "unmounted"))
+    with pytest.raises(PythonException, match="cannot see the folder"):
+        job(unmounted, STAND_INS, files=store.files())
+
+
+def test_a_finished_backfill_leaves_no_scratch_files(spark, stocked, tmp_path):
+    with using_settings(spark, {"spark.sql.legacy.setCommandRejectsSparkCoreConfs": "false"}):
+        with using_settings(spark, {"spark.checkpoint.dir": str(tmp_path / "scratch")}):
+            assert backfill(stocked, STAND_INS).updated
+    assert names_in(tmp_path / "scratch/textmill") == []
+    assert names_in(f"{stocked.documents.location.removeprefix('file:')}/_staging") == []
+
+
 def test_uploads_in_flight_are_spared(store):
     rows = [
         doc("fresh", "/vol/fresh.pdf", "processing", "", upload_timestamp=at(-299)),
@@ -152,7 +173,7 @@ def test_waves_resume_without_repeating_a_model_call(spark, store, monkeypatch):
     assert rows_of(first) == [(1, 2, 6, 2, 0, 2)]
     assert outcomes(store.documents.read()) == {"a": TRANSCRIBED, "b": TRANSCRIBED}
 
-    def lose_power(table, plan):
+    def lose_power(table, plan, report):
         raise InterruptedError
 
     fill(store, files={"later.mp3": b"new"})
@@ -174,7 +195,7 @@ def test_a_replay_equals_merging_run_by_run(spark, store, tmp_path):
 
     expected = {}
     for run_at in sorted({row[1] for row in tables["batch_results"]}):
-        counts = merge_logged_results(stepwise, results.where(F.col("run_at") == run_at)).counts()
+        counts = merge_logged_results(stepwise, results.where(F.col("run_at") == run_at)).counts
         expected[run_at] = (counts["inserted"], counts["updated"], counts["skipped"])
     metrics = replay_logged_runs(store, results)
     assert by_key(metrics, "run_at", "inserted", "updated", "skipped") == expected

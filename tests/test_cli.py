@@ -26,11 +26,11 @@ def test_a_store_is_run_from_the_command_line(spark, tmp_path, capsys, caplog):
 
     main(["purge", root, "--ids", "meeting", "--any-id", "--remover", "tests.support:remove_files"])
     assert open_store(spark, root).documents.read().count() == len(names_in(f"{root}/files")) == 1
-    main(["compact", root])
-    assert "kind=changes/revision=1" in capsys.readouterr().out
 
 
-def test_stand_ins_are_never_used_unasked(spark, tmp_path):
+def test_stand_ins_are_never_used_unasked(spark, tmp_path, data_root):
+    with pytest.raises(Exception, match="no audio extractor was given"):
+        main(["query", "extract_audio_tracks", str(data_root / "sf0.001")])
     write_folder(tmp_path, {"files/a.mp3": b"x"})
     with pytest.raises(Exception, match="no speech model was given"):
         main(["backfill", str(tmp_path)])

@@ -23,7 +23,6 @@ from tests.support import (
     frame,
     names_in,
     rows_of,
-    settings,
     sql_rows,
 )
 from textmill import Models
@@ -34,6 +33,7 @@ from textmill.plans.media import save_audio_tracks, save_texts
 from textmill.queries import extraction
 from textmill.queries.sql_parts import MEDIA_FILES
 from textmill.schemas import BINARY
+from textmill.session import using_settings
 
 
 def media(spark, contents):
@@ -114,7 +114,7 @@ def test_a_model_loads_once_per_task_and_only_if_needed(spark):
         loads.add(1)
         return stand_ins.text_speech()
 
-    files = media(spark, {f"{number}.mp3": b"x" for number in range(20)})
+    files = media(spark, {f"{number}.mp3": b"x" for number in range(20)}).repartition(3)
     extract_text(files, replace(BROKEN_MODELS, speech=load, tasks=2, calls_per_task=3)).collect()
     assert loads.value == 2
 
@@ -152,13 +152,13 @@ def test_wire_format(spark):
 
 
 def test_queries_use_the_model_that_the_session_names(spark, data_root):
-    with settings(spark, {"spark.textmill.speech": f"{__name__}:constant_speech"}):
+    with using_settings(spark, {"spark.textmill.speech": f"{__name__}:constant_speech"}):
         result = extraction.transcribe_audio_with_model(spark, str(data_root / "sf0.001"))
     assert set(rows_of(result, "extracted_text")) == {("heard",)}
 
 
 def test_a_named_model_is_never_mixed_with_stand_ins(spark, data_root):
-    with settings(spark, {"spark.textmill.speech": f"{__name__}:constant_speech"}):
+    with using_settings(spark, {"spark.textmill.speech": f"{__name__}:constant_speech"}):
         with pytest.raises(PythonException, match="no audio extractor"):
             extraction.transcribe_video_with_model(spark, str(data_root / "sf0.001"))
 

@@ -19,14 +19,15 @@ from tests.support import (
     names_in,
     outcomes,
     rows_of,
+    unloadable,
     upload,
     write_folder,
 )
 from textmill import schemas
-from textmill.models.stand_ins import STAND_INS
+from textmill.models.stand_ins import STAND_INS, numbering_service
 from textmill.operators.intake import assign_identity, check_uploads, uploads_from_files
 from textmill.plans.backfill import backfill
-from textmill.plans.ingest import ingest, register, upload_log
+from textmill.plans.ingest import ingest, register, submit, submitted_runs, upload_log
 from textmill.plans.repair import resume_stranded
 from textmill.sources.folder import list_files
 
@@ -96,6 +97,16 @@ def test_a_restart_finishes_the_work_and_adds_no_row_or_file(spark, uploads, sto
     assert {path: path.stat().st_mtime_ns for path in Path(store.folder).iterdir()} == written_at
 
 
+def test_a_restart_submits_no_document_twice(uploads, store):
+    with pytest.raises(PythonException, match="no weights"):
+        submit(uploads, store, numbering_service, BROKEN_MODELS, now=NOW)
+    tagged = {number: ("processing", "", f"run-{number}") for number in (1, 5)}
+    for _ in range(2):
+        documents = submit(uploads, store, unloadable, STAND_INS).documents(store)
+        assert outcomes(documents, "upload_id") == EXPECTED | tagged
+    assert by_key(submitted_runs(store).read(), "run_id", "submitted_at") == {"run-1": NOW, "run-5": NOW}
+
+
 def test_an_upload_that_cannot_be_stored_gets_no_row_until_it_can(uploads, store):
     obstacle = Path(store.folder, stored_name(uploads, 2))
     obstacle.mkdir()

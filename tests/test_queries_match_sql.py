@@ -25,6 +25,7 @@ STATEMENTS = {
     intake.register_uploads: intake.UPLOAD_DIGESTS_SQL,
     intake.ingest_uploads: intake.INGESTED_TEXTS_SQL,
     intake.stream_ingest_uploads: intake.INGESTED_TEXTS_SQL,
+    intake.ingest_submit_parses: intake.SUBMITTED_UPLOADS_SQL,
     intake.stream_upload_windows: intake.UPLOAD_WINDOWS_SQL,
     backfill.find_pending_recordings: backfill.PENDING_RECORDINGS_SQL,
     backfill.backfill_transcripts: backfill.BACKFILLED_TRANSCRIPTS_SQL,
@@ -57,6 +58,7 @@ STATEMENTS = {
     changes.stream_failure_rates: changes.FAILURE_RATES_SQL,
     runs.tag_parse_runs: runs.TAGGED_RUNS_SQL,
     runs.track_parse_runs: runs.TRACKED_RUNS_SQL,
+    runs.stream_track_parse_runs: runs.TRACKED_RUNS_SQL,
     runs.stream_run_outcomes: runs.RUN_OUTCOMES_SQL,
     runs.salvage_late_results: runs.LATE_RESULTS_SQL,
     runs.stuck_documents: runs.STUCK_DOCUMENTS_SQL,
@@ -69,6 +71,7 @@ STATEMENTS = {
     browsing.describe_documents: browsing.DETAIL_VIEWS_SQL,
     browsing.first_row_per_document: browsing.FIRST_ROWS_SQL,
     browsing.get_documents: browsing.LOOKUP_ANSWERS_SQL,
+    browsing.open_document: browsing.OPENED_DOCUMENT_SQL,
     reports.library_summary: reports.LIBRARY_SUMMARY_SQL,
     reports.daily_intake_report: reports.DAILY_INTAKE_SQL,
     reports.failure_reasons: reports.FAILURE_REASONS_SQL,
@@ -85,6 +88,7 @@ QUERIES_THAT_NAME_FILES = (
     intake.register_uploads,
     intake.ingest_uploads,
     intake.stream_ingest_uploads,
+    intake.ingest_submit_parses,
 )
 
 

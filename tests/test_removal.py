@@ -36,10 +36,10 @@ def test_a_purge_removes_all_rows_and_files_of_an_id(spark, store):
     report = purge(store, requested, remove_files)
     assert bag(report.invalid_ids) == {("junk", 1): 1, (None, 1): 1}
     assert bag(report.paths, "outcome") == {("deleted",): 3}
-    assert report.revision.counts() == {"deleted": 5}
+    assert report.rows_removed == 5
     assert remaining(store) == [uid(2)]
     assert (names_in(store.folder), names_in(f"{store.folder}/sub")) == (["kept.pdf", "sub"], [])
-    assert purge(store, requested, remove_files).revision.counts() == {}
+    assert purge(store, requested, remove_files).rows_removed == 0
 
 
 def test_nothing_outside_the_folder_is_offered_for_removal(spark, store, tmp_path):
@@ -105,6 +105,7 @@ def test_a_sweep_removes_only_old_orphans_that_no_backfill_adopts(store):
     def remove_most(files):
         remove_files(files.where("location NOT LIKE '%/stubborn.pdf'"))
 
+    table_files = store.documents.files()
     swept = sweep_orphans(store, remove_most, now=NOW)
     assert by_key(swept, "volume_path", "outcome", "still_exists") == {
         "/vol/_old.pdf": ("deleted", False),
@@ -113,4 +114,4 @@ def test_a_sweep_removes_only_old_orphans_that_no_backfill_adopts(store):
         "/vol/recent.pdf": ("kept_recent", True),
     }
     assert [name for name in names if not Path(store.folder, name).exists()] == ["_old.pdf"]
-    assert store.documents.latest_revision() == 1
+    assert store.documents.files() == table_files

@@ -1,32 +1,39 @@
 """Plans stay balanced under a hot key and read only what they need."""
 
 import re
-from contextlib import redirect_stdout
-from io import StringIO
 from itertools import accumulate
 
 import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from tests.support import as_on_a_cluster, bag, doc, fill, frame, plan_of, rows_of, settings, uid
+from tests.awkward_export import write_export
+from tests.support import NOW, as_on_a_cluster, bag, doc, explained, fill, frame, plan_of, rows_of, uid
 from textmill import schemas
 from textmill.functions.status import FINISHED_FLAG
 from textmill.models.stand_ins import STAND_INS
 from textmill.operators.backlog import candidate_files, find_pending
 from textmill.operators.extraction import extract_text
-from textmill.operators.keyed import hot_keys, lookup
+from textmill.operators.keyed import lookup
 from textmill.operators.ordered import in_order, numbered
 from textmill.operators.updates import apply_results
 from textmill.queries import backfill, browsing, intake, replies, runs, upkeep
+from textmill.session import using_settings
+from textmill.sources.export import Export
 
 ROWS = 600_000
 TASKS = 32
+# What counts as an oversized partition, scaled down to these inputs.
+SMALL_PARTITIONS = {
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k",
+    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
+}
 
 
 @pytest.fixture
 def cluster(spark):
-    with as_on_a_cluster(spark, TASKS):
+    with as_on_a_cluster(spark, TASKS), using_settings(spark, SMALL_PARTITIONS):
         yield spark
 
 
@@ -51,63 +58,69 @@ def fingerprint(rows):
 
 
 def columns_read(result):
-    with redirect_stdout(StringIO()) as explained:
-        result.explain("formatted")
-    scans = re.findall(r"ReadSchema: (.*)", explained.getvalue())
+    scans = re.findall(r"ReadSchema: (.*)", explained(result))
     return set(re.findall(r"(\w+):", " ".join(scans)))
 
 
 @pytest.mark.parametrize("hot_key", [0, None])
-def test_a_lookup_deals_out_identical_rows_of_a_hot_key(cluster, hot_key):
-    rows = skewed(cluster, ROWS, hot_key).drop("id")
+def test_a_lookup_deals_out_the_rows_of_a_hot_key(cluster, hot_key):
+    rows = skewed(cluster, ROWS, hot_key)
     by_key = rows.groupBy("key").count()
-    assert list(hot_keys(rows, "key")) == [hot_key]
-    plain, salted = rows.join(by_key, "key", "left"), lookup(rows, by_key, "key")
-    needs_the_join = F.hash("count") != 1
+    plain, split = rows.join(by_key, "key", "left"), lookup(rows, by_key, "key")
+    needs_the_join = F.hash("count", "id") != 1
     assert largest_share(plain.where(needs_the_join)) > 0.33
-    assert largest_share(salted.where(needs_the_join)) < 0.12
+    assert largest_share(split.where(needs_the_join)) < 0.12
 
 
 @pytest.mark.parametrize("how", ["left", "inner", "left_semi", "left_anti"])
-def test_salting_changes_no_result(spark, how):
-    with as_on_a_cluster(spark):
+def test_splitting_changes_no_result(spark, how):
+    with as_on_a_cluster(spark), using_settings(spark, SMALL_PARTITIONS):
         rows = skewed(spark, ROWS)
         by_key = spark.range(0, 5000, 2).selectExpr("id AS key", "id * 7 AS value")
         plain = rows.join(by_key, "key", how)
         assert fingerprint(lookup(rows, by_key, "key", how)) == fingerprint(plain)
 
 
-def test_even_keys_are_joined_plainly(cluster):
-    assert hot_keys(cluster.range(ROWS).selectExpr("id % 5000 AS key"), "key") == {}
-
-
-def test_a_small_side_is_broadcast_and_nothing_is_salted(spark):
+def test_a_small_side_is_broadcast(spark):
     plan = plan_of(lookup(skewed(spark, ROWS), spark.range(10).toDF("key"), "key", "inner"))
-    assert "BroadcastHashJoin" in plan and "salt" not in plan
+    assert "BroadcastHashJoin" in plan
 
 
 def test_a_listing_is_not_mistaken_for_a_small_table(spark, store):
     fill(store, files={f"{uid(number)}.pdf": b"" for number in range(3000)})
     paths = spark.range(ROWS).selectExpr("string(id) AS volume_path")
-    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "5000"}):
+    with using_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "5000"}):
         assert "Broadcast" not in plan_of(paths.join(store.files(), "volume_path", "left"))
 
 
-@pytest.mark.parametrize(("bound", "join"), [(2, "BroadcastHashJoin"), (1, "SortMergeJoin")])
-def test_paths_are_sent_to_the_bytes_up_to_a_bound(cluster, store, monkeypatch, bound, join):
-    monkeypatch.setattr("textmill.sources.store.MAX_BROADCAST_PATHS", bound)
-    files = frame(cluster, "volume_path string, content binary", [("a", b"1"), ("b", b"2")])
-    attached = store.attach_content(frame(cluster, "volume_path string", [("a",), ("c",)]), files)
-    assert join in plan_of(attached)
-    assert rows_of(attached) == [("a", b"1")]
-
-
-def test_many_hot_keys_and_null_are_salted_together(cluster):
-    key = "CASE WHEN id % 20 > 0 THEN date_add(DATE '2024-01-01', int(id % 20)) END AS key"
-    rows = cluster.range(0, ROWS, 1, 8).selectExpr("id", key)
-    by_key = rows.groupBy("key").agg(F.max("id").alias("last"))
-    assert len(hot_keys(rows, "key")) == 20
-    assert fingerprint(lookup(rows, by_key, "key")) == fingerprint(rows.join(by_key, "key", "left"))
+def test_media_bytes_are_neither_shuffled_nor_left_to_one_task(spark, store, sample_dir):
+    with as_on_a_cluster(spark):
+        files = Export(spark, sample_dir).files()
+        wanted = files.selectExpr("volume_path", "'.mp3' AS file_type")
+        texts = extract_text(store.attach_content(wanted, files), STAND_INS)
+        assert "SortMergeJoin" in plan_of(texts) and "content" not in columns_read(texts)
+        assert largest_share(texts) < 0.2
+
+
+def test_three_hundred_hot_keys_are_all_split(cluster):
+    rows = cluster.range(0, ROWS, 1, 3).selectExpr("id", "id % 300 AS key")
+    by_key = cluster.range(0, 300, 1, 1).selectExpr("id AS key", "id AS value")
+    with using_settings(cluster, {"spark.sql.shuffle.partitions": "600"}):
+        joined = lookup(rows, by_key, "key").where(F.hash("id", "value") != 1)
+        placed = joined.select("key", F.spark_partition_id().alias("task")).toArrow()
+    tasks = placed.group_by("key").aggregate([("task", "count_distinct")])
+    assert tasks["task_count_distinct"].to_pylist() == [3] * 300
+
+
+def test_a_query_splits_the_requests_for_one_document(cluster, tmp_path):
+    write_export(tmp_path, {"parsed_docs": [doc(uid(1), "/vol/a.pdf")]})
+    wanted = F.when(F.col("key") == 0, uid(1)).otherwise(F.col("key").cast("string"))
+    requests = skewed(cluster, 30_000).select("id", F.lit(NOW), F.lit("get"), wanted)
+    requests = requests.toDF(*schemas.DOC_REQUESTS.names)
+    requests.write.mode("overwrite").parquet(f"{tmp_path}/doc_requests.parquet")
+    answers = browsing.get_documents(cluster, str(tmp_path))
+    assert sum(row.lookup_status == "found" for row in answers.collect()) == 10_000
+    assert "skew=true" in plan_of(answers)
 
 
 def test_running_values_equal_a_window_without_gathering_a_group(cluster):
@@ -134,8 +147,7 @@ def test_numbering_cuts_through_a_run_of_equal_rows(cluster):
     positions, keys = zip(*sorted(rows_of(listed)))
     assert list(positions) == list(range(1, 30_001))
     assert list(keys) == sorted(keys)
-    slices = cluster.read.parquet(*listed.inputFiles()).groupBy("_metadata.file_name").count()
-    assert max(size for _, size in rows_of(slices)) < 30_000 * 0.08
+    assert largest_share(listed) < 0.08
 
 
 @pytest.mark.parametrize(
@@ -167,7 +179,7 @@ def test_neither_the_backlog_nor_an_update_reads_stored_texts(spark, store):
 
 def test_a_model_reply_is_parsed_once(spark):
     files = frame(spark, "file_type string, content binary", [(".pdf", b"x")])
-    assert plan_of(extract_text(files, STAND_INS, skip_gone=True)).count("parseJson") == 1
+    assert plan_of(extract_text(files, STAND_INS)).count("parseJson") == 1
 
 
 def test_the_listing_is_a_top_k_behind_a_pushed_down_cutoff(spark, sample_dir):
@@ -184,3 +196,14 @@ def test_replies_are_parsed_once_and_not_shuffled(spark, sample_dir, query):
     plan = plan_of(query(spark, sample_dir))
     assert plan.count("parseJson") == 1
     assert "Exchange" not in plan
+
+
+def test_one_id_is_pushed_into_the_scan_and_an_invalid_one_reads_nothing(spark, sample_dir):
+    newest = browsing.first_row_per_document(spark, sample_dir).drop("rows_with_id")
+    [record] = rows_of(newest.where("length(document_id) = 36").orderBy("document_id").limit(1))
+    opened = browsing.open_document(spark, sample_dir, record[0])
+    assert f"EqualTo(document_id,{record[0]})" in explained(opened)
+    assert rows_of(opened) == [("found", *record)]
+    refused = browsing.open_document(spark, sample_dir, "junk")
+    assert not columns_read(refused)
+    assert rows_of(refused) == [("invalid", "junk", *[None] * 7)]

@@ -70,10 +70,10 @@ def test_a_stopped_cycle_goes_on_with_the_unfinished_step(spark, store):
     counted = CountedModels(spark)
     with pytest.raises(InterruptedError):
         run_cycle(store, arrivals, counted.models, stop, "monday", NOW)
-    writes_before = store.documents.latest_revision()
+    files_before = store.documents.files()
     result = run_cycle(store, arrivals, counted.models, remove_files, "monday", NOW)
 
-    assert store.documents.latest_revision() == writes_before + 1
+    assert len(files_before - store.documents.files()) == 1
     assert counted.calls == {"speech": 2}
     assert by_key(store.documents.read(), "filename", "parsed_content") == {
         "sent.mp3": "sent",

@@ -9,7 +9,8 @@ import pytest
 from pyarrow import fs
 from pyspark.errors import AnalysisException, PythonException
 
-from tests.support import NOW, by_key, frame, names_in, rows_of, settings, write_folder
+from tests.support import NOW, by_key, frame, names_in, rows_of, write_folder
+from textmill.session import using_settings
 from textmill.sources import file_access, folder, scratch
 from textmill.sources.export import CLOCK_SETTING, Export
 
@@ -19,7 +20,7 @@ HIDDEN = {"empty.mp3": b"", "_u.mp3": b"6", ".h.mp3": b"7"}
 
 @pytest.fixture
 def media(tmp_path):
-    write_folder(tmp_path, VISIBLE | HIDDEN | {"sub.mp3/n.mp3": b"8"})
+    write_folder(tmp_path, VISIBLE | HIDDEN | {"sub.mp3/n.mp3": b"8", "year=2023/old.mp3": b"9"})
     return str(tmp_path)
 
 
@@ -38,9 +39,9 @@ def test_an_empty_folder_lists_as_no_rows_and_a_missing_one_fails(spark, tmp_pat
         folder.list_files(spark, str(tmp_path / "missing")).collect()
 
 
-def test_a_scan_reads_the_visible_files_that_match(spark, media):
+def test_a_scan_reads_all_direct_files_that_match(spark, media):
     scanned = by_key(folder.scan_files(spark, media, "*.[mM][pP]3"), "filename", "content")
-    assert scanned == {name: content for name, content in VISIBLE.items() if name != "é.gz"}
+    assert scanned | {"é.gz": b"5"} == VISIBLE | HIDDEN and "é.gz" not in scanned
     assert folder.scan_files(spark, media, "*.avi").count() == 0
 
 
@@ -83,8 +84,12 @@ def test_remote_locations_go_through_their_file_system_undecoded(tmp_path, monke
     file_access.write_bytes("s3a://media/in/p%20q.gz", b"raw")
     assert Path(tmp_path, "media/in/p%20q.gz").read_bytes() == b"raw"
     assert file_access.read_bytes("s3://media/in/p%20q.gz") == b"raw"
-    [(name, _, size)] = file_access.folder_entries("s3a://media/in", 0, 1)
-    assert (name, size) == ("p%20q.gz", 3)
+
+
+def test_a_remote_folder_is_listed_in_pages(spark, media, monkeypatch):
+    monkeypatch.setattr(folder, "_ENTRIES_PER_PAGE", 3)
+    sizes = by_key(folder.list_files(spark, f"file://{media}"), "filename", "size_bytes")
+    assert sizes == {name: len(content) for name, content in (VISIBLE | HIDDEN).items()}
 
 
 def test_staged_rows_lie_in_the_checkpoint_folder_until_the_job_ends(spark):
@@ -115,5 +120,5 @@ def test_streaming_a_missing_table_is_an_error(spark, tmp_path):
 
 def test_the_clock_of_an_export_is_a_setting(spark):
     assert Export(spark, "").clock == NOW
-    with settings(spark, {CLOCK_SETTING: "2024-02-03T01:00:00+01:00"}):
+    with using_settings(spark, {CLOCK_SETTING: "2024-02-03T01:00:00+01:00"}):
         assert Export(spark, "").clock == NOW.replace(day=3)

@@ -13,23 +13,30 @@ from tests.support import (
     Feed,
     assert_matches_sql,
     at,
+    bag,
     by_key,
     doc,
     fill,
+    frame,
+    ids,
     names_in,
     outcomes,
+    partition_folders,
     rows_of,
     sql_rows,
+    unreadable,
+    upload,
     write_folder,
 )
 from textmill.models.stand_ins import STAND_INS
 from textmill.plans.ingest import Intake, upload_log
+from textmill.plans.removal import delete_rows
 from textmill.queries.changes import CHANGED_AND_DELETED_SQL, FAILURE_RATES_SQL, LIVE_COUNTS_SQL
 from textmill.queries.intake import INGESTED_TEXTS_SQL, UPLOAD_WINDOWS_SQL
-from textmill.queries.runs import RUN_OUTCOMES_SQL
+from textmill.queries.runs import RUN_OUTCOMES_SQL, TRACKED_RUNS_SQL
 from textmill.queries.sql_parts import valid_id
 from textmill.sources.export import TABLES
-from textmill.streaming import arrivals, changes, monitors, runs
+from textmill.streaming import arrivals, changes, monitors, runs, tracking
 
 ROWS = awkward_tables(seed=3)
 TIMED_OUT = ("error", "", "Parsing timed out after 5 minutes")
@@ -144,12 +151,12 @@ def test_live_counts(store, feeds, checkpoint, data_dir):
 
     deliver_roughly(start, checkpoint, feeds, "status_changes")
     assert_matches_sql(changes.live_counts(store).read(), data_dir, LIVE_COUNTS_SQL)
-    assert changes.live_counts(store).latest_revision() == 4
 
 
 def test_running_counts_follow_other_writers_too(store, feeds, checkpoint):
     def totals():
-        return by_key(changes.live_counts(store).read(), "scope", "total")
+        with changes.live_counts(store).turn():
+            return by_key(changes.live_counts(store).read(), "scope", "total")
 
     stream, interval = feeds["status_changes"].stream(), timedelta(seconds=0.3)
     query = changes.start_live_counts(stream, store, checkpoint, interval, page_size=1)
@@ -157,9 +164,11 @@ def test_running_counts_follow_other_writers_too(store, feeds, checkpoint):
         eventually(query, lambda: totals() == {"page": 0, "table": 0})
         fill(store, [doc("a", "/vol/a.pdf"), doc("b", "/vol/b.pdf")])
         eventually(query, lambda: totals() == {"page": 1, "table": 2})
+        with unreadable(*partition_folders(store.documents)):
+            fill(store, [doc("c", "/vol/c.pdf", upload_timestamp=NOW)])
+            eventually(query, lambda: totals() == {"page": 1, "table": 3})
     finally:
         query.stop()
-    assert changes.live_counts(store).latest_revision() == 2
 
 
 def test_run_outcomes(store, feeds, checkpoint, data_dir):
@@ -183,7 +192,8 @@ def test_a_silent_run_times_out_and_a_late_event_corrects_that(store, feeds, che
         return runs.start_run_outcomes(*streams, store, checkpoint, interval, clock=lambda: now)
 
     def outcome():
-        return outcomes(runs.run_outcomes(store).read())["a"]
+        with runs.run_outcomes(store).turn():
+            return outcomes(runs.run_outcomes(store).read())["a"]
 
     feeds["parse_runs"].send(("run", "a", at(0)))
     start(None).awaitTermination()
@@ -196,7 +206,7 @@ def test_a_silent_run_times_out_and_a_late_event_corrects_that(store, feeds, che
         eventually(query, lambda: outcome() == ("completed", "in time", ""))
     finally:
         query.stop()
-    assert runs.run_outcomes(store).latest_revision() == 3
+    assert runs.open_runs(store).read().count() == 0
 
 
 def test_a_scheduled_catch_up_times_runs_out_without_new_rows(store, feeds, checkpoint):
@@ -212,21 +222,76 @@ def test_a_scheduled_catch_up_times_runs_out_without_new_rows(store, feeds, chec
     assert catch_up(at(300)) == {"a": TIMED_OUT}
 
 
-def test_an_inbox_is_read_once(spark, store, checkpoint, tmp_path):
+def test_tracked_runs_reach_the_document_table(store, feeds, checkpoint, data_dir):
+    fill(store, ROWS["parsed_docs"])
+
+    def start():
+        streams = feeds["parse_runs"].stream(), feeds["run_events"].stream()
+        return tracking.start_tracking(*streams, store, checkpoint, clock=lambda: NOW)
+
+    deliver_roughly(start, checkpoint, feeds, "parse_runs", "run_events")
+    assert_matches_sql(store.documents.read(), data_dir, TRACKED_RUNS_SQL)
+
+
+def test_a_newer_open_run_restores_each_row_but_revives_none(spark, store, feeds, checkpoint):
+    def catch_up():
+        streams = feeds["parse_runs"].stream(), feeds["run_events"].stream()
+        tracking.start_tracking(*streams, store, checkpoint, clock=lambda: NOW).awaitTermination()
+        return bag(store.documents.read(), "document_id", "parsed_content", "parse_metadata")
+
+    fill(store, [*(doc("a", "/vol/a.pdf", text=text) for text in "xxy"), doc("b", "/vol/b.pdf")])
+    feeds["parse_runs"].send(("a1", "a", at(-100)), ("b1", "b", at(-900)))
+    feeds["run_events"].send((1, "a1", at(-90), "SUCCEEDED", "new", None))
+    assert catch_up() == {("a", "new", ""): 3, ("b", *TIMED_OUT[1:]): 1}
+    delete_rows(store, ids(spark, "b"))
+    feeds["parse_runs"].send(("a2", "a", at(-10)), ("b2", "b", at(-10)))
+    assert catch_up() == {("a", "x", "a2"): 2, ("a", "y", "a2"): 1}
+
+
+def test_a_small_batch_of_runs_reads_its_own_partition_and_an_idle_one_none(
+    spark, store, feeds, checkpoint
+):
+    def catch_up():
+        streams = feeds["parse_runs"].stream(), feeds["run_events"].stream()
+        runs.start_run_outcomes(*streams, store, checkpoint, clock=lambda: NOW).awaitTermination()
+
+    def folders(but=()):
+        return [folder for table in tables for folder in partition_folders(table, but)]
+
+    tables = runs.run_outcomes(store), runs.early_events(store)
+    feeds["parse_runs"].send(*((f"run {n}", str(n), at(-60 * n)) for n in range(9)))
+    feeds["run_events"].send(*((n, f"unknown {n}", NOW, "FAILED", None, None) for n in range(9)))
+    catch_up()
+    with unreadable(*folders()):
+        catch_up()
+    feeds["run_events"].send((9, "run 1", NOW, "SUCCEEDED", "read", None))
+    with unreadable(*folders(but=tables[0].parts_for(frame(spark, "run_id string", [("run 1",)])))):
+        catch_up()
+    assert outcomes(tables[0].read())["1"] == ("completed", "read", "")
+
+
+def test_a_batch_of_uploads_leaves_older_partitions_alone(store, feeds, checkpoint):
+    fill(store, [doc("old", "/vol/old.pdf", upload_timestamp=at(-9 * 86400))])
+    feeds["uploads"].send(upload(1, "new.mp3"))
+    with unreadable(*partition_folders(store.documents)):
+        arrivals.start_ingest(feeds["uploads"].stream(), store, STAND_INS, checkpoint).awaitTermination()
+    assert bag(store.documents.read(), "parsed_content") == {("text",): 1, ("words",): 1}
+
+
+def test_every_file_of_an_inbox_is_read_once(spark, store, checkpoint, tmp_path):
     inbox, counted = str(tmp_path / "in box"), CountedModels(spark)
-    for files in ({"a b%20c.mp3": b"one", "notes.txt": b"no"}, {"é.pdf": b"two"}):
+    first = {"a b%20c.mp3": b"one", "notes.txt": b"no", "year=2023/old.mp3": b"no", "nil.mp3": b""}
+    for files in (first, {"é.pdf": b"two", "_a.mp3": b"3", ".b.mp3": b"4"}):
         write_folder(inbox, files)
-        uploads = arrivals.inbox_uploads(spark, inbox)
-        arrivals.start_ingest(uploads, store, counted.models, checkpoint).awaitTermination()
+        arrivals.watch_inbox(inbox, store, counted.models, checkpoint).awaitTermination()
     texts = by_key(store.documents.read(), "filename", "parsed_content")
-    assert texts == {"a b%20c.mp3": "one", "é.pdf": "two"}
-    assert counted.calls == {"speech": 1, "parser": 1}
+    assert texts == {"a b%20c.mp3": "one", "nil.mp3": "", "é.pdf": "two", "_a.mp3": "3", ".b.mp3": "4"}
+    assert counted.calls == {"speech": 4, "parser": 1}
 
 
 def test_recordings_are_transcribed_as_they_land(spark, store, checkpoint):
     def catch_up(models):
-        files = arrivals.stored_arrivals(store)
-        arrivals.start_backfill(files, store, models, checkpoint).awaitTermination()
+        arrivals.watch_folder(store, models, checkpoint).awaitTermination()
 
     fill(store, [doc("done", "/vol/done.mp3")], {"done.mp3": b"again", "a.mp3": b"one"})
     catch_up(STAND_INS)

@@ -1,31 +1,43 @@
-"""The stored table: atomic writes, concurrent writers, snapshots and its SQL view."""
+"""The stored table: what a write touches, stops in the middle of one, and its SQL view."""
 
-import shutil
 from concurrent.futures import ThreadPoolExecutor
-from dataclasses import replace
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import SparkRuntimeException
 from pyspark.sql import functions as F
 
-from tests.support import bag, by_key, doc, fill, frame, names_in, rows_of, settings, write_folder
+from tests.support import (
+    bag,
+    by_key,
+    doc,
+    fill,
+    frame,
+    names_in,
+    partition_folders,
+    plan_of,
+    rows_of,
+    unreadable,
+    write_folder,
+)
 from textmill import open_store, schemas
 from textmill.schemas import LONG, STRING, schema_of
+from textmill.session import using_settings
 from textmill.sources import hadoop
 from textmill.sources import table as table_module
-from textmill.sources.table import Table, WriteConflict
+from textmill.sources.table import OVERWRITE_SETTING, Table, labelled_rows
 
 PAIRS = schema_of(name=STRING, value=LONG)
 
 
 @pytest.fixture
 def table(spark, tmp_path):
-    return Table(spark, str(tmp_path / "pairs"), PAIRS, "name")
+    return Table(spark, str(tmp_path / "pairs[1]"), PAIRS, F.zeroifnull(F.length("name")).cast("long"))
 
 
 def put(table, **values):
-    return table.upsert(frame(table.spark, PAIRS, values.items()))
+    return table.upsert(frame(table.spark, PAIRS, values.items()), "name")
 
 
 def contents(table):
@@ -37,17 +49,17 @@ def increment(name):
     return lambda rows: rows.where(F.col("name") == name).withColumns(changed)
 
 
-def interrupted_by(rival, plan, times=1):
-    """A plan during which another writer finishes, and the list of its attempts."""
-    attempts = []
+def delete(*names):
+    return lambda rows: rows.where(F.col("name").isin(*names)).withColumn("action", F.lit("deleted"))
 
-    def interrupted(rows):
-        attempts.append(rows)
-        if len(attempts) <= times:
-            rival()
-        return plan(rows)
 
-    return interrupted, attempts
+def names_on_disk(table):
+    files = Path(table.location).rglob("*.parquet")
+    return sorted(name for path in files for name in pq.ParquetFile(path).read()["name"].to_pylist())
+
+
+def start_a_new_run(monkeypatch):
+    monkeypatch.setattr(table_module, "_made_in_this_run", {})
 
 
 def test_a_new_table_is_empty_and_has_its_schema(store):
@@ -62,21 +74,40 @@ def test_identical_rows_are_changed_one_by_one(spark, table):
     assert bag(table.read()) == {("a", 1): 1, ("a", 2): 1, (None, None): 1}
 
 
-def test_a_read_is_not_affected_by_later_writes(table):
-    put(table, a=1)
-    before = table.read()
-    put(table, a=2, b=3)
-    assert rows_of(before) == [("a", 1)]
-    assert contents(table) == {"a": 2, "b": 3}
+def test_a_read_is_a_plain_scan(table):
+    put(table, a=1, bb=1)
+    put(table, a=2)
+    plan = plan_of(table.read())
+    assert "Scan parquet" in plan and "Join" not in plan and "Exchange" not in plan
 
 
-def test_a_write_stores_and_reports_only_what_it_affects(table):
+def test_a_write_reports_what_befell_each_row(table):
     put(table, updated=1, deleted=1, skipped=1, untouched=1)
     named_action = {"action": F.col("name"), "value": F.lit(2)}
-    revision = table.apply(lambda rows: rows.where("name <> 'untouched'").withColumns(named_action))
+    written = table.apply(
+        lambda rows: rows.where("name <> 'untouched'").withColumns(named_action), report=labelled_rows
+    )
     assert contents(table) == {"updated": 2, "skipped": 1, "untouched": 1}
-    assert revision.counts() == {"updated": 1, "deleted": 1, "skipped": 1}
-    assert by_key(revision.labelled_rows(), "action", "value") == contents(table)
+    assert written.counts == {"updated": 1, "deleted": 1, "skipped": 1}
+    assert by_key(written.rows, "action", "value") == contents(table)
+
+
+def test_an_upsert_touches_only_its_own_partitions_and_a_rerun_writes_nothing(table):
+    put(table, a=1, bb=1, ccc=1)
+    with unreadable(*partition_folders(table, but=[1])):
+        put(table, a=2, d=3)
+    files = table.files()
+    put(table, a=2, bb=1)
+    assert table.files() == files
+    assert contents(table) == {"a": 2, "bb": 1, "ccc": 1, "d": 3}
+
+
+def test_deleted_and_moved_rows_leave_the_disk(table):
+    put(table, a=1, b=1, cc=1, ddd=1)
+    table.apply(delete("a", "cc"))
+    renamed = {"name": F.lit("dddd"), "action": F.lit("updated")}
+    table.apply(lambda rows: rows.where("name = 'ddd'").withColumns(renamed))
+    assert names_on_disk(table) == sorted(contents(table)) == ["b", "dddd"]
 
 
 def test_a_write_that_fails_midway_raises_and_leaves_no_trace(spark, table):
@@ -84,33 +115,39 @@ def test_a_write_that_fails_midway_raises_and_leaves_no_trace(spark, table):
     value = F.when(F.col("id") == 99, F.raise_error("power cut")).otherwise(F.col("id"))
     doomed = spark.range(0, 100, 1, 4).select(F.lit("a").alias("name"), value.alias("value"))
     with pytest.raises(SparkRuntimeException, match="power cut"):
-        table.upsert(doomed)
+        table.upsert(doomed, "name")
     assert contents(table) == {"a": 1}
-    assert table.latest_revision() == 1
 
 
-def test_a_write_is_planned_again_after_a_rival_changed_its_key(table):
-    put(table, a=0)
-    plan, attempts = interrupted_by(lambda: put(table, a=10), increment("a"))
-    table.apply(plan)
-    assert (contents(table), len(attempts)) == ({"a": 11}, 2)
-    assert names_in(table.location) == ["kind=changes"]
-
+@pytest.mark.parametrize("in_a_new_run", [False, True])
+def test_a_stop_during_the_overwrite_loses_no_row(spark, table, monkeypatch, in_a_new_run):
+    def clear_and_stop(self, staged, overwrite):
+        overwrite(frame(spark, PAIRS, []).write, f"{table.location}/part=1")
+        raise InterruptedError
 
-def test_writes_to_different_keys_are_not_repeated(table):
-    put(table, a=0)
-    plan, attempts = interrupted_by(lambda: put(table, b=10), increment("a"))
-    table.apply(plan)
-    assert (contents(table), len(attempts)) == ({"a": 1, "b": 10}, 1)
+    put(table, a=1, b=1, cc=1, ddd=1)
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(Table, "_install", clear_and_stop)
+        table.apply(delete("a", "cc"))
+    assert contents(table) == {"b": 1, "ddd": 1}
+    if in_a_new_run:
+        start_a_new_run(monkeypatch)
+    with using_settings(spark, {OVERWRITE_SETTING: "tests.support:overwrite"} if in_a_new_run else {}):
+        put(table, b=2)
+    assert contents(table) == {"b": 2, "ddd": 1}
+    assert names_on_disk(table) == ["b", "ddd"]
 
 
-def test_a_writer_that_always_loses_gives_up(table, monkeypatch):
-    monkeypatch.setattr(table_module, "MAX_ATTEMPTS", 2)
-    put(table, a=0)
-    plan, _ = interrupted_by(lambda: put(table, a=10), increment("a"), times=2)
-    with pytest.raises(WriteConflict):
-        table.apply(plan)
-    assert contents(table) == {"a": 10}
+def test_only_the_owner_replaces_the_files_of_an_earlier_run(spark, table, monkeypatch):
+    put(table, a=1)
+    start_a_new_run(monkeypatch)
+    put(table, b=1)
+    with pytest.raises(PermissionError, match=OVERWRITE_SETTING):
+        put(table, a=2)
+    assert contents(table) == {"a": 1, "b": 1}
+    with using_settings(spark, {OVERWRITE_SETTING: "tests.support:overwrite"}):
+        put(table, a=2)
+    assert contents(table) == {"a": 2, "b": 1}
 
 
 def test_concurrent_increments_are_all_kept(table):
@@ -136,34 +173,14 @@ def test_losing_a_name_harms_neither_folder(spark, tmp_path, monkeypatch, at_the
     assert (names_in(tmp_path), names_in(tmp_path / "taken")) == (["taken"], ["first"])
 
 
-def test_a_snapshot_makes_older_folders_dispensable(table):
-    table = replace(table, compact_every=2)
-    put(table, a=1, b=1)
-    put(table, a=2)
-    expired = table.expired_folders()
-    assert [Path(folder).name for folder in expired] == ["revision=1", "revision=2"]
-    for folder in expired:
-        shutil.rmtree(folder)
-    assert put(table, b=3).number == 3
-    assert contents(table) == {"a": 2, "b": 3}
-
-
-def test_a_snapshot_does_not_disturb_a_running_write(table):
-    put(table, a=1)
-    plan, attempts = interrupted_by(table.compact, increment("a"))
-    table.apply(plan)
-    assert (contents(table), len(attempts)) == ({"a": 2}, 1)
-
-
-def test_the_view_follows_writes_and_snapshots(spark, table):
+def test_the_view_follows_writes(spark, table):
     table.create_view("pairs_view")
     assert spark.table("pairs_view").count() == 0
     put(table, a=1, b=1)
     put(table, a=2)
     assert by_key(spark.table("pairs_view"), "name", "value") == {"a": 2, "b": 1}
-    table.compact()
-    put(table, b=3)
-    assert by_key(spark.table("pairs_view"), "name", "value") == {"a": 2, "b": 3}
+    put(table, cc=3)
+    assert by_key(spark.table("pairs_view"), "name", "value") == {"a": 2, "b": 1, "cc": 3}
 
 
 def test_a_damaged_table_raises_and_does_not_read_as_empty(spark, table):
@@ -171,7 +188,7 @@ def test_a_damaged_table_raises_and_does_not_read_as_empty(spark, table):
     for part in Path(table.location).rglob("*.parquet"):
         # Made up for the test: a file that is not Parquet.
         part.write_bytes(b"not a table")
-    with settings(spark, {"spark.sql.files.ignoreCorruptFiles": "true"}):
+    with using_settings(spark, {"spark.sql.files.ignoreCorruptFiles": "true"}):
         with pytest.raises(Exception, match="FAILED_READ_FILE"):
             table.read().collect()
 

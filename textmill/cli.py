@@ -10,20 +10,23 @@ from pyspark.sql import DataFrame, SparkSession
 
 from textmill import rules, schemas
 from textmill.models import Models
-from textmill.models.stand_ins import STAND_INS
+from textmill.models.stand_ins import ALLOWED_SETTING, STAND_INS
 from textmill.operators.intake import uploads_from_files
 from textmill.operators.listing import dashboard, newest_page
-from textmill.operators.lookups import answer_lookups
+from textmill.operators.lookups import answer_lookups, open_documents
 from textmill.plans.backfill import ALL_MEDIA, RECORDINGS, backfill, backfill_waves
-from textmill.plans.ingest import ingest
+from textmill.plans.ingest import ingest, submit
 from textmill.plans.outcomes import track_runs
 from textmill.plans.removal import purge, sweep_orphans
 from textmill.plans.repair import resume_stranded
 from textmill.queries import available_queries
-from textmill.session import get_session
+from textmill.session import get_session, using_settings
 from textmill.sources.folder import list_files, task_location
-from textmill.sources.store import DocumentStore, open_store
-from textmill.streaming.arrivals import inbox_uploads, start_ingest
+from textmill.sources.media_column import read_media
+from textmill.sources.scratch import workspace
+from textmill.sources.store import DocumentStore, is_store, open_store
+from textmill.sources.table import affected_rows
+from textmill.streaming.arrivals import watch_inbox
 
 Command = Callable[[SparkSession, Namespace], DataFrame | None]
 
@@ -50,24 +53,29 @@ def _init(spark: SparkSession, options: Namespace) -> None:
 
 def _ingest(spark: SparkSession, options: Namespace) -> DataFrame:
     """Ingest a table of uploads or the files of a folder."""
-    if options.inbox:
-        uploads = uploads_from_files(list_files(spark, task_location(spark, options.inbox)))
-    else:
-        uploads = spark.read.schema(schemas.UPLOADS).parquet(options.uploads)
-    return ingest(uploads, _store(spark, options, create=True), _models(spark, options)).log
+    store, models = _store_to_fill(spark, options), _models(spark, options)
+    with workspace(spark) as scratch:
+        if options.inbox:
+            inbox = task_location(spark, options.inbox)
+            uploads = uploads_from_files(list_files(spark, inbox, scratch))
+        else:
+            uploads = read_media(spark, options.uploads, schemas.UPLOADS)
+        if options.service:
+            return submit(uploads, store, options.service, models).log
+        return ingest(uploads, store, models).log
 
 
 def _watch(spark: SparkSession, options: Namespace) -> None:
     """Ingest the files that are new in an inbox folder, once or at an interval."""
-    store, models = _store(spark, options, create=True), _models(spark, options)
-    uploads = inbox_uploads(spark, task_location(spark, options.inbox))
+    store, models = _store_to_fill(spark, options), _models(spark, options)
+    inbox = task_location(spark, options.inbox)
     checkpoint = options.checkpoint or store.checkpoint("inbox")
-    start_ingest(uploads, store, models, checkpoint, options.interval).awaitTermination()
+    watch_inbox(inbox, store, models, checkpoint, options.interval).awaitTermination()
 
 
 def _backfill(spark: SparkSession, options: Namespace) -> DataFrame | None:
     """Extract the text of stored files that have none."""
-    store, models = _store(spark, options, create=True), _models(spark, options)
+    store, models = _store_to_fill(spark, options), _models(spark, options)
     scope = ALL_MEDIA if options.all_media else RECORDINGS
     if options.campaign:
         return backfill_waves(store, models, options.campaign, waves=options.waves, scope=scope)
@@ -84,7 +92,8 @@ def _track(spark: SparkSession, options: Namespace) -> DataFrame:
     """Record the outcomes of remote parse runs."""
     runs = spark.read.schema(schemas.PARSE_RUNS).parquet(options.runs)
     events = spark.read.schema(schemas.RUN_EVENTS).parquet(options.events)
-    return track_runs(_store(spark, options), runs, events, deadline=options.deadline).changes()
+    store = _store(spark, options)
+    return track_runs(store, runs, events, deadline=options.deadline, report=affected_rows).rows
 
 
 def _purge(spark: SparkSession, options: Namespace) -> DataFrame:
@@ -106,6 +115,8 @@ def _list(spark: SparkSession, options: Namespace) -> DataFrame:
 def _get(spark: SparkSession, options: Namespace) -> DataFrame:
     """Look documents up by id."""
     docs = _store(spark, options).documents.read()
+    if options.ids:
+        return open_documents(docs, options.ids, require_uuid=not options.any_id)
     return answer_lookups(docs, _ids(spark, options), require_uuid=not options.any_id)
 
 
@@ -114,16 +125,10 @@ def _dashboard(spark: SparkSession, options: Namespace) -> DataFrame:
     return dashboard(_store(spark, options).documents.read())
 
 
-def _compact(spark: SparkSession, options: Namespace) -> None:
-    """Take a snapshot of the document table and print the folders that it supersedes."""
-    table = _store(spark, options).documents
-    table.compact()
-    print(*table.expired_folders(), sep="\n")
-
-
 def _query(spark: SparkSession, options: Namespace) -> DataFrame:
     """Run a ready-made query on an export."""
-    return available_queries()[options.name](spark, options.data_dir)
+    with using_settings(spark, {ALLOWED_SETTING: str(options.stand_ins).lower()}):
+        return available_queries()[options.name](spark, options.data_dir)
 
 
 def _store(spark: SparkSession, options: Namespace, create: bool = False) -> DocumentStore:
@@ -131,6 +136,11 @@ def _store(spark: SparkSession, options: Namespace, create: bool = False) -> Doc
     return open_store(spark, options.root, options.folder, create=create, **naming)
 
 
+def _store_to_fill(spark: SparkSession, options: Namespace) -> DocumentStore:
+    # Making the folder of an existing store again would hide that it is not mounted.
+    return _store(spark, options, create=not is_store(spark, options.root))
+
+
 def _models(spark: SparkSession, options: Namespace) -> Models:
     return (STAND_INS if options.stand_ins else Models()).with_settings(spark)
 
@@ -177,7 +187,11 @@ def _parser() -> ArgumentParser:
         return added
 
     add("init", _init, store)
-    source = add("ingest", _ingest, store, models).add_mutually_exclusive_group(required=True)
+    intake = add("ingest", _ingest, store, models)
+    intake.add_argument(
+        "--service", type=pkgutil.resolve_name, help="submit documents through this MODULE:FUNCTION"
+    )
+    source = intake.add_mutually_exclusive_group(required=True)
     source.add_argument("--uploads", help="a Parquet table of uploads")
     source.add_argument("--inbox", help="a folder of files to copy in")
     watch = add("watch", _watch, store, models)
@@ -198,8 +212,7 @@ def _parser() -> ArgumentParser:
     add("list", _list, store).add_argument("--limit", type=int, default=rules.PAGE_SIZE)
     add("get", _get, store, ids)
     add("dashboard", _dashboard, store)
-    add("compact", _compact, store)
-    query = add("query", _query)
+    query = add("query", _query, models)
     query.add_argument("name", choices=sorted(available_queries()), metavar="NAME")
     query.add_argument("data_dir")
     return parser

@@ -11,7 +11,7 @@ from dataclasses import dataclass, replace
 
 from pyspark.sql import SparkSession
 
-Model = Callable[[bytes | str, str | None], bytes | str | None]
+Model = Callable[..., bytes | str | None]
 Loader = Callable[[], Model]
 
 # Session settings that name a loader as "module:function".

@@ -12,6 +12,7 @@ from textmill.models import Model, Models
 
 logger = logging.getLogger(__name__)
 
+ALLOWED_SETTING = "spark.textmill.export.standIns"
 CORRUPT_MESSAGE = "corrupt payload"
 
 
@@ -35,6 +36,16 @@ def text_speech() -> Model:
     return lambda content, file_type: _decode(content)
 
 
+def numbering_service() -> Model:
+    """A parsing service that names each run after its upload."""
+
+    def submit(content: bytes, file_type: str | None, upload_id: int) -> str:
+        _decode(content)
+        return f"run-{upload_id}"
+
+    return submit
+
+
 def _decode(content: bytes) -> str:
     try:
         return content.decode()
@@ -46,9 +57,13 @@ STAND_INS = Models(parser=text_parser, audio_extractor=unchanged_audio, speech=t
 
 
 def named_models_or_stand_ins(spark: SparkSession) -> Models:
-    """The models that the session's settings name; the stand-ins only if they name none at all."""
+    """The models that the session's settings name; the stand-ins only if they name none at all.
+
+    The command line turns that off unless it is given ``--stand-ins``; the job then fails.
+    """
     named = Models().with_settings(spark)
-    if named.parser or named.audio_extractor or named.speech:
+    refused = spark.conf.get(ALLOWED_SETTING, "true") == "false"
+    if refused or named.parser or named.audio_extractor or named.speech:
         return named
     logger.warning("the session names no model, so stand-ins read the files as text")
     return STAND_INS

@@ -21,6 +21,7 @@ from textmill.functions.status import has_status, is_filled, is_finished
 from textmill.operators.backlog import candidate_files, registered_paths
 from textmill.operators.keyed import lookup
 from textmill.operators.lookups import check_ids
+from textmill.operators.updates import exchange_rows
 from textmill.schemas import OUTCOME_COLUMNS
 
 IDENTITY_COLUMNS = ("upload_timestamp", "document_id", "filename", "file_type")
@@ -34,7 +35,7 @@ def flawed_rows(docs: DataFrame, folder: str) -> DataFrame:
     for key in ("document_id", "path"):
         counts = rows.where(F.isnotnull(key)).groupBy(key).count()
         shared = counts.where(F.col("count") > 1).toDF(key, f"{key}_rows")
-        marked = lookup(marked, shared, key, probe=rows)
+        marked = lookup(marked, shared, key)
     flags = {
         "unreachable_id": ~is_uuid("document_id"),
         "shared_id": F.isnotnull("document_id_rows"),
@@ -134,7 +135,7 @@ def purge_effects(
     removable = F.isnull("volume_path") | is_inside("volume_path", folder)
     freed = F.when(removable, F.col("size_bytes"))
     effects = (
-        lookup(targets, files.select("volume_path", "size_bytes"), "volume_path", probe=rows)
+        lookup(targets, files.select("volume_path", "size_bytes"), "volume_path")
         .groupBy("document_id")
         .agg(
             F.sum(F.when(~removable, F.col("count"))).alias("rows_refused"),
@@ -165,7 +166,5 @@ def merge_aliases(docs: DataFrame) -> DataFrame:
         F.col("path").alias("volume_path"),
         *(f"oldest.{name}" for name in IDENTITY_COLUMNS),
         *(f"best.{name}" for name in OUTCOME_COLUMNS),
-        F.lit(rules.INSERTED).alias(rules.ACTION),
     )
-    old = aliases.drop("path", *OUTCOME_COLUMNS).withColumn(rules.ACTION, F.lit(rules.DELETED))
-    return new.unionByName(old, allowMissingColumns=True)
+    return exchange_rows(aliases.drop("path", *OUTCOME_COLUMNS), new)

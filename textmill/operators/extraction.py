@@ -1,13 +1,14 @@
 """Running models over files, one whole file per call, with each failure kept to its own row.
 
-Input rows have a ``file_type`` and either their bytes in ``content`` or a ``location`` from which
-the task reads them. Other columns are passed through; the bytes are not.
+Input rows have a ``file_type`` and a ``location`` or a ``content_address``. They are dealt out evenly
+and each task fetches its own bytes. Rows that bring their bytes along as ``content`` are worked on
+where they are. Other columns are passed through; the bytes are not.
 """
 
 import base64
 import math
 import threading
-from collections.abc import Callable
+from collections.abc import Callable, Iterator, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -17,14 +18,16 @@ from textmill import rules
 from textmill.functions.paths import route_of
 from textmill.functions.replies import elements_text, first_prediction, parse_reply, tree_elements
 from textmill.models import Loader, Model, Models
-from textmill.schemas import BINARY, STRING, schema_of
+from textmill.schemas import BINARY, BOOLEAN, STRING, schema_of
 from textmill.session import busy_tasks
-from textmill.sources.file_access import read_bytes
+from textmill.sources.file_access import is_folder, read_bytes
+from textmill.sources.media_column import ADDRESS, CellReader, in_storage_order
 from textmill.sources.per_file import CONTENT, Handler, for_each_file, spread
 
 # About this many model calls are repeated when a task is lost.
 FILES_PER_TASK = 1000
 
+GONE = "is_gone"
 FILE_GONE_MESSAGE = "stored file is gone"
 BAD_REPLY_MESSAGE = "model reply is not valid JSON"
 
@@ -35,61 +38,72 @@ class ModelUnavailable(RuntimeError):
     """A model could not be loaded. This fails the job, as it says nothing about any file."""
 
 
+class FolderUnavailable(RuntimeError):
+    """A whole folder is missing, as when it is not mounted. This fails the job too."""
+
+
 def infer(
     files: DataFrame,
     load: Loader,
     result_type: DataType = STRING,
     *,
+    folder: str | None = None,
+    arguments: Sequence[str] = ("file_type",),
     tasks: int | None = None,
     calls_per_task: int = 1,
     fail_on_error: bool = False,
 ) -> DataFrame:
-    """Call a model once per file and add its string or binary ``result``, or ``error_message``."""
-    inline = CONTENT in files.columns
-    if not inline:
-        files = spread(files, tasks or _tasks_for(files))
+    """Call a model with each file's bytes and ``arguments``; add ``result`` or ``error_message``.
+
+    ``is_gone`` marks the files that no longer exist. That is believed only if ``folder`` does.
+    """
+    source = next(name for name in (CONTENT, ADDRESS, "location") if name in files.columns)
+    if source != CONTENT:
+        deal = in_storage_order if source == ADDRESS else spread
+        files = deal(files, tasks or _tasks_for(files))
     elif tasks:
-        files = files.repartition(tasks)
+        files = files.coalesce(tasks)
     # Converting row by row keeps a result of the wrong kind from spoiling its whole batch.
     to_bytes = str.encode if result_type == STRING else lambda result: memoryview(result).tobytes()
 
     def start() -> Handler:
         model = _on_first_use(load, "model")
 
-        def call(source: bytes | str | None, file_type: str | None) -> tuple:
+        def call(given: bytes | str | None, *details: object) -> tuple:
+            is_gone = False
             try:
-                content = source if inline else _read_if_present(source)
-                if content is None:
+                content = _read_if_present(given, folder) if source == "location" else given
+                if is_gone := content is None:
                     raise FileNotFoundError(FILE_GONE_MESSAGE)
-                result = model(content, file_type)
-                return None if result is None else to_bytes(result), None
+                result = model(content, *details)
+                return None if result is None else to_bytes(result), None, False
             except Exception as error:
-                if fail_on_error or isinstance(error, ModelUnavailable):
+                if fail_on_error or isinstance(error, ModelUnavailable | FolderUnavailable):
                     raise
-                return None, (str(error) or type(error).__name__).encode(errors="replace")
+                return None, (str(error) or type(error).__name__).encode(errors="replace"), is_gone
 
         return call
 
-    inputs = [CONTENT if inline else "location", "file_type"]
-    outputs = schema_of(result=result_type, error_message=STRING)
-    return for_each_file(files, inputs, outputs, start, calls_per_task)
+    outputs = schema_of(result=result_type, error_message=STRING, is_gone=BOOLEAN)
+    prepare = _read_cells if source == ADDRESS else iter
+    answered = for_each_file(files, [source, *arguments], outputs, start, calls_per_task, prepare)
+    return answered.drop(ADDRESS)
 
 
-def extract_text(files: DataFrame, models: Models, skip_gone: bool = False) -> DataFrame:
+def extract_text(files: DataFrame, models: Models, folder: str | None = None) -> DataFrame:
     """Send each file down its ``route`` and add ``extracted_text`` or ``error_message``.
 
     All routes share one pass over the files. A video's sound goes from the extractor straight to
     the speech model, within the task. Replies in JSON are read by Spark, not by Python.
-    With ``skip_gone``, a file that has disappeared gives no row instead of an error.
+    See :func:`infer` for ``folder`` and ``is_gone``.
     """
     answered = infer(
         files,
         lambda: _routed_model(models),
+        folder=folder,
         tasks=models.tasks,
         calls_per_task=models.calls_per_task,
     )
-    if skip_gone:
-        answered = answered.where(~F.col("error_message").eqNullSafe(FILE_GONE_MESSAGE))
     is_document = F.col("route") == rules.DOCUMENT
     is_json = is_document | F.lit(models.wire_format)
     unreadable = is_json & F.isnotnull("result") & F.isnull("reply")
@@ -126,7 +140,7 @@ def extract_audio(files: DataFrame, models: Models) -> DataFrame:
     """The videos among the files, with their MP3 sound as ``content`` or an ``error_message``."""
     tracks = infer(
         files.where(F.col("file_type").isin(*rules.VIDEO_TYPES)),
-        models.audio_extractor,
+        lambda: _on_first_use(models.audio_extractor, "audio extractor"),
         BINARY,
         tasks=models.tasks,
         calls_per_task=models.calls_per_task,
@@ -156,7 +170,7 @@ def _routed_model(models: Models) -> Model:
 def _on_first_use(load: Loader | None, role: str) -> Model:
     lock, model = threading.Lock(), None
 
-    def call(content: bytes | str, file_type: str | None) -> bytes | str | None:
+    def call(*arguments: object) -> bytes | str | None:
         nonlocal model
         if load is None:
             raise ModelUnavailable(f"no {role} was given")
@@ -166,13 +180,20 @@ def _on_first_use(load: Loader | None, role: str) -> Model:
                     model = load()
                 except Exception as error:
                     raise ModelUnavailable(f"the {role} could not be loaded: {error}") from error
-        return model(content, file_type)
+        return model(*arguments)
 
     return call
 
 
-def _read_if_present(location: str | None) -> bytes | None:
+def _read_cells(rows: Iterator[tuple]) -> Iterator[tuple]:
+    cells = CellReader()
+    return ((cells.read(address), *details) for address, *details in rows)
+
+
+def _read_if_present(location: str | None, folder: str | None) -> bytes | None:
     try:
         return None if location is None else read_bytes(location)
     except (FileNotFoundError, NotADirectoryError, IsADirectoryError):
+        if folder is not None and not is_folder(folder):
+            raise FolderUnavailable(f"this executor cannot see the folder {folder}") from None
         return None

@@ -17,7 +17,7 @@ from textmill.functions.paths import plain_path
 from textmill.functions.times import seconds_between
 from textmill.operators.keyed import lookup
 from textmill.operators.runs import with_ends
-from textmill.sources.scratch import stage, workspace
+from textmill.sources.scratch import settle, workspace
 
 # Powers of two, from 64 KB to 16 MB, at which the effect of size may change its slope.
 SIZE_KNOTS = (16, 18, 20, 22, 24)
@@ -60,7 +60,7 @@ def fit_forecast(history: DataFrame, label: Column, family: str) -> Forecast:
         .agg(F.avg(label).alias("label"), F.count("*").alias("runs"))
     )
     with workspace(history.sparkSession) as scratch:
-        cells = stage(cells, scratch)
+        cells = settle(cells, scratch)
         runs, lowest, highest = cells.agg(F.sum("runs"), F.min("label"), F.max("label")).first()
         if lowest == highest:
             return Forecast(None, lowest or 0.0)
@@ -76,7 +76,7 @@ def forecast_seconds(
     """Learn durations from earlier runs; give each later run its actual and predicted seconds."""
     seconds = seconds_between("submitted_at", "ended_at")
     actual = F.when(F.col("state") == rules.SUCCEEDED, seconds).alias("actual_seconds")
-    described = lookup(with_ends(runs, events), traits, "document_id", probe=runs)
+    described = lookup(with_ends(runs, events), traits, "document_id")
     earlier, later = _split(described, actual, learn_before)
     forecast = fit_forecast(earlier, F.log1p("actual_seconds"), "gaussian")
     predicted = F.greatest(F.expm1("prediction"), F.lit(0.0)).alias("predicted_seconds")
@@ -97,7 +97,7 @@ def forecast_failures(
     """
     failed = (~F.col("state").eqNullSafe(rules.SUCCEEDED)).alias("failed")
     due = runs.where(F.col("submitted_at") <= now - deadline)
-    described = lookup(with_ends(due, events, deadline=deadline), traits, "document_id", probe=due)
+    described = lookup(with_ends(due, events, deadline=deadline), traits, "document_id")
     earlier, later = _split(described, failed, learn_before)
     forecast = fit_forecast(earlier, F.col("failed").cast("double"), "binomial")
     risk = F.col("prediction").alias("failure_risk")

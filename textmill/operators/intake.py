@@ -10,6 +10,7 @@ from textmill.functions.ids import derived_uuid
 from textmill.functions.labels import MEGABYTE, icon_kind, size_label
 from textmill.functions.paths import base_name, file_extension, route_of
 from textmill.operators.keyed import lookup
+from textmill.schemas import DOCUMENT_COLUMNS
 
 
 def distinct_uploads(uploads: DataFrame) -> DataFrame:
@@ -22,7 +23,7 @@ def uploads_from_files(files: DataFrame) -> DataFrame:
 
     An upload's id follows from its file's place and time, so listing again finds the same id.
     """
-    # Spark's file sources know only milliseconds, and must arrive at the same ids.
+    # Some listings know only milliseconds, and all must arrive at the same ids.
     received_at = F.timestamp_millis(F.unix_millis("modified_at"))
     return files.select(
         F.xxhash64("location", received_at).alias("upload_id"),
@@ -72,31 +73,27 @@ def assign_identity(checked: DataFrame, folder: str) -> DataFrame:
 
 
 def register_documents(docs: DataFrame, stored: DataFrame) -> DataFrame:
-    """Changes that give each stored upload a ``processing`` row, unless it has a row already.
-
-    A concurrent backfill may have found the file first and named the row after it. That row keeps
-    its text and gets the upload's name and time.
-    """
-    uploads = stored.withColumnRenamed("received_at", "upload_timestamp").select(
-        "document_id", "filename", "file_type", "upload_timestamp", "volume_path"
-    )
-    known = lookup(docs, uploads.select("document_id"), "document_id", "left_semi")
-    new = uploads.join(known.select("document_id").distinct(), "document_id", "left_anti")
-    new = new.withColumns(
-        {
-            "parsed_content": F.lit(""),
-            "parse_status": F.lit(rules.PROCESSING),
-            "parse_metadata": F.lit(""),
-            rules.ACTION: F.lit(rules.INSERTED),
-        }
-    )
-    renamed = (
-        known.where(F.col("filename") == base_name("volume_path"))
-        .drop("filename", "upload_timestamp")
-        .join(uploads.select("document_id", "filename", "upload_timestamp"), "document_id")
-        .withColumn(rules.ACTION, F.lit(rules.UPDATED))
-    )
-    return new.unionByName(renamed, allowMissingColumns=True)
+    """A ``processing`` row for each stored upload that has no row yet."""
+    new = stored.join(docs.select("document_id").distinct(), "document_id", "left_anti")
+    waiting = {
+        "upload_timestamp": F.col("received_at"),
+        "parsed_content": F.lit(""),
+        "parse_status": F.lit(rules.PROCESSING),
+        "parse_metadata": F.lit(""),
+    }
+    return new.withColumns(waiting).select(*DOCUMENT_COLUMNS)
+
+
+def is_named_after_file() -> Column:
+    """Whether a row has its stored file's name, as it does if a backfill found the file first."""
+    return F.col("filename") == base_name("volume_path")
+
+
+def reclaim_documents(docs: DataFrame, stored: DataFrame) -> DataFrame:
+    """Changes that give such a row its upload's name and time, and keep its text."""
+    names = stored.select("document_id", "filename", F.col("received_at").alias("upload_timestamp"))
+    rows = docs.where(is_named_after_file()).drop("filename", "upload_timestamp")
+    return lookup(rows, names, "document_id", "inner").withColumn(rules.ACTION, F.lit(rules.UPDATED))
 
 
 def upload_receipts(stored: DataFrame) -> DataFrame:

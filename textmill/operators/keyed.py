@@ -1,19 +1,11 @@
 """Per-key picks and joins that stay balanced when one key holds a large share of the rows."""
 
-import math
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from textmill.session import shuffle_partitions
-
-# Spark reads an input below this size in one task, so there is nothing to balance.
-SINGLE_TASK_BYTES = 4 * 1024 * 1024
-PROBE_FRACTION = 0.01
-MAX_SALTED_KEYS = 100
-
-_SALT = "_salt"
+_ROUTE = "_route"
 
 
 def latest_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
@@ -32,65 +24,16 @@ def one_per_key(rows: DataFrame, key: str) -> DataFrame:
     return grouped.where(F.when(F.col("copies") > 1, refusal).otherwise(True)).select(key, "row.*")
 
 
-def lookup(
-    rows: DataFrame, by_key: DataFrame, key: str, how: str = "left", probe: DataFrame | None = None
-) -> DataFrame:
+def lookup(rows: DataFrame, by_key: DataFrame, key: str, how: str = "left") -> DataFrame:
     """Join ``rows``, whose keys may be skewed, with ``by_key``, which has one row per key.
 
-    If ``by_key`` is within the session's broadcast limit, skew does no harm. Beyond it, adaptive
-    execution cannot help, as it splits no join whose other side comes out of an aggregation. So hot
-    keys, null among them, are salted: their rows are dealt over several tasks and their one partner
-    is copied to each. The salt is the row's input partition, which is the same on a retry and also
-    parts identical rows.
-
-    ``how`` is ``left``, ``inner``, ``left_semi`` or ``left_anti``. If ``rows`` are costly to
-    compute, name the table that their keys come from as the ``probe`` for hot keys.
-    """
-    probe = rows if probe is None else probe
-    hot = {} if _fits_one_task(probe) or _will_be_broadcast(by_key) else hot_keys(probe, key)
-    if not hot:
-        return rows.join(by_key, key, how)
-    tasks = _tasks_of(F.col(key), hot)
-    salted = rows.withColumn(_SALT, F.spark_partition_id() % tasks)
-    copies = by_key.withColumn(_SALT, F.explode(F.sequence(F.lit(0), tasks - 1)))
-    return salted.join(copies, [key, _SALT], how).drop(_SALT)
-
-
-def hot_keys(rows: DataFrame, key: str) -> dict[object, int]:
-    """The keys that would overfill a task, each with the number of tasks to deal it over.
+    Adaptive execution splits every oversized partition of a join, but only if each side has a
+    shuffle of its own and nothing later relies on that shuffle. A side that was just aggregated by
+    the key breaks the first condition, and grouping the result by it breaks the second. Joining on
+    a hash of the key as well, which only this join uses, restores both.
 
-    This is estimated from a sample of the key column. It steers a plan and never a result.
+    ``how`` is ``left``, ``inner``, ``left_semi`` or ``left_anti``.
     """
-    sizes = (
-        rows.select(key)
-        .sample(PROBE_FRACTION, seed=0)
-        .rollup(key)
-        .agg(F.count("*").alias("rows"), F.grouping(key).alias("is_total"))
-        .orderBy(F.desc("is_total"), F.desc("rows"))
-        .take(1 + MAX_SALTED_KEYS)
-    )
-    if not sizes:
-        return {}
-    total, *largest = sizes
-    half_task = max(total.rows / shuffle_partitions(rows.sparkSession) / 2, 1)
-    return {hot[key]: math.ceil(hot.rows / half_task) for hot in largest if hot.rows > half_task}
-
-
-def _tasks_of(key: Column, hot: dict[object, int]) -> Column:
-    tasks = F.when(key.isNull(), hot.get(None, 1))
-    values = [value for value in hot if value is not None]
-    if values:
-        by_value = F.map_from_arrays(F.lit(values), F.lit([hot[value] for value in values]))
-        tasks = tasks.when(key.isin(values), by_value[key])
-    return tasks.otherwise(1)
-
-
-def _fits_one_task(rows: DataFrame) -> bool:
-    inputs = rows._jdf.queryExecution().analyzed().collectLeaves()
-    sizes = (inputs.apply(index).stats().sizeInBytes() for index in range(inputs.size()))
-    return max(sizes) < SINGLE_TASK_BYTES
-
-
-def _will_be_broadcast(rows: DataFrame) -> bool:
-    size = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    return size <= rows.sparkSession._jconf.autoBroadcastJoinThreshold()
+    route = F.xxhash64(key, F.lit(",".join([*rows.columns, *by_key.columns])))
+    routed = rows.withColumn(_ROUTE, route)
+    return routed.join(by_key.withColumn(_ROUTE, route), [key, _ROUTE], how).drop(_ROUTE)

@@ -60,10 +60,10 @@ def labelled_summaries(docs: DataFrame) -> DataFrame:
     )
 
 
-def tally(docs: DataFrame) -> DataFrame:
-    """One row that counts documents by kind and by status. Video counts only in the total."""
+def tally(docs: DataFrame, *keys: str) -> DataFrame:
+    """Documents by kind and by status, overall or per key. Video counts only in the total."""
     file_type = F.col("file_type")
-    return docs.agg(
+    return docs.groupBy(*keys).agg(
         F.count("*").alias("total"),
         F.count_if(file_type.isin(*rules.PDF_TYPES)).alias("pdfs"),
         F.count_if(file_type.isin(*rules.IMAGE_TYPES)).alias("images"),
@@ -74,13 +74,16 @@ def tally(docs: DataFrame) -> DataFrame:
     ).withColumn("any_processing", F.col("processing") > 0)
 
 
-def dashboard(docs: DataFrame, limit: int = rules.PAGE_SIZE) -> DataFrame:
-    """The :func:`tally` of two scopes: the newest ``page`` and the whole ``table``."""
-    scopes = {"page": docs.orderBy(*_listing_order()).limit(limit), "table": docs}
-    page, table = (
-        tally(rows).select(F.lit(scope).alias("scope"), "*") for scope, rows in scopes.items()
-    )
-    return page.unionByName(table)
+def dashboard(
+    docs: DataFrame, limit: int = rules.PAGE_SIZE, totals: DataFrame | None = None
+) -> DataFrame:
+    """The :func:`tally` of two scopes: the newest ``page`` and the whole ``table``.
+
+    If the table's ``totals`` are known, ``docs`` need only include the newest rows.
+    """
+    page = tally(docs.orderBy(*_listing_order()).limit(limit))
+    table = tally(docs) if totals is None else totals
+    return page.selectExpr("'page' AS scope", "*").unionByName(table.selectExpr("'table' AS scope", "*"))
 
 
 def _listing_order(*last_tie_breaks: str) -> list[Column]:

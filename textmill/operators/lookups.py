@@ -1,5 +1,7 @@
 """Finding documents by id in a table that has no key."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -60,6 +62,19 @@ def answer_lookups(docs: DataFrame, requests: DataFrame, require_uuid: bool = Tr
     )
 
 
+def open_documents(
+    docs: DataFrame, document_ids: Sequence[str | None], require_uuid: bool = True
+) -> DataFrame:
+    """:func:`answer_lookups` for a few ids, which are pushed into the scan as a filter.
+
+    If none of them is valid, the table is not read.
+    """
+    listed = F.explode(F.lit(list(document_ids)).cast("array<string>")).alias("document_id")
+    requests = docs.sparkSession.range(0, 1, 1, 1).select(listed)
+    valid = [row.document_id for row in requests.where(is_valid_id(require_uuid)).collect()]
+    return answer_lookups(docs.where(F.col("document_id").isin(valid)), requests, require_uuid)
+
+
 def detail_views(docs: DataFrame) -> DataFrame:
     """Each row as a reader sees it: a length line, the body and, after a failure, the message."""
     has_message = has_status(*rules.FAILURE_STATUSES) & is_filled("parse_metadata")

@@ -68,7 +68,9 @@ def merge_results(docs: DataFrame, records: DataFrame, repair: bool = False) ->
     targets = docs.withColumns({"path": plain_path("volume_path"), rules.ACTION: action})
     outcomes = source.select("path", *OUTCOME_COLUMNS)
     matched = lookup(targets.drop(*OUTCOME_COLUMNS), outcomes, "path", "inner")
-    new = source.join(matched.select("path").distinct(), "path", "left_anti")
+    taken = F.when(F.col(rules.ACTION) == rules.UPDATED, F.col("parsed_content"))
+    matched = matched.withColumn("parsed_content", taken)
+    new = source.join(targets.select("path").distinct(), "path", "left_anti")
     new = new.withColumn(rules.ACTION, F.lit(rules.INSERTED))
     return matched.unionByName(new, allowMissingColumns=True).drop("path")
 

@@ -12,8 +12,8 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from textmill.functions.columns import ColumnOrName
-from textmill.session import busy_tasks
-from textmill.sources.scratch import stage
+from textmill.session import shuffle_partitions
+from textmill.sources.scratch import settle
 
 _SLICE = "_slice"
 _PLACE = "_place"
@@ -98,8 +98,7 @@ def _earlier(groups: Sequence[str], order: str) -> WindowSpec:
 
 
 def _slice_per_task(rows: DataFrame) -> DataFrame:
-    slices = len(rows.inputFiles())
-    return rows.repartitionById(max(slices, busy_tasks(rows.sparkSession)), _SLICE)
+    return rows.repartitionById(shuffle_partitions(rows.sparkSession), _SLICE)
 
 
 def _sliced(rows: DataFrame, order: Sequence[ColumnOrName]) -> DataFrame:
@@ -109,4 +108,4 @@ def _sliced(rows: DataFrame, order: Sequence[ColumnOrName]) -> DataFrame:
         {_SLICE: F.spark_partition_id(), _PLACE: F.monotonically_increasing_id()}
     )
     # The cuts come from a random sample. Writing the rows fixes them for every later reader.
-    return stage(placed.drop(_SOURCE))
+    return settle(placed.drop(_SOURCE))

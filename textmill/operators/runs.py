@@ -83,7 +83,7 @@ def late_results(
         & (F.col("ended_at") > later_by("submitted_at", deadline))
     )
     needs = docs.groupBy("document_id").agg(F.bool_and(~is_finished()).alias("still_needed"))
-    return lookup(late, needs, "document_id", probe=runs).select(
+    return lookup(late, needs, "document_id").select(
         "run_id",
         "document_id",
         F.col("ended_at").alias("finished_at"),
@@ -139,7 +139,7 @@ def daily_latency(runs: DataFrame, events: DataFrame) -> DataFrame:
 
     ranked = ordered.with_sum_before("faster", "size").rows()
     return (
-        lookup(ranked, days, "submit_day", "inner", probe=ordered.saved)
+        lookup(ranked, days, "submit_day", "inner")
         .groupBy(*days.columns)
         .agg(
             quantile(50).alias("median_seconds"),

@@ -92,3 +92,10 @@ def delete_documents(docs: DataFrame, ids: DataFrame) -> DataFrame:
     wanted = ids.select("document_id").distinct()
     targets = lookup(docs.drop(*OUTCOME_COLUMNS), wanted, "document_id", "left_semi")
     return targets.withColumn(rules.ACTION, F.lit(rules.DELETED))
+
+
+def exchange_rows(old: DataFrame, new: DataFrame) -> DataFrame:
+    """Changes that remove some rows of a table and add others."""
+    removed = old.withColumn(rules.ACTION, F.lit(rules.DELETED))
+    added = new.withColumn(rules.ACTION, F.lit(rules.INSERTED))
+    return added.unionByName(removed, allowMissingColumns=True)

@@ -1,7 +1,7 @@
 """Backfill: give every stored file that lacks a text to its model, and upsert the results.
 
 By default the store's folder is listed and tasks open just the pending files. Pass ``files`` to
-use an inventory instead; if that has a ``content`` column, the bytes are taken from it.
+use an inventory instead; if that is a Parquet table with the bytes, they are taken from it.
 """
 
 import logging
@@ -19,11 +19,11 @@ from textmill.functions.status import FINISHED_FLAG, has_status
 from textmill.functions.times import utc_now
 from textmill.models import Models
 from textmill.operators import backlog, merge
-from textmill.operators.extraction import extract_text
+from textmill.operators.extraction import GONE, extract_text
 from textmill.schemas import DOCUMENT_COLUMNS
-from textmill.sources.scratch import run_once, stage, workspace
+from textmill.sources.scratch import run_once, settle, stage, workspace
 from textmill.sources.store import DocumentStore
-from textmill.sources.table import Revision
+from textmill.sources.table import Report, Written, labelled_rows
 
 logger = logging.getLogger(__name__)
 
@@ -50,12 +50,13 @@ ALL_MEDIA = Scope(rules.SUPPORTED_TYPES, repair=True, min_age=rules.PARSE_DEADLI
 
 @dataclass(frozen=True)
 class BackfillReport:
-    """The size of a run's backlog, in files, and the table rows that its results met."""
+    """The files of a run's backlog, the rows that its results met, and the files that were gone."""
 
     pending: int = 0
     inserted: int = 0
     updated: int = 0
     skipped: int = 0
+    gone: int = 0
 
 
 class _Wave(NamedTuple):
@@ -74,15 +75,17 @@ def backfill(
 ) -> BackfillReport:
     """Work off the whole backlog with one model call per file. If it is empty, do nothing."""
     now = now or utc_now()
-    candidates = _candidates(store, files, scope)
     with workspace(store.spark) as scratch:
-        pending = stage(_pending(store, candidates, scope, now), scratch)
+        candidates = _candidates(store, files, scope, scratch)
+        with store.documents.turn():
+            pending = stage(_pending(store, candidates, scope, now), scratch)
         count = pending.count()
         logger.info("%d files need text", count)
         if count == 0:
             return BackfillReport()
-        records = stage(_records(store, models, pending, candidates, now), scratch)
-        report = BackfillReport(count, **_merge(store, records, scope.repair).counts())
+        records = stage(_records(store, models, pending, files, now), scratch)
+        counts = _merge(store, records, scope.repair).counts
+        report = BackfillReport(count, gone=count - records.count(), **counts)
     logger.info("%s", report)
     return report
 
@@ -91,7 +94,9 @@ def import_folder(
     store: DocumentStore, models: Models, *, scope: Scope = RECORDINGS, now: datetime | None = None
 ) -> BackfillReport:
     """Backfill a folder that was copied in, passing over the empty and hidden files of a copy."""
-    return backfill(store, models, files=backlog.visible_files(store.files()), scope=scope, now=now)
+    with workspace(store.spark) as scratch:
+        files = backlog.visible_files(store.files(scratch))
+        return backfill(store, models, files=files, scope=scope, now=now)
 
 
 def backfill_waves(
@@ -112,20 +117,23 @@ def backfill_waves(
     ``stop_after`` some wave.
     """
     now = now or utc_now()
-    candidates = _candidates(store, files, scope)
 
     def once(name: str, step: Callable[[], DataFrame]) -> DataFrame:
         return run_once(store.spark, f"{store.root}/campaigns/{campaign}/{name}", step)
 
-    plan = once(
-        "backlog", lambda: backlog.assign_waves(_pending(store, candidates, scope, now), waves)
-    )
+    def plan_waves(scratch: str) -> DataFrame:
+        candidates = _candidates(store, files, scope, scratch)
+        with store.documents.turn():
+            return backlog.assign_waves(_pending(store, candidates, scope, now), waves)
+
+    with workspace(store.spark) as scratch:
+        plan = once("backlog", partial(plan_waves, scratch))
     sizes = plan.groupBy("wave").agg(F.count("*"), F.sum("size_bytes"))
     planned = sorted(_Wave(*size) for size in sizes.collect())
 
     def run(wave: _Wave) -> DataFrame:
         pending = plan.where(F.col("wave") == wave.number)
-        extract = partial(_records, store, models, pending, candidates, now)
+        extract = partial(_records, store, models, pending, files, now)
         records = once(f"results-{wave.number}", extract)
         _merge(store, records, scope.repair)
         return _wave_figures(records, wave, sum(later.files for later in planned if later > wave))
@@ -139,25 +147,28 @@ def backfill_waves(
 
 def merge_logged_results(
     store: DocumentStore, batch_results: DataFrame, repair: bool = False
-) -> Revision:
-    """Upsert the last logged result of each path, and log the number of rows per action."""
-    revision = _merge(store, merge.latest_records(merge.logged_records(batch_results)), repair)
+) -> Written:
+    """Upsert the last logged result of each path; report the table with each row's ``action``."""
+    records = merge.latest_records(merge.logged_records(batch_results))
+    written = _merge(store, records, repair, labelled_rows)
     if logger.isEnabledFor(logging.INFO):
-        actions = revision.labelled_rows().groupBy(rules.ACTION).count()
+        actions = written.rows.groupBy(rules.ACTION).count()
         logger.info("rows per action: %s", dict(actions.collect()))
-    return revision
+    return written
 
 
 def replay_logged_runs(store: DocumentStore, batch_results: DataFrame) -> DataFrame:
     """Catch the table up with all logged runs in a single write; return each run's row counts."""
     sources = merge.run_sources(merge.logged_records(batch_results))
-    metrics = merge.replay_metrics(store.documents.read(), sources)
+    metrics = settle(merge.replay_metrics(store.documents.read(), sources))
     _merge(store, merge.net_records(sources), repair=False)
     return metrics
 
 
-def _candidates(store: DocumentStore, files: DataFrame | None, scope: Scope) -> DataFrame:
-    files = store.files() if files is None else files
+def _candidates(
+    store: DocumentStore, files: DataFrame | None, scope: Scope, scratch: str
+) -> DataFrame:
+    files = store.files(scratch) if files is None else files
     return backlog.candidate_files(files, store.mount, scope.file_types)
 
 
@@ -171,15 +182,19 @@ def _pending(store: DocumentStore, candidates: DataFrame, scope: Scope, now: dat
 
 
 def _records(
-    store: DocumentStore, models: Models, pending: DataFrame, candidates: DataFrame, now: datetime
+    store: DocumentStore, models: Models, pending: DataFrame, files: DataFrame | None, now: datetime
 ) -> DataFrame:
-    readable = store.attach_content(pending.select("volume_path", "file_type"), candidates)
-    results = extract_text(readable, models, skip_gone=True)
+    store.documents.overwriter()
+    readable = store.attach_content(pending.select("volume_path", "file_type"), files)
+    results = extract_text(readable, models, store.folder).where(~F.col(GONE))
     return merge.result_records(results, F.lit(now)).select(*DOCUMENT_COLUMNS)
 
 
-def _merge(store: DocumentStore, records: DataFrame, repair: bool) -> Revision:
-    return store.documents.apply(lambda docs: merge.merge_results(docs, records, repair))
+def _merge(
+    store: DocumentStore, records: DataFrame, repair: bool, report: Report | None = None
+) -> Written:
+    plan = partial(merge.merge_results, records=records, repair=repair)
+    return store.documents.apply(plan, report=report)
 
 
 def _wave_figures(records: DataFrame, wave: _Wave, files_left: int) -> DataFrame:

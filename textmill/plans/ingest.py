@@ -1,22 +1,29 @@
 """Ingestion: check uploads, store their bytes, register them and extract their text."""
 
 from dataclasses import dataclass
+from datetime import datetime, timedelta
+from functools import partial
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from textmill import rules
-from textmill.functions.status import has_status, upload_outcome
-from textmill.models import Models
+from textmill.functions.status import has_status, is_filled, upload_outcome
+from textmill.functions.times import later_by, utc_now
+from textmill.models import Loader, Models
 from textmill.operators import intake
-from textmill.operators.extraction import extract_text
+from textmill.operators.extraction import extract_text, infer
 from textmill.operators.keyed import lookup
 from textmill.operators.updates import apply_results
-from textmill.schemas import DOCUMENT_COLUMNS, LONG, STRING, TIMESTAMP, schema_of
+from textmill.schemas import DOCUMENT_COLUMNS, LONG, PARSE_RUNS, STRING, TIMESTAMP, schema_of
 from textmill.sources.folder import write_files
-from textmill.sources.scratch import stage, workspace
+from textmill.sources.scratch import settle, stage, workspace
 from textmill.sources.store import DocumentStore
-from textmill.sources.table import Table
+from textmill.sources.table import PART, Table
+
+# A backfill stamps its rows with its start, which may lie before the upload of a file that it finds.
+BACKFILL_HEAD_START = timedelta(days=1)
 
 UPLOAD_LOG = schema_of(
     upload_id=LONG,
@@ -63,9 +70,20 @@ class Intake:
         return self.log.where(F.isnotnull(reason)).select("upload_id", "filename", reason)
 
 
+class _Registered(NamedTuple):
+    intake: Intake
+    waiting: DataFrame
+    within: Column
+
+
 def upload_log(store: DocumentStore) -> Table:
     """The table that records every upload, stored or not."""
-    return store.table("upload_log", UPLOAD_LOG, "upload_id")
+    return store.table("upload_log", UPLOAD_LOG, store.by_time("received_at"))
+
+
+def submitted_runs(store: DocumentStore) -> Table:
+    """The table of the parses that :func:`submit` started, for the jobs that track them."""
+    return store.table("parse_runs", PARSE_RUNS, store.by_hash("document_id"))
 
 
 def register(
@@ -77,17 +95,8 @@ def register(
     read once. Redeliveries are dropped only after the write, which finds their file in place,
     because dropping them before it would mean shuffling every byte.
     """
-    named = intake.assign_identity(intake.check_uploads(uploads, max_bytes=max_bytes), store.mount)
-    described = [name for name in UPLOAD_LOG.names if name != "store_error"]
-    origin = "content" if "content" in uploads.columns else "source"
-    accepted_bytes = F.when(F.isnull("reject_reason"), F.col(origin)).alias(origin)
-    files = named.select(*described, store.locate().alias("location"), accepted_bytes)
-    written = write_files(files, store.folder, overwrite=False)
-    error_of_all_copies = F.when(F.bool_and(F.isnotnull("store_error")), F.min("store_error"))
-    entries = written.groupBy(*described).agg(error_of_all_copies.alias("store_error"))
-    result = Intake(upload_log(store).upsert(entries).changes().drop(rules.ACTION))
-    store.documents.apply(lambda docs: intake.register_documents(docs, result.stored()))
-    return result
+    with workspace(store.spark) as scratch:
+        return _register(uploads, store, max_bytes, scratch).intake
 
 
 def ingest(
@@ -97,16 +106,95 @@ def ingest(
     max_bytes: int = rules.MAX_UPLOAD_BYTES,
 ) -> Intake:
     """:func:`register` the uploads, then extract and record the text of those still processing."""
-    result = register(uploads, store, max_bytes)
-    processing = store.documents.read().where(has_status(rules.PROCESSING))
-    waiting = (
-        result.stored()
-        .join(processing.select("document_id").distinct(), "document_id", "left_semi")
-        .select("document_id", "file_type", store.locate().alias("location"))
-    )
-    outcome = upload_outcome("extracted_text", "error_message")
-    extracted = extract_text(waiting, models).withColumns(outcome).select("document_id", *outcome)
+    store.documents.overwriter()
+    with workspace(store.spark) as scratch:
+        result, waiting, within = _register(uploads, store, max_bytes, scratch)
+        _record(store, stage(_extracted(waiting, store, models), scratch), within)
+    return result
+
+
+def submit(
+    uploads: DataFrame,
+    store: DocumentStore,
+    service: Loader,
+    models: Models,
+    *,
+    now: datetime | None = None,
+    max_bytes: int = rules.MAX_UPLOAD_BYTES,
+) -> Intake:
+    """:func:`ingest`, but hand PDFs and images to a parsing service and do not wait for their text.
+
+    ``service`` loads a function from ``(content, file_type, upload_id)`` to a run id. The row stays
+    ``processing`` with that id as its metadata, and the run is noted in :func:`submitted_runs`.
+    A document that has a run there is not submitted again.
+    """
+    store.documents.overwriter()
+    is_document, runs = F.col("file_type").isin(*rules.DOCUMENT_TYPES), submitted_runs(store)
     with workspace(store.spark) as scratch:
-        outcomes = stage(extracted, scratch)
-        store.documents.apply(lambda docs: apply_results(docs, outcomes, protect_completed=True))
+        result, waiting, within = _register(uploads, store, max_bytes, scratch)
+        documents = waiting.where(is_document & ~is_filled("parse_metadata"))
+        answers = infer(
+            documents.join(runs.read(), "document_id", "left_anti"),
+            service,
+            folder=store.folder,
+            arguments=("file_type", "upload_id"),
+            tasks=models.tasks,
+            calls_per_task=models.calls_per_task,
+        )
+        started = {"run_id": F.col("result"), "submitted_at": F.lit(now or utc_now())}
+        answers = stage(answers.withColumns(started), scratch)
+        runs.append(answers.where(F.isnotnull("run_id")))
+
+        tagged = runs.read().join(documents, "document_id", "left_semi").select(
+            "document_id",
+            F.lit(rules.PROCESSING).alias("parse_status"),
+            F.lit("").alias("parsed_content"),
+            F.col("run_id").alias("parse_metadata"),
+        )
+        refused = _outcomes(answers.where(F.isnotnull("error_message")), "result")
+        spoken = stage(_extracted(waiting.where(~is_document), store, models), scratch)
+        _record(store, tagged.unionByName(refused).unionByName(spoken), within)
     return result
+
+
+def _register(uploads: DataFrame, store: DocumentStore, max_bytes: int, scratch: str) -> _Registered:
+    named = intake.assign_identity(intake.check_uploads(uploads, max_bytes=max_bytes), store.mount)
+    described = [name for name in UPLOAD_LOG.names if name != "store_error"]
+    origin = "content" if "content" in uploads.columns else "source"
+    accepted_bytes = F.when(F.isnull("reject_reason"), F.col(origin)).alias(origin)
+    files = named.select(*described, store.locate().alias("location"), accepted_bytes)
+    written = write_files(files, store.folder, overwrite=False)
+    error_of_all_copies = F.when(F.bool_and(F.isnotnull("store_error")), F.min("store_error"))
+    entries = written.groupBy(*described).agg(error_of_all_copies.alias("store_error"))
+    result = Intake(settle(entries))
+    upload_log(store).upsert(result.log, "upload_id")
+
+    table, stored = store.documents, result.stored()
+    earliest = result.log.agg(later_by(F.min("received_at"), -BACKFILL_HEAD_START))
+    within = F.col(PART) >= min(table.parts_for(earliest.toDF("upload_timestamp")))
+    with table.turn():
+        rows = table.read(within=within).drop("parsed_content")
+        known = stage(lookup(rows, stored.select("document_id"), "document_id", "left_semi"), scratch)
+        table.append(intake.register_documents(known, stored))
+        if not known.where(intake.is_named_after_file()).isEmpty():
+            table.apply(partial(intake.reclaim_documents, stored=stored), within)
+    states = known.groupBy("document_id").agg(
+        F.bool_or(has_status(rules.PROCESSING)).alias("is_open"),
+        F.max("parse_metadata").alias("parse_metadata"),
+    )
+    waiting = stored.join(states, "document_id", "left").where("is_open IS NOT FALSE")
+    needed = ["document_id", "upload_id", "file_type", "parse_metadata"]
+    return _Registered(result, waiting.select(*needed, store.locate().alias("location")), within)
+
+
+def _extracted(waiting: DataFrame, store: DocumentStore, models: Models) -> DataFrame:
+    return _outcomes(extract_text(waiting, models, store.folder), "extracted_text")
+
+
+def _outcomes(results: DataFrame, text: str) -> DataFrame:
+    outcome = upload_outcome(text, "error_message")
+    return results.withColumns(outcome).select("document_id", *outcome)
+
+
+def _record(store: DocumentStore, outcomes: DataFrame, within: Column) -> None:
+    store.documents.apply(partial(apply_results, results=outcomes, protect_completed=True), within)

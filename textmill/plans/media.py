@@ -11,7 +11,7 @@ from textmill.operators.estimates import sample_by_route
 from textmill.operators.extraction import Extractor, extract_audio, extract_text
 from textmill.sources import hadoop
 from textmill.sources.folder import task_location, write_files
-from textmill.sources.scratch import stage, workspace
+from textmill.sources.scratch import settle, stage, workspace
 from textmill.sources.store import DocumentStore
 
 SAMPLE_SIZE = 1000
@@ -23,7 +23,7 @@ def save_texts(
     """Extract the files' texts into a new Parquet table, so that using them calls no model."""
     texts = extract(files, models)
     texts.write.parquet(location)
-    return files.sparkSession.read.schema(texts.schema).parquet(location)
+    return files.sparkSession.read.schema(texts.schema).parquet(hadoop.literal(location))
 
 
 def save_audio_tracks(files: DataFrame, models: Models, folder: str) -> DataFrame:
@@ -44,7 +44,7 @@ def save_audio_tracks(files: DataFrame, models: Models, folder: str) -> DataFram
         "track_bytes": F.when(error.isNull(), F.col("track_bytes").cast("long")),
         "error_message": error,
     }
-    return stage(write_files(tracks, folder).withColumns(outcome).drop("location", "store_error"))
+    return settle(write_files(tracks, folder).withColumns(outcome).drop("location", "store_error"))
 
 
 def estimate_failures(
@@ -56,13 +56,14 @@ def estimate_failures(
     seed: int = 0,
 ) -> DataFrame:
     """Try the models on a sample of each route's files; return each route's ``failure_share``."""
-    files = store.files() if files is None else files
-    candidates = candidate_files(files, store.mount, rules.SUPPORTED_TYPES)
-    sample = sample_by_route(candidates.select("volume_path", "file_type"), sample_size, seed)
     with workspace(store.spark) as scratch:
-        tried = extract_text(store.attach_content(stage(sample, scratch), candidates), models)
+        listing = store.files(scratch) if files is None else files
+        candidates = candidate_files(listing, store.mount, rules.SUPPORTED_TYPES)
+        sample = sample_by_route(candidates.select("volume_path", "file_type"), sample_size, seed)
+        readable = store.attach_content(stage(sample, scratch), files)
+        tried = extract_text(readable, models, store.folder)
         shares = tried.groupBy("route", "files").agg(
             F.count("*").alias("sampled_files"),
             (F.count("error_message") / F.count("*")).alias("failure_share"),
         )
-        return stage(shares)
+        return settle(shares)

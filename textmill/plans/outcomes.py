@@ -10,12 +10,15 @@ from textmill.operators import updates
 from textmill.operators.replies import latest_reply_outcomes
 from textmill.operators.runs import latest_runs, resolve_outcomes
 from textmill.sources.store import DocumentStore
-from textmill.sources.table import Revision
+from textmill.sources.table import Report, Written
 
 
 def record_changes(
-    store: DocumentStore, status_changes: DataFrame, protect_completed: bool = False
-) -> Revision:
+    store: DocumentStore,
+    status_changes: DataFrame,
+    protect_completed: bool = False,
+    report: Report | None = None,
+) -> Written:
     """Apply status changes as if one by one in time order.
 
     With ``protect_completed`` a row ignores whatever comes once it is completed.
@@ -23,19 +26,19 @@ def record_changes(
     pick = updates.first_completions if protect_completed else updates.latest_changes
     results = pick(status_changes)
     return store.documents.apply(
-        lambda docs: updates.apply_results(docs, results, protect_completed)
+        lambda docs: updates.apply_results(docs, results, protect_completed), report=report
     )
 
 
 def record_replies(
     store: DocumentStore, parser_replies: DataFrame, speech_replies: DataFrame
-) -> Revision:
+) -> Written:
     """Give each document the text or error of its latest raw model reply."""
     results = latest_reply_outcomes(parser_replies, speech_replies)
     return store.documents.apply(lambda docs: updates.apply_results(docs, results))
 
 
-def record_submissions(store: DocumentStore, runs: DataFrame) -> Revision:
+def record_submissions(store: DocumentStore, runs: DataFrame) -> Written:
     """Note on each document the id of its latest parse run."""
     return store.documents.apply(lambda docs: updates.tag_runs(docs, latest_runs(runs)))
 
@@ -47,7 +50,10 @@ def track_runs(
     *,
     now: datetime | None = None,
     deadline: timedelta = rules.PARSE_DEADLINE,
-) -> Revision:
+    report: Report | None = None,
+) -> Written:
     """Record how each document's latest run ended, or tag the document if the run still waits."""
     outcomes = resolve_outcomes(latest_runs(runs), events, now or utc_now(), deadline)
-    return store.documents.apply(lambda docs: updates.apply_run_outcomes(docs, outcomes))
+    return store.documents.apply(
+        lambda docs: updates.apply_run_outcomes(docs, outcomes), report=report
+    )

@@ -22,9 +22,9 @@ from textmill.operators.keyed import lookup
 from textmill.operators.lookups import check_ids
 from textmill.operators.updates import delete_documents
 from textmill.sources import folder
-from textmill.sources.scratch import stage, workspace
+from textmill.sources.scratch import settle, stage, workspace
 from textmill.sources.store import DocumentStore
-from textmill.sources.table import Revision
+from textmill.sources.table import Written
 
 logger = logging.getLogger(__name__)
 
@@ -40,14 +40,14 @@ KEPT_RECENT = "kept_recent"
 
 @dataclass(frozen=True)
 class PurgeReport:
-    """The ids that were not accepted, the ``outcome`` per path, and the write that removed rows."""
+    """The ids that were not accepted, the ``outcome`` per path, and how many rows went."""
 
     invalid_ids: DataFrame
     paths: DataFrame
-    revision: Revision
+    rows_removed: int
 
 
-def delete_rows(store: DocumentStore, ids: DataFrame) -> Revision:
+def delete_rows(store: DocumentStore, ids: DataFrame) -> Written:
     """Remove the rows with any of the ids, UUID or not, and leave their files."""
     return store.documents.apply(lambda docs: delete_documents(docs, ids))
 
@@ -60,28 +60,34 @@ def purge(
     A row stays if its path points out of the store's folder or its file is still there. Files go
     first because a file without a row would come back with the next backfill.
     """
-    checked = check_ids(ids, require_uuid)
+    table, checked = store.documents, settle(check_ids(ids, require_uuid))
     valid, path = checked.where("valid_id"), plain_path("volume_path")
-    wanted = delete_documents(store.documents.read(), valid).select(path.alias("volume_path"))
-    located = wanted.dropna().distinct().withColumn("location", store.locate())
     outcome = (
         F.when(F.col("file_state") == folder.MISSING, DELETED)
         .when(F.col("file_state") == folder.OUTSIDE, REFUSED)
         .otherwise(NOT_DELETED)
     )
-    with workspace(store.spark) as scratch:
+    is_present = F.col("file_state") == folder.PRESENT
+    paths = None
+
+    def remove_files_then_rows(docs: DataFrame) -> DataFrame:
+        nonlocal paths
+        targets = stage(delete_documents(docs, valid).withColumn("volume_path", path), scratch)
+        located = targets.select("volume_path", store.locate().alias("location"))
+        located = located.where(F.isnotnull("volume_path")).distinct()
         before = stage(folder.probe_files(located, store.folder), scratch)
-        remove_files(before.where(F.col("file_state") == folder.PRESENT).select("location"))
-        after = folder.probe_files(before.drop("file_state"), store.folder)
-        paths = stage(after.select("volume_path", outcome.alias("outcome")))
-
-    def rows_without_file(docs: DataFrame) -> DataFrame:
-        targets = delete_documents(docs, valid).withColumn("path", path)
-        matched = lookup(targets, paths.withColumnRenamed("volume_path", "path"), "path")
-        return matched.where(F.isnull("path") | (F.col("outcome") == DELETED))
-
+        remove_files(before.where(is_present).select("location"))
+        after = folder.probe_files(before.where(is_present).drop("file_state"), store.folder)
+        states = after.unionByName(before.where(~is_present))
+        paths = settle(states.select("volume_path", outcome.alias("outcome")))
+        matched = lookup(targets, paths, "volume_path")
+        return matched.where(F.isnull("volume_path") | (F.col("outcome") == DELETED))
+
+    table.overwriter()
+    with workspace(store.spark) as scratch:
+        removed = table.apply(remove_files_then_rows).counts[rules.DELETED]
     invalid_ids = checked.where(~F.col("valid_id")).drop("valid_id")
-    report = PurgeReport(invalid_ids, paths, store.documents.apply(rows_without_file))
+    report = PurgeReport(invalid_ids, paths, removed)
     if logger.isEnabledFor(logging.INFO):
         outcomes = dict(paths.groupBy("outcome").count().collect())
         logger.info("%d invalid ids; files: %s", invalid_ids.count(), outcomes)
@@ -101,16 +107,17 @@ def sweep_orphans(
     Recordings stay, as a backfill will adopt them. So do files younger than ``grace``, whose row
     may yet come. Pass ``files`` to use an inventory and spare the listing of the folder.
     """
-    files = store.files() if files is None else files
     kept_as = F.when(name_ending("volume_path").isin(*rules.AUDIO_TYPES), KEPT_FOR_BACKFILL).when(
         F.col("modified_at") > (now or utc_now()) - grace, KEPT_RECENT
     )
-    orphans = orphan_files(files.drop("content"), store.documents.read(), store.mount)
     still_exists = F.col("file_state") != folder.MISSING
     outcome = F.coalesce(kept_as, F.when(still_exists, NOT_DELETED).otherwise(DELETED))
     with workspace(store.spark) as scratch:
-        orphans = stage(orphans.withColumn("location", store.locate()), scratch)
+        files = store.files(scratch) if files is None else files.drop("content")
+        with store.documents.turn():
+            orphans = orphan_files(files, store.documents.read(), store.mount)
+            orphans = stage(orphans.withColumn("location", store.locate()), scratch)
         remove_files(orphans.where(kept_as.isNull()).select("location").dropna())
         after = folder.probe_files(orphans, store.folder)
         swept = after.withColumns({"outcome": outcome, "still_exists": still_exists})
-        return stage(swept.drop("location", "file_state"))
+        return settle(swept.drop("location", "file_state"))

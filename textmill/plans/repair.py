@@ -13,11 +13,12 @@ from textmill.functions.status import is_stranded, upload_outcome
 from textmill.functions.times import utc_now
 from textmill.models import Models
 from textmill.operators.consistency import merge_aliases
-from textmill.operators.extraction import extract_text
+from textmill.operators.extraction import GONE, extract_text
 from textmill.operators.keyed import lookup
 from textmill.schemas import DOCUMENT_COLUMNS
 from textmill.sources.scratch import stage, workspace
 from textmill.sources.store import DocumentStore
+from textmill.sources.table import affected_rows
 
 logger = logging.getLogger(__name__)
 
@@ -40,20 +41,19 @@ def resume_stranded(
 ) -> Resumption:
     """Extract the text of rows that have been processing for ``min_age`` or longer.
 
-    Rows that share a file and a route share one model call. If ``files`` has a ``content`` column,
-    the bytes are taken from it and not from the store's folder.
+    Rows that share a file and a route share one model call. If ``files`` is a Parquet table with
+    the bytes, they are taken from it and not from the store's folder.
     """
     stranded = is_stranded((now or utc_now()) - min_age)
-    wanted = (
-        store.documents.read()
-        .where(stranded)
-        .groupBy(_task().alias("task"), plain_path("volume_path").alias("volume_path"))
-        .agg(F.min("file_type").alias("file_type"))
-    )
     outcome = upload_outcome("extracted_text", "error_message")
+    store.documents.overwriter()
     with workspace(store.spark) as scratch:
-        readable = store.attach_content(stage(wanted, scratch), files)
-        extracted = extract_text(readable, models, skip_gone=True)
+        with store.documents.turn():
+            rows = store.documents.read().where(stranded)
+            tasks = rows.groupBy(_task().alias("task"), plain_path("volume_path").alias("volume_path"))
+            wanted = stage(tasks.agg(F.min("file_type").alias("file_type")), scratch)
+        readable = store.attach_content(wanted, files)
+        extracted = extract_text(readable, models, store.folder).where(~F.col(GONE))
         results = stage(extracted.withColumns(outcome).select("task", *outcome), scratch)
 
         def finish(docs: DataFrame) -> DataFrame:
@@ -61,7 +61,7 @@ def resume_stranded(
             matched = lookup(targets, results, "task", "inner")
             return matched.withColumn(rules.ACTION, F.lit(rules.UPDATED))
 
-        finished = store.documents.apply(finish).changes().drop(rules.ACTION)
+        finished = store.documents.apply(finish, report=affected_rows).rows.drop(rules.ACTION)
     without_file = store.documents.read().where(stranded)
     if logger.isEnabledFor(logging.INFO):
         logger.info("%d stranded rows have no file", without_file.count())
@@ -71,9 +71,8 @@ def resume_stranded(
 def unify_paths(store: DocumentStore) -> DataFrame:
     """Merge the rows of each file into one; return the table with each row's ``merged_rows``."""
     replaced = (
-        store.documents.apply(merge_aliases)
-        .changes()
-        .where(F.col(rules.ACTION) == rules.DELETED)
+        store.documents.apply(merge_aliases, report=affected_rows)
+        .rows.where(F.col(rules.ACTION) == rules.DELETED)
         .groupBy(plain_path("volume_path").alias("volume_path"))
         .agg(F.count("*").alias("merged_rows"))
     )

@@ -10,7 +10,6 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from textmill import rules
 from textmill.functions.times import utc_now
 from textmill.models import Models
 from textmill.operators.listing import tally
@@ -20,6 +19,7 @@ from textmill.plans.outcomes import track_runs
 from textmill.plans.removal import DELETED, FileRemover, purge
 from textmill.sources.scratch import run_once
 from textmill.sources.store import DocumentStore
+from textmill.sources.table import affected_rows
 
 
 @dataclass(frozen=True)
@@ -55,15 +55,15 @@ def run_cycle(
         )
 
     def track_step() -> DataFrame:
-        revision = track_runs(store, arrivals.runs, arrivals.events, now=now)
-        return tally(revision.changes()).select("completed", "failed", "processing")
+        written = track_runs(store, arrivals.runs, arrivals.events, now=now, report=affected_rows)
+        return tally(written.rows).select("completed", "failed", "processing")
 
     def backfill_step() -> DataFrame:
         return store.spark.range(1).select(*_literals(asdict(backfill(store, models, now=now))))
 
     def purge_step() -> DataFrame:
         report = purge(store, arrivals.delete_requests, remove_files)
-        removed = report.revision.counts()[rules.DELETED]
+        removed = report.rows_removed
         return report.paths.agg(
             F.count_if(F.col("outcome") == DELETED).alias("paths_deleted"),
             F.count_if(F.col("outcome") != DELETED).alias("paths_kept"),
@@ -92,10 +92,7 @@ def run_cycle(
 def ingest_beside_backfill(
     uploads: DataFrame, store: DocumentStore, models: Models, now: datetime | None = None
 ) -> tuple[Intake, BackfillReport]:
-    """Run ingestion and a backfill of the same store at once, so neither waits for the other.
-
-    No lock is involved: the table settles overlapping writes, as it does between applications.
-    """
+    """Run ingestion and a backfill at once: models work side by side, and writes take turns."""
     in_session = inheritable_thread_target(store.spark)
     with ThreadPoolExecutor(1) as background:
         report = background.submit(in_session(backfill), store, models, now=now)

@@ -1,7 +1,5 @@
 """Queries that find unfinished files and work them off."""
 
-from dataclasses import asdict
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -124,12 +122,13 @@ def backfill_run_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
 
     def run(number: int) -> DataFrame:
         report = backfill(store, STAND_INS, files=export.files(), now=export.clock)
-        affected = report.inserted + report.updated + report.skipped
-        return store.documents.read().agg(
+        rows = store.documents.read().count()
+        affected = {name: getattr(report, name) for name in ("inserted", "updated", "skipped")}
+        figures = {"pending": report.pending, **affected}
+        figures |= {"untouched": rows - sum(affected.values()), "rows_after": rows}
+        return spark.range(0, 1, 1, 1).select(
             F.lit(number).alias("run_number"),
-            *(F.lit(value).cast("long").alias(name) for name, value in asdict(report).items()),
-            (F.count("*") - affected).alias("untouched"),
-            F.count("*").alias("rows_after"),
+            *(F.lit(value).cast("long").alias(name) for name, value in figures.items()),
         )
 
     return run(1).unionByName(run(2))

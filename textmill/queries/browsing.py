@@ -3,12 +3,19 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from textmill.operators.listing import all_pages, dashboard, labelled_summaries, newest_page
-from textmill.operators.lookups import answer_lookups, detail_views, first_per_document
+from textmill.operators.lookups import (
+    answer_lookups,
+    detail_views,
+    first_per_document,
+    open_documents,
+)
 from textmill.queries.sql_parts import IMAGE_TYPES, LISTING_ORDER, scope_counts, valid_id
 from textmill.rules import PAGE_SIZE
 from textmill.schemas import DOCUMENT_COLUMNS
 from textmill.sources.export import Export
 
+EXAMPLE_ID = "7c1e52b4-93ad-4f60-8b27-d04a6e19c5f3"
+
 
 def page_all_documents(spark: SparkSession, data_dir: str, page_size: int = PAGE_SIZE) -> DataFrame:
     """The whole table as a newest-first listing in numbered pages."""
@@ -110,3 +117,15 @@ SELECT request_id,
 FROM (SELECT *, {valid_id("document_id")} AS valid FROM doc_requests WHERE verb = 'get') r
 LEFT JOIN ({FIRST_ROWS_SQL}) d ON CASE WHEN valid THEN r.document_id END = d.document_id
 """
+
+
+def open_document(spark: SparkSession, data_dir: str, document_id: str = EXAMPLE_ID) -> DataFrame:
+    """The answer to one lookup: the full record, ``invalid`` or ``not_found``."""
+    answer = open_documents(Export(spark, data_dir).table("parsed_docs"), [document_id])
+    return answer.select("lookup_status", *DOCUMENT_COLUMNS)
+
+
+OPENED_DOCUMENT_SQL = f"""
+SELECT if(rows_with_id > 0, 'found', 'not_found') AS lookup_status, * EXCLUDE (rows_with_id)
+FROM (SELECT '{EXAMPLE_ID}' AS document_id) LEFT JOIN ({FIRST_ROWS_SQL}) USING (document_id)
+"""

@@ -8,6 +8,7 @@ from textmill.plans.outcomes import record_changes
 from textmill.queries.sql_parts import FINISHED, IDENTITY, overwritten, scope_counts, valid_id
 from textmill.schemas import DOCUMENT_COLUMNS
 from textmill.sources.export import Export, scratch_store
+from textmill.sources.table import labelled_rows
 from textmill.streaming.changes import live_counts, start_live_counts, start_table_changes
 from textmill.streaming.monitors import failure_rates, start_failure_rates
 
@@ -33,8 +34,9 @@ def apply_changes_keep_completed(spark: SparkSession, data_dir: str) -> DataFram
     """The table after all changes but those to completed rows, with how many each row ignored."""
     export = Export(spark, data_dir)
     changes = export.table("status_changes")
-    revision = record_changes(export.restore(), changes, protect_completed=True)
-    counted = count_ignored_changes(revision.labelled_rows(), changes)
+    store = export.restore()
+    written = record_changes(store, changes, protect_completed=True, report=labelled_rows)
+    counted = count_ignored_changes(written.rows, changes)
     return counted.select(*DOCUMENT_COLUMNS, "ignored_changes")
 
 

@@ -7,6 +7,7 @@ model is named, they warn and run with the stand-ins.
 from pyspark.sql import DataFrame, SparkSession
 
 from textmill import rules
+from textmill.functions.paths import plain_path
 from textmill.models.stand_ins import named_models_or_stand_ins
 from textmill.operators import extraction
 from textmill.operators.backlog import candidate_files
@@ -14,6 +15,7 @@ from textmill.operators.replies import speech_payloads
 from textmill.plans.media import estimate_failures, save_audio_tracks, save_texts
 from textmill.queries.sql_parts import MEDIA_FILES
 from textmill.sources.export import Export, scratch_store
+from textmill.sources.media_column import ADDRESS
 from textmill.sources.scratch import scratch_path
 
 
@@ -23,7 +25,7 @@ def _media_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _saved_texts(spark: SparkSession, data_dir: str, extract: extraction.Extractor) -> DataFrame:
-    files = _media_files(spark, data_dir).select("path", "file_type", "content")
+    files = _media_files(spark, data_dir).select("path", "file_type", ADDRESS)
     models = named_models_or_stand_ins(spark)
     texts = save_texts(files, models, scratch_path(spark, "texts"), extract)
     return texts.select("path", "route", "extracted_text", "error_message")
@@ -67,7 +69,7 @@ VIDEO_TEXT_SQL = f"{STORE_TEXT_SQL} WHERE route = 'video'"
 
 def extract_audio_tracks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write each video's sound to an MP3 file; return where it is and its size, or an error."""
-    files = _media_files(spark, data_dir).select("path", "volume_path", "file_type", "content")
+    files = _media_files(spark, data_dir).select("path", "volume_path", "file_type", ADDRESS)
     models = named_models_or_stand_ins(spark)
     tracks = save_audio_tracks(files, models, scratch_path(spark, "tracks"))
     return tracks.select("path", "track_path", "track_bytes", "error_message")
@@ -76,7 +78,8 @@ def extract_audio_tracks(spark: SparkSession, data_dir: str) -> DataFrame:
 def encode_speech_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each stored recording as the base64 payload for a remote speech model."""
     export = Export(spark, data_dir)
-    return speech_payloads(candidate_files(export.files(), export.mount).select("path", "content"))
+    files = export.media("volume_files").withColumn("volume_path", plain_path("path"))
+    return speech_payloads(candidate_files(files, export.mount).select("path", "content"))
 
 
 SPEECH_PAYLOADS_SQL = f"""

@@ -2,9 +2,9 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from textmill.models.stand_ins import STAND_INS
+from textmill.models.stand_ins import STAND_INS, numbering_service
 from textmill.operators.intake import check_uploads, distinct_uploads, queue_labels
-from textmill.plans.ingest import Intake, ingest, register, upload_log
+from textmill.plans.ingest import Intake, ingest, register, submit, upload_log
 from textmill.queries.sql_parts import ALL_TYPES, ROUTE, STAND_IN_TEXT, extension
 from textmill.sources.export import Export, scratch_store
 from textmill.sources.folder import digest_files
@@ -57,7 +57,7 @@ def register_uploads(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store and register the uploads; return receipts with the digest of each stored file."""
     export, store = Export(spark, data_dir), scratch_store(spark)
     store.documents.append(export.table("parsed_docs"))
-    receipts = register(export.table("uploads"), store).receipts()
+    receipts = register(export.media("uploads"), store).receipts()
     return digest_files(store.attach_content(receipts)).drop("location")
 
 
@@ -71,7 +71,7 @@ FROM {CHECKED_UPLOADS} WHERE ok
 def ingest_uploads(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ingest the uploads into an empty store; return its rows, each with its upload's id."""
     store = scratch_store(spark)
-    return ingest(Export(spark, data_dir).table("uploads"), store, STAND_INS).documents(store)
+    return ingest(Export(spark, data_dir).media("uploads"), store, STAND_INS).documents(store)
 
 
 def stream_ingest_uploads(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -90,6 +90,23 @@ FROM (SELECT *, {STAND_IN_TEXT} AS text FROM {CHECKED_UPLOADS} WHERE ok)
 """
 
 
+def ingest_submit_parses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """:func:`ingest_uploads`, but PDFs and images are only submitted and tagged with their run."""
+    export, store = Export(spark, data_dir), scratch_store(spark)
+    result = submit(export.media("uploads"), store, numbering_service, STAND_INS, now=export.clock)
+    return result.documents(store)
+
+
+SUBMITTED_UPLOADS_SQL = f"""
+SELECT * EXCLUDE (sent) REPLACE (
+    if(sent, '', parsed_content) AS parsed_content,
+    if(sent, 'processing', parse_status) AS parse_status,
+    if(sent, 'run-' || upload_id, parse_metadata) AS parse_metadata)
+FROM (SELECT *, {ROUTE} = 'document' AND parse_status = 'completed' AS sent
+      FROM ({INGESTED_TEXTS_SQL}))
+"""
+
+
 def stream_upload_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Accepted files and bytes and rejections by cause for each hour of the upload stream."""
     store, uploads = scratch_store(spark), Export(spark, data_dir).stream("uploads")

@@ -28,8 +28,8 @@ FROM (SELECT *, {plain("volume_path")} AS path, split_part(path, '/', -1) AS nam
 def merge_batch_results(spark: SparkSession, data_dir: str) -> DataFrame:
     """The document table after upserting each path's last result, with what befell each row."""
     export = Export(spark, data_dir)
-    revision = merge_logged_results(export.restore(), export.table("batch_results"))
-    return revision.labelled_rows().withColumnRenamed(ACTION, "merge_action")
+    written = merge_logged_results(export.restore(), export.table("batch_results"))
+    return written.rows.withColumnRenamed(ACTION, "merge_action")
 
 
 MERGED_RESULTS_SQL = f"""

@@ -12,6 +12,7 @@ from textmill.queries.sql_parts import CLOCK, FINISHED, IDENTITY, STRANDED, utc_
 from textmill.rules import PARSE_DEADLINE
 from textmill.sources.export import Export, scratch_store
 from textmill.streaming.runs import run_outcomes, start_run_outcomes
+from textmill.streaming.tracking import start_tracking
 
 LEARN_BEFORE = datetime(2024, 1, 15, tzinfo=timezone.utc)
 
@@ -74,6 +75,15 @@ def track_parse_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     return store.documents.read()
 
 
+def stream_track_parse_runs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """:func:`track_parse_runs`, with the runs and their states arriving as streams."""
+    export = Export(spark, data_dir)
+    store, runs, events = export.restore(), export.stream("parse_runs"), export.stream("run_events")
+    checkpoint = store.checkpoint("tracking")
+    start_tracking(runs, events, store, checkpoint, clock=lambda: export.clock).awaitTermination()
+    return store.documents.read()
+
+
 TRACKED_RUNS_SQL = f"""
 SELECT {IDENTITY},
        if(decided_at IS NULL, d.parsed_content, o.parsed_content) AS parsed_content,

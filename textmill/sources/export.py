@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 
 from textmill import schemas
 from textmill.functions.paths import plain_path
+from textmill.sources.media_column import by_address, read_media
 from textmill.sources.scratch import scratch_path
-from textmill.sources.store import DocumentStore, open_store
+from textmill.sources.store import DocumentStore, Partitioning, open_store
 
 TABLES = {
     "uploads": schemas.UPLOADS,
@@ -29,6 +30,8 @@ MOUNT_SETTING = "spark.textmill.export.mount"
 DEFAULT_CLOCK = "2024-02-01T00:00:00"
 DEFAULT_MOUNT = "/vol"
 BATCH_BYTES_PER_CORE = 512 * 1024 * 1024
+# A job over a whole export touches every partition, so fine ones would gain nothing.
+BULK_PARTITIONING = Partitioning(seconds=14 * 24 * 60 * 60, buckets=4)
 
 
 @dataclass(frozen=True)
@@ -53,6 +56,10 @@ class Export:
         """One table, read with its declared schema."""
         return self.spark.read.schema(TABLES[name]).parquet(f"{self.folder}/{name}.parquet")
 
+    def media(self, name: str) -> DataFrame:
+        """:meth:`table` for a job that reads the ``content`` column."""
+        return read_media(self.spark, f"{self.folder}/{name}.parquet", TABLES[name])
+
     def stream(self, name: str) -> DataFrame:
         """One table as a stream, in batches that are sized to the cluster."""
         batch_bytes = BATCH_BYTES_PER_CORE * self.spark.sparkContext.defaultParallelism
@@ -63,9 +70,9 @@ class Export:
         return reader.option("maxBytesPerTrigger", batch_bytes).parquet(source)
 
     def files(self, streaming: bool = False) -> DataFrame:
-        """The stored files, each with the plain ``volume_path`` that rows are matched by."""
+        """The stored files, each with its plain ``volume_path`` and the address of its bytes."""
         read = self.stream if streaming else self.table
-        return read("volume_files").withColumn("volume_path", plain_path("path"))
+        return by_address(read("volume_files")).withColumn("volume_path", plain_path("path"))
 
     def requests(self, verb: str, streaming: bool = False) -> DataFrame:
         """The requests to ``get`` or to ``delete`` a document."""
@@ -81,4 +88,5 @@ class Export:
 
 def scratch_store(spark: SparkSession, mount: str | None = None) -> DocumentStore:
     """A new, empty store in the shared checkpoint folder."""
-    return open_store(spark, scratch_path(spark, "store"), mount=mount)
+    root = scratch_path(spark, "store")
+    return open_store(spark, root, mount=mount, partitioning=BULK_PARTITIONING)

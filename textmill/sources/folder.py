@@ -3,9 +3,11 @@
 Files are addressed by a ``location`` column; see :mod:`textmill.sources.file_access`.
 """
 
+import fnmatch
 import hashlib
 import os
-from collections.abc import Callable, Iterator
+import uuid
+from collections.abc import Callable, Iterable, Iterator
 from itertools import batched
 
 import pyarrow as pa
@@ -13,11 +15,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 
-from textmill.functions.paths import LOCAL_SCHEME, base_name, plain_path
+from textmill.functions.paths import LOCAL_SCHEME
 from textmill.schemas import BINARY, LONG, STRING, TIMESTAMP, schema_of
 from textmill.sources import hadoop
 from textmill.sources.file_access import (
-    folder_entries,
+    entry_names,
+    file_entries,
     is_file,
     is_linked_out_of,
     is_remote,
@@ -25,7 +28,7 @@ from textmill.sources.file_access import (
     write_bytes,
 )
 from textmill.sources.per_file import CONTENT, Handler, for_each_file, spread
-from textmill.sources.scratch import stage
+from textmill.sources.scratch import scratch_path, stage
 
 # What probe_files finds at a location.
 PRESENT = "present"
@@ -33,11 +36,8 @@ MISSING = "missing"
 OUTSIDE = "outside"
 UNKNOWN = "unknown"
 
-BINARY_FILES = schema_of(path=STRING, modificationTime=TIMESTAMP, length=LONG, content=BINARY)
-MAX_LISTING_TASKS = 32
-
 _ENTRIES = schema_of(filename=STRING, modified_at=TIMESTAMP, size_bytes=LONG)
-_ENTRIES_PER_BATCH = 10_000
+_ENTRIES_PER_PAGE = 50_000
 
 
 def task_location(spark: SparkSession, folder: str) -> str:
@@ -50,47 +50,24 @@ def spark_location(folder: str) -> str:
     return f"{LOCAL_SCHEME}{folder}" if folder.startswith("/") else folder
 
 
-def list_files(spark: SparkSession, folder: str) -> DataFrame:
+def list_files(spark: SparkSession, folder: str, scratch: str | None = None) -> DataFrame:
     """One row per file directly in a folder: filename, modified_at, size_bytes and location.
 
     No file is opened. Unlike Spark's file sources this sees empty files and names that start with
-    ``_`` or ``.``. On a mounted file system the costly part is asking for each file's size, so
-    tasks share that by name. A remote store sends the sizes along, in one sequential listing.
+    ``_`` or ``.``. A folder gives its names only in sequence, so they are walked once, a page at a
+    time. On a mount the costly part is asking for each size, and all tasks share that. The listing
+    is written to the workspace ``scratch``; without one it outlives the job.
     """
-    tasks = 1 if is_remote(folder) else spark.sparkContext.defaultParallelism
-    tasks = min(tasks, MAX_LISTING_TASKS)
-    schema = to_arrow_schema(_ENTRIES)
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for share in batch["id"].to_pylist():
-                for entries in batched(folder_entries(folder, share, tasks), _ENTRIES_PER_BATCH):
-                    yield pa.record_batch(list(zip(*entries)), schema=schema)
-
-    # Once written, the listing has a known size. Spark would otherwise take it to be as small as
-    # the range that it grew from, and broadcast it.
-    listing = stage(spark.range(0, tasks, 1, tasks).mapInArrow(run, _ENTRIES))
-    return listing.withColumn("location", F.concat(F.lit(f"{folder}/"), "filename"))
+    entries = (_remote_entries if is_remote(folder) else _mounted_entries)(spark, folder, scratch)
+    return entries.withColumn("location", F.concat(F.lit(f"{folder}/"), "filename"))
 
 
 def scan_files(spark: SparkSession, folder: str, pattern: str = "*") -> DataFrame:
-    """The files of a folder that match a glob, with their bytes, through Spark's own reader.
-
-    That reader leaves out empty files and names that start with ``_`` or ``.``.
-    """
-    reader = spark.read.format("binaryFile").option("pathGlobFilter", pattern)
-    return from_binary_files(reader.load(spark_location(folder)))
-
-
-def from_binary_files(files: DataFrame) -> DataFrame:
-    """Rows of Spark's ``binaryFile`` source with the columns of a listing, and ``content``."""
-    return files.select(
-        base_name("path").alias("filename"),
-        F.col("modificationTime").alias("modified_at"),
-        F.col("length").alias("size_bytes"),
-        plain_path("path").alias("location"),
-        CONTENT,
-    )
+    """The rows of :func:`list_files` whose name matches a glob, each with its ``content``."""
+    whole_name = rf"\A{fnmatch.translate(pattern)}\z"
+    files = spread(list_files(spark, folder).where(F.col("filename").rlike(whole_name)))
+    read = _within(folder, lambda location: (read_bytes(location),))
+    return for_each_file(files, ["location"], schema_of(content=BINARY), read)
 
 
 def write_files(files: DataFrame, folder: str, overwrite: bool = True) -> DataFrame:
@@ -147,6 +124,35 @@ def probe_files(files: DataFrame, folder: str) -> DataFrame:
     return for_each_file(spread(files), ["location"], outputs, _within(folder, probe))
 
 
+def _mounted_entries(spark: SparkSession, folder: str, scratch: str | None) -> DataFrame:
+    def walk(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for _ in batches:
+            for page in batched(entry_names(folder), _ENTRIES_PER_PAGE):
+                yield pa.record_batch([list(page)], ["name"])
+
+    def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield from _pages(file_entries(folder, batch["name"].to_pylist()))
+
+    names = spark.range(0, 1, 1, 1).mapInArrow(walk, "name binary")
+    # Once written, the listing has a known size. Spark would otherwise take it to be as small as
+    # the range that it grew from, and broadcast it.
+    return stage(spread(names).mapInArrow(describe, _ENTRIES), scratch)
+
+
+def _remote_entries(spark: SparkSession, folder: str, scratch: str | None) -> DataFrame:
+    location = f"{scratch}/{uuid.uuid4().hex}" if scratch else scratch_path(spark, "listing")
+    hadoop.make_folder(spark, location)
+    for page in _pages(hadoop.file_entries(spark, folder)):
+        spark.createDataFrame(pa.table(page), _ENTRIES).write.mode("append").parquet(location)
+    return spark.read.schema(_ENTRIES).parquet(hadoop.literal(location))
+
+
+def _pages(entries: Iterable[tuple]) -> Iterator[pa.RecordBatch]:
+    for page in batched(entries, _ENTRIES_PER_PAGE):
+        yield pa.record_batch(list(zip(*page)), schema=to_arrow_schema(_ENTRIES))
+
+
 def _within(folder: str, handle: Handler) -> Callable[[], Handler]:
     # An executor that lacks the mount would write to its own disk and find every file missing.
     def start() -> Handler:

@@ -1,5 +1,6 @@
 """Folder-level calls on the file system that Spark itself reads and writes through."""
 
+import re
 import uuid
 from collections.abc import Iterator
 from contextlib import closing, contextmanager
@@ -13,6 +14,11 @@ def qualify(spark: SparkSession, location: str) -> str:
     return system.makeQualified(path).toString()
 
 
+def literal(location: str) -> str:
+    """A location as Spark's readers need it, which would take ``store[1]`` for a pattern."""
+    return re.sub(r"[][{}*?\\]", r"\\\g<0>", location)
+
+
 def exists(spark: SparkSession, location: str) -> bool:
     """Whether there is a file or folder at the location."""
     system, path = _resolve(spark, location)
@@ -34,6 +40,16 @@ def child_names(spark: SparkSession, location: str) -> list[str]:
     return [status.getPath().getName() for status in system.listStatus(path)]
 
 
+def file_entries(spark: SparkSession, location: str) -> Iterator[tuple[str, int, int]]:
+    """Name, modification time in microseconds and size of a folder's files, fetched in pages."""
+    system, path = _resolve(spark, location)
+    statuses = system.listStatusIterator(path)
+    while statuses.hasNext():
+        status = statuses.next()
+        if status.isFile():
+            yield status.getPath().getName(), 1000 * status.getModificationTime(), status.getLen()
+
+
 def read_text(spark: SparkSession, location: str) -> str:
     """The content of a small text file."""
     system, path = _resolve(spark, location)
@@ -49,14 +65,19 @@ def write_text(spark: SparkSession, location: str, text: str) -> None:
 
 
 @contextmanager
-def own_folder(spark: SparkSession, parent: str) -> Iterator[str]:
-    """A new, uniquely named location that Spark's readers skip; removed on leaving the block."""
+def own_folder(spark: SparkSession, parent: str, keep_if: str | None = None) -> Iterator[str]:
+    """A new, uniquely named location that Spark's readers skip; removed on leaving the block.
+
+    If the block fails after it made an entry called ``keep_if`` there, the folder stays.
+    """
     location = f"{parent}/_staged-{uuid.uuid4().hex}"
     try:
         yield location
+        keep_if = None
     finally:
-        system, path = _resolve(spark, location)
-        system.delete(path, True)
+        if keep_if is None or not exists(spark, f"{location}/{keep_if}"):
+            system, path = _resolve(spark, location)
+            system.delete(path, True)
 
 
 def publish(spark: SparkSession, staged: str, target: str) -> bool:

@@ -24,11 +24,13 @@ def for_each_file(
     outputs: StructType,
     start: Callable[[], Handler],
     threads: int = 1,
+    prepare: Callable[[Iterator[tuple]], Iterator[tuple]] = iter,
 ) -> DataFrame:
     """Add ``outputs`` to each row and drop its ``content``, so bytes travel no further.
 
     ``start`` runs once per task and gives the function from a row's ``inputs`` to its outputs.
-    Up to ``threads`` rows of a task are worked on at once. A retried task repeats its calls.
+    Up to ``threads`` rows of a task are worked on at once, after ``prepare`` has seen their inputs
+    in order. A retried task repeats its calls.
     """
     kept = files.drop(CONTENT).schema
     kept_names, names = kept.names, kept.names + outputs.names
@@ -37,7 +39,7 @@ def for_each_file(
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         handle = start()
         for batch in batches:
-            arguments = zip(*(batch[name].to_pylist() for name in inputs))
+            arguments = prepare(zip(*(batch[name].to_pylist() for name in inputs)))
             remaining = batch.select(kept_names)
             for results in _portions(_call_each(handle, arguments, threads)):
                 added = [pa.array(values, kind) for values, kind in zip(zip(*results), kinds)]

@@ -46,7 +46,7 @@ def stage(rows: DataFrame, folder: str | None = None) -> DataFrame:
     spark = rows.sparkSession
     location = f"{folder}/{uuid.uuid4().hex}" if folder else scratch_path(spark, "rows")
     rows.write.parquet(location)
-    return spark.read.schema(rows.schema).parquet(location)
+    return spark.read.schema(rows.schema).parquet(hadoop.literal(location))
 
 
 def settle(rows: DataFrame) -> DataFrame:
@@ -70,4 +70,4 @@ def run_once(spark: SparkSession, location: str, step: Callable[[], DataFrame])
         with hadoop.own_folder(spark, location.rpartition("/")[0]) as staged:
             step().write.parquet(staged)
             hadoop.publish(spark, staged, location)
-    return spark.read.parquet(location)
+    return spark.read.parquet(hadoop.literal(location))

@@ -1,7 +1,7 @@
 """A document store: one folder of media files and the tables that describe them."""
 
 import json
-from dataclasses import dataclass, replace
+from dataclasses import asdict, dataclass, replace
 from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -10,20 +10,32 @@ from pyspark.sql.types import StructType
 
 from textmill import schemas
 from textmill.functions.columns import ColumnOrName
-from textmill.functions.paths import LOCAL_SCHEME, is_inside, plain_path
+from textmill.functions.paths import LOCAL_SCHEME, is_inside
 from textmill.functions.status import FINISHED_FLAG, is_finished
 from textmill.sources import hadoop
 from textmill.sources.folder import list_files, spark_location, task_location
+from textmill.sources.media_column import ADDRESS, by_address
 from textmill.sources.per_file import CONTENT
 from textmill.sources.table import Table
 
 DOCUMENT_TABLE = "documents"
-# About 100 MB of paths. That is a large broadcast, but the alternative shuffles the media.
-MAX_BROADCAST_PATHS = 1_000_000
+UNDATED = -(10**12)
 
 _LAYOUT = "layout"
 
 
+@dataclass(frozen=True)
+class Partitioning:
+    """How finely a store's tables are cut. A change rewrites each partition that it touches.
+
+    Documents go by upload time, ``seconds`` to a partition, so the recent rows that most changes
+    concern lie together. Tables that are searched by an id go by its hash into ``buckets``.
+    """
+
+    seconds: int = 24 * 60 * 60
+    buckets: int = 32
+
+
 @dataclass(frozen=True)
 class DocumentStore:
     """Where a collection lives. Get one from :func:`open_store`.
@@ -36,24 +48,34 @@ class DocumentStore:
     root: str
     folder: str
     mount: str
+    partitioning: Partitioning
 
     @cached_property
     def documents(self) -> Table:
         """The document table."""
-        table = self.table(DOCUMENT_TABLE, schemas.DOCUMENTS, plain_path("volume_path"))
+        table = self.table(DOCUMENT_TABLE, schemas.DOCUMENTS, self.by_time("upload_timestamp"))
         return replace(table, flags={FINISHED_FLAG: is_finished()})
 
-    def table(self, name: str, schema: StructType, key: ColumnOrName) -> Table:
+    def table(self, name: str, schema: StructType, partition: Column | None = None) -> Table:
         """A table of this store. It reads as empty until something is written to it."""
-        return Table(self.spark, f"{self.root}/{name}", schema, key)
+        partition = F.lit(0) if partition is None else partition
+        return Table(self.spark, f"{self.root}/{name}", schema, partition.cast("long"))
+
+    def by_time(self, column: str) -> Column:
+        """The partition for a time. Later times have higher numbers, and null has the lowest."""
+        return F.coalesce(F.floor(F.unix_seconds(column) / self.partitioning.seconds), F.lit(UNDATED))
+
+    def by_hash(self, column: str) -> Column:
+        """The partition for an id."""
+        return F.pmod(F.xxhash64(column), F.lit(self.partitioning.buckets))
 
     def checkpoint(self, name: str) -> str:
         """A place beside the tables for the checkpoint of one of this store's streams."""
         return f"{self.root}/checkpoints/{name}"
 
-    def files(self, listing: DataFrame | None = None) -> DataFrame:
-        """The folder's files, or those of a ``listing``: volume_path, modified_at, size_bytes."""
-        listing = list_files(self.spark, self.folder) if listing is None else listing
+    def files(self, scratch: str | None = None) -> DataFrame:
+        """The folder's files, listed into a workspace: volume_path, modified_at, size_bytes."""
+        listing = list_files(self.spark, self.folder, scratch)
         below = F.substr("location", F.lit(len(self.folder) + 1))
         volume_path = F.concat(F.lit(self.mount), below).alias("volume_path")
         return listing.select(volume_path, "modified_at", "size_bytes")
@@ -67,13 +89,19 @@ class DocumentStore:
         """Make the bytes at each plain ``volume_path`` available to a model.
 
         Rows get their ``location``, so that a task opens just these files and no byte is shuffled.
-        If ``files`` holds the bytes itself, they are joined in, and rows without a file drop out.
+        If ``files`` is a Parquet table that holds the bytes, rows get the address of theirs instead,
+        and rows without a file drop out.
         """
-        if files is None or CONTENT not in files.columns:
+        if files is not None and CONTENT in files.columns:
+            files = by_address(files)
+        if files is None or ADDRESS not in files.columns:
             return wanted.withColumn("location", self.locate())
-        if wanted.count() <= MAX_BROADCAST_PATHS:
-            wanted = F.broadcast(wanted)
-        return files.select("volume_path", CONTENT).join(wanted, "volume_path")
+        return wanted.join(files.select("volume_path", ADDRESS), "volume_path")
+
+
+def is_store(spark: SparkSession, root: str) -> bool:
+    """Whether a store has been created at ``root``."""
+    return hadoop.exists(spark, f"{root}/{_LAYOUT}")
 
 
 def open_store(
@@ -83,28 +111,33 @@ def open_store(
     *,
     mount: str | None = None,
     namespace: str | None = None,
+    partitioning: Partitioning = Partitioning(),
     create: bool = True,
 ) -> DocumentStore:
     """Create whatever is missing of a store, and leave alone what exists.
 
-    A new store keeps its files in ``folder``, by default ``<root>/files``, and remembers that and
-    its ``mount``. Later on, ``folder`` is needed only if the files have moved. With a
-    ``namespace``, SQL users can read the document table as ``<namespace>.documents``. Without
-    ``create``, a missing store is an error.
+    A new store keeps its files in ``folder``, by default ``<root>/files``, and remembers that, its
+    ``mount`` and its ``partitioning``. Later on, ``folder`` is needed only if the files have moved.
+    With a ``namespace``, SQL users can read the document table as ``<namespace>.documents``.
+    Without ``create``, a missing store is an error.
     """
     root = hadoop.qualify(spark, root)
     folder = folder and task_location(spark, folder)
     mount = mount and mount.removeprefix(LOCAL_SCHEME).rstrip("/")
-    if not hadoop.exists(spark, f"{root}/{_LAYOUT}"):
+    if not is_store(spark, root):
         if not create:
             raise FileNotFoundError(f"there is no store at {root}")
         first_folder = folder or task_location(spark, f"{root}/files")
-        _save_layout(spark, root, {"folder": first_folder, "mount": mount or first_folder})
+        names = {"folder": first_folder, "mount": mount or first_folder}
+        _save_layout(spark, root, names | {"partitioning": asdict(partitioning)})
     layout = json.loads(hadoop.read_text(spark, f"{root}/{_LAYOUT}/{_LAYOUT}.json"))
     if mount not in (None, layout["mount"]):
         # Under another name no file would match its row, and all would pass for orphans.
         raise ValueError(f"the rows at {root} call their folder {layout['mount']}, not {mount}")
-    store = DocumentStore(spark, root, folder or layout["folder"], layout["mount"])
+    if "partitioning" not in layout:
+        raise ValueError(f"the store at {root} is from version 0.1; append its rows to a new one")
+    partitioning = Partitioning(**layout["partitioning"])
+    store = DocumentStore(spark, root, folder or layout["folder"], layout["mount"], partitioning)
     if create:
         hadoop.make_folder(spark, spark_location(store.folder))
         hadoop.make_folder(spark, f"{root}/{DOCUMENT_TABLE}")
@@ -115,7 +148,7 @@ def open_store(
     return store
 
 
-def _save_layout(spark: SparkSession, root: str, layout: dict[str, str]) -> None:
+def _save_layout(spark: SparkSession, root: str, layout: dict) -> None:
     with hadoop.own_folder(spark, root) as staged:
         hadoop.write_text(spark, f"{staged}/{_LAYOUT}.json", json.dumps(layout))
         hadoop.publish(spark, staged, f"{root}/{_LAYOUT}")

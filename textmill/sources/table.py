@@ -1,47 +1,68 @@
-"""An updatable table on plain Parquet: appended change sets and a query for the current rows.
+"""An ordinary partitioned Parquet table, changed by rewriting the partitions that change.
 
-Parquet files cannot be edited, and rewriting every text to change a few rows does not scale.
-So a write adds one folder with just the rows it affects, each naming the row it replaces, and
-the current rows are an anti-join away::
+New rows are appended. For anything else the touched partitions are staged beside the table, Spark
+overwrites them, and only then does the staged copy go; so a stop loses no row, and the next write
+finishes the job. A table has one writing application at a time, whose threads take turns.
 
-    kind=changes/revision=7/    what the seventh write did
-    kind=snapshot/revision=5/   all rows after the fifth write; older folders are not read
-
-A folder appears by one rename, so a stop during a write loses nothing and only one writer gets
-each number. Like a streaming checkpoint, this needs a file system that renames atomically.
+An overwrite removes files. The library does that only to files that it wrote in the same run. For
+a table from an earlier run, its owner names a function that does it in ``OVERWRITE_SETTING``.
 """
 
+import pkgutil
 from collections import Counter
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
+from contextlib import AbstractContextManager, contextmanager
 from dataclasses import dataclass, field
-from secrets import token_hex
+from threading import RLock
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructField, StructType
+from pyspark.sql.types import StructType
 
-from textmill.functions.columns import ColumnOrName, as_column
 from textmill.rules import ACTION, DELETED, INSERTED, SKIPPED, UNTOUCHED, UPDATED
-from textmill.schemas import BOOLEAN, STRING
+from textmill.schemas import BOOLEAN, LONG, STRING, schema_of
 from textmill.sources import hadoop
+from textmill.sources.scratch import settle, stage, workspace
+
+OVERWRITE_SETTING = "spark.textmill.overwrite"
+PART = "part"
+PLACE = "place"
+
+Plan = Callable[[DataFrame], DataFrame]
+Report = Callable[[DataFrame, DataFrame], DataFrame]
+Overwrite = Callable[[DataFrameWriter, str], None]
 
-ROW_ID = "row_id"
-TARGET_ID = "target_id"
-MAX_ATTEMPTS = 20
+_PLACE = schema_of(part=LONG, file_name=STRING, row_index=LONG)
+_STAGING = "_staging"
+_READY = "_READY"
+_turns: dict[str, AbstractContextManager] = {}
+_made_in_this_run: dict[str, set[str]] = {}
 
-_CHANGES = "changes"
-_SNAPSHOT = "snapshot"
-_ADDS_ROW = f"{ACTION} IN ('{INSERTED}', '{UPDATED}')"
-_RETIRES_ROW = f"{ACTION} IN ('{UPDATED}', '{DELETED}')"
 
+@dataclass(frozen=True)
+class Written:
+    """The number of rows per action of one write, and the ``rows`` of the report asked for."""
+
+    counts: Counter[str]
+    rows: DataFrame | None
 
-class WriteConflict(RuntimeError):
-    """Other writers kept changing the same keys."""
+
+def affected_rows(before: DataFrame, changes: DataFrame) -> DataFrame:
+    """A report of the rows that a write affects, each with its ``action``."""
+    return changes.drop(PLACE)
+
+
+def labelled_rows(before: DataFrame, changes: DataFrame) -> DataFrame:
+    """A report of the whole table after a write, each row with the ``action`` that it underwent."""
+    met = before.join(changes.select(PLACE, ACTION).dropna(), PLACE, "left")
+    kept = met.fillna({ACTION: UNTOUCHED}).where(F.col(ACTION).isin(SKIPPED, UNTOUCHED))
+    written = changes.where(F.col(ACTION).isin(INSERTED, UPDATED)).drop(PLACE)
+    return written.union(kept.select(*written.columns))
 
 
 @dataclass(frozen=True, eq=False)
 class Table:
-    """A stored table. Writers run side by side unless they touch the same ``key``.
+    """A stored table. ``partition`` gives each row's ``part``, which readers do not see.
 
     ``flags`` are conditions that are evaluated on every write and stored with each row, so that
     readers can test them without reading the wide columns they depend on.
@@ -50,174 +71,182 @@ class Table:
     spark: SparkSession
     location: str
     schema: StructType
-    key: ColumnOrName
+    partition: Column
     flags: Mapping[str, Column] = field(default_factory=dict)
-    compact_every: int = 100
 
-    def read(self, *flags: str) -> DataFrame:
-        """The current rows, with the named flags. Later writes do not change the result."""
-        return self._rows(self.latest_revision()).select(*self.schema.names, *flags)
+    def turn(self) -> AbstractContextManager:
+        """Hold off this application's other writers, as a read beside them has to."""
+        return _turns.setdefault(self.location, RLock())
 
-    def latest_revision(self) -> int:
-        """The number of writes so far."""
-        return max(self._numbers(_CHANGES) + self._numbers(_SNAPSHOT), default=0)
+    def read(self, *hidden: str, within: Column | None = None) -> DataFrame:
+        """The rows, with the named flags or ``part``. Use them before the table is next written."""
+        rows = self._scan(self.location)
+        for staged in self._stopped_writes():
+            rows = rows.where(~in_parts(self._parts(staged))).unionByName(self._scan(staged))
+        return (rows if within is None else rows.where(within)).select(*self.schema.names, *hidden)
 
-    def apply(self, plan: Callable[[DataFrame], DataFrame]) -> "Revision":
-        """Store the changes that ``plan`` derives from the current rows, all or none.
+    def parts_for(self, rows: DataFrame) -> list[int]:
+        """The partitions that some rows belong in."""
+        return [part for (part,) in rows.select(self.partition).distinct().collect()]
 
-        ``plan`` gets the rows with a ``row_id`` column. It returns the rows it affects, each with
-        an ``action`` and, unless it is new, that ``row_id``. Columns it leaves out become null.
-        It is run again if another writer changed one of its keys in the meantime.
-        """
-        for _ in range(MAX_ATTEMPTS):
-            seen = self.latest_revision()
-            new_id = F.concat(F.lit(f"{seen}.{token_hex(4)}."), F.monotonically_increasing_id())
-            changes = plan(self._rows(seen)).withColumnRenamed(ROW_ID, TARGET_ID)
-            with hadoop.own_folder(self.spark, self.location) as staged:
-                self._conform(changes.withColumn(ROW_ID, new_id)).write.parquet(staged)
-                number = self._publish(staged, seen)
-            if number is not None:
-                if number - self._snapshot_before(number) >= self.compact_every:
-                    self.compact()
-                return Revision(self, number)
-        raise WriteConflict(f"gave up on {self.location} after {MAX_ATTEMPTS} attempts")
-
-    def append(self, rows: DataFrame) -> "Revision":
+    def files(self) -> set[str]:
+        """The data files. Each write gives its files new names."""
+        return set(self._scan(self.location).inputFiles())
+
+    def append(self, rows: DataFrame) -> None:
         """Add rows, whatever the table holds."""
-        new = rows.select(*self.schema.names, F.lit(INSERTED).alias(ACTION))
-        return self.apply(lambda _: new)
+        with self._writing():
+            self._writer(rows).mode("append").parquet(self.location)
 
-    def upsert(self, rows: DataFrame) -> "Revision":
-        """Add or replace rows in a table whose ``key`` column is unique."""
-        rows = rows.select(*self.schema.names)
-        action = F.when(F.isnull(ROW_ID), INSERTED).otherwise(UPDATED)
+    def upsert(self, rows: DataFrame, key: str) -> None:
+        """Add or replace rows by a unique ``key``. A key's rows must belong in one partition."""
+        action = F.when(F.isnull(PLACE), INSERTED).otherwise(UPDATED)
 
         def match(current: DataFrame) -> DataFrame:
-            matched = rows.join(current.select(self.key, ROW_ID), self.key, "left")
-            return matched.withColumn(ACTION, action)
-
-        return self.apply(match)
-
-    def compact(self) -> None:
-        """Save the current rows as a snapshot, so that reads need no join. Writers may go on."""
-        number = self.latest_revision()
-        if number not in self._numbers(_SNAPSHOT):
-            rows = self._rows(number).withColumn(ACTION, F.lit(INSERTED))
-            with hadoop.own_folder(self.spark, self.location) as staged:
-                self._conform(rows).write.parquet(staged)
-                hadoop.publish(self.spark, staged, self._folder(_SNAPSHOT, number))
-
-    def expired_folders(self) -> list[str]:
-        """Folders that new readers no longer use. Removing them is left to the table's owner."""
-        base = self._snapshot_before(self.latest_revision())
-        return [
-            self._folder(kind, number)
-            for kind, last_expired in ((_CHANGES, base), (_SNAPSHOT, base - 1))
-            for number in self._numbers(kind)
-            if number <= last_expired
-        ]
+            return rows.join(current.select(key, PLACE), key, "left").withColumn(ACTION, action)
 
-    def create_view(self, name: str) -> None:
-        """Make the current rows available to SQL under a catalog name, unless it exists."""
-        if self.spark.catalog.tableExists(name):
-            return
-        if self.latest_revision() == 0:
-            # The view takes its schema from a file, which an empty snapshot provides.
-            self.compact()
-        base = f"(SELECT coalesce(max(revision), 0) FROM stored WHERE kind = '{_SNAPSHOT}')"
-        can_retire = f"kind = '{_CHANGES}' AND revision > 1"
-        self.spark.sql(
-            f"""CREATE VIEW IF NOT EXISTS {name} AS
-            WITH stored AS (SELECT * FROM parquet.`{self.location.replace("`", "``")}`),
-            needed AS (
-                SELECT * FROM stored
-                WHERE if(kind = '{_SNAPSHOT}', revision = {base}, revision > {base}))
-            SELECT {", ".join(self.schema.names)}
-            FROM (SELECT * FROM needed WHERE {_ADDS_ROW}) added
-            ANTI JOIN (SELECT {TARGET_ID} FROM needed WHERE {can_retire} AND {_RETIRES_ROW}) retired
-            ON added.{ROW_ID} = retired.{TARGET_ID}"""
-        )
-
-    def _rows(self, number: int) -> DataFrame:
-        # Nothing can have retired the last folder's rows, and the first has none to retire.
-        folders = self._folders(number)
-        rows = self._scan(folders[-1:])
-        if len(folders) > 1:
-            retired = self._scan(folders[1:]).where(_RETIRES_ROW).select(TARGET_ID).toDF(ROW_ID)
-            rows = rows.unionByName(self._scan(folders[:-1]).join(retired, ROW_ID, "left_anti"))
-        return rows.where(_ADDS_ROW).drop(ACTION, TARGET_ID)
-
-    def _publish(self, staged: str, seen: int) -> int | None:
-        while True:
-            latest = self.latest_revision()
-            rivals = [self._folder(_CHANGES, number + 1) for number in range(seen, latest)]
-            if rivals and self._share_a_key([f"{staged}/*.parquet"], rivals):
-                return None
-            if hadoop.publish(self.spark, staged, self._folder(_CHANGES, latest + 1)):
-                return latest + 1
-            seen = latest
-
-    def _share_a_key(self, ours: list[str], theirs: list[str]) -> bool:
-        key = as_column(self.key)
-        our_keys, their_keys = (self._scan(side).select(key).distinct() for side in (ours, theirs))
-        return not our_keys.intersect(their_keys).isEmpty()
+        with self.turn(), workspace(self.spark) as scratch:
+            if hadoop.exists(self.spark, self.location):
+                rows = stage(rows.select(*self.schema.names), scratch)
+                self.apply(match, within=in_parts(self.parts_for(rows)))
+            else:
+                self.append(rows)
 
-    @property
-    def _stored_schema(self) -> StructType:
-        extra = [StructField(name, STRING) for name in (ACTION, ROW_ID, TARGET_ID)]
-        flags = [StructField(name, BOOLEAN) for name in self.flags]
-        return StructType(self.schema.fields + flags + extra)
+    def apply(self, plan: Plan, within: Column | None = None, report: Report | None = None) -> Written:
+        """Store the changes that ``plan`` derives from the rows, or from those ``within``.
 
-    def _conform(self, rows: DataFrame) -> DataFrame:
-        return rows.to(self._stored_schema).withColumns(dict(self.flags))
+        ``plan`` gets each row with the ``place`` where it lies just now. It returns the rows that
+        it affects, each with an ``action`` and, unless it is new, that ``place``. Columns that it
+        leaves out become null. A partition in which no value changes is not written.
+        """
+        with self._writing(), workspace(self.spark) as scratch:
+            place = F.struct(PART, "_metadata.file_name", "_metadata.row_index")
+            stored = self._scan(self.location).withColumn(PLACE, place)
+            before = (stored if within is None else stored.where(within)).drop(PART)
+            columns = self.schema.fields + schema_of(**{ACTION: STRING, PLACE: _PLACE}).fields
+            changes = stage(plan(before).to(StructType(columns)), scratch)
+            counts, parts = Counter(), {INSERTED: set(), UPDATED: set(), DELETED: set()}
+            part = F.coalesce(f"{PLACE}.{PART}", self.partition)
+            for action, number, size in changes.groupBy(ACTION, part).count().collect():
+                counts[action] += size
+                parts.setdefault(action, set()).add(number)
+            rows = report and settle(report(before, changes))
+
+            stale = parts[DELETED] | self._differing_parts(stored, changes, parts[UPDATED])
+            added = changes.where(F.col(ACTION).isin(INSERTED, UPDATED))
+            if stale:
+                retired = changes.where(F.col(ACTION).isin(UPDATED, DELETED)).select(PLACE)
+                kept = stored.where(in_parts(stale)).join(retired, PLACE, "left_anti")
+                new = added.where(self.partition.isin(stale))
+                self._replace(kept.unionByName(new, allowMissingColumns=True), stale)
+            if fresh := parts[INSERTED] - stale:
+                new = added.where((F.col(ACTION) == INSERTED) & self.partition.isin(fresh))
+                self._writer(new).mode("append").parquet(self.location)
+            return Written(counts, rows)
+
+    def overwriter(self) -> Overwrite:
+        """What may replace this table's files. Jobs ask before they pay for any model call."""
+        if name := self.spark.conf.get(OVERWRITE_SETTING, None):
+            return pkgutil.resolve_name(name)
+        with self.turn():
+            if self._entries() - _made_in_this_run.get(self.location, set()):
+                raise PermissionError(
+                    f"{self.location} has files of an earlier run; to let jobs replace them, set"
+                    f" {OVERWRITE_SETTING} to a module:function that takes (writer, location)"
+                )
+        return lambda writer, location: writer.mode("overwrite").parquet(location)
 
-    def _scan(self, folders: list[str]) -> DataFrame:
-        if not folders:
-            return self._conform(self.spark.range(0).limit(0))
-        # Whatever the session allows, passing over a file could lose rows or revive deleted ones.
+    def create_view(self, name: str) -> None:
+        """Make the rows available to SQL under a catalog name, unless it exists."""
+        with self._writing():
+            if not self._parts(self.location):
+                # The view takes its schema from a file.
+                self._empty().drop(PART).write.parquet(f"{self.location}/{PART}=0")
+        source = hadoop.literal(self.location).replace("`", "``")
+        columns = ", ".join(self.schema.names)
+        self.spark.sql(f"CREATE VIEW IF NOT EXISTS {name} AS SELECT {columns} FROM parquet.`{source}`")
+
+    def _differing_parts(self, stored: DataFrame, changes: DataFrame, parts: set[int]) -> set[int]:
+        """The partitions that hold or receive an updated row whose values are not what they were."""
+        if not parts:
+            return set()
+        digest = F.array(*map(F.xxhash64, self.schema.names))
+        old = stored.where(in_parts(parts)).select(PLACE, PART, digest.alias("old"))
+        new = changes.where(F.col(ACTION) == UPDATED)
+        new = new.select(PLACE, self.partition.alias("target"), digest.alias("new"))
+        moves = old.join(new, PLACE).where("old != new").select(PART, "target").distinct()
+        return {part for move in moves.collect() for part in move}
+
+    def _replace(self, rows: DataFrame, parts: set[int]) -> None:
+        overwrite = self.overwriter()
+        with hadoop.own_folder(self.spark, f"{self.location}/{_STAGING}", keep_if=_READY) as staged:
+            self._writer(rows).parquet(staged)
+            for name in (*(f"{PART}={part}" for part in parts - self._parts(staged)), _READY):
+                hadoop.make_folder(self.spark, f"{staged}/{name}")
+            self._install(staged, overwrite)
+
+    def _install(self, staged: str, overwrite: Overwrite) -> None:
+        rows = self._scan(staged)
+        overwrite(rows.write.partitionBy(PART).option("partitionOverwriteMode", "dynamic"), self.location)
+        # A dynamic overwrite passes over the partitions that have no rows left.
+        for part in self._parts(staged) - set(map(part_of_file, rows.inputFiles())):
+            overwrite(self._empty().drop(PART).write, f"{self.location}/{PART}={part}")
+
+    @contextmanager
+    def _writing(self) -> Iterator[None]:
+        """Take the turn, finish a stopped write, and note which files the block makes."""
+        with self.turn():
+            hadoop.make_folder(self.spark, self.location)
+            others = self._entries() - _made_in_this_run.get(self.location, set())
+            try:
+                if stopped := self._stopped_writes():
+                    overwrite = self.overwriter()
+                    for staged in stopped:
+                        self._install(staged, overwrite)
+                        overwrite(self._empty().write, staged)
+                    _made_in_this_run[self.location] = self._entries() - others
+                yield
+            finally:
+                _made_in_this_run[self.location] = self._entries() - others
+
+    def _entries(self) -> set[str]:
+        return self.files() | set(self._stopped_writes())
+
+    def _stopped_writes(self) -> list[str]:
+        parent = f"{self.location}/{_STAGING}"
+        folders = (f"{parent}/{name}" for name in hadoop.child_names(self.spark, parent))
+        return [folder for folder in folders if hadoop.exists(self.spark, f"{folder}/{_READY}")]
+
+    def _parts(self, folder: str) -> set[int]:
+        names = (name.partition("=") for name in hadoop.child_names(self.spark, folder))
+        return {int(number) for label, _, number in names if label == PART}
+
+    def _writer(self, rows: DataFrame) -> DataFrameWriter:
+        rows = rows.to(self.schema).withColumns({**self.flags, PART: self.partition})
+        # Rebalancing gathers small partitions into one file each and splits a hot one.
+        return rows.hint("rebalance", PART).write.partitionBy(PART)
+
+    def _scan(self, folder: str) -> DataFrame:
+        if not hadoop.exists(self.spark, folder):
+            return self._empty()
+        # Whatever the session allows, passing over a file would lose its rows at the next write.
         reader = self.spark.read.options(ignoreCorruptFiles=False, ignoreMissingFiles=False)
-        return reader.schema(self._stored_schema).parquet(*folders)
+        return reader.schema(self._stored_schema).parquet(hadoop.literal(folder))
 
-    def _folders(self, number: int) -> list[str]:
-        base = self._snapshot_before(number)
-        snapshot = [self._folder(_SNAPSHOT, base)] if base else []
-        return snapshot + [self._folder(_CHANGES, later + 1) for later in range(base, number)]
+    def _empty(self) -> DataFrame:
+        return self.spark.range(0).limit(0).to(self._stored_schema)
 
-    def _snapshot_before(self, number: int) -> int:
-        return max((base for base in self._numbers(_SNAPSHOT) if base <= number), default=0)
+    @property
+    def _stored_schema(self) -> StructType:
+        hidden = schema_of(**dict.fromkeys(self.flags, BOOLEAN), part=LONG)
+        return StructType(self.schema.fields + hidden.fields)
 
-    def _numbers(self, kind: str) -> list[int]:
-        names = hadoop.child_names(self.spark, f"{self.location}/kind={kind}")
-        parts = (name.partition("=") for name in names)
-        return sorted(int(number) for label, _, number in parts if label == "revision")
 
-    def _folder(self, kind: str, number: int) -> str:
-        return f"{self.location}/kind={kind}/revision={number}"
+def in_parts(parts: Iterable[int]) -> Column:
+    """A filter that confines a read or a change to some partitions."""
+    return F.col(PART).isin(list(parts))
 
 
-@dataclass(frozen=True)
-class Revision:
-    """One finished write. Its reports read what was stored and recompute nothing."""
-
-    table: Table
-    number: int
-
-    def changes(self) -> DataFrame:
-        """The rows that the write affected, each with its ``action``."""
-        return self._stored().select(*self.table.schema.names, ACTION)
-
-    def counts(self) -> Counter[str]:
-        """The number of affected rows per action."""
-        return Counter(dict(self._stored().groupBy(ACTION).count().collect()))
-
-    def labelled_rows(self) -> DataFrame:
-        """The whole table after the write, each row with the ``action`` that it underwent."""
-        stored = self._stored()
-        targets = stored.select(TARGET_ID, ACTION).toDF(ROW_ID, ACTION).dropna()
-        before = self.table._rows(self.number - 1).join(targets, ROW_ID, "left")
-        kept = before.fillna({ACTION: UNTOUCHED}).where(F.col(ACTION).isin(SKIPPED, UNTOUCHED))
-        written = self.changes().where(_ADDS_ROW)
-        return written.union(kept.select(*written.columns))
-
-    def _stored(self) -> DataFrame:
-        return self.table._scan([self.table._folder(_CHANGES, self.number)])
+def part_of_file(path: str) -> int:
+    """The partition that a data file lies in."""
+    return int(path.split("/")[-2].removeprefix(f"{PART}="))

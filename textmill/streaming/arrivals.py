@@ -1,55 +1,29 @@
-"""Extracting the text of uploads and stored files as they arrive."""
+"""Extracting the text of uploads and stored files as they arrive.
+
+Folders are watched by listing them on every trigger. Spark's file source would pass over empty
+files and names that start with ``_`` or ``.``, lose all direct files to one ``key=value``
+sub-folder, and keep every path that it ever saw in memory. Files must be moved in whole.
+"""
 
 from collections.abc import Callable
 from datetime import datetime, timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from textmill.functions.times import utc_now
 from textmill.models import Models
 from textmill.operators.intake import uploads_from_files
 from textmill.plans.backfill import RECORDINGS, Scope, backfill
-from textmill.plans.ingest import ingest
-from textmill.session import busy_tasks
-from textmill.sources.folder import BINARY_FILES, from_binary_files, spark_location
+from textmill.plans.ingest import ingest, upload_log
+from textmill.schemas import LONG, STRING, TIMESTAMP, schema_of
+from textmill.sources.folder import list_files
+from textmill.sources.scratch import stage, workspace
 from textmill.sources.store import DocumentStore
-from textmill.streaming.runner import start_batches
-
-FILES_PER_BATCH = 100_000
-LISTING_TASKS_SETTING = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
-
-
-def arriving_files(
-    spark: SparkSession, folder: str, files_per_batch: int = FILES_PER_BATCH
-) -> DataFrame:
-    """The files that appear in a folder, as a stream of listing rows. None is read.
-
-    Files must be moved in whole. Spark's file source passes over empty files, names that start
-    with ``_`` or ``.``, and a path that it has seen before. It lists the folder on one machine,
-    so give a drop of millions of files to the batch jobs, which list in parallel.
-    """
-    if spark.conf.get(LISTING_TASKS_SETTING, None) is None:
-        # Spark would otherwise start one task for each file of a batch, just to learn its size.
-        spark.conf.set(LISTING_TASKS_SETTING, busy_tasks(spark))
-    reader = spark.readStream.format("binaryFile").schema(BINARY_FILES)
-    # By default a file that keeps an old modification time would be ignored.
-    reader = reader.options(maxFileAge="36500d", maxFilesPerTrigger=files_per_batch)
-    listing = from_binary_files(reader.load(spark_location(folder))).drop("content")
-    # Spark sizes the tasks for reading the files, which makes far too many for naming them.
-    return listing.coalesce(busy_tasks(spark))
-
-
-def inbox_uploads(
-    spark: SparkSession, inbox: str, files_per_batch: int = FILES_PER_BATCH
-) -> DataFrame:
-    """The files that are dropped into an inbox folder, as a stream of uploads."""
-    return uploads_from_files(arriving_files(spark, inbox, files_per_batch))
+from textmill.streaming.runner import start_batches, ticks
 
-
-def stored_arrivals(store: DocumentStore, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
-    """The files that land in a store's own folder, as a stream for :func:`start_backfill`."""
-    return store.files(arriving_files(store.spark, store.folder, files_per_batch))
+SEEN_FILES = schema_of(volume_path=STRING, modified_at=TIMESTAMP, size_bytes=LONG)
 
 
 def start_ingest(
@@ -59,10 +33,32 @@ def start_ingest(
     checkpoint: str,
     interval: timedelta | None = None,
 ) -> StreamingQuery:
-    """Ingest a stream of uploads, from a table or from :func:`inbox_uploads`."""
+    """Ingest a stream of uploads."""
     return start_batches(uploads, lambda batch: ingest(batch, store, models), checkpoint, interval)
 
 
+def watch_inbox(
+    inbox: str,
+    store: DocumentStore,
+    models: Models,
+    checkpoint: str,
+    interval: timedelta | None = None,
+) -> StreamingQuery:
+    """Ingest the files of an inbox folder that the upload log has neither stored nor rejected."""
+
+    def handle(_: DataFrame) -> None:
+        log = upload_log(store)
+        with workspace(store.spark) as scratch:
+            uploads = uploads_from_files(list_files(store.spark, inbox, scratch))
+            with log.turn():
+                settled = log.read().where(F.isnull("store_error"))
+                new = stage(uploads.join(settled, "upload_id", "left_anti"), scratch)
+            if not new.isEmpty():
+                ingest(new, store, models)
+
+    return start_batches(ticks(store.spark), handle, checkpoint, interval)
+
+
 def start_backfill(
     files: DataFrame,
     store: DocumentStore,
@@ -79,3 +75,26 @@ def start_backfill(
         backfill(store, models, files=batch, scope=scope, now=clock())
 
     return start_batches(files, handle, checkpoint, interval)
+
+
+def watch_folder(
+    store: DocumentStore,
+    models: Models,
+    checkpoint: str,
+    interval: timedelta | None = None,
+    *,
+    scope: Scope = RECORDINGS,
+    clock: Callable[[], datetime] = utc_now,
+) -> StreamingQuery:
+    """Backfill each file that lands in the store's own folder, once."""
+    seen = store.table("seen_files", SEEN_FILES, store.by_time("modified_at"))
+
+    def handle(_: DataFrame) -> None:
+        with workspace(store.spark) as scratch:
+            new = store.files(scratch).join(seen.read(), SEEN_FILES.names, "left_anti")
+            new = stage(new, scratch)
+            if not new.isEmpty():
+                backfill(store, models, files=new, scope=scope, now=clock())
+                seen.append(new)
+
+    return start_batches(ticks(store.spark), handle, checkpoint, interval)

@@ -5,18 +5,18 @@ Run at most one of these streams per store: it alone must know which change a do
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from textmill import rules
-from textmill.operators.listing import dashboard
+from textmill.operators.listing import dashboard, tally
 from textmill.operators.lookups import is_valid_id
 from textmill.operators.updates import CHANGE_ORDER, apply_results, delete_documents, latest_changes
 from textmill.schemas import BOOLEAN, LONG, STATUS_CHANGES, STRING, TIMESTAMP, schema_of
 from textmill.sources.scratch import stage, workspace
 from textmill.sources.store import DocumentStore
-from textmill.sources.table import Table
+from textmill.sources.table import PART, Table, in_parts, part_of_file
 from textmill.streaming.runner import on_every_trigger, start_batches
 
 REFRESH_INTERVAL = timedelta(seconds=5)
@@ -38,12 +38,12 @@ LIVE_COUNTS = schema_of(
 
 def invalid_requests(store: DocumentStore) -> Table:
     """The table of streamed delete requests whose id was not accepted."""
-    return store.table("invalid_requests", INVALID_REQUESTS, "request_id")
+    return store.table("invalid_requests", INVALID_REQUESTS, store.by_hash("request_id"))
 
 
 def live_counts(store: DocumentStore) -> Table:
     """The table in which the dashboard's counts are published."""
-    return store.table("live_counts", LIVE_COUNTS, "scope")
+    return store.table("live_counts", LIVE_COUNTS)
 
 
 def start_table_changes(
@@ -62,7 +62,7 @@ def start_table_changes(
         requested, valid = batch.where(F.isnotnull("request_id")), is_valid_id(require_uuid)
         _apply_batch(store, batch.where(F.isnull("request_id")), requested.where(valid))
         invalid = requested.where(~valid).select(*INVALID_REQUESTS.names).distinct()
-        invalid_requests(store).upsert(invalid)
+        invalid_requests(store).upsert(invalid, "request_id")
 
     both = status_changes.unionByName(requests, allowMissingColumns=True)
     return start_batches(both, handle, checkpoint, interval)
@@ -78,47 +78,66 @@ def start_live_counts(
 ) -> StreamingQuery:
     """Apply streamed changes and publish :func:`live_counts` whenever the table has changed.
 
-    The table is looked at on every trigger, so what other jobs write is counted too.
+    The table's files are listed on every trigger, so what other jobs write is counted too. Counts
+    are kept per partition, and only a partition whose files changed is counted again.
     """
-    counted_revision = None
+    table = store.documents
+    counted_files: set[str] | None = None
+    counts: dict[int, Row] = {}
 
     def handle(batch: DataFrame) -> None:
-        nonlocal counted_revision
+        nonlocal counted_files, counts
         if not batch.isEmpty():
             _apply_batch(store, batch)
-        revision = store.documents.latest_revision()
-        if revision != counted_revision:
-            live_counts(store).upsert(dashboard(store.documents.read(), page_size))
-            counted_revision = revision
+        with table.turn():
+            files = table.files()
+            if files != counted_files:
+                changed = set(map(part_of_file, files ^ (counted_files or set())))
+                recounted = tally(table.read(PART, within=in_parts(changed)), PART)
+                counts = {part: row for part, row in counts.items() if part not in changed}
+                counts |= {row[PART]: row for row in recounted.collect()}
+                live_counts(store).upsert(_dashboard(table, counts, page_size), "scope")
+                counted_files = files
 
     return start_batches(on_every_trigger(status_changes), handle, checkpoint, interval)
 
 
+def _dashboard(table: Table, counts: dict[int, Row], page_size: int) -> DataFrame:
+    newest, rows_in_them = [], 0
+    for part in sorted(counts, reverse=True):
+        if rows_in_them < page_size:
+            newest.append(part)
+            rows_in_them += counts[part].total
+    sums = {name: sum(row[name] for row in counts.values()) for name in LIVE_COUNTS.names[1:-1]}
+    totals = table.spark.range(0, 1, 1, 1).select(
+        *(F.lit(value).cast("long").alias(name) for name, value in sums.items()),
+        F.lit(sums["processing"] > 0).alias("any_processing"),
+    )
+    return dashboard(table.read(within=in_parts(newest)), page_size, totals)
+
+
 def _apply_batch(store: DocumentStore, changes: DataFrame, gone: DataFrame | None = None) -> None:
     """Write a batch's changes, except those that are older than what a document already has.
 
     Each document's last applied change is kept in a table, not in stream state, which would have
     to hold the texts too. It is written second: after a stop in between, the batch applies again.
     """
-    applied = store.table("applied_changes", APPLIED_CHANGES, "document_id")
+    applied = store.table("applied_changes", APPLIED_CHANGES, store.by_hash("document_id"))
     turn = F.struct(*CHANGE_ORDER)
-    news = (
-        latest_changes(changes.select(*STATUS_CHANGES.names))
-        .join(applied.read().select("document_id", turn.alias("applied")), "document_id", "left")
-        .where(F.isnull("applied") | (turn > F.col("applied")))
-        .drop("applied")
-    )
-    if gone is not None:
-        gone = gone.select("document_id").distinct()
-        news = news.join(gone, "document_id", "left_anti")
     with workspace(store.spark) as scratch:
-        staged = stage(news, scratch)
+        latest = stage(latest_changes(changes.select(*STATUS_CHANGES.names)), scratch)
+        earlier = applied.read(within=in_parts(applied.parts_for(latest)))
+        news = latest.join(earlier.select("document_id", turn.alias("applied")), "document_id", "left")
+        news = news.where(F.isnull("applied") | (turn > F.col("applied")))
+        if gone is not None:
+            gone = gone.select("document_id").distinct()
+            news = news.join(gone, "document_id", "left_anti")
 
         def plan(docs: DataFrame) -> DataFrame:
-            updated = apply_results(docs, staged)
+            updated = apply_results(docs, news)
             if gone is None:
                 return updated
             return updated.unionByName(delete_documents(docs, gone), allowMissingColumns=True)
 
         store.documents.apply(plan)
-        applied.upsert(staged)
+        applied.upsert(news, "document_id")

@@ -44,12 +44,12 @@ FAILURE_RATES = schema_of(
 
 def upload_windows(store: DocumentStore) -> Table:
     """The table of hourly upload figures."""
-    return store.table("upload_windows", UPLOAD_WINDOWS, "window_start")
+    return store.table("upload_windows", UPLOAD_WINDOWS, store.by_time("window_start"))
 
 
 def failure_rates(store: DocumentStore) -> Table:
     """The table of failure figures per sliding hour."""
-    return store.table("failure_rates", FAILURE_RATES, "window_start")
+    return store.table("failure_rates", FAILURE_RATES, store.by_time("window_start"))
 
 
 def start_upload_windows(
@@ -74,7 +74,8 @@ def start_upload_windows(
         )
         .withColumn("window_start", F.col("window.start"))
     )
-    return start_batches(figures, upload_windows(store).upsert, checkpoint, interval)
+    publish = partial(upload_windows(store).upsert, key="window_start")
+    return start_batches(figures, publish, checkpoint, interval)
 
 
 def start_failure_rates(
@@ -116,7 +117,8 @@ def start_failure_rates(
         .withColumn("failure_share", F.col("failures") / F.col("outcomes"))
         .withColumn("window_start", F.col("window.start"))
     )
-    return start_batches(figures, failure_rates(store).upsert, checkpoint, interval)
+    publish = partial(failure_rates(store).upsert, key="window_start")
+    return start_batches(figures, publish, checkpoint, interval)
 
 
 def _once_per(

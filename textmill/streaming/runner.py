@@ -1,14 +1,15 @@
 """Starting a stream whose batches go to a function."""
 
 import threading
-from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from collections.abc import Callable
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from textmill.session import busy_tasks
+from textmill.session import busy_tasks, using_settings
+from textmill.sources.media_column import ONE_ROW_AT_A_TIME
+from textmill.sources.per_file import CONTENT
 
 # State goes to disk and is checkpointed by its changes, so it may outgrow the executors' memory.
 STATE_DEFAULTS = {
@@ -34,26 +35,25 @@ def start_batches(
     else:
         milliseconds = interval // timedelta(milliseconds=1)
         writer = writer.trigger(processingTime=f"{milliseconds} milliseconds")
-    with _one_start_at_a_time, _state_defaults(stream.sparkSession):
+    # A query copies the session's settings when it starts, so they need not stay changed.
+    with _one_start_at_a_time, using_settings(stream.sparkSession, _defaults_for(stream)):
         return writer.foreachBatch(lambda batch, _: handle(batch)).start()
 
 
+def ticks(spark: SparkSession) -> DataFrame:
+    """A stream without rows that runs a batch on every trigger."""
+    reader = spark.readStream.format("rate-micro-batch")
+    return reader.options(rowsPerBatch=1, numPartitions=1).load().where("value < 0")
+
+
 def on_every_trigger(stream: DataFrame) -> DataFrame:
     """The same rows, but every trigger runs a batch, if need be an empty one."""
-    reader = stream.sparkSession.readStream.format("rate-micro-batch")
-    ticks = reader.options(rowsPerBatch=1, numPartitions=1).load()
-    return stream.unionByName(ticks.where("value < 0").select(), allowMissingColumns=True)
+    return stream.unionByName(ticks(stream.sparkSession).select(), allowMissingColumns=True)
 
 
-@contextmanager
-def _state_defaults(spark: SparkSession) -> Iterator[None]:
-    # A query copies the session's settings when it starts, so they need not stay changed.
-    defaults = {**STATE_DEFAULTS, "spark.sql.shuffle.partitions": busy_tasks(spark)}
-    unset = [name for name in defaults if spark.conf.get(name, None) is None]
-    for name in unset:
-        spark.conf.set(name, defaults[name])
-    try:
-        yield
-    finally:
-        for name in unset:
-            spark.conf.unset(name)
+def _defaults_for(stream: DataFrame) -> dict[str, str]:
+    spark = stream.sparkSession
+    defaults = {**STATE_DEFAULTS, "spark.sql.shuffle.partitions": str(busy_tasks(spark))}
+    if (CONTENT, "binary") in stream.dtypes:
+        defaults |= ONE_ROW_AT_A_TIME
+    return {name: value for name, value in defaults.items() if spark.conf.get(name, None) is None}

@@ -2,7 +2,8 @@
 
 A stream-stream join would need a watermark and would drop what arrives behind it. Here a table of
 outcomes holds each run's earliest end so far, and a late event can still correct it. Events that
-come before their run wait in a second table.
+come before their run wait in a second table. Both are partitioned by run id, and a batch reads only
+the partitions of its own runs. A trigger without rows reads only a third, small table of open runs.
 """
 
 from collections.abc import Callable
@@ -17,10 +18,11 @@ from textmill.functions.status import has_status
 from textmill.functions.times import utc_now
 from textmill.operators.keyed import lookup
 from textmill.operators.runs import resolve_outcomes, terminal_events
+from textmill.operators.updates import exchange_rows
 from textmill.schemas import LONG, PARSE_RUNS, RUN_EVENTS, STRING, TIMESTAMP, schema_of
 from textmill.sources.scratch import stage, workspace
 from textmill.sources.store import DocumentStore
-from textmill.sources.table import ROW_ID, Table
+from textmill.sources.table import PLACE, Table, in_parts
 from textmill.streaming.runner import on_every_trigger, start_batches
 
 RUN_OUTCOMES = schema_of(
@@ -37,12 +39,17 @@ RUN_OUTCOMES = schema_of(
 
 def run_outcomes(store: DocumentStore) -> Table:
     """The table with one row per run, and the event that decided it."""
-    return store.table("run_outcomes", RUN_OUTCOMES, "run_id")
+    return store.table("run_outcomes", RUN_OUTCOMES, store.by_hash("run_id"))
 
 
 def early_events(store: DocumentStore) -> Table:
     """The table of terminal events whose run has not been seen yet."""
-    return store.table("early_events", RUN_EVENTS, "event_id")
+    return store.table("early_events", RUN_EVENTS, store.by_hash("run_id"))
+
+
+def open_runs(store: DocumentStore) -> Table:
+    """The table of the runs that have neither ended nor timed out."""
+    return store.table("open_runs", PARSE_RUNS)
 
 
 def start_run_outcomes(
@@ -54,54 +61,67 @@ def start_run_outcomes(
     *,
     clock: Callable[[], datetime] = utc_now,
     deadline: timedelta = rules.PARSE_DEADLINE,
+    on_outcomes: Callable[[DataFrame, str], None] | None = None,
 ) -> StreamingQuery:
-    """Keep :func:`run_outcomes` current. Runs time out by the clock, even while nothing arrives."""
-    outcomes, waiting = run_outcomes(store), early_events(store)
+    """Keep :func:`run_outcomes` current. Runs time out by the clock, even while nothing arrives.
+
+    ``on_outcomes`` gets the outcomes of each batch's runs and a workspace; it must be idempotent.
+    """
+    outcomes, waiting, still_open = run_outcomes(store), early_events(store), open_runs(store)
 
     def handle(batch: DataFrame) -> None:
         now = clock()
         with workspace(store.spark) as scratch:
-            arrived = stage(batch, scratch)
-            if arrived.isEmpty() and _overdue(outcomes.read(), now, deadline).isEmpty():
+            overdue = still_open.read().where(F.col("submitted_at") <= now - deadline)
+            arrived = stage(batch.unionByName(overdue, allowMissingColumns=True), scratch)
+            if not (parts := outcomes.parts_for(arrived)):
                 return
-            new_runs = arrived.where(F.isnull("event_id")).select(*PARSE_RUNS.names).distinct()
+            within, touched = in_parts(parts), arrived.select("run_id").distinct()
+            runs = arrived.where(F.isnull("event_id")).select(*PARSE_RUNS.names).distinct()
             ends = arrived.where(F.isnotnull("event_id")).select(*RUN_EVENTS.names)
-            all_ends = ends.unionByName(waiting.read())
-            outcomes.apply(lambda known: _revise(known, new_runs, all_ends, now, deadline))
-            waiting.apply(lambda held: _hold_unclaimed(held, ends, outcomes.read()))
+            all_ends = ends.unionByName(waiting.read(within=within))
+            outcomes.apply(lambda known: _revise(known, touched, runs, all_ends, now, deadline), within)
+
+            revised = outcomes.read(within=within).join(touched, "run_id", "left_semi")
+            waiting.apply(lambda held: _hold_unclaimed(held, ends, revised.select("run_id")), within)
+            if on_outcomes is not None:
+                on_outcomes(revised, scratch)
+            # This comes last, so that after a stop the overdue runs are taken up again.
+            still_open.apply(lambda listed: _keep_open(listed, revised))
 
     both = runs.unionByName(terminal_events(events), allowMissingColumns=True)
     return start_batches(on_every_trigger(both), handle, checkpoint, interval)
 
 
-def _overdue(outcomes: DataFrame, now: datetime, deadline: timedelta) -> DataFrame:
-    return outcomes.where(has_status(rules.PROCESSING) & (F.col("submitted_at") <= now - deadline))
-
-
 def _revise(
-    known: DataFrame, new_runs: DataFrame, ends: DataFrame, now: datetime, deadline: timedelta
+    known: DataFrame,
+    touched: DataFrame,
+    runs: DataFrame,
+    ends: DataFrame,
+    now: datetime,
+    deadline: timedelta,
 ) -> DataFrame:
     decision = F.struct("decided_at", "event_id")
-    held = known.select(*PARSE_RUNS.names, ROW_ID, decision.alias("held"))
-    touched = ends.select("run_id").union(_overdue(known, now, deadline).select("run_id"))
-    runs = held.join(touched.distinct(), "run_id", "left_semi").unionByName(
-        new_runs.join(known, "run_id", "left_anti"), allowMissingColumns=True
+    held = known.select(*PARSE_RUNS.names, PLACE, decision.alias("held"))
+    runs = held.join(touched, "run_id", "left_semi").unionByName(
+        runs.join(known, "run_id", "left_anti"), allowMissingColumns=True
     )
     newly_decided = F.isnull("held.decided_at") & F.isnotnull("decided_at")
     earlier_end = F.isnotnull("event_id") & (F.isnull("held.event_id") | (decision < F.col("held")))
     return (
         resolve_outcomes(runs, ends, now, deadline)
-        .where(F.isnull(ROW_ID) | newly_decided | earlier_end)
-        .withColumn(rules.ACTION, F.nvl2(ROW_ID, F.lit(rules.UPDATED), F.lit(rules.INSERTED)))
+        .where(F.isnull(PLACE) | newly_decided | earlier_end)
+        .withColumn(rules.ACTION, F.nvl2(PLACE, F.lit(rules.UPDATED), F.lit(rules.INSERTED)))
     )
 
 
-def _hold_unclaimed(held: DataFrame, ends: DataFrame, outcomes: DataFrame) -> DataFrame:
-    asked = ends.select("run_id").union(held.select("run_id")).distinct()
-    claimed = outcomes.select("run_id").join(asked, "run_id", "left_semi")
-    released = lookup(held.drop("content"), claimed, "run_id", "left_semi")
+def _hold_unclaimed(held: DataFrame, ends: DataFrame, claimed: DataFrame) -> DataFrame:
     unclaimed = lookup(ends, claimed, "run_id", "left_anti").distinct()
-    added = unclaimed.join(held, "event_id", "left_anti")
-    return added.withColumn(rules.ACTION, F.lit(rules.INSERTED)).unionByName(
-        released.withColumn(rules.ACTION, F.lit(rules.DELETED)), allowMissingColumns=True
-    )
+    released = lookup(held.drop("content"), claimed, "run_id", "left_semi")
+    return exchange_rows(released, unclaimed.join(held, "event_id", "left_anti"))
+
+
+def _keep_open(listed: DataFrame, revised: DataFrame) -> DataFrame:
+    is_open = has_status(rules.PROCESSING)
+    closed = listed.join(revised.where(~is_open), "run_id", "left_semi")
+    return exchange_rows(closed, revised.where(is_open).join(listed, "run_id", "left_anti"))
