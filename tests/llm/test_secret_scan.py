@@ -67,6 +67,11 @@ def test_keys_are_confirmed_in_each_encoding(kind):
     assert confirmed(b64(KEYS[kind][:-3])) == []
 
 
+def test_each_key_of_a_list_is_confirmed():
+    lines = [NOISE.hex().upper(), *(key.hex().upper() for key in KEYS.values())]
+    assert confirmed("\n".join(lines)) == list(zip(KEYS, lines[1:]))
+
+
 def test_tokens_need_an_algorithm_and_a_signature_of_its_length():
     assert confirmed(f"see a.very-long-host-name.{SIGNED}.") == [("signed_token", SIGNED)]
     for header in ('{"alg":"HS512"}', '{"alg":["HS256"]}', '["alg","HS256"]', "alg is HS256 here"):

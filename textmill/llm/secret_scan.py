@@ -34,6 +34,7 @@ LONG_HEX = re.compile("[0-9a-f]{24,}")
 LINE_BREAK = r"[ \t]*+\r?\n[ \t]*+"
 BASE64 = re.compile(rf"[\w+/][\w+/-]{{39,}}+(?:{LINE_BREAK}[\w+/][\w+/-]*+)*+=*", re.ASCII)
 HEX = re.compile(rf"[0-9A-Fa-f]{{32,}}+(?:{LINE_BREAK}[0-9A-Fa-f]++)*+")
+UNBROKEN = re.compile(r"\S+")
 DOTTED = re.compile(r"(?<![\w-])(?=([\w-]{16,}+)\.([\w-]++)\.([\w-]{40,}+))", re.ASCII)
 WORTH_A_LOOK = "|".join(
     [ASSIGNMENT.pattern, ACCESS_KEY.pattern, "[0-9A-Fa-f]{24}", "[A-Za-z0-9+/_-]{40}"]
@@ -86,7 +87,13 @@ def _confirmed(text: str) -> Iterator[Span]:
             yield Span("signed_token", match.start(), match.end(3))
     for pattern, bits in ((BASE64, 6), (HEX, 4)):
         for match in pattern.finditer(text):
-            yield from _confirmed_candidate(match, bits)
+            found = list(_confirmed_candidate(match, bits))
+            yield from found
+            # What looks like one wrapped value may be a list of values, one on each line.
+            if "\n" in match[0]:
+                rest = found[0].end if found else match.start()
+                for line in UNBROKEN.finditer(text, rest, match.end()):
+                    yield from _confirmed_candidate(line, bits)
 
 
 def _confirmed_candidate(match: re.Match, bits: int) -> Iterator[Span]:
