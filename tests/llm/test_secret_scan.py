@@ -123,3 +123,11 @@ def test_spans_count_code_points_and_overlaps_are_redacted_once(spark):
         2: "(*)",
         3: "*",
     }
+
+
+def test_a_batch_of_several_slices_keeps_each_secret_with_its_text(spark):
+    filler = "é " * 200_000
+    docs = frame(spark, [(n, f"{n} secret=made-up-{n} {filler}") for n in range(12)], partitions=1)
+    assert dict(redact_secrets(docs, "*").select("doc_id", "text").collect()) == {
+        n: f"{n} * {filler}" for n in range(12)
+    }

@@ -124,7 +124,8 @@ def _redacted(text: str, placeholder: str) -> str:
 
 def _suspects(texts: pa.Array) -> list[str | None]:
     """The texts, with null for each in which one linear-time scan rules out every pattern."""
-    return pc.if_else(pc.match_substring_regex(texts, WORTH_A_LOOK), texts, None).to_pylist()
+    flags = pc.match_substring_regex(texts, WORTH_A_LOOK).to_pylist()
+    return [text.as_py() if is_suspect else None for text, is_suspect in zip(texts, flags)]
 
 
 def _valid_text() -> Column:
