@@ -1,9 +1,9 @@
 """A quality classifier: a small convolutional network over the bytes of whole texts.
 
-A text is covered by overlapping chunks. Each byte is embedded together with one flag, which says
-whether the eight bytes from there on have occurred before in the chunk; filters are too narrow to
-see that themselves. Each filter is max-pooled over a chunk, and the maximum and the mean of the
-chunks go through a logistic unit.
+A text is covered by overlapping chunks. To each byte's embedding one is added that says whether the
+eight bytes from there on occurred in the chunk shortly before, long before or not at all; filters
+are too narrow to see that themselves. Each filter is max-pooled over a chunk, and the maximum and the
+mean of the chunks go through a logistic unit.
 """
 
 from dataclasses import dataclass
@@ -20,7 +20,9 @@ from textmill.llm.training import Adam, draw, sigmoid, with_texts
 
 CHUNK, STRIDE = 256, 224
 WIDTH, DEPTH, FILTERS = 6, 4, 24
-REPEATED, PADDING = 256, 512
+NEAR_BYTES = 24
+# A symbol is a byte plus one of these.
+KINDS = NEW, SEEN_NEAR, SEEN_FAR, PADDING = 0, 256, 512, 768
 CHUNKS_AT_ONCE = 32
 
 
@@ -69,7 +71,8 @@ class Chunks(NamedTuple):
         keys = np.sort((grams * MULTIPLIER >> np.uint64(40)).astype(np.uint32) << 8 | columns)
         row, rank = np.nonzero(keys[:, 1:] ^ keys[:, :-1] < CHUNK)
         symbols = rows[:, :CHUNK].astype(np.intp)
-        symbols[row, keys[row, rank + 1] % CHUNK] += REPEATED
+        is_near = keys[row, rank + 1] - keys[row, rank] <= NEAR_BYTES
+        symbols[row, keys[row, rank + 1] % CHUNK] += np.where(is_near, SEEN_NEAR, SEEN_FAR)
         symbols[beyond] = PADDING
         return symbols
 
@@ -77,7 +80,8 @@ class Chunks(NamedTuple):
 class ByteNetwork(NamedTuple):
     """The parameters of the network."""
 
-    embedding: np.ndarray
+    of_byte: np.ndarray
+    of_kind: np.ndarray
     filters: np.ndarray
     thresholds: np.ndarray
     weights: np.ndarray
@@ -86,9 +90,14 @@ class ByteNetwork(NamedTuple):
     @classmethod
     def untrained(cls, random: np.random.Generator, odds: float) -> "ByteNetwork":
         """A network with random filters that gives every text the same ``odds``."""
-        embedding = random.standard_normal((PADDING + 1, DEPTH), np.float32) / 4
+        embeddings = [random.standard_normal((n, DEPTH), np.float32) / 8 for n in (256, len(KINDS))]
         filters = random.standard_normal((FILTERS, WIDTH * DEPTH), np.float32) / WIDTH
-        return cls(embedding, filters, np.zeros(FILTERS), np.zeros((2, FILTERS)), np.log([odds]))
+        return cls(*embeddings, filters, np.zeros(FILTERS), np.zeros((2, FILTERS)), np.log([odds]))
+
+    @property
+    def embedding(self) -> np.ndarray:
+        """The vector of each symbol."""
+        return (self.of_kind[:, None] + self.of_byte).reshape(-1, DEPTH)
 
     def score(self, docs: DataFrame, name: str = "score") -> DataFrame:
         """Add the probability of label 1. A null or empty text is a chunk of padding."""
@@ -118,8 +127,11 @@ class ByteNetwork(NamedTuple):
         by_peak = is_peak * self.weights[0] + chunks.share_of_text * self.weights[1]
         by_peak *= by_logit[chunks.text, None] * (active > 0)
         by_input = (by_peak[:, :, None] * self.filters).reshape(-1, DEPTH)
+        by_symbol = [np.bincount(winners.ravel(), part, 256 * len(KINDS)) for part in by_input.T]
+        by_symbol = np.stack(by_symbol, axis=1).reshape(len(KINDS), 256, DEPTH)
         return [
-            np.stack([np.bincount(winners.ravel(), part, PADDING + 1) for part in by_input.T], axis=1),
+            by_symbol.sum(axis=0),
+            by_symbol.sum(axis=1),
             np.einsum("cf,cfk->fk", by_peak, inputs),
             -by_peak.sum(axis=0),
             np.einsum("t,ptf->pf", by_logit, pooled),
