@@ -16,7 +16,8 @@ ELEMENT_SEPARATOR = "\n\n"
 # Spark's parsers stop after the first value and ignore the rest. So a reply is parsed as the head of
 # a pair whose second entry has to turn out to be this mark, which no reply can know.
 _END_MARK = token_hex(8)
-_PAIR = "pair array<struct<document: struct<elements: array<string>>, predictions: array<string>, end: string>>"
+_PAIR = """pair array<struct<
+    document: struct<elements: array<string>>, predictions: array<string>, end: string>>"""
 _STRICT_AND_UNLIMITED = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",

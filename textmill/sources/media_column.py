@@ -28,7 +28,8 @@ def read_media(spark: SparkSession, location: str, schema: StructType) -> DataFr
     # A scan takes its settings from the session that made it, in whichever session it then runs.
     careful = spark.newSession()
     for name, value in (spark.conf.getAll | ONE_ROW_AT_A_TIME).items() - careful.conf.getAll.items():
-        careful.conf.set(name, value)
+        if spark.conf.isModifiable(name) or not name.startswith("spark."):
+            careful.conf.set(name, value)
     return spark.range(0).limit(0).to(schema).union(careful.read.schema(schema).parquet(location))
 
 
