@@ -121,11 +121,13 @@ class Segments:
         place = np.column_stack([content, facts[:, :START], facts[:, START] // MAX_REACH])
         firsts = run_starts(np.cumsum((place != np.roll(place, 1, axis=0)).any(axis=1)))
         last = np.maximum.reduceat(facts[:, START] + facts[:, REACH], firsts)
-        merged, content = self[rows[firsts]], content[firsts]
-        merged.facts[:, REACH] = last - merged.facts[:, START]
-        is_repeat = is_later_document(merged.facts[:, DOC_ID], run_starts(content))
-        alone = self[np.delete(np.arange(len(self)), rows)]
-        return Segments.join([alone, merged[~is_repeat]]), merged.facts[is_repeat]
+        merged, leaders = facts[firsts], rows[firsts]
+        merged[:, REACH] = last - merged[:, START]
+        is_repeat = is_later_document(merged[:, DOC_ID], run_starts(content[firsts]))
+        keep, updated = np.ones(len(self), bool), self.facts.copy()
+        keep[rows] = False
+        keep[leaders], updated[leaders] = ~is_repeat, merged
+        return Segments(self.window, updated, self.cells)[keep], merged[is_repeat]
 
     def with_partners(self) -> "Segments":
         """Leave out segments that cannot share a window with another document's.

@@ -13,7 +13,6 @@ frequent are spread by their whole content; the sample only steers, it decides n
 import zlib
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
-from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
@@ -41,11 +40,10 @@ from textmill.sources.scratch import settle, stage, workspace
 MIN_BYTES = 50
 BLOCK_SEGMENTS = 200_000
 SORTED_SEGMENTS = 2_000
-BUCKETS_PER_TASK = 4
 SAMPLED_PER_BUCKET = 400
 FREE_SHUFFLE_FILES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
-_BLOCKS = pa.schema({"bucket": pa.int64(), "facts": pa.binary(), "content": pa.binary()})
+_BLOCKS = pa.schema({"bucket": pa.int32(), "facts": pa.binary(), "content": pa.binary()})
 _RUNS = pa.list_(pa.struct({"start": pa.int64(), "end": pa.int64()}))
 _CUT = pa.struct({"removed": _RUNS, "kept": pa.binary()})
 
@@ -79,8 +77,8 @@ def repeated_spans(docs: DataFrame, min_bytes: int = MIN_BYTES) -> DataFrame:
     texts = docs.select(_key().alias(ROW_KEY), _bytes().alias("text")).select(f"{ROW_KEY}.*", "text")
     texts = texts.where(F.col("doc_id").isNotNull())
     buckets = Buckets.for_texts(texts, min_bytes)
-    blocks = texts.mapInArrow(buckets.send, "bucket long, facts binary, content binary")
-    dealt = blocks.repartition(buckets.count // BUCKETS_PER_TASK, "bucket").sortWithinPartitions("bucket")
+    blocks = texts.mapInArrow(buckets.send, "bucket int, facts binary, content binary")
+    dealt = blocks.repartitionById(buckets.count, "bucket")
     spans = dealt.mapInArrow(buckets.search, "doc_id long, text_hash long, start long, end long, reach long")
     with workspace(spark) as folder:
         with using_settings(spark, FREE_SHUFFLE_FILES):
@@ -102,8 +100,7 @@ class Buckets:
         """Enough buckets for the texts, and the anchors that would fill half of one alone."""
         n_bytes = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
         n_segments = 1 + 2 * n_bytes // (window - ANCHOR + 2)
-        least = BUCKETS_PER_TASK * shuffle_partitions(texts.sparkSession)
-        count = max(least, n_segments // BLOCK_SEGMENTS)
+        count = max(shuffle_partitions(texts.sparkSession), n_segments // BLOCK_SEGMENTS)
 
         def count_anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for block in _blocks(batches, window):
@@ -132,20 +129,19 @@ class Buckets:
                 yield pa.record_batch(list(map(list, zip(*rows))), schema=_BLOCKS)
 
     def search(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Turn the rows of :meth:`send`, sorted by bucket, into the spans that are repeats."""
-        rows = (row for batch in batches for row in zip(*batch.columns))
-        for _, bucket in groupby(rows, key=lambda row: row[0]):
-            parts, repeats = [], []
-            for _, facts, content in bucket:
-                if content.is_valid:
-                    parts.append(Segments.unpack(facts.as_py(), content.as_py(), self.window))
-                else:
-                    repeats.append(unpack_facts(facts.as_py()))
-            if parts:
-                parts = Segments.join(parts).with_partners()
-                repeats += map(_repeats_by_suffix_array, self._whole_routes(parts))
-            if repeats:
-                yield _spans(np.concatenate(repeats), self.window)
+        """Turn one bucket's rows from :meth:`send` into the spans that are repeats."""
+        parts, repeats = [], []
+        for _, facts, content in (row for batch in batches for row in zip(*batch.columns)):
+            if content.is_valid:
+                parts.append(Segments.unpack(facts.as_py(), content.as_py(), self.window))
+            else:
+                repeats.append(unpack_facts(facts.as_py()))
+        if parts:
+            segments = Segments.join(parts)
+            parts.clear()
+            repeats += map(_repeats_by_suffix_array, self._whole_routes(segments.with_partners()))
+        if repeats:
+            yield _spans(np.concatenate(repeats), self.window)
 
     def _prepared(self, batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[Segments, np.ndarray]]:
         for block in _blocks(batches, self.window):
