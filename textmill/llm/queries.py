@@ -1,7 +1,8 @@
 """The operators applied to a folder of tables, each as a function of ``(spark, data_dir)``.
 
 The folder holds ``documents``, ``labels``, ``benchmark`` and ``pages`` as ``<name>.parquet``.
-Tokenizer files are taken from the folder that ``TOKENIZER_DIR`` names.
+Tokenizer files are taken from the folder that ``TOKENIZER_DIR`` names. Where DuckDB SQL can state a
+result, it follows the query as a ``*_SQL`` constant, and the tests compare the two.
 """
 
 import os
@@ -79,6 +80,34 @@ def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+CONTAMINATION_SQL = r"""
+WITH split AS (
+    SELECT *, regexp_extract_all(
+        translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
+        '[^\x00-\x2F\x3A-\x60\x7B-\x7F]+') AS words, least(13, len(words)) AS size
+    FROM (SELECT doc_id, text, false AS is_item FROM documents
+          UNION ALL BY NAME SELECT item_id, text, true AS is_item FROM benchmark)),
+windows AS (
+    SELECT item_id, size, unnest([array_to_string(words[place:place + size - 1], ' ')
+                                  FOR place IN range(1, len(words) - size + 2)]) AS phrase
+    FROM split WHERE is_item AND size > 0),
+runs AS (
+    SELECT doc_id, size, place, string_agg(word, ' ') OVER (
+        PARTITION BY doc_id, size ORDER BY place ROWS BETWEEN 0 PRECEDING AND size - 1 FOLLOWING) AS phrase
+    FROM (SELECT *, unnest((SELECT list(DISTINCT size) FROM windows)) AS size
+          FROM (SELECT doc_id, unnest(words) AS word, generate_subscripts(words, 1) AS place
+                FROM split WHERE NOT is_item))),
+hits AS (
+    SELECT doc_id, item_id::VARCHAR AS item, unnest(range(place, place + size)) AS place
+    FROM runs JOIN windows USING (size, phrase))
+SELECT doc_id, n_words, count(DISTINCT place) AS n_hit, count(DISTINCT item) AS n_items,
+       sha256(coalesce(string_agg(DISTINCT item, ',' ORDER BY item), '')) AS items_sha256,
+       n_hit > 0 AND 20 * n_hit >= n_words AS contaminated
+FROM (SELECT doc_id, len(words) AS n_words FROM split WHERE NOT is_item) LEFT JOIN hits USING (doc_id)
+GROUP BY doc_id, n_words
+"""
+
+
 def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document, counts and a digest of the pattern matches, and every secret's span."""
 
@@ -136,6 +165,27 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+REPEATED_PASSAGES_SQL = """
+WITH texts AS (SELECT doc_id, hex(encode(coalesce(text, ''))) AS digits FROM documents),
+windows AS (
+    SELECT doc_id, unnest([substr(digits, 2 * place + 1, 100) FOR place IN range(strlen(digits) // 2)])
+           AS ahead, unnest(range(strlen(digits) // 2)) AS place
+    FROM texts),
+starts AS (
+    SELECT *, strlen(ahead) = 100 AND doc_id > min(doc_id) OVER (PARTITION BY ahead) AS repeats
+    FROM windows),
+bytes AS (
+    SELECT doc_id, place, left(ahead, 2) AS byte,
+           bool_or(repeats) OVER (text ROWS 49 PRECEDING) AS cut,
+           bool_or(repeats) OVER (text ROWS BETWEEN 50 PRECEDING AND 1 PRECEDING) AS after_cut
+    FROM starts WINDOW text AS (PARTITION BY doc_id ORDER BY place))
+SELECT doc_id, count(byte) AS n_bytes, count(*) FILTER (cut) AS n_removed,
+       count(*) FILTER (cut AND after_cut IS NOT TRUE) AS n_spans,
+       sha256(unhex(coalesce(string_agg(byte, '' ORDER BY place) FILTER (NOT cut), ''))) AS kept_sha256
+FROM (SELECT doc_id FROM documents) LEFT JOIN bytes USING (doc_id) GROUP BY doc_id
+"""
+
+
 def simhash_components(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document, its fingerprint and the smallest id among its near duplicates."""
     groups = near_duplicate_groups(table(spark, data_dir, "documents"))
