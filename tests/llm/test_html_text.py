@@ -67,6 +67,8 @@ def test_each_hosts_articles_come_out_whole_and_alone(spark):
     long = [words(n, 300) for n in range(400)]
     made += [made[0], (None, *page("tags", 3)), ("???", None, ""), (made[0][0], "", "")]
     made += [(made[0][0], "<article><p>" + "<p>".join(long), "\n\n".join(long))]
+    copies = (f"<article><p>Copy.</article><footer>{words(n, 9)}</footer>" for n in range(3))
+    made += [("http://copies.example", copy, "Copy.") for copy in copies]
     pages = spark.createDataFrame(made, "url string, html string, wrapper string")
     pages = pages.selectExpr("*", "1 AS text", "2 AS host")
     assert counted(extract_main_text(pages), "url", "html", "text") == Counter(made)

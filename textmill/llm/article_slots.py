@@ -47,7 +47,12 @@ class Slot(NamedTuple):
         return 2 * self.node.link_chars > self.node.chars
 
     def is_template(self) -> bool:
-        """Whether at least half of the host's pages have this very text, whatever their story."""
+        """Whether at least half of the host's pages have this very text, whatever their story.
+
+        A plain paragraph or heading of an ``article`` is never template.
+        """
+        if self.tags[-2:-1] == ("article",) and self.path[-1].label in PARAGRAPHS:
+            return False
         node = self.node
         return node.wording != VARIES and node.story == VARIES and 2 * node.seen >= self.path[0].seen
 
