@@ -130,7 +130,8 @@ def boilerplate_lines(docs: DataFrame, host: str = "source", limits: Limits = Li
             .where(F.col("with_line") > limits.line_share * F.col("of_host"))
         )
         frequent = broadcast_if_small(stage(frequent.select("host", "line_hash"), folder), 24)
-        removed = lines.join(frequent, ["host", "line_hash"], "left_semi").distinct()
+        # Without the hash nothing later relies on the join's shuffle, so a hot line can be split.
+        removed = lines.join(frequent, ["host", "line_hash"], "left_semi").drop("line_hash").distinct()
         per_text = removed.groupBy(F.struct("doc_id", "text_hash", "host").alias(ROW_KEY)).agg(
             F.sort_array(F.collect_list("line_number")).alias("line_numbers"),
             F.sum("n_chars").alias("n_chars"),
