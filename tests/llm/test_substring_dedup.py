@@ -2,18 +2,22 @@
 
 import re
 from collections import Counter
+from types import SimpleNamespace
 
 import numpy as np
 import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark import TaskContext
 
 from tests.llm.corpus import counted, frame, prose
+from textmill.llm import substring_dedup
 from textmill.llm.rows import FILTER_SLOTS
-from textmill.llm.segments import Segments
+from textmill.llm.segments import COUNT, DOC_ID, START, Segments, unpack_facts
 from textmill.llm.substring_dedup import Buckets, remove_repeats
 from textmill.llm.suffix_array import suffix_array
+from textmill.session import using_settings
 
 
 def expected(rows, size=50):
@@ -40,6 +44,12 @@ def test_odd_rows_match_the_dictionary(spark, rows):
     assert_right(spark, rows)
 
 
+def test_several_hops_give_the_same_result(spark, rows, monkeypatch):
+    monkeypatch.setattr(substring_dedup, "FAN_OUT", 3)
+    with using_settings(spark, {"spark.sql.shuffle.partitions": "11"}):
+        assert_right(spark, rows)
+
+
 @pytest.mark.parametrize("size", [13, 50, 51])
 def test_overlaps_periods_and_borderline_lengths(spark, size):
     text = prose(1, 3000).encode("ascii", "replace").decode()
@@ -57,13 +67,35 @@ def test_a_phrase_in_every_document_is_spread_and_still_exact(spark):
     assert_right(spark, rows)
 
 
-def test_a_passage_in_every_document_is_sent_once():
+def sent_for(batch, hot_anchors, monkeypatch):
+    monkeypatch.setattr(TaskContext, "get", lambda: SimpleNamespace(partitionId=lambda: 0))
+    return pa.Table.from_batches(Buckets(50, 8, [1], hot_anchors % FILTER_SLOTS).send(1, [batch]))
+
+
+@pytest.mark.parametrize("n_hot", [0, 5])
+def test_a_passage_in_every_document_is_sent_once(monkeypatch, n_hot):
     texts = [prose(1, 200).encode()] * 1000
     batch = pa.record_batch({"doc_id": range(1000), "text_hash": [0] * 1000, "text": texts})
-    anchors = next(Segments.cut(batch, 50)).anchors() % FILTER_SLOTS
-    for hot_slots in (anchors[:0], anchors[:5]):
-        sent = Buckets(50, 8, hot_slots).send([batch])
-        assert sum(rows.nbytes for rows in sent) < len(b"".join(texts)) / 50
+    sent = sent_for(batch, next(Segments.cut(batch, 50)).anchors()[:n_hot], monkeypatch)
+    assert sent["content"].nbytes < len(b"".join(texts)) / 100
+
+
+def test_a_repeated_task_sends_each_window_the_same_way(monkeypatch):
+    monkeypatch.setattr(substring_dedup, "BLOCK_SEGMENTS", 1000)
+    texts = [prose(n % 7, 200).encode() for n in range(150)]
+    batch = pa.record_batch({"doc_id": range(150), "text_hash": [0] * 150, "text": texts})
+    hot_anchors = next(Segments.cut(batch, 50)).anchors()[:5]
+
+    def ways(rows):
+        return {
+            (parcel["task"], facts[DOC_ID], facts[START] + step)
+            for parcel in sent_for(rows, hot_anchors, monkeypatch).to_pylist()
+            for kind in ("facts", "repeats")
+            for facts in unpack_facts(parcel[kind]).tolist()
+            for step in range(facts[COUNT])
+        }
+
+    assert ways(batch) == ways(batch[::-1])
 
 
 @settings(deadline=None)

@@ -30,10 +30,10 @@ def map_texts(
     return F.arrow_udf(over_slices, returns).asNondeterministic()(texts)
 
 
-def slices(batches: Iterable[pa.RecordBatch], name: str, limit: int) -> Iterator[pa.RecordBatch]:
-    """Cut batches into ones with at most ``limit`` bytes in column ``name``, or a single row."""
+def slices(batches: Iterable[pa.RecordBatch], limit: int, *names: str) -> Iterator[pa.RecordBatch]:
+    """Cut batches into ones with at most ``limit`` bytes in the named columns, or a single row."""
     for batch in filter(len, batches):
-        for first, end in spans_of(np.diff(flat_bytes(batch[name])[1]), limit):
+        for first, end in spans_of(sum(np.diff(flat_bytes(batch[name])[1]) for name in names), limit):
             yield batch[first:end]
 
 

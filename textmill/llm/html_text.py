@@ -48,7 +48,7 @@ def infer_wrappers(pages: DataFrame) -> DataFrame:
     """One row per ``host``, with the ``wrapper`` (JSON, of bounded size) of all its pages."""
     hosted = pages.select(host_of("url").alias("host"), _html().alias("html")).dropna()
     partial = hosted.mapInArrow(_align_pages, WRAPPERS)
-    for keys in (["host", F.pmod(F.xxhash64("wrapper"), F.lit(MERGE_SALTS))], ["host"]):
+    for keys in (["host", F.spark_partition_id() % MERGE_SALTS], ["host"]):
         gathered = partial.repartition(*keys).sortWithinPartitions("host", "wrapper")
         partial = gathered.mapInArrow(_align_wrappers, WRAPPERS)
     return partial

@@ -18,7 +18,7 @@ from textmill.llm.batches import MULTIPLIER, eight_bytes, flat_bytes, mix, range
 ANCHOR = 12
 STEP = 1 << 16
 MAX_REACH = 1 << 16
-DOC_ID, TEXT_HASH, START, FIRST, COUNT, REACH = range(6)
+FACTS = DOC_ID, TEXT_HASH, START, FIRST, COUNT, REACH, BUCKET = range(7)
 
 
 @dataclass(frozen=True)
@@ -26,8 +26,9 @@ class Segments:
     """Segments as rows of ``cells``, zero outside their bytes, with all anchors in one place.
 
     The columns of ``facts`` say for each: which text it is from (``DOC_ID``, ``TEXT_HASH``), where
-    it begins there (``START``) and in its row (``FIRST``), how many windows it has (``COUNT``), and
-    up to how many bytes later the text has further occurrences that it stands for (``REACH``).
+    it begins there (``START``) and in its row (``FIRST``), how many windows it has (``COUNT``), up to
+    how many bytes later the text has further occurrences that it stands for (``REACH``), and where it
+    is bound (``BUCKET``).
     """
 
     window: int
@@ -57,12 +58,18 @@ class Segments:
             starts = starts[anchors[starts] >= 0]
             text = np.searchsorted(offsets, low + starts, side="right") - 1
             first = starts - anchors[starts] + slack
-            facts = [ids[text], hashes[text], low + starts - offsets[text], first, counts, 0 * counts]
-            facts = np.stack(facts, axis=1)
+            facts = [ids[text], hashes[text], low + starts - offsets[text], first, counts]
+            facts = np.pad(np.stack(facts, axis=1), [(0, 0), (0, len(FACTS) - len(facts))])
             inside = _inside(facts, window)
             rows = sliding_window_view(np.pad(part, (slack, inside.shape[1])), inside.shape[1])
             yield cls(window, facts, rows[anchors[starts]] * inside)
 
+    @classmethod
+    def none(cls, window: int) -> "Segments":
+        """No segments."""
+        facts = np.empty((0, len(FACTS)), np.int64)
+        return cls(window, facts, _inside(facts, window).view(np.uint8))
+
     @classmethod
     def join(cls, parts: Sequence["Segments"]) -> "Segments":
         """All segments of some parts."""
@@ -161,7 +168,7 @@ def pack_facts(facts: np.ndarray) -> bytes:
 
 def unpack_facts(packed: bytes) -> np.ndarray:
     """The inverse of :func:`pack_facts`."""
-    planes = np.frombuffer(zstandard.decompress(packed), np.uint8).reshape(8 * (REACH + 1), -1)
+    planes = np.frombuffer(zstandard.decompress(packed), np.uint8).reshape(8 * len(FACTS), -1)
     return planes.T.copy().view(np.int64)
 
 

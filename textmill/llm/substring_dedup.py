@@ -8,21 +8,27 @@ bounded size, in such a way that equal strings meet, and each bucket sorts its o
 Two things keep buckets even. Equal segments are combined before the shuffle, so a passage in a third
 of all documents is sent once per block. And the windows of an anchor that a sample shows to be very
 frequent are spread by their whole content; the sample only steers, it decides nothing.
+
+Segments compress only in company, so no task sends to more than ``FAN_OUT`` others. Where there are
+more buckets than that, segments get there in several hops, as in a radix sort. A window's way
+depends only on its bytes and the task that read it, so a repeated task sends it the same way.
 """
 
-import zlib
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from textmill.llm.batches import offsets_of, ranges, run_starts, spans_of
+from textmill.llm.batches import offsets_of, ranges, run_starts, slices, spans_of
 from textmill.llm.rows import FILTER_SLOTS, ROW_KEY, spare_name, whole_text, with_facts
 from textmill.llm.segments import (
     ANCHOR,
+    BUCKET,
     COUNT,
     DOC_ID,
     REACH,
@@ -41,9 +47,12 @@ MIN_BYTES = 50
 BLOCK_SEGMENTS = 200_000
 SORTED_SEGMENTS = 2_000
 SAMPLED_PER_BUCKET = 400
+FAN_OUT = 512
+UNPACKED_AT_ONCE = 4 << 20
 FREE_SHUFFLE_FILES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
-_BLOCKS = pa.schema({"bucket": pa.int32(), "facts": pa.binary(), "content": pa.binary()})
+_PARCELS = "task int, facts binary, content binary, repeats binary"
+_PARCEL = pa.struct({"task": pa.int32()} | dict.fromkeys(["facts", "content", "repeats"], pa.binary()))
 _RUNS = pa.list_(pa.struct({"start": pa.int64(), "end": pa.int64()}))
 _CUT = pa.struct({"removed": _RUNS, "kept": pa.binary()})
 
@@ -77,8 +86,10 @@ def repeated_spans(docs: DataFrame, min_bytes: int = MIN_BYTES) -> DataFrame:
     texts = docs.select(_key().alias(ROW_KEY), _bytes().alias("text")).select(f"{ROW_KEY}.*", "text")
     texts = texts.where(F.col("doc_id").isNotNull())
     buckets = Buckets.for_texts(texts, min_bytes)
-    blocks = texts.mapInArrow(buckets.send, "bucket int, facts binary, content binary")
-    dealt = blocks.repartitionById(buckets.count, "bucket")
+    dealt = texts
+    for hop, spread in enumerate(buckets.spreads):
+        parcels = dealt.mapInArrow(partial(buckets.relay if hop else buckets.send, spread), _PARCELS)
+        dealt = parcels.repartitionById(buckets.count, "task")
     spans = dealt.mapInArrow(buckets.search, "doc_id long, text_hash long, start long, end long, reach long")
     with workspace(spark) as folder:
         with using_settings(spark, FREE_SHUFFLE_FILES):
@@ -89,10 +100,14 @@ def repeated_spans(docs: DataFrame, min_bytes: int = MIN_BYTES) -> DataFrame:
 
 @dataclass(frozen=True)
 class Buckets:
-    """Where segments go, and what tasks do before and after the shuffle."""
+    """Where segments go, and what tasks do before, between and after the shuffles.
+
+    After a hop a segment is in one of as many buckets around its own as ``spreads`` says; at last 1.
+    """
 
     window: int
     count: int
+    spreads: list[int]
     hot_slots: np.ndarray
 
     @classmethod
@@ -101,6 +116,9 @@ class Buckets:
         n_bytes = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
         n_segments = 1 + 2 * n_bytes // (window - ANCHOR + 2)
         count = max(shuffle_partitions(texts.sparkSession), n_segments // BLOCK_SEGMENTS)
+        spreads = [1]
+        while spreads[0] * FAN_OUT < count:
+            spreads.insert(0, spreads[0] * FAN_OUT)
 
         def count_anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for block in _blocks(batches, window):
@@ -111,47 +129,54 @@ class Buckets:
         counts = sample.mapInArrow(count_anchors, "anchor long, n long").groupBy("anchor").sum("n")
         hot = counts.where(F.col("sum(n)") > SAMPLED_PER_BUCKET / 2)
         slots = hot.select(F.col("anchor") % FILTER_SLOTS).distinct()
-        return cls(window, count, slots.toArrow().column(0).to_numpy())
-
-    def send(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Turn texts into a row per block and bucket. Known repeats travel without content."""
-        for segments, repeats in self._prepared(batches):
-            buckets = self._routes(segments) % self.count
-            order = np.argsort(buckets, kind="stable")
-            rows = []
-            for some in np.split(order, run_starts(buckets[order]))[1:]:
-                part = segments[some]
-                rows.append((buckets[some[0]], pack_facts(part.facts), part.pack_content()))
-            for first in range(0, len(repeats), SORTED_SEGMENTS):
-                facts = pack_facts(repeats[first : first + SORTED_SEGMENTS])
-                rows.append((zlib.crc32(facts) % self.count, facts, None))
-            if rows:
-                yield pa.record_batch(list(map(list, zip(*rows))), schema=_BLOCKS)
+        return cls(window, count, spreads, slots.toArrow().column(0).to_numpy())
+
+    def send(self, spread: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Turn texts into parcels of segments. Known repeats travel without their content."""
+        for segments in (part for block in _blocks(batches, self.window) for part in self._split_hot(block)):
+            segments.facts[:, BUCKET] = self._routes(segments) % self.count
+            yield self._parcels(*segments.combined(), spread)
+
+    def relay(self, spread: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Combine the parcels that one task receives, and send them on."""
+        for parcels in slices(batches, UNPACKED_AT_ONCE, "content", "repeats"):
+            segments, repeats = self._unpacked(parcels)
+            segments, more_repeats = segments.combined()
+            yield self._parcels(segments, np.concatenate([repeats, more_repeats]), spread)
 
     def search(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Turn one bucket's rows from :meth:`send` into the spans that are repeats."""
-        parts, repeats = [], []
-        for _, facts, content in (row for batch in batches for row in zip(*batch.columns)):
-            if content.is_valid:
-                parts.append(Segments.unpack(facts.as_py(), content.as_py(), self.window))
-            else:
-                repeats.append(unpack_facts(facts.as_py()))
-        if parts:
-            segments = Segments.join(parts)
-            parts.clear()
-            repeats += map(_repeats_by_suffix_array, self._whole_routes(segments.with_partners()))
-        if repeats:
-            yield _spans(np.concatenate(repeats), self.window)
-
-    def _prepared(self, batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[Segments, np.ndarray]]:
-        for block in _blocks(batches, self.window):
-            block, repeats = block.combined()
-            is_hot = self._is_hot(block.anchors())
-            hot, block = block[is_hot], block[~is_hot]
-            yield block, _joined(repeats)
-            for first, end in spans_of(hot.facts[:, COUNT], BLOCK_SEGMENTS):
-                singles, repeats = hot[first:end].single_windows().combined()
-                yield singles, _joined(repeats)
+        """Turn the parcels of one bucket into the spans that are repeats."""
+        parts = [Segments.none(self.window)]
+        for parcels in slices(batches, UNPACKED_AT_ONCE, "content", "repeats"):
+            segments, repeats = self._unpacked(parcels)
+            parts.append(segments)
+            yield _spans(repeats, self.window)
+        segments = Segments.join(parts).with_partners()
+        parts.clear()
+        for part in self._whole_routes(segments):
+            yield _spans(_repeats_by_suffix_array(part), self.window)
+
+    def _split_hot(self, block: Segments) -> Iterator[Segments]:
+        is_hot = self._is_hot(block.anchors())
+        hot = block[is_hot]
+        yield block[~is_hot] if len(hot) else block
+        for first, end in spans_of(hot.facts[:, COUNT], BLOCK_SEGMENTS):
+            yield hot[first:end].single_windows()
+
+    def _parcels(self, segments: Segments, repeats: np.ndarray, spread: int) -> pa.RecordBatch:
+        lowest = np.concatenate([segments.facts[:, BUCKET], repeats[:, BUCKET]]) // spread * spread
+        tasks = lowest + TaskContext.get().partitionId() % np.minimum(spread, self.count - lowest)
+        order, parcels = np.argsort(tasks, kind="stable"), []
+        for rows in np.split(order, run_starts(tasks[order]))[1:]:
+            is_known = rows >= len(segments)
+            part, known = segments[rows[~is_known]], repeats[rows[is_known] - len(segments)]
+            parcels.append((tasks[rows[0]], pack_facts(part.facts), part.pack_content(), pack_facts(known)))
+        return pa.RecordBatch.from_struct_array(pa.array(parcels, _PARCEL))
+
+    def _unpacked(self, parcels: pa.RecordBatch) -> tuple[Segments, np.ndarray]:
+        contents = zip(parcels["facts"], parcels["content"])
+        parts = [Segments.unpack(facts.as_py(), content.as_py(), self.window) for facts, content in contents]
+        return Segments.join(parts), np.concatenate(list(map(unpack_facts, parcels["repeats"].to_pylist())))
 
     def _is_hot(self, anchors: np.ndarray) -> np.ndarray:
         return np.isin(anchors % FILTER_SLOTS, self.hot_slots)
@@ -201,21 +226,7 @@ def _blocks(batches: Iterable[pa.RecordBatch], window: int) -> Iterator[Segments
         yield Segments.join(held)
 
 
-def _joined(facts: np.ndarray) -> np.ndarray:
-    """Merge runs of windows that follow one another in a text and stand for no others."""
-    facts = facts[np.lexsort(facts[:, [START, TEXT_HASH, DOC_ID]].T)]
-    before = np.roll(facts, 1, axis=0)
-    follows = (facts[:, :START] == before[:, :START]).all(axis=1)
-    follows &= facts[:, START] == before[:, START] + before[:, COUNT]
-    follows &= (facts[:, REACH] == 0) & (before[:, REACH] == 0)
-    firsts = np.flatnonzero(~follows)
-    joined = facts[firsts]
-    joined[:, COUNT] = np.add.reduceat(facts[:, COUNT], firsts)
-    return joined
-
-
 def _spans(facts: np.ndarray, window: int) -> pa.RecordBatch:
-    facts = _joined(facts)
     ends = facts[:, START] + facts[:, COUNT] + window - 1
     columns = [facts[:, DOC_ID], facts[:, TEXT_HASH], facts[:, START], ends, facts[:, REACH]]
     return pa.record_batch(columns, ["doc_id", "text_hash", "start", "end", "reach"])

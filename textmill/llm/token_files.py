@@ -77,7 +77,7 @@ def write_token_files(
 
     def number(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         shard, written = pa.scalar(TaskContext.get().partitionId(), pa.int32()), 0
-        for rows in slices(batches, "text", SLICE_BYTES):
+        for rows in slices(batches, SLICE_BYTES, "text"):
             ids = encode(rows["text"])
             sizes = ids.value_lengths().cast(pa.int64())
             starts = written + offsets_of(sizes.to_numpy())

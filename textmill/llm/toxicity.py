@@ -140,7 +140,7 @@ def _telling_features(sample: DataFrame, n_toxic: int, n_unlabelled: int, limit:
     """The features that toxic texts have most clearly more often than unlabelled ones."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches, "text", SLICE_BYTES // 2):
+        for batch in slices(batches, SLICE_BYTES // 2, "text"):
             rows, hashes = map(np.concatenate, zip(*_features(batch["text"])))
             coded = pa.array(hashes).dictionary_encode()
             rows, columns = _distinct_pairs(rows, coded.indices.to_numpy())
