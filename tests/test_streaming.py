@@ -5,9 +5,11 @@ from datetime import timedelta
 from pathlib import Path
 
 import pytest
+from pyspark.errors import StreamingQueryException
 
 from tests.awkward_export import awkward_tables, write_export
 from tests.support import (
+    BROKEN_MODELS,
     NOW,
     CountedModels,
     Feed,
@@ -278,11 +280,13 @@ def test_a_batch_of_uploads_leaves_older_partitions_alone(store, feeds, checkpoi
     assert bag(store.documents.read(), "parsed_content") == {("text",): 1, ("words",): 1}
 
 
-def test_every_file_of_an_inbox_is_read_once(spark, store, checkpoint, tmp_path):
+def test_every_file_of_an_inbox_is_read_once_despite_stops(spark, store, checkpoint, tmp_path):
     inbox, counted = str(tmp_path / "in box"), CountedModels(spark)
     first = {"a b%20c.mp3": b"one", "notes.txt": b"no", "year=2023/old.mp3": b"no", "nil.mp3": b""}
     for files in (first, {"é.pdf": b"two", "_a.mp3": b"3", ".b.mp3": b"4"}):
         write_folder(inbox, files)
+        with pytest.raises(StreamingQueryException, match="no weights"):
+            arrivals.watch_inbox(inbox, store, BROKEN_MODELS, checkpoint).awaitTermination()
         arrivals.watch_inbox(inbox, store, counted.models, checkpoint).awaitTermination()
     texts = by_key(store.documents.read(), "filename", "parsed_content")
     assert texts == {"a b%20c.mp3": "one", "nil.mp3": "", "é.pdf": "two", "_a.mp3": "3", ".b.mp3": "4"}

@@ -20,7 +20,7 @@ from textmill.schemas import DOCUMENT_COLUMNS, LONG, PARSE_RUNS, STRING, TIMESTA
 from textmill.sources.folder import write_files
 from textmill.sources.scratch import settle, stage, workspace
 from textmill.sources.store import DocumentStore
-from textmill.sources.table import PART, Table
+from textmill.sources.table import PART, Table, in_parts
 
 # A backfill stamps its rows with its start, which may lie before the upload of a file that it finds.
 BACKFILL_HEAD_START = timedelta(days=1)
@@ -133,8 +133,9 @@ def submit(
     with workspace(store.spark) as scratch:
         result, waiting, within = _register(uploads, store, max_bytes, scratch)
         documents = waiting.where(is_document & ~is_filled("parse_metadata"))
+        their_runs = in_parts(runs.parts_for(documents))
         answers = infer(
-            documents.join(runs.read(), "document_id", "left_anti"),
+            documents.join(runs.read(within=their_runs), "document_id", "left_anti"),
             service,
             folder=store.folder,
             arguments=("file_type", "upload_id"),
@@ -145,7 +146,7 @@ def submit(
         answers = stage(answers.withColumns(started), scratch)
         runs.append(answers.where(F.isnotnull("run_id")))
 
-        tagged = runs.read().join(documents, "document_id", "left_semi").select(
+        tagged = runs.read(within=their_runs).join(documents, "document_id", "left_semi").select(
             "document_id",
             F.lit(rules.PROCESSING).alias("parse_status"),
             F.lit("").alias("parsed_content"),

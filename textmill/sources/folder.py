@@ -62,10 +62,10 @@ def list_files(spark: SparkSession, folder: str, scratch: str | None = None) ->
     return entries.withColumn("location", F.concat(F.lit(f"{folder}/"), "filename"))
 
 
-def scan_files(spark: SparkSession, folder: str, pattern: str = "*") -> DataFrame:
+def scan_files(spark: SparkSession, folder: str, pattern: str = "*", scratch: str | None = None) -> DataFrame:
     """The rows of :func:`list_files` whose name matches a glob, each with its ``content``."""
     whole_name = rf"\A{fnmatch.translate(pattern)}\z"
-    files = spread(list_files(spark, folder).where(F.col("filename").rlike(whole_name)))
+    files = spread(list_files(spark, folder, scratch).where(F.col("filename").rlike(whole_name)))
     read = _within(folder, lambda location: (read_bytes(location),))
     return for_each_file(files, ["location"], schema_of(content=BINARY), read)
 

@@ -16,13 +16,14 @@ from textmill.functions.times import utc_now
 from textmill.models import Models
 from textmill.operators.intake import uploads_from_files
 from textmill.plans.backfill import RECORDINGS, Scope, backfill
-from textmill.plans.ingest import ingest, upload_log
+from textmill.plans.ingest import ingest
 from textmill.schemas import LONG, STRING, TIMESTAMP, schema_of
 from textmill.sources.folder import list_files
 from textmill.sources.scratch import stage, workspace
 from textmill.sources.store import DocumentStore
 from textmill.streaming.runner import start_batches, ticks
 
+SEEN_UPLOADS = schema_of(upload_id=LONG, received_at=TIMESTAMP)
 SEEN_FILES = schema_of(volume_path=STRING, modified_at=TIMESTAMP, size_bytes=LONG)
 
 
@@ -44,17 +45,16 @@ def watch_inbox(
     checkpoint: str,
     interval: timedelta | None = None,
 ) -> StreamingQuery:
-    """Ingest the files of an inbox folder that the upload log has neither stored nor rejected."""
+    """Ingest each file of an inbox folder once; one that could not be stored is tried again."""
+    seen = store.table("seen_uploads", SEEN_UPLOADS, store.by_time("received_at"))
 
     def handle(_: DataFrame) -> None:
-        log = upload_log(store)
         with workspace(store.spark) as scratch:
             uploads = uploads_from_files(list_files(store.spark, inbox, scratch))
-            with log.turn():
-                settled = log.read().where(F.isnull("store_error"))
-                new = stage(uploads.join(settled, "upload_id", "left_anti"), scratch)
+            with seen.turn():
+                new = stage(uploads.join(seen.read(), "upload_id", "left_anti"), scratch)
             if not new.isEmpty():
-                ingest(new, store, models)
+                seen.append(ingest(new, store, models).log.where(F.isnull("store_error")))
 
     return start_batches(ticks(store.spark), handle, checkpoint, interval)
 
