@@ -50,6 +50,8 @@ class Training:
     steps: int = 400
     rate: float = 0.2
     sparsity: float = 0.03
+    dropout: float = 0.3
+    seed: int = 0
 
 
 @dataclass(frozen=True)
@@ -127,11 +129,14 @@ def _fit(
     weights, bias = np.zeros(n_features), np.array([np.log(prior / (1 - prior))])
     optimiser = Adam([weights, bias])
     penalty = training.sparsity * prior / np.sqrt(is_toxic.sum())
+    random = np.random.default_rng(training.seed)
     for step in range(training.steps):
-        logits = np.bincount(rows, weights[columns], len(is_toxic)) + bias
-        gradient = risk_gradient(logits, is_toxic, prior)
-        gradients = [np.bincount(columns, gradient[rows], n_features) + penalty, gradient.sum()]
-        optimiser.step(gradients, training.rate * (1 - step / training.steps))
+        # Hiding features at random makes each insult tell by itself, not only in known company.
+        shown = random.random(n_features) >= training.dropout
+        logits = np.bincount(rows, (weights * shown)[columns], len(is_toxic)) + bias
+        by_logit = risk_gradient(logits, is_toxic, prior)
+        by_weight = np.bincount(columns, by_logit[rows], n_features) * shown + penalty
+        optimiser.step([by_weight, by_logit.sum()], training.rate * (1 - step / training.steps))
         np.maximum(weights, 0, out=weights)
     return weights, float(bias[0])
 
