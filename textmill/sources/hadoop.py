@@ -68,16 +68,19 @@ def write_text(spark: SparkSession, location: str, text: str) -> None:
 def own_folder(spark: SparkSession, parent: str, keep_if: str | None = None) -> Iterator[str]:
     """A new, uniquely named location that Spark's readers skip; removed on leaving the block.
 
-    If the block fails after it made an entry called ``keep_if`` there, the folder stays.
+    If the block fails after it made an entry called ``keep_if`` there, the folder stays. Otherwise
+    that entry goes first, so that it never vouches for a folder that is half removed.
     """
     location = f"{parent}/_staged-{uuid.uuid4().hex}"
+    system, folder = _resolve(spark, location)
+    mark = keep_if and _resolve(spark, f"{location}/{keep_if}")[1]
     try:
         yield location
-        keep_if = None
+        if keep_if:
+            system.delete(mark, True)
     finally:
-        if keep_if is None or not exists(spark, f"{location}/{keep_if}"):
-            system, path = _resolve(spark, location)
-            system.delete(path, True)
+        if not (keep_if and system.exists(mark)):
+            system.delete(folder, True)
 
 
 def publish(spark: SparkSession, staged: str, target: str) -> bool:

@@ -34,7 +34,8 @@ Overwrite = Callable[[DataFrameWriter, str], None]
 
 _PLACE = schema_of(part=LONG, file_name=STRING, row_index=LONG)
 _STAGING = "_staging"
-_READY = "_READY"
+_STATE = "_state"
+_READY = f"{_STATE}/ready"
 _turns: dict[str, AbstractContextManager] = {}
 _made_in_this_run: dict[str, set[str]] = {}
 
@@ -203,7 +204,8 @@ class Table:
                     overwrite = self.overwriter()
                     for staged in stopped:
                         self._install(staged, overwrite)
-                        overwrite(self._empty().write, staged)
+                        for finished in (f"{staged}/{_STATE}", staged):
+                            overwrite(self._empty().write, finished)
                     _made_in_this_run[self.location] = self._entries() - others
                 yield
             finally:
