@@ -8,6 +8,7 @@ from pyspark import cloudpickle
 
 import tests
 from textmill import get_session, open_store
+from textmill.sources.store import Partitioning
 
 cloudpickle.register_pickle_by_value(tests)
 
@@ -42,4 +43,5 @@ def data_root():
 @pytest.fixture
 def store(spark, tmp_path):
     """An empty store whose rows call its folder ``/vol``."""
-    return open_store(spark, str(tmp_path / "my store[1]"), mount="/vol")
+    root = str(tmp_path / "my store[1]")
+    return open_store(spark, root, mount="/vol", partitioning=Partitioning(buckets=4))

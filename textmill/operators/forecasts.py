@@ -17,7 +17,7 @@ from textmill.functions.paths import plain_path
 from textmill.functions.times import seconds_between
 from textmill.operators.keyed import lookup
 from textmill.operators.runs import with_ends
-from textmill.sources.scratch import settle, workspace
+from textmill.sources.scratch import settle, stage, workspace
 
 # Powers of two, from 64 KB to 16 MB, at which the effect of size may change its slope.
 SIZE_KNOTS = (16, 18, 20, 22, 24)
@@ -60,7 +60,7 @@ def fit_forecast(history: DataFrame, label: Column, family: str) -> Forecast:
         .agg(F.avg(label).alias("label"), F.count("*").alias("runs"))
     )
     with workspace(history.sparkSession) as scratch:
-        cells = settle(cells, scratch)
+        cells = stage(cells, scratch)
         runs, lowest, highest = cells.agg(F.sum("runs"), F.min("label"), F.max("label")).first()
         if lowest == highest:
             return Forecast(None, lowest or 0.0)
@@ -105,7 +105,7 @@ def forecast_failures(
 
 
 def _split(runs: DataFrame, label: Column, moment: datetime) -> tuple[DataFrame, DataFrame]:
-    examples = stage(runs.select("run_id", "submitted_at", "file_type", "size_class", label))
+    examples = settle(runs.select("run_id", "submitted_at", "file_type", "size_class", label))
     is_earlier = F.col("submitted_at") < moment
     return examples.where(is_earlier), examples.where(~is_earlier)
 
