@@ -24,6 +24,7 @@ from textmill.llm.token_files import Layout, with_checksums, write_token_files
 from textmill.llm.word_cache import TOKEN_LISTS, WordCache
 
 BITS = [" ", "  ", "\n", "\r", " ", "　", "\x1f", "the", "'s", "é", "▁", "<|endoftext|>", "1"]
+BITS += [",", ". a"]
 TEXTS = st.lists(st.lists(st.sampled_from(BITS) | st.text(max_size=3)).map("".join), min_size=1)
 
 

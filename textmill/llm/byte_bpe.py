@@ -19,6 +19,8 @@ JOINED_BYTES = 2048
 # The bytes with which white space beyond ASCII begins in UTF-8.
 WHITE_SPACE_LEADS = (0xC2, 0xE1, 0xE2, 0xE3)
 
+_IS_LETTER = np.array([bytes([byte]).isalpha() for byte in range(256)])
+
 
 def ended_ids(
     spark: SparkSession, tokenizer_file: str, end_id: int
@@ -39,7 +41,8 @@ class Encoder:
     """Gives the ids that the library gives for whole texts, but asks it once per distinct word.
 
     A plain byte-level tokenizer never merges across a space that is followed by something other
-    than white space, so texts are cut there. Any other tokenizer is handed whole texts.
+    than white space, nor from a letter into a comma or full stop, so texts are cut there. Any other
+    tokenizer is handed whole texts.
     """
 
     def __init__(self, definition: str):
@@ -63,7 +66,11 @@ class Encoder:
         if not self._cuts_at_spaces:
             return pa.array(self._ids(texts.to_pylist()), TOKEN_LISTS)
         data, offsets = flat_bytes(texts)
-        return self._cache.encode_texts(data, offsets, self._word_starts(data, offsets))
+        is_cut = self._word_starts(data, offsets)
+        is_mark = (data[1:-1] == ord(",")) | (data[1:-1] == ord("."))
+        before_marks = np.flatnonzero(is_mark & is_cut[2:])
+        is_cut[before_marks[_IS_LETTER[data[before_marks]]] + 1] = True
+        return self._cache.encode_texts(data, offsets, is_cut)
 
     def _word_starts(self, data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
         starts = data == 0x20

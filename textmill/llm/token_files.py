@@ -29,7 +29,7 @@ from textmill.session import shuffle_partitions
 TOKENS = "doc_id long, shard int, shard_start long, n_tokens long, ids array<int>"
 SHARDS = "shard int, first_token long, n_tokens long, n_documents long"
 MAX_SHARDS = 1 << 20
-SLICE_BYTES = 4 << 20
+SLICE_BYTES = 10 << 20
 
 
 @dataclass(frozen=True)
@@ -40,7 +40,7 @@ class Layout:
     row_group_bytes: int = 32 << 20
     page_bytes: int = 256 << 10
     page_rows: int = 256
-    compression: str = "zstd"
+    compression: str = "snappy"
 
     def options(self) -> dict[str, str | int | bool]:
         """The settings of Parquet's writer. Version 2 delta-packs columns without a dictionary."""
@@ -51,6 +51,8 @@ class Layout:
             "parquet.writer.version": "v2",
             "parquet.enable.dictionary": False,
             "parquet.enable.dictionary#ids.list.element": self.encoding == "dictionary",
+            "parquet.column.statistics.enabled#ids.list.element": False,
+            "parquet.size.statistics.enabled": False,
             "parquet.block.size": self.row_group_bytes,
             "parquet.page.size": self.page_bytes,
             "parquet.page.row.count.limit": self.page_rows,
@@ -85,14 +87,14 @@ def write_token_files(
             columns = [rows["doc_id"], pa.repeat(shard, len(rows)), starts[:-1], sizes, ids]
             yield pa.record_batch(columns, ["doc_id", "shard", "shard_start", "n_tokens", "ids"])
 
-    texts = docs.select(F.col("doc_id").cast("long"), F.make_valid_utf8(whole_text()).alias("text"))
+    texts = docs.select(F.col("doc_id").cast("long"), whole_text().alias("text"))
     order = ["doc_id", F.xxhash64("text")]
     # The last key spreads a row that is repeated very often over several files.
     dealt = texts.withColumn("origin", F.spark_partition_id()).repartitionByRange(
         min(shards or shuffle_partitions(spark), MAX_SHARDS), *order, "origin"
     )
-    encoded = dealt.sortWithinPartitions(*order).drop("origin").mapInArrow(number, TOKENS)
-    encoded.write.options(**layout.options()).parquet(f"{location}/tokens")
+    ordered = dealt.sortWithinPartitions(*order).select("doc_id", F.make_valid_utf8("text").alias("text"))
+    ordered.mapInArrow(number, TOKENS).write.options(**layout.options()).parquet(f"{location}/tokens")
 
     files = TokenFiles(spark, location)
     totals = files.tokens().groupBy("shard").agg(
