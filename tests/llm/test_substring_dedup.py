@@ -101,5 +101,5 @@ def test_a_repeated_task_sends_each_window_the_same_way(monkeypatch):
 @settings(deadline=None)
 @given(st.lists(st.sampled_from([b"a", b"b", b"a" * 20, b"abc" * 9]), min_size=1).map(b"".join))
 def test_suffixes_come_out_sorted(text):
-    order = suffix_array(np.frombuffer(text, np.uint8), depth=len(text))
+    order = suffix_array(np.frombuffer(text, np.uint8), len(text), np.ones(len(text), bool))
     assert order.tolist() == sorted(range(len(text)), key=lambda at: text[at:])

@@ -38,8 +38,9 @@ class Segments:
     def __len__(self) -> int:
         return len(self.facts)
 
-    def __getitem__(self, rows: np.ndarray | slice) -> "Segments":
-        return Segments(self.window, self.facts[rows], self.cells[rows])
+    def __getitem__(self, rows: np.ndarray) -> "Segments":
+        rows = np.flatnonzero(rows) if rows.dtype == bool else rows
+        return Segments(self.window, self.facts.take(rows, axis=0), self.cells.take(rows, axis=0))
 
     @classmethod
     def cut(cls, batch: pa.RecordBatch, window: int) -> Iterator["Segments"]:
@@ -91,7 +92,7 @@ class Segments:
 
     def pack_content(self) -> bytes:
         """:meth:`content`, compressed."""
-        return zstandard.compress(self.content(), 3)
+        return zstandard.compress(self.content(), 2)
 
     def hashes(self, low: int = 0, high: int | None = None) -> np.ndarray:
         """A hash of each row's cells from ``low`` to ``high``."""
@@ -163,7 +164,7 @@ def is_later_document(ids: np.ndarray, firsts: np.ndarray) -> np.ndarray:
 
 def pack_facts(facts: np.ndarray) -> bytes:
     """Compress facts byte plane by byte plane, most of which are constant."""
-    return zstandard.compress(facts.view(np.uint8).T.tobytes(), 1)
+    return zstandard.compress(facts.view(np.uint8).T.ravel(), 1)
 
 
 def unpack_facts(packed: bytes) -> np.ndarray:
@@ -190,7 +191,8 @@ def _anchor_of_each_window(data: np.ndarray, window: int) -> np.ndarray:
 def _inside(facts: np.ndarray, window: int) -> np.ndarray:
     width = -(-(2 * window - ANCHOR) // 8) * 8
     before = np.tri(width + 1, width, -1, bool)
-    return before[facts[:, FIRST] + facts[:, COUNT] + window - 1] ^ before[facts[:, FIRST]]
+    ends = facts[:, FIRST] + facts[:, COUNT] + window - 1
+    return before.take(ends, axis=0) ^ before.take(facts[:, FIRST], axis=0)
 
 
 def _rows_with_a_twin(keys: np.ndarray) -> np.ndarray:

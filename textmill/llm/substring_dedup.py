@@ -161,7 +161,7 @@ class Buckets:
         hot = block[is_hot]
         yield block[~is_hot] if len(hot) else block
         for first, end in spans_of(hot.facts[:, COUNT], BLOCK_SEGMENTS):
-            yield hot[first:end].single_windows()
+            yield hot[np.arange(first, end)].single_windows()
 
     def _parcels(self, segments: Segments, repeats: np.ndarray, spread: int) -> pa.RecordBatch:
         lowest = np.concatenate([segments.facts[:, BUCKET], repeats[:, BUCKET]]) // spread * spread

@@ -2,54 +2,64 @@
 
 import numpy as np
 
-from textmill.llm.batches import eight_bytes, offsets_of, run_starts, spans_of
+from textmill.llm.batches import eight_bytes, run_starts, spans_of
 
 GRAM = 8
 SUFFIXES_AT_ONCE = 1 << 14
+# What a key has left beside the number of a bucket among those sorted at once.
+POINTER_BITS = 49
 
 
-def suffix_array(data: np.ndarray, depth: int) -> np.ndarray:
-    """The starts of all suffixes of ``data``, ordered by at least their first ``depth`` bytes.
+def suffix_array(data: np.ndarray, depth: int, wanted: np.ndarray) -> np.ndarray:
+    """The ``wanted`` starts of suffixes of ``data``, ordered by at least their first ``depth`` bytes.
 
     Suffixes begin in buckets of equal first eight bytes, and each has a pointer that names its
     bucket by rank. A bucket whose members agree on ``offset`` bytes is sorted by the pointers of
-    the suffixes ``offset`` bytes later. Pointers are updated at once, so every later bucket, and
-    every deeper level, sorts on what is already known.
+    the suffixes ``offset``, ``2 * offset``, ... bytes later, as many as fit one key. Pointers are
+    updated at once, so every later bucket, and every deeper level, sorts on what is already known.
     """
     grams = eight_bytes(data, ">")[:-1].astype(np.uint64)
     order = np.argsort(grams)
-    pointers = np.zeros(len(data) + depth, np.int64)
+    pointers = np.zeros(len(data) + depth, np.int32)
+    bits = max(len(data).bit_length(), 1)
 
-    def split(ranks: np.ndarray, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Make each run of equal keys a bucket; return the ranks and sizes of the unfinished."""
-        firsts = run_starts(keys)
-        sizes = np.diff(firsts, append=len(keys))
-        pointers[order[ranks]] = np.repeat(ranks[firsts] + 1, sizes)
-        return ranks[np.repeat(sizes > 1, sizes)], sizes[sizes > 1]
+    def split(ranks: np.ndarray, suffixes: np.ndarray, keys: np.ndarray) -> np.ndarray:
+        """Make each run of equal keys a bucket; return the ranks in buckets of several suffixes."""
+        begins = np.ones(len(keys) + 1, bool)
+        begins[1:-1] = keys[1:] != keys[:-1]
+        pointers[suffixes] = np.maximum.accumulate((ranks + 1) * begins[:-1])
+        return ranks[~(begins[:-1] & begins[1:])]
 
-    def refine(ranks: np.ndarray, sizes: np.ndarray, offset: int) -> None:
-        if offset >= depth or not len(ranks):
+    def refine(ranks: np.ndarray, offset: int) -> None:
+        later = range(offset, depth, offset)[: POINTER_BITS // bits]
+        if not later:
             return
-        bounds, unfinished = offsets_of(sizes), []
+        if later[-1] + offset >= depth:
+            ranks = ranks[wanted.take(order.take(ranks))]
+        bounds = np.append(run_starts(pointers.take(order.take(ranks))), len(ranks))
+        sizes, unfinished = np.diff(bounds), [ranks[:0]]
         for first, end in spans_of(sizes, SUFFIXES_AT_ONCE):
             some = ranks[bounds[first] : bounds[end]]
-            suffixes = order[some]
-            keys = np.repeat(np.arange(end - first) << 32, sizes[first:end]) | pointers[suffixes + offset]
+            suffixes = order.take(some)
+            keys = np.repeat(np.arange(end - first), sizes[first:end])
+            for step in later:
+                keys <<= bits
+                keys |= pointers[step:].take(suffixes)
             by_key = np.argsort(keys, kind="stable")
-            order[some] = suffixes[by_key]
-            unfinished.append(split(some, keys[by_key]))
-        refine(*map(np.concatenate, zip(*unfinished)), 2 * offset)
+            order[some] = suffixes = suffixes.take(by_key)
+            unfinished.append(split(some, suffixes, keys.take(by_key)))
+        refine(np.concatenate(unfinished), later[-1] + offset)
 
-    refine(*split(np.arange(len(data)), grams[order]), GRAM)
-    return order
+    refine(split(np.arange(len(data)), order, grams.take(order)), GRAM)
+    return order[wanted.take(order)]
 
 
 def equal_strings(data: np.ndarray, wanted: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
     """The ``wanted`` starts in suffix order, and where each run with equal ``length`` bytes begins."""
-    order = suffix_array(data, length)
-    starts = order[wanted[order]]
-    eight = eight_bytes(data)
-    tied = np.arange(1, len(starts))
-    for offset in (length - GRAM, *range(0, length - GRAM, GRAM)):
-        tied = tied[eight[starts[tied] + offset] == eight[starts[tied - 1] + offset]]
-    return starts, np.delete(np.arange(len(starts)), tied)
+    starts = suffix_array(data, length, wanted)
+    eight = eight_bytes(data).copy()
+    begins = np.arange(len(starts)) == 0
+    for offset in (*range(0, length - GRAM, GRAM), length - GRAM):
+        grams = eight[offset:].take(starts)
+        begins[1:] |= grams[1:] != grams[:-1]
+    return starts, np.flatnonzero(begins)
