@@ -74,7 +74,8 @@ def drop_near_duplicates(
     key = spare_name()
     groups = near_duplicate_groups(docs, shingle_words, max_distance)
     firsts = groups.where("is_first").select(F.col(ROW_KEY).alias(key)).distinct()
-    single = docs.withColumn(key, row_key()).dropDuplicates([key])
+    # With keys of one type the join reuses the shuffle before it, and texts move only once.
+    single = docs.withColumn(key, row_key().cast(firsts.schema[key].dataType)).dropDuplicates([key])
     return single.join(firsts, key, "left_semi").drop(key)
 
 
