@@ -26,6 +26,13 @@ LAYOUTS = {
     "<div class=d>{body}<div class=e>Tell a friend!</div></div><div class=f>{comments}</div></div>"
     "<div class=g>{advert}</div>",
     "tables": "<table><tr><td class=l>{menu}<td class=m><h1>{title}</h1>{body}<td class=r>{advert}</table>",
+    "form": "<form id=page>{menu}<div class=c><h2>{title}</h2>{body}</div><div class=ad>{advert}</div></form>",
+    "box": "{menu}<h1>{title}</h1><div class=content-sidebar-wrap><div class=c>{body}</div>"
+    "<div class=sidebar><p>{advert}<p>{advert}</div></div>",
+    "teasers": "<div class=c><h1>{title}</h1>{body}</div>"
+    "<div class=more><article><h3><a href=/next>Next</a></h3><p>{advert}</p></article></div>",
+    "blog": "<div class=top><h1>Site</h1>{menu}</div><div class=post><h2>{title}</h2><div class=entry>{body}"
+    "<ins class=adsbygoogle>{advert}</ins></div><ol class=commentlist><li>{advert}</ol></div>",
 }
 
 
@@ -75,6 +82,14 @@ def test_each_hosts_articles_come_out_whole_and_alone(spark):
     assert extract_main_text(pages.limit(0)).collect() == []
 
 
+def test_a_sidebar_does_not_stand_in_for_a_missing_article(spark):
+    sidebar = "<div class=sidebar><p>{}<p>{}</div>".format
+    made = [(f"<div class=c><p>{words(n, 20)}</div>", words(n, 20)) for n in range(3)] + [("", "")]
+    made = [(body + sidebar(words(n + 5, 50), words(n + 9, 50)), text) for n, (body, text) in enumerate(made)]
+    pages = spark.createDataFrame(made, "html string, text string").selectExpr("*", "'//a.example' AS url")
+    assert counted(extract_main_text(pages), "html", "text") == Counter(made)
+
+
 @pytest.mark.parametrize(
     ("markup", "text"),
     [
@@ -84,8 +99,9 @@ def test_each_hosts_articles_come_out_whole_and_alone(spark):
         ("<title>t</title><nav>menu</nav><div class=ad>buy</div>", ""),
         ("<div>" * 5000 + "deep<p>er", "deep\n\ner"),
         ("<p>cut off<a href='", "cut off"),
+        ("<p>a<h2 id=side-effects>Side effects</h2><p>b<h2 id=comments>c", "a\n\nSide effects\n\nb"),
     ],
-    ids=["bare", "inline", "unseen", "no article", "deep", "cut off"],
+    ids=["bare", "inline", "unseen", "no article", "deep", "cut off", "anchor"],
 )
 def test_sloppy_markup(markup, text):
     assert alone(markup) == text

@@ -16,11 +16,13 @@ from textmill.llm.wrappers import GROUP, TEXT, VARIES, Node
 FURNITURE_TAGS = frozenset({"aside", "dialog", "footer", "menu", "nav"})
 # Tags, and words of a class, id or role, that mark something other than the article.
 FURNITURE_WORDS = frozenset(
-    "ad ads advert advertisement adverts alert breadcrumb breadcrumbs comment comments complementary "
-    "consent contentinfo cookie cookies foot footer form gdpr menu modal nav navbar navigation "
-    "newsletter notice pagination popup promo recommended related replies share sharing side sidebar "
-    "social sponsor sponsored subscribe widget".split()
+    "ad ads adsbygoogle advert advertisement advertising adverts alert breadcrumb breadcrumbs comment "
+    "commentlist comments complementary consent contentinfo cookie cookies foot footer form gdpr menu "
+    "modal nav navbar navigation newsletter notice pager pagination popup promo recommended related "
+    "replies respond share sharing side sidebar signup social sponsor sponsored subscribe widget".split()
 )
+# Those of them that some sites also put on a box around the whole article.
+FRAME_WORDS = frozenset({"form", "side", "sidebar", "widget"})
 HEADER_WORDS = frozenset({"banner", "header", "masthead"})
 PARAGRAPHS = HEADINGS | {"p", "pre"}
 LISTS = frozenset("blockquote caption dd dl dt figcaption figure li ol table tbody thead tr ul".split())
@@ -56,12 +58,16 @@ class Slot(NamedTuple):
         node = self.node
         return node.wording != VARIES and node.story == VARIES and 2 * node.seen >= self.path[0].seen
 
+    def is_running_text(self) -> bool:
+        """Whether this is neither a heading, nor links, nor template."""
+        return HEADINGS.isdisjoint(self.tags) and not self.is_links() and not self.is_template()
+
 
 def article_blocks(wrapper: Node) -> list[int]:
     """The numbers of the article's texts, given a wrapper that has absorbed one numbered page."""
-    slots = _without_furniture(list(_filled_slots(wrapper, (), ())))
+    slots = [slot for slot in _content_slots(list(_slots(wrapper, (), ()))) if slot.node.blocks]
     varying = [slot for slot in slots if not slot.is_template()]
-    marked = [slot for slot in varying if "article" in slot.tags or "main" in slot.tags]
+    marked = _marked_as_article(varying)
     prose = [s for s in marked if not s.is_links()] or [s for s in varying if not s.is_links()]
     if not (prose := prose or marked):
         return []
@@ -77,28 +83,42 @@ def article_blocks(wrapper: Node) -> list[int]:
     return sorted(number for slot in chosen for number in slot.node.blocks)
 
 
-def _filled_slots(node: Node, path: tuple[Node, ...], tags: tuple[str, ...]) -> Iterator[Slot]:
+def _slots(node: Node, path: tuple[Node, ...], tags: tuple[str, ...]) -> Iterator[Slot]:
     if node.label[0] != GROUP:
         path, tags = (*path, node), (*tags, node.label.partition(" ")[0])
     if tags[-1] in FURNITURE_TAGS:
         return
     for child in node.children:
         if child.label != TEXT:
-            yield from _filled_slots(child, path, tags)
-        elif child.blocks:
+            yield from _slots(child, path, tags)
+        else:
             yield Slot(child, path, tags)
 
 
-def _without_furniture(slots: list[Slot]) -> list[Slot]:
-    # Whatever it is called, an element around the headline or the main part is only a frame.
+def _content_slots(slots: list[Slot]) -> list[Slot]:
+    """The slots outside furniture.
+
+    Whatever it is called, an element around the headline or the main part is only a frame. So is a
+    form or box around the longest run of paragraphs, if no page of the host has text elsewhere.
+    """
     frames = {
         element
         for slot in slots
         for tag in ("h1", "main")
-        if tag in slot.tags
+        if tag in slot.tags and slot.node.blocks
         for element in slot.path[: slot.tags.index(tag) + 1]
     }
+    content = _without_furniture(slots, frames)
+    if any(map(Slot.is_running_text, content)):
+        return content
+    boxes = {e for slot in slots for e in slot.path if FURNITURE_WORDS & {*e.label.split()} <= FRAME_WORDS}
+    boxed = filter(Slot.is_running_text, _without_furniture(slots, frames | boxes))
+    runs = [slot for slot in boxed if slot.tags[-1] == "p" and slot.path[-1].repeated]
+    longest = max(runs, key=lambda slot: slot.node.chars, default=None)
+    return _without_furniture(slots, frames.union(longest.path)) if longest else content
+
 
+def _without_furniture(slots: list[Slot], frames: set[Node]) -> list[Slot]:
     def is_furniture(element: Node, slot: Slot) -> bool:
         words = element.label.split()
         in_header = not HEADER_WORDS.isdisjoint(words) and HEADINGS.isdisjoint(slot.tags)
@@ -107,8 +127,22 @@ def _without_furniture(slots: list[Slot]) -> list[Slot]:
     return [slot for slot in slots if not any(is_furniture(element, slot) for element in slot.path)]
 
 
+def _marked_as_article(slots: list[Slot]) -> list[Slot]:
+    """The slots in ``article`` or ``main``; none if, like teasers, they lie apart from the story."""
+    marked = [slot for slot in slots if "article" in slot.tags or "main" in slot.tags]
+    title = next((s for s in slots if "h1" in s.tags and s.node.wording == VARIES), None)
+    if not marked or title is None or any("h1" in slot.tags for slot in marked):
+        return marked
+    nearest = max(_shared_depth(title, slot) for slot in marked)
+    beside = (slot for slot in slots if _shared_depth(title, slot) > nearest)
+    return [] if any(slot.is_running_text() and slot.path[-1].repeated for slot in beside) else marked
+
+
 def _headline(slots: list[Slot], lead: Slot, body: Node) -> Slot | None:
-    """The top heading that is closest to the body, unless it is the name of the site."""
+    """The top heading that is closest to the body, unless it is the name of the site.
+
+    Failing that, it is a lower heading that stands just before the body, in the same element.
+    """
 
     def is_headline(slot: Slot) -> bool:
         if body in slot.path or "article" in lead.tags[: _shared_depth(slot, lead)]:
@@ -118,6 +152,10 @@ def _headline(slots: list[Slot], lead: Slot, body: Node) -> Slot | None:
         return not names_site and slot.node.blocks[0] < lead.node.blocks[0]
 
     headlines = [slot for slot in slots if "h1" in slot.tags and is_headline(slot)]
+    if not headlines and (depth := lead.path.index(body)) > 1:
+        before = min(min(slot.node.blocks) for slot in slots if body in slot.path) - 1
+        beside = (s for s in slots if before in s.node.blocks and _shared_depth(s, lead) == depth)
+        headlines = [slot for slot in beside if slot.tags[-1] in HEADINGS and slot.node.wording == VARIES]
     return max(headlines, key=lambda slot: _shared_depth(slot, lead), default=None)
 
 

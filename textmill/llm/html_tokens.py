@@ -38,7 +38,7 @@ NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 # Class names that describe a state or a topic, not what the element is.
 MODIFIERS = ("has-", "no-", "with-", "is-", "tag-", "category-")
 UNSEEN = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden")
-INLINE_NOISE = frozenset({"hidden", "ad", "ads", "advert", "advertisement", "sponsored"})
+INLINE_NOISE = frozenset({"hidden", "ad", "ads", "adsbygoogle", "advert", "advertisement", "sponsored"})
 
 
 class Text(NamedTuple):
@@ -95,7 +95,7 @@ def tokens_of(html: str) -> Iterator[str | Text | None]:
             if n_open[name]:
                 yield from close(name)
         elif name and name not in IGNORED:
-            words = _name_words(attributes) if attributes else []
+            words = _name_words(name, attributes) if attributes else []
             if name in INLINE:
                 muted = stack[-1].muted or not INLINE_NOISE.isdisjoint(words)
                 stack.append(_Open(name, stack[-1].block, stack[-1].depth, muted))
@@ -115,11 +115,16 @@ def tokens_of(html: str) -> Iterator[str | Text | None]:
     yield from end_text()
 
 
-def _name_words(attributes: str) -> list[str]:
-    """The words of an element's class, id and role; numbers differ from page to page and go."""
+def _name_words(tag: str, attributes: str) -> list[str]:
+    """The words of an element's class, id and role; numbers differ from page to page and go.
+
+    So does a heading's id of several words, such as ``side-effects``, which only spells its text.
+    """
     words = []
     for name, quoted in ATTRIBUTE.findall(attributes):
         name = name.lower()
+        if name == "id" and tag in HEADINGS and len(NAME_WORD.findall(quoted)) > 1:
+            continue
         if name in ("class", "id", "role"):
             names = [part for part in quoted.strip("\"'").split() if not part.startswith(MODIFIERS)]
             words += [word.lower() for word in NAME_WORD.findall(" ".join(names))]

@@ -109,8 +109,8 @@ def page_expression(tokens: Iterable[str | Text | None], numbered: bool) -> tupl
 def _align(ours: list[Node], theirs: list[Node]) -> list[Node]:
     if _labels(ours) == _labels(theirs):
         return [node.absorb(other) for node, other in zip(ours, theirs)]
-    for body in {n.label: _labels(n.children) for n in ours + theirs if n.label[0] == GROUP}.values():
-        ours, theirs = _regroup(ours, body), _regroup(theirs, body)
+    bodies = {_labels(node.children) for node in ours + theirs if node.label[0] == GROUP}
+    ours, theirs = _regroup(ours, bodies), _regroup(theirs, bodies)
     aligned = []
     for kind, a, a_end, b, b_end in SequenceMatcher(None, _labels(ours), _labels(theirs)).get_opcodes():
         if kind == "equal":
@@ -134,23 +134,24 @@ def _fold(nodes: list[Node]) -> list[Node]:
             folded.append(node)
     labels = _labels(folded)
     squares = {
-        tuple(labels[at : at + period]): None
+        labels[at : at + period]
         for period in range(2, MAX_PERIOD + 1)
         for at in range(len(labels) - 2 * period + 1)
         if labels[at : at + period] == labels[at + period : at + 2 * period]
     }
-    for body in squares:
-        folded = _regroup(folded, list(body))
+    folded = _regroup(folded, squares)
     return _fold(folded) if len(folded) < len(labels) else folded
 
 
-def _regroup(nodes: list[Node], body: list[str]) -> list[Node]:
-    """Wrap each occurrence of a sequence of labels in a group. Groups do not nest directly."""
-    if len(body) < 2 or any(label[0] == GROUP for label in body):
+def _regroup(nodes: list[Node], bodies: set[tuple[str, ...]]) -> list[Node]:
+    """Wrap each occurrence of some sequences of labels in a group. Groups do not nest directly."""
+    bodies = {body for body in bodies if all(label[0] != GROUP for label in body)}
+    if not bodies:
         return nodes
     grouped, labels, at = [], _labels(nodes), 0
     while at < len(nodes):
-        if labels[at : at + len(body)] == body:
+        ahead = (labels[at : at + period] for period in range(2, MAX_PERIOD + 1))
+        if body := next((sequence for sequence in ahead if sequence in bodies), None):
             grouped.append(Node(GROUP + ",".join(body), nodes[at : at + len(body)]))
             at += len(body)
         else:
@@ -159,5 +160,5 @@ def _regroup(nodes: list[Node], body: list[str]) -> list[Node]:
     return grouped
 
 
-def _labels(nodes: list[Node]) -> list[str]:
-    return [node.label for node in nodes]
+def _labels(nodes: list[Node]) -> tuple[str, ...]:
+    return tuple([node.label for node in nodes])
