@@ -61,6 +61,7 @@ def test_keys_are_confirmed_in_each_encoding(kind):
     armoured = f"-----BEGIN MADE UP KEY-----\n{wrapped}\n-----END MADE UP KEY-----"
     assert confirmed(armoured) == [(kind, wrapped)]
     assert confirmed(armoured.replace("\n", "\\n")) == [(kind, wrapped.replace("\n", "\\n"))]
+    assert confirmed(armoured.replace("\n", " ")) == [(kind, wrapped.replace("\n", " "))]
     for encoded in (wrapped, KEYS[kind].hex().upper()):
         assert confirmed(f"😀 {encoded}\nand so on") == [(kind, encoded)]
     assert confirmed(f"x {b64(armoured.encode())} y") == [(kind, b64(armoured.encode()))]

@@ -34,6 +34,8 @@ LONG_HEX = re.compile("[0-9a-f]{24,}")
 LINE_BREAK = r"[ \t]*+\r?\n[ \t]*+"
 BASE64 = re.compile(rf"[\w+/][\w+/-]{{39,}}+(?:{LINE_BREAK}[\w+/][\w+/-]*+)*+=*", re.ASCII)
 HEX = re.compile(rf"[0-9A-Fa-f]{{32,}}+(?:{LINE_BREAK}[0-9A-Fa-f]++)*+")
+# Text from web pages and logs has spaces where the line breaks were.
+SPACED_BASE64 = re.compile(r"(?<![\w+/])(?:[\w+/]{60,80}+[ \t]++)++[\w+/]*+=*", re.ASCII)
 UNBROKEN = re.compile(r"\S+")
 DOTTED = re.compile(r"(?<![\w-])(?=([\w-]{16,}+)\.([\w-]++)\.([\w-]{40,}+))", re.ASCII)
 WORTH_A_LOOK = "|".join(
@@ -85,7 +87,7 @@ def _confirmed(text: str) -> Iterator[Span]:
     for match in DOTTED.finditer(text):
         if is_signed_token(*match.groups()):
             yield Span("signed_token", match.start(), match.end(3))
-    for pattern, bits in ((BASE64, 6), (HEX, 4)):
+    for pattern, bits in ((BASE64, 6), (SPACED_BASE64, 6), (HEX, 4)):
         for match in pattern.finditer(text):
             found = list(_confirmed_candidate(match, bits))
             yield from found
