@@ -1,5 +1,6 @@
 """Tokenisation against the libraries, and token files against what was written."""
 
+import struct
 import zlib
 from collections import Counter
 from itertools import accumulate
@@ -71,6 +72,33 @@ def test_unigram_paths_are_the_best_of_all_segmentations(scores, words):
         assert "".join(found) == word and sum(map(scores.get, found)) == best(word)
 
 
+def unigram_model(scores):
+    """The bytes of a model file whose pieces and scores are made up for the test."""
+
+    def field(number, content):
+        return bytes([8 * number + 2, len(content)]) + content
+
+    def piece(spelling, score, kind):
+        return field(1, field(1, spelling.encode()) + struct.pack("<BfBB", 0x15, score, 0x18, kind))
+
+    normal, unknown = 1, 2
+    listed = [piece("<unk>", 0, unknown), *(piece(*entry, normal) for entry in scores.items())]
+    return b"".join(listed) + field(2, b"\x18\x01") + field(3, field(1, b"identity"))
+
+
+@settings(deadline=None)
+@given(
+    st.dictionaries(st.from_regex("▁?[ab]{1,3}", fullmatch=True), st.integers(-9, -1)),
+    st.lists(st.text("aab  é", max_size=20), min_size=1),
+)
+def test_a_unigram_model_gets_the_librarys_pieces(scores, texts):
+    stored = unigram_model({"▁": -2, "a": -3, "b": -4} | scores)
+    model, library = PieceModel(stored), SentencePieceProcessor(model_proto=stored)
+    ids = model.encode(pa.array(texts))
+    assert ids.to_pylist() == [library.encode(text) for text in texts]
+    assert model.decode(ids).to_pylist() == [library.decode(some) for some in ids.to_pylist()]
+
+
 @pytest.mark.parametrize(("max_bytes", "asked_for"), [(1 << 20, 3), (1, 6)])
 def test_words_are_encoded_once_while_the_cache_holds_them(max_bytes, asked_for):
     asked = []
