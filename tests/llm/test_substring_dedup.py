@@ -16,7 +16,7 @@ from textmill.llm import substring_dedup
 from textmill.llm.rows import FILTER_SLOTS
 from textmill.llm.segments import COUNT, DOC_ID, START, Segments, unpack_facts
 from textmill.llm.substring_dedup import Buckets, remove_repeats
-from textmill.llm.suffix_array import suffix_array
+from textmill.llm.suffix_array import equal_strings, suffix_array
 from textmill.session import using_settings
 
 
@@ -103,3 +103,17 @@ def test_a_repeated_task_sends_each_window_the_same_way(monkeypatch):
 def test_suffixes_come_out_sorted(text):
     order = suffix_array(np.frombuffer(text, np.uint8), len(text), np.ones(len(text), bool))
     assert order.tolist() == sorted(range(len(text)), key=lambda at: text[at:])
+
+
+@pytest.mark.parametrize("pointer_bits", [14, 28, 49])
+def test_equal_strings_meet_when_buckets_are_refined_a_few_at_a_time(monkeypatch, pointer_bits):
+    monkeypatch.setattr("textmill.llm.suffix_array.SUFFIXES_AT_ONCE", 8)
+    monkeypatch.setattr("textmill.llm.suffix_array.POINTER_BITS", pointer_bits)
+    draw = np.random.default_rng(0)
+    data = np.tile(draw.integers(97, 123, 150, np.uint8), 60)
+    data[draw.integers(len(data), size=90)] = draw.integers(97, 123, 90)
+    wanted = (draw.random(len(data)) < 0.5) & (np.arange(len(data)) <= len(data) - 50)
+    starts, firsts = equal_strings(data, wanted, 50)
+    strings = [data[at : at + 50].tobytes() for at in starts]
+    assert len(firsts) == len(set(strings))
+    assert strings == sorted(data[at : at + 50].tobytes() for at in np.flatnonzero(wanted))

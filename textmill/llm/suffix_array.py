@@ -34,7 +34,7 @@ def suffix_array(data: np.ndarray, depth: int, wanted: np.ndarray) -> np.ndarray
         later = range(offset, depth, offset)[: POINTER_BITS // bits]
         if not later:
             return
-        if later[-1] + offset >= depth:
+        if is_last := later[-1] + offset >= depth:
             ranks = ranks[wanted.take(order.take(ranks))]
         bounds = np.append(run_starts(pointers.take(order.take(ranks))), len(ranks))
         sizes, unfinished = np.diff(bounds), [ranks[:0]]
@@ -47,7 +47,9 @@ def suffix_array(data: np.ndarray, depth: int, wanted: np.ndarray) -> np.ndarray
                 keys |= pointers[step:].take(suffixes)
             by_key = np.argsort(keys, kind="stable")
             order[some] = suffixes = suffixes.take(by_key)
-            unfinished.append(split(some, suffixes, keys.take(by_key)))
+            # The last level sorts only part of a bucket. New pointers would misplace the rest of it.
+            if not is_last:
+                unfinished.append(split(some, suffixes, keys.take(by_key)))
         refine(np.concatenate(unfinished), later[-1] + offset)
 
     refine(split(np.arange(len(data)), order, grams.take(order)), GRAM)
