@@ -113,8 +113,10 @@ class Buckets:
     @classmethod
     def for_texts(cls, texts: DataFrame, window: int) -> "Buckets":
         """Enough buckets for the texts, and the anchors that would fill half of one alone."""
-        n_bytes = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-        n_segments = 1 + 2 * n_bytes // (window - ANCHOR + 2)
+        # A text's first window begins a segment, and each later one does if the anchor changes.
+        later_windows = F.octet_length("text") - window
+        expected = F.when(later_windows >= 0, 1 + later_windows * (2 / (window - ANCHOR + 2)))
+        n_segments = 1 + int(texts.agg(F.sum(expected)).first()[0] or 0)
         count = max(shuffle_partitions(texts.sparkSession), n_segments // BLOCK_SEGMENTS)
         spreads = [1]
         while spreads[0] * FAN_OUT < count:
