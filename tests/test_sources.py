@@ -55,6 +55,32 @@ def test_written_files_read_back_byte_for_byte(spark, tmp_path):
     }
 
 
+@pytest.mark.parametrize("content", [b"", b"0123456789"])
+def test_a_new_file_takes_no_name_until_it_is_whole(tmp_path, monkeypatch, content):
+    write = os.write
+
+    def short_write(descriptor, rest):
+        assert names_in(tmp_path) == []
+        return write(descriptor, rest[:3])
+
+    with monkeypatch.context() as patch:
+        patch.setattr(os, "write", short_write)
+        patch.setattr(os, "replace", lambda *_: pytest.fail("the file had a temporary name"))
+        file_access.write_bytes(f"{tmp_path}/a.mp3", content)
+    assert names_in(tmp_path) == ["a.mp3"] and (tmp_path / "a.mp3").read_bytes() == content
+    (tmp_path / "plain").touch()
+    assert (tmp_path / "a.mp3").stat().st_mode == (tmp_path / "plain").stat().st_mode
+
+
+def test_a_mount_without_links_is_written_to_all_the_same(tmp_path, monkeypatch):
+    def refuse(*_, **__):
+        raise PermissionError("no links here")
+
+    monkeypatch.setattr(os, "link", refuse)
+    file_access.write_bytes(f"{tmp_path}/a.mp3", b"raw")
+    assert names_in(tmp_path) == ["a.mp3"] and (tmp_path / "a.mp3").read_bytes() == b"raw"
+
+
 @pytest.mark.parametrize(("overwrite", "expected"), [(True, b"new"), (False, b"1")])
 def test_overwriting_is_a_choice(spark, media, overwrite, expected):
     files = frame(spark, "location string, content binary", [(f"{media}/a.mp3", b"new")])

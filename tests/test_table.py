@@ -110,6 +110,37 @@ def test_deleted_and_moved_rows_leave_the_disk(table):
     assert names_on_disk(table) == sorted(contents(table)) == ["b", "dddd"]
 
 
+def test_many_updates_rewrite_exactly_the_partitions_that_differ(spark, table, monkeypatch):
+    names = "element_at(array('a', 'bb', 'ccc'), int(id % 3) + 1) AS name"
+    table.append(spark.range(0, 12_000, 1, 1).selectExpr(names, "id AS value"))
+    untouched = {path for path in table.files() if "/part=3/" in path}
+    compare, settled = Table._differing_parts, []
+
+    def noting(self, stored, changes, moves, known):
+        settled.append(set(known))
+        return compare(self, stored, changes, moves, known)
+
+    monkeypatch.setattr(Table, "_differing_parts", noting)
+    changed = {
+        "name": F.expr("if(value = 3, 'dddd', name)"),
+        "value": F.expr("if(name = 'a' OR value = 4, -1 - value, value)"),
+    }
+    expected = bag(table.read().withColumns(changed))
+    table.apply(lambda rows: rows.withColumns(changed | {"action": F.lit("updated")}))
+    assert bag(table.read()) == expected
+    assert untouched and untouched <= table.files()
+    assert settled == [set(), {1}]
+
+
+def test_the_rows_that_a_write_keeps_are_picked_without_a_shuffle(spark, tmp_path):
+    place = "named_struct('part', id % 2, 'file_name', string(id % 3), 'row_index', id div 6) AS place"
+    rows = spark.range(60_000).selectExpr("id", place)
+    with using_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "50k"}):
+        kept = table_module._without_places(rows, rows.where("id % 7 > 0").select("place"), str(tmp_path))
+        assert "Exchange hashpartitioning" not in plan_of(kept)
+        assert bag(kept, "id") == bag(rows.where("id % 7 = 0"), "id")
+
+
 def test_a_write_that_fails_midway_raises_and_leaves_no_trace(spark, table):
     put(table, a=1)
     value = F.when(F.col("id") == 99, F.raise_error("power cut")).otherwise(F.col("id"))

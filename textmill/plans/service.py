@@ -19,7 +19,6 @@ from textmill.plans.outcomes import track_runs
 from textmill.plans.removal import DELETED, FileRemover, purge
 from textmill.sources.scratch import run_once
 from textmill.sources.store import DocumentStore
-from textmill.sources.table import affected_rows
 
 
 @dataclass(frozen=True)
@@ -55,8 +54,7 @@ def run_cycle(
         )
 
     def track_step() -> DataFrame:
-        written = track_runs(store, arrivals.runs, arrivals.events, now=now, report=affected_rows)
-        return tally(written.rows).select("completed", "failed", "processing")
+        return track_runs(store, arrivals.runs, arrivals.events, now=now, report=_status_counts).rows
 
     def backfill_step() -> DataFrame:
         return store.spark.range(1).select(*_literals(asdict(backfill(store, models, now=now))))
@@ -99,5 +97,9 @@ def ingest_beside_backfill(
         return ingest(uploads, store, models), report.result()
 
 
+def _status_counts(before: DataFrame, changes: DataFrame) -> DataFrame:
+    return tally(changes).select("completed", "failed", "processing")
+
+
 def _literals(figures: Mapping[str, int]) -> list[Column]:
     return [F.lit(value).cast("long").alias(name) for name, value in figures.items()]

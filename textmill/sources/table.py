@@ -36,6 +36,10 @@ _PLACE = schema_of(part=LONG, file_name=STRING, row_index=LONG)
 _STAGING = "_staging"
 _STATE = "_state"
 _READY = f"{_STATE}/ready"
+_ROWS_PER_MASK = 64
+# Of more updates than this, every _TRIAL_STEP-th is compared first.
+_MANY_UPDATES = 10_000
+_TRIAL_STEP = 100
 _turns: dict[str, AbstractContextManager] = {}
 _made_in_this_run: dict[str, set[str]] = {}
 
@@ -127,17 +131,25 @@ class Table:
             columns = self.schema.fields + schema_of(**{ACTION: STRING, PLACE: _PLACE}).fields
             changes = stage(plan(before).to(StructType(columns)), scratch)
             counts, parts = Counter(), {INSERTED: set(), UPDATED: set(), DELETED: set()}
-            part = F.coalesce(f"{PLACE}.{PART}", self.partition)
-            for action, number, size in changes.groupBy(ACTION, part).count().collect():
+            part, moves = F.coalesce(f"{PLACE}.{PART}", self.partition), set()
+            sizes = changes.groupBy(ACTION, part, self.partition.alias("target")).count()
+            for action, number, target, size in sizes.collect():
                 counts[action] += size
                 parts.setdefault(action, set()).add(number)
+                if action == UPDATED:
+                    moves.add((number, target))
             rows = report and settle(report(before, changes))
 
-            stale = parts[DELETED] | self._differing_parts(stored, changes, parts[UPDATED])
+            stale = parts[DELETED]
+            if counts[UPDATED] > _MANY_UPDATES:
+                # One differing row settles a partition; only the others are then compared in full.
+                tried = F.col(f"{PLACE}.row_index") % _TRIAL_STEP == 0
+                stale |= self._differing_parts(stored.where(tried), changes.where(tried), moves, stale)
+            stale |= self._differing_parts(stored, changes, moves, stale)
             added = changes.where(F.col(ACTION).isin(INSERTED, UPDATED))
             if stale:
                 retired = changes.where(F.col(ACTION).isin(UPDATED, DELETED)).select(PLACE)
-                kept = stored.where(in_parts(stale)).join(retired, PLACE, "left_anti")
+                kept = _without_places(stored.where(in_parts(stale)), retired, scratch)
                 new = added.where(self.partition.isin(stale))
                 self._replace(kept.unionByName(new, allowMissingColumns=True), stale)
             if fresh := parts[INSERTED] - stale:
@@ -167,8 +179,14 @@ class Table:
         columns = ", ".join(self.schema.names)
         self.spark.sql(f"CREATE VIEW IF NOT EXISTS {name} AS SELECT {columns} FROM parquet.`{source}`")
 
-    def _differing_parts(self, stored: DataFrame, changes: DataFrame, parts: set[int]) -> set[int]:
-        """The partitions that hold or receive an updated row whose values are not what they were."""
+    def _differing_parts(
+        self, stored: DataFrame, changes: DataFrame, moves: set[tuple[int, int]], known: set[int]
+    ) -> set[int]:
+        """The partitions that hold or receive an updated row whose values are not what they were.
+
+        ``moves`` has the updates' old and new partitions. Those between ``known`` ones need no look.
+        """
+        parts = {part for part, target in moves if not {part, target} <= known}
         if not parts:
             return set()
         digest = F.array(*map(F.xxhash64, self.schema.names))
@@ -252,3 +270,22 @@ def in_parts(parts: Iterable[int]) -> Column:
 def part_of_file(path: str) -> int:
     """The partition that a data file lies in."""
     return int(path.split("/")[-2].removeprefix(f"{PART}="))
+
+
+def _without_places(rows: DataFrame, places: DataFrame, scratch: str) -> DataFrame:
+    """The rows that lie at none of the places.
+
+    The places become one bit each and are written, so that Spark knows how small they are and can
+    broadcast them instead of shuffling the rows with their texts.
+    """
+    index = F.col(f"{PLACE}.row_index")
+    offset = index % _ROWS_PER_MASK
+    block = {
+        "_part": F.col(f"{PLACE}.{PART}"),
+        "_file_name": F.col(f"{PLACE}.file_name"),
+        "_first_row": index - offset,
+    }
+    bit = F.call_function("shiftleft", F.lit(1).cast("long"), offset.cast("int"))
+    masks = stage(places.withColumns(block).groupBy(*block).agg(F.bit_or(bit).alias("_mask")), scratch)
+    marked = rows.withColumns(block).join(masks, list(block), "left")
+    return marked.where(F.zeroifnull("_mask").bitwiseAND(bit) == 0).select(*rows.columns)
