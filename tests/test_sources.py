@@ -88,6 +88,36 @@ def test_overwriting_is_a_choice(spark, media, overwrite, expected):
     assert Path(media, "a.mp3").read_bytes() == expected
 
 
+@pytest.fixture
+def copy_in_task(spark, media, monkeypatch):
+    """The function that a task calls for each file which it copies without overwriting."""
+    monkeypatch.setattr(folder, "for_each_file", lambda files, inputs, outputs, start: start())
+    copy = folder.write_files(frame(spark, "location string, source string", []), media, overwrite=False)
+    return lambda source, target: copy(f"{media}/{target}", f"{media}/{source}")[0]
+
+
+def test_new_files_are_copied_without_looking_for_them_first(copy_in_task, media, monkeypatch):
+    for module in (folder, file_access):
+        monkeypatch.setattr(module, "is_file", lambda location: pytest.fail(f"looked for {location}"))
+    for name, content in (VISIBLE | HIDDEN).items():
+        assert copy_in_task(name, f"copy of {name}") is None
+        assert Path(media, f"copy of {name}").read_bytes() == content
+
+
+def test_a_repeated_copy_reads_one_source_at_most_and_changes_nothing(copy_in_task, media, monkeypatch):
+    read = []
+    monkeypatch.setattr(folder, "read_bytes", lambda source: read.append(source) or b"other")
+    for name, content in VISIBLE.items():
+        assert copy_in_task("_u.mp3", name) is None
+        assert Path(media, name).read_bytes() == content
+    assert len(read) <= 1
+
+
+def test_a_missing_source_is_an_error_only_without_a_copy(copy_in_task):
+    assert copy_in_task("gone.mp3", "a.mp3") is None
+    assert "No such file" in copy_in_task("gone.mp3", "new.mp3")
+
+
 def test_a_failed_write_is_reported_and_leaves_no_partial_file(spark, media):
     before = names_in(media)
     files = frame(spark, "location string, content binary", [(f"{media}/sub.mp3", b"x")])

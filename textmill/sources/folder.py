@@ -8,6 +8,7 @@ import hashlib
 import os
 import uuid
 from collections.abc import Callable, Iterable, Iterator
+from contextlib import suppress
 from itertools import batched
 
 import pyarrow as pa
@@ -75,17 +76,24 @@ def write_files(files: DataFrame, folder: str, overwrite: bool = True) -> DataFr
 
     The bytes are the row's ``content``, or else those of the file at its ``source``. They go from
     the task that read them straight to the folder. Files appear whole, so without ``overwrite`` a
-    retry can safely pass over those that an earlier attempt wrote.
+    retry can safely pass over those that an earlier attempt wrote. Looking for a new name holds up
+    all who write to the folder, so a task looks first only while it keeps finding its files there.
     """
     inline = CONTENT in files.columns
     if not inline:
         files = spread(files)
+    found_last = False
 
     def write(location: str | None, origin: bytes | str) -> tuple[str | None]:
+        nonlocal found_last
         try:
-            if location is not None and (overwrite or not is_file(location)):
-                write_bytes(location, origin if inline else read_bytes(origin))
+            if location is not None and not (found_last and is_file(location)):
+                found_last = not write_bytes(location, origin if inline else read_bytes(origin), overwrite)
         except OSError as error:
+            # A source may be gone once its copy is in place.
+            with suppress(OSError):
+                if found_last := not overwrite and is_file(location):
+                    return (None,)
             return (str(error),)
         return (None,)
 
