@@ -39,7 +39,8 @@ from textmill.plans.backfill import (
 )
 from textmill.plans.repair import resume_stranded
 from textmill.session import using_settings
-from textmill.sources.scratch import settle
+from textmill.sources import folder
+from textmill.sources.scratch import settle, stage
 from textmill.sources.table import Table
 
 TRANSCRIBED = ("completed", "new", "batch_transcribe")
@@ -200,3 +201,17 @@ def test_a_replay_equals_merging_run_by_run(spark, store, tmp_path):
     metrics = replay_logged_runs(store, results)
     assert by_key(metrics, "run_at", "inserted", "updated", "skipped") == expected
     assert bag(store.documents.read()) == bag(stepwise.documents.read())
+
+
+def test_only_files_in_scope_are_asked_for_their_size(store, monkeypatch):
+    # The last name is made up for the test: it has a byte that is not UTF-8.
+    fill(store, files=dict.fromkeys(["a.MP3", "b.pdf", "mp3", "c.mp3.png", "d\udce9.mp3"], b"new"))
+    described = []
+
+    def noting(listing, scratch):
+        described.extend(rows_of(listing, "filename"))
+        return stage(listing, scratch)
+
+    monkeypatch.setattr(folder, "stage", noting)
+    assert backfill(store, STAND_INS, now=NOW) == BackfillReport(pending=2, inserted=1, gone=1)
+    assert sorted(described) == [("a.MP3",), ("d\ufffd.mp3",)]

@@ -33,6 +33,13 @@ def test_a_listing_has_every_direct_file_under_its_exact_name(spark, media):
     assert by_key(listing, "filename", "modified_at")["a.mp3"] == NOW
 
 
+@pytest.mark.parametrize("scheme", ["", "file://"])
+def test_a_listing_can_be_confined_to_some_endings(spark, media, scheme):
+    sizes = by_key(folder.list_files(spark, scheme + media, endings=[".mp3"]), "filename", "size_bytes")
+    assert sizes == {name: len(content) for name, content in (VISIBLE | HIDDEN).items() if name != "é.gz"}
+    assert folder.list_files(spark, scheme + media, endings=[]).count() == 0
+
+
 def test_an_empty_folder_lists_as_no_rows_and_a_missing_one_fails(spark, tmp_path):
     assert rows_of(folder.list_files(spark, str(tmp_path))) == []
     with pytest.raises(PythonException, match="No such file"):

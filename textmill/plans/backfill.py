@@ -95,7 +95,7 @@ def import_folder(
 ) -> BackfillReport:
     """Backfill a folder that was copied in, passing over the empty and hidden files of a copy."""
     with workspace(store.spark) as scratch:
-        files = backlog.visible_files(store.files(scratch))
+        files = backlog.visible_files(store.files(scratch, scope.file_types))
         return backfill(store, models, files=files, scope=scope, now=now)
 
 
@@ -168,7 +168,7 @@ def replay_logged_runs(store: DocumentStore, batch_results: DataFrame) -> DataFr
 def _candidates(
     store: DocumentStore, files: DataFrame | None, scope: Scope, scratch: str
 ) -> DataFrame:
-    files = store.files(scratch) if files is None else files
+    files = store.files(scratch, scope.file_types) if files is None else files
     return backlog.candidate_files(files, store.mount, scope.file_types)
 
 

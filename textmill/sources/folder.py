@@ -7,16 +7,16 @@ import fnmatch
 import hashlib
 import os
 import uuid
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from contextlib import suppress
 from itertools import batched
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 
-from textmill.functions.paths import LOCAL_SCHEME
+from textmill.functions.paths import LOCAL_SCHEME, name_ending
 from textmill.schemas import BINARY, LONG, STRING, TIMESTAMP, schema_of
 from textmill.sources import hadoop
 from textmill.sources.file_access import (
@@ -51,15 +51,22 @@ def spark_location(folder: str) -> str:
     return f"{LOCAL_SCHEME}{folder}" if folder.startswith("/") else folder
 
 
-def list_files(spark: SparkSession, folder: str, scratch: str | None = None) -> DataFrame:
+def list_files(
+    spark: SparkSession, folder: str, scratch: str | None = None, endings: Sequence[str] | None = None
+) -> DataFrame:
     """One row per file directly in a folder: filename, modified_at, size_bytes and location.
 
     No file is opened. Unlike Spark's file sources this sees empty files and names that start with
     ``_`` or ``.``. A folder gives its names only in sequence, so they are walked once, a page at a
     time. On a mount the costly part is asking for each size, and all tasks share that. The listing
     is written to the workspace ``scratch``; without one it outlives the job.
+
+    With lower-case ``endings``, other files are left out before their size is asked for.
     """
-    entries = (_remote_entries if is_remote(folder) else _mounted_entries)(spark, folder, scratch)
+    if is_remote(folder):
+        entries = _remote_entries(spark, folder, scratch).where(_ends_in(F.col("filename"), endings))
+    else:
+        entries = _mounted_entries(spark, folder, scratch, endings)
     return entries.withColumn("location", F.concat(F.lit(f"{folder}/"), "filename"))
 
 
@@ -132,7 +139,13 @@ def probe_files(files: DataFrame, folder: str) -> DataFrame:
     return for_each_file(spread(files), ["location"], outputs, _within(folder, probe))
 
 
-def _mounted_entries(spark: SparkSession, folder: str, scratch: str | None) -> DataFrame:
+def _ends_in(name: Column, endings: Sequence[str] | None) -> Column:
+    return F.lit(True) if endings is None else name_ending(name).isin(*endings)
+
+
+def _mounted_entries(
+    spark: SparkSession, folder: str, scratch: str | None, endings: Sequence[str] | None
+) -> DataFrame:
     def walk(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for _ in batches:
             for page in batched(entry_names(folder), _ENTRIES_PER_PAGE):
@@ -143,6 +156,7 @@ def _mounted_entries(spark: SparkSession, folder: str, scratch: str | None) -> D
             yield from _pages(file_entries(folder, batch["name"].to_pylist()))
 
     names = spark.range(0, 1, 1, 1).mapInArrow(walk, "name binary")
+    names = names.where(_ends_in(F.make_valid_utf8(F.col("name").cast("string")), endings))
     # Once written, the listing has a known size. Spark would otherwise take it to be as small as
     # the range that it grew from, and broadcast it.
     return stage(spread(names).mapInArrow(describe, _ENTRIES), scratch)

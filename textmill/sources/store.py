@@ -1,6 +1,7 @@
 """A document store: one folder of media files and the tables that describe them."""
 
 import json
+from collections.abc import Sequence
 from dataclasses import asdict, dataclass, replace
 from functools import cached_property
 
@@ -73,9 +74,9 @@ class DocumentStore:
         """A place beside the tables for the checkpoint of one of this store's streams."""
         return f"{self.root}/checkpoints/{name}"
 
-    def files(self, scratch: str | None = None) -> DataFrame:
+    def files(self, scratch: str | None = None, endings: Sequence[str] | None = None) -> DataFrame:
         """The folder's files, listed into a workspace: volume_path, modified_at, size_bytes."""
-        listing = list_files(self.spark, self.folder, scratch)
+        listing = list_files(self.spark, self.folder, scratch, endings)
         below = F.substr("location", F.lit(len(self.folder) + 1))
         volume_path = F.concat(F.lit(self.mount), below).alias("volume_path")
         return listing.select(volume_path, "modified_at", "size_bytes")
